@@ -16,7 +16,7 @@ from sightlake.sources import filesystem
 from sightlake.sources.batches import write_batches
 from sightlake.sources.ledger import Ledger
 from sightlake.sources.stage import Stage
-from sightlake.sources.staging import FILE_ORDER, read_staging
+from sightlake.sources.staging import FILE_ORDER, read_staging, read_station_files
 
 log = logging.getLogger(__name__)
 
@@ -49,6 +49,21 @@ def load_staging(
     return load_rows(rows, FILE_ORDER, stage, ledger, batch_folder, dry_run, broadcast_ids=small)
 
 
+def load_station_files(
+    files: DataFrame,
+    stage: Stage,
+    ledger: Ledger,
+    batch_folder: str | None = None,
+    dry_run: bool = False,
+) -> LoadReport:
+    """Run ``load_rows`` on a table of CSV files with headers of their own, in order of path.
+
+    Files that lack record columns are logged and left out.
+    """
+    rows = read_station_files(files)
+    return load_rows(rows, ["file_path", "record_no"], stage, ledger, batch_folder, dry_run)
+
+
 def load_rows(
     rows: DataFrame,
     order: Sequence[str],

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sightlake.functions.expressions import derive
 from sightlake.operators import annotation, detection, frames
 from sightlake.operators.enrichment import RAW_CORNERS
-from sightlake.plans import classify
+from sightlake.plans import classify, export
 from sightlake.queries import workspace
 from sightlake.runtime import scratch_folder, spread
 from sightlake.schema import FRAME_STEP, SOURCE_COLUMNS
@@ -75,11 +75,7 @@ def annotate_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def annotated_media_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store an annotated copy of every image and sampled video frame, and list what is stored."""
-    settings = workspace.detection_settings(spark, data_dir)
-    store = AnnotationStore(spark, scratch_folder(spark, "annotated"))
-    detected = classify.search_media(workspace.media(spark, data_dir), settings, draw=True)
-    store.write(detected, settings.frame_step)
-    return store.read().selectExpr(
+    return _stored_annotations(spark, data_dir).selectExpr(
         *SOURCE_COLUMNS,
         "frame_number",
         "output_name",
@@ -90,6 +86,19 @@ def annotated_media_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def export_annotated_media(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every image and video with its outlines and labels drawn in, and list the files."""
+    return export.export_media(_stored_annotations(spark, data_dir), scratch_folder(spark, "export"))
+
+
+def _stored_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
+    settings = workspace.detection_settings(spark, data_dir)
+    store = AnnotationStore(spark, scratch_folder(spark, "annotated"))
+    detected = classify.search_media(workspace.media(spark, data_dir), settings, draw=True)
+    store.write(detected, settings.frame_step)
+    return store.read()
+
+
 def detection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frames read and detections found, for each media file and each kind of media."""
     settings = workspace.detection_settings(spark, data_dir)

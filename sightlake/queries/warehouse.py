@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sightlake.functions.expressions import summarize
 from sightlake.operators import analytics, merging, quality
-from sightlake.plans import flows, merge, report
+from sightlake.plans import flows, load, merge, report
 from sightlake.queries import workspace
 from sightlake.runtime import scratch_folder
 from sightlake.schema import SOURCE_COLUMNS, STORED_COLUMNS, STORED_TYPES, WINDOW_COLUMNS
@@ -74,6 +74,14 @@ def checkpoint_import(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.import_checkpoints(read_table(spark, data_dir, "checkpoint_files"))
 
 
+def load_station_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that a load of the handed-in CSV files, each with its own header, adds to the stage."""
+    warehouse = workspace.working_copy(spark, data_dir, ledger=True)
+    files = read_table(spark, data_dir, "staging_files")
+    loaded = load.load_station_files(files, warehouse.stage, warehouse.ledger)
+    return warehouse.stage.read_load(loaded.load_no)
+
+
 def merge_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final table after the stage table was merged into it."""
     return merge.merge_stage(workspace.working_copy(spark, data_dir, stage=True, final=True))

@@ -13,6 +13,7 @@ from sightlake.functions.expressions import quote, summarize
 from sightlake.functions.naming import has_extension
 from sightlake.sources import filesystem
 from sightlake.sources.tables import empty
+from sightlake.vision.decoding import DECODED_SIGNATURE
 
 SOURCE_TYPES = ("image", "video")
 
@@ -27,24 +28,39 @@ DEMO_EXTENSIONS = {"image": DETECTED_EXTENSIONS["image"], "video": COUNTED_EXTEN
 _SCHEMA = "file_path string, source_type string, source_id string, size_bytes bigint, content binary"
 
 
-def media_from_folders(spark: SparkSession, images: str | None, videos: str | None) -> DataFrame:
+def media_from_folders(
+    spark: SparkSession, images: str | None, videos: str | None, decode_jpeg: bool = True
+) -> DataFrame:
     """The files under two folders, at any depth. A missing folder has no files.
 
-    Spark's listing leaves out empty files and names that start with a dot or an underscore.
+    With ``decode_jpeg``, Spark's image source decodes the JPEG images, so that they need no decoder
+    from the user. Spark leaves out empty files and names that start with a dot or an underscore.
     """
     parts = [empty(spark, _SCHEMA)]
-    for source_type, folder in zip(SOURCE_TYPES, (images, videos)):
-        if folder and filesystem.exists(spark, folder):
-            inside = len(filesystem.absolute(spark, folder).rstrip("/")) + 2
-            files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-            parts.append(
-                files.selectExpr(
-                    "path", quote(source_type), f"substring(path, {inside})", "length", "content"
-                )
-            )
+    for kind, folder in zip(SOURCE_TYPES, (images, videos)):
+        if not folder or not filesystem.exists(spark, folder):
+            continue
+        reader = spark.read.option("recursiveFileLookup", True)
+        files = reader.load(folder, "binaryFile").select("path", "length", "content")
+        if kind == "image" and decode_jpeg:
+            photos = reader.load(folder, "image", pathGlobFilter="*.[jJ][pP]{[gG],[eE][gG]}")
+            others = files.where(f"NOT {has_extension('path', ['jpg', 'jpeg'])}")
+            files = others.union(_decoded_files(photos))
+        source_id = f"substring(path, {len(filesystem.absolute(spark, folder).rstrip('/')) + 2})"
+        parts.append(files.selectExpr("path", quote(kind), source_id, "length", "content"))
     return reduce(DataFrame.union, parts)
 
 
+def _decoded_files(photos: DataFrame) -> DataFrame:
+    header = rf"format_string('{DECODED_SIGNATURE.decode()} %d %d\n', image.height, image.width)"
+    return photos.selectExpr(
+        # This path is percent-encoded, but a plus in it is no space.
+        "url_decode(replace(_metadata.file_path, '+', '%2B'))",
+        "_metadata.file_size",
+        f"IF(image.height > 0, concat(binary({header}), image.data), X'')",
+    )
+
+
 def media_from_table(files: DataFrame, images: str = "images", videos: str = "videos") -> DataFrame:
     """The rows of a table of ``file_path`` and ``content`` that lie under the two folders."""
     is_image, is_video = (f"startswith(file_path, {quote(f'{f}/')})" for f in (images, videos))

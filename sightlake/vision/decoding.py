@@ -4,6 +4,7 @@ PNG, uncompressed BMP and uncompressed AVI need nothing but NumPy. Other formats
 that the user supplies, such as those of ``sightlake.vision.opencv``.
 """
 
+import io
 import struct
 import zlib
 from collections.abc import Callable, Iterable, Iterator
@@ -17,9 +18,19 @@ ImageDecoder = Callable[[bytes], np.ndarray | None]
 VideoDecoder = Callable[[bytes], Video | None]
 
 PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
+# Starts the line "<signature> <height> <width>" before pixels that the JVM has already decoded.
+DECODED_SIGNATURE = b"sightlake-pixels"
 
 # For each PNG colour type, the samples per pixel and which of them are blue, green and red.
-_PNG_LAYOUTS = {0: (1, [0, 0, 0]), 2: (3, [2, 1, 0]), 4: (2, [0, 0, 0]), 6: (4, [2, 1, 0])}
+_GREY, _RGB = [0, 0, 0], [2, 1, 0]
+_PNG_LAYOUTS = {0: (1, _GREY), 2: (3, _RGB), 3: (1, _RGB), 4: (2, _GREY), 6: (4, _RGB)}
+_PNG_INDEXED = 3
+# The first row and column and the steps of the seven passes of an interlaced PNG.
+_INTERLACE_PASSES = (
+    (0, 0, 8, 8), (0, 4, 8, 8), (4, 0, 8, 4), (0, 2, 4, 4), (2, 0, 4, 2), (0, 1, 2, 2), (1, 0, 2, 1)
+)
+# A frame's pixels must fit one binary value of at most 2 GB.
+_MAX_PIXELS = 2**31 // 3
 _DAMAGE = (ValueError, LookupError, OverflowError, struct.error, zlib.error)
 
 
@@ -32,8 +43,7 @@ class Decoders:
 
     def image(self, content: bytes) -> np.ndarray | None:
         """The picture in an image file, or None if it is unreadable."""
-        built_in = _read_png if content.startswith(PNG_SIGNATURE) else _read_bmp
-        return _first_reading(content, built_in, self.other_images)
+        return _first_reading(content, _read_image, self.other_images)
 
     def video(self, content: bytes) -> Video | None:
         """A video's rate, 0 if unknown, and its complete frames; None if it does not open."""
@@ -47,6 +57,14 @@ def _first_reading(content: bytes, built_in: Callable, supplied: Callable | None
         return supplied(content) if supplied and content else None
 
 
+def _read_image(content: bytes) -> np.ndarray:
+    if content.startswith(DECODED_SIGNATURE):
+        header, _, pixels = content.partition(b"\n")
+        picture = np.frombuffer(pixels, np.uint8).reshape(*map(int, header.split()[1:]), -1)
+        return picture[:, :, _GREY] if picture.shape[2] == 1 else picture[:, :, :3]
+    return _read_png(content) if content.startswith(PNG_SIGNATURE) else _read_bmp(content)
+
+
 def _read_png(content: bytes) -> np.ndarray:
     chunks: dict[bytes, list[bytes]] = {}
     start = len(PNG_SIGNATURE)
@@ -59,13 +77,32 @@ def _read_png(content: bytes) -> np.ndarray:
         start = end + 4
 
     width, height, depth, color_type, interlaced = struct.unpack(">IIBBxxB", chunks[b"IHDR"][0])
-    if depth != 8 or interlaced or not width * height:
-        raise ValueError("Not a plain 8-bit PNG")
-    samples, order = _PNG_LAYOUTS[color_type]
-    stride = 1 + width * samples
-    data = zlib.decompressobj().decompress(b"".join(chunks[b"IDAT"]), height * stride)
-    lines = np.frombuffer(data, np.uint8).reshape(height, stride)
-    return _unfiltered(lines[:, 0], lines[:, 1:].reshape(height, width, samples))[:, :, order]
+    if depth not in (1, 2, 4, 8, 16) or not 0 < width * height <= _MAX_PIXELS:
+        raise ValueError("Impossible PNG header")
+    channels, order = _PNG_LAYOUTS[color_type]
+    data = io.BytesIO(zlib.decompress(b"".join(chunks[b"IDAT"])))
+    levels = np.empty((height, width, channels), np.uint8)
+    for top, left, down, across in _INTERLACE_PASSES if interlaced else [(0, 0, 1, 1)]:
+        if (target := levels[top::down, left::across]).size:
+            target[:] = _read_png_pass(data, *target.shape, depth)
+
+    if color_type == _PNG_INDEXED:
+        levels = np.frombuffer(chunks[b"PLTE"][0], np.uint8).reshape(-1, 3)[levels[:, :, 0]]
+    elif depth < 8:
+        levels *= 255 // (2**depth - 1)
+    return levels[:, :, order]
+
+
+def _read_png_pass(data: io.BytesIO, rows: int, columns: int, channels: int, depth: int) -> np.ndarray:
+    """The next lines as one byte per sample; of 16-bit samples the high byte."""
+    stride = 1 + -(-columns * channels * depth // 8)
+    lines = np.frombuffer(data.read(rows * stride), np.uint8).reshape(rows, stride)
+    deltas = lines[:, 1:].reshape(rows, -1, max(1, channels * depth // 8))
+    packed = _unfiltered(lines[:, 0], deltas)
+    if depth >= 8:
+        return packed[:, :, :: depth // 8]
+    samples = packed >> np.arange(8 - depth, -1, -depth) & 2**depth - 1
+    return samples.reshape(rows, -1, 1)[:, :columns]
 
 
 def _unfiltered(filters: np.ndarray, deltas: np.ndarray) -> np.ndarray:

@@ -1,0 +1,125 @@
+"""Writing pictures as PNG and MP4 without a codec library.
+
+The video is H.264 in which every macroblock is stored raw (I_PCM). Any H.264 player can show that,
+but it takes 1.5 bytes per pixel, so long exports should be given an encoder that compresses.
+"""
+
+import struct
+import zlib
+from collections.abc import Callable, Iterable, Iterator
+from itertools import batched
+
+import numpy as np
+
+from sightlake.vision.decoding import PNG_SIGNATURE
+
+# Takes equally sized pictures and their rate, and yields the bytes of the file in order.
+VideoEncoder = Callable[[Iterable[np.ndarray], float], Iterator[bytes]]
+
+# BT.601 in video range, from blue, green and red to Y, Cb and Cr. No sample comes out as zero, so
+# raw samples can never look like an H.264 start code.
+_TO_YCC = np.array([[24.966, 112, -18.214], [128.553, -74.203, -93.786], [65.481, -37.797, 112]])
+_YCC_OFFSET = (16, 128, 128)
+
+_PROFILE = bytes([66, 0xC0, 51])
+_PICTURE_PARAMETERS = bytes.fromhex("68ce3880")
+_RAW_MACROBLOCK = 25
+_TICKS_PER_SECOND = 90_000
+_UPRIGHT = struct.pack(">9i", 1 << 16, 0, 0, 0, 1 << 16, 0, 0, 0, 1 << 30)
+
+
+def encode_png(picture: np.ndarray) -> bytes:
+    """The picture as an 8-bit RGB PNG file."""
+    height, width = picture.shape[:2]
+    lines = np.pad(picture[:, :, ::-1].reshape(height, -1), ((0, 0), (1, 0)))
+    header = b"IHDR" + struct.pack(">IIBB3x", width, height, 8, 2)
+    return PNG_SIGNATURE + b"".join(
+        _words(len(chunk) - 4) + chunk + _words(zlib.crc32(chunk))
+        for chunk in (header, b"IDAT" + zlib.compress(lines.tobytes()), b"IEND")
+    )
+
+
+def encode_mp4(pictures: Iterable[np.ndarray], fps: float) -> Iterator[bytes]:
+    """At least one picture as an MP4 file; only a few frames are in memory at a time."""
+    opening = _box(b"ftyp", b"isom", _words(0), b"isomavc1")
+    yield opening
+    position, offsets, sizes = len(opening), [], []
+    for group in batched(pictures, 16):
+        samples = [_key_frame(picture, index % 2) for index, picture in enumerate(group)]
+        yield _box(b"mdat", *samples)
+        position += 8
+        for sample in samples:
+            offsets.append(position)
+            sizes.append(len(sample))
+            position += len(sample)
+    height, width = (side + side % 2 for side in group[0].shape[:2])
+    yield _movie(width, height, int(np.clip(_TICKS_PER_SECOND / fps + 0.5, 1, 2**31)), offsets, sizes)
+
+
+def _key_frame(picture: np.ndarray, parity: int) -> bytes:
+    padded = np.pad(picture, [(0, -side % 16) for side in picture.shape[:2]] + [(0, 0)], "edge")
+    rows, columns = padded.shape[0] // 16, padded.shape[1] // 16
+    ycc = padded @ (_TO_YCC / 255) + _YCC_OFFSET
+    chroma = (ycc[::2, ::2] + ycc[::2, 1::2] + ycc[1::2, ::2] + ycc[1::2, 1::2]) / 4
+    planes = (
+        plane.reshape(rows, side, columns, side).swapaxes(1, 2).reshape(rows * columns, -1)
+        for plane, side in ((ycc[..., 0], 16), (chroma[..., 1], 8), (chroma[..., 2], 8))
+    )
+    blocks = np.rint(np.hstack(list(planes))).astype(np.uint8)
+    # One intra slice of an IDR picture; neighbouring pictures must differ in their id.
+    header = _packed(f"{_codes(0, 7, 0)}0000{_codes(parity)}00{_codes(0, _RAW_MACROBLOCK)}")
+    unit = b"\x65" + header + _packed(_codes(_RAW_MACROBLOCK)).join(map(bytes, blocks)) + b"\x80"
+    return _words(len(unit)) + unit
+
+
+def _sample_description(width: int, height: int) -> bytes:
+    size = _codes((width - 1) // 16, (height - 1) // 16)
+    crop = _codes(0, -width % 16 // 2, 0, -height % 16 // 2)
+    sequence = b"\x67" + _PROFILE + _packed(f"{_codes(0, 0, 2, 1)}0{size}111{crop}01")
+    setup = b"\x01" + _PROFILE + struct.pack(">BBH", 0xFF, 0xE1, len(sequence)) + sequence
+    setup += struct.pack(">BH", 1, len(_PICTURE_PARAMETERS)) + _PICTURE_PARAMETERS
+    entry = struct.pack(">6xH16xHHII4xH32xHh", 1, width, height, 72 << 16, 72 << 16, 1, 24, -1)
+    return _box(b"stsd", _words(0, 1), _box(b"avc1", entry, _box(b"avcC", setup)))
+
+
+def _movie(width: int, height: int, ticks: int, offsets: list[int], sizes: list[int]) -> bytes:
+    count, duration = len(sizes), len(sizes) * ticks
+    clock = struct.pack(">B19xIQ", 1, _TICKS_PER_SECOND, duration)
+    samples = _box(
+        b"stbl",
+        _sample_description(width, height),
+        _box(b"stts", _words(0, 1, count, ticks)),
+        _box(b"stsc", _words(0, 1, 1, 1, 1)),
+        _box(b"stsz", _words(0, 0, count, *sizes)),
+        _box(b"co64", _words(0, count), struct.pack(f">{count}Q", *offsets)),
+    )
+    in_this_file = _box(b"dinf", _box(b"dref", _words(0, 1), _box(b"url ", _words(1))))
+    media = _box(
+        b"mdia",
+        _box(b"mdhd", clock, b"\x55\xc4\0\0"),
+        _box(b"hdlr", bytes(8), b"vide", bytes(13)),
+        _box(b"minf", _box(b"vmhd", _words(1, 0, 0)), in_this_file, samples),
+    )
+    track = struct.pack(">B2xB16xI4xQ16x36sII", 1, 3, 1, duration, _UPRIGHT, width << 16, height << 16)
+    return _box(
+        b"moov",
+        _box(b"mvhd", clock, struct.pack(">IH10x36s24xI", 1 << 16, 1 << 8, _UPRIGHT, 2)),
+        _box(b"trak", _box(b"tkhd", track), media),
+    )
+
+
+def _box(kind: bytes, *parts: bytes) -> bytes:
+    return b"".join([_words(8 + sum(map(len, parts))), kind, *parts])
+
+
+def _words(*values: int) -> bytes:
+    return struct.pack(f">{len(values)}I", *values)
+
+
+def _codes(*values: int) -> str:
+    """The values as exponential Golomb codes."""
+    return "".join(f"{value + 1:0{2 * (value + 1).bit_length() - 1}b}" for value in values)
+
+
+def _packed(bits: str) -> bytes:
+    return np.packbits([bit == "1" for bit in bits]).tobytes()

@@ -1,0 +1,43 @@
+"""Writing captions into a picture with a dot-matrix font."""
+
+import unicodedata
+
+import numpy as np
+
+from sightlake.vision.boxes import INK
+
+# A 5 by 7 font. Each glyph is five bytes, one per column, with the lowest bit at the top.
+_GLYPHS = {
+    "A": "7e1111117e", "B": "7f49494936", "C": "3e41414122", "D": "7f4141221c", "E": "7f49494941",
+    "F": "7f09090901", "G": "3e4149497a", "H": "7f0808087f", "I": "00417f4100", "J": "2040413f01",
+    "K": "7f08142241", "L": "7f40404040", "M": "7f020c027f", "N": "7f0408107f", "O": "3e4141413e",
+    "P": "7f09090906", "Q": "3e4151215e", "R": "7f09192946", "S": "4649494931", "T": "01017f0101",
+    "U": "3f4040403f", "V": "1f2040201f", "W": "3f4038403f", "X": "6314081463", "Y": "0708700807",
+    "Z": "6151494543", "0": "3e5149453e", "1": "00427f4000", "2": "4261514946", "3": "2141454b31",
+    "4": "1814127f10", "5": "2745454539", "6": "3c4a494930", "7": "0171090503", "8": "3649494936",
+    "9": "064949291e", ".": "0060600000", ",": "0050300000", "-": "0808080808", "_": "4040404040",
+    "?": "0201510906", " ": "0000000000",
+}
+
+# The font grows by one pixel per dot for every so many rows of the picture.
+_ROWS_PER_DOT = 240
+
+
+def write_caption(picture: np.ndarray, text: str, x: int, y: int) -> None:
+    """Ink text on a black plate whose bottom left corner is at (x, y), moved to stay in view."""
+    dot = max(1, len(picture) // _ROWS_PER_DOT)
+    plate = text_mask(text).repeat(dot, axis=0).repeat(dot, axis=1)
+    # Of a caption wider than the picture the end stays, because it holds the confidence.
+    plate = plate[: picture.shape[0], -picture.shape[1] :]
+    height, width = plate.shape
+    top = np.clip(y - height, 0, picture.shape[0] - height)
+    left = np.clip(x, 0, picture.shape[1] - width)
+    picture[top : top + height, left : left + width] = plate[:, :, None] * np.uint8(INK)
+
+
+def text_mask(text: str) -> np.ndarray:
+    """The dots of a text in capitals, without accents, inside a margin of one dot."""
+    letters = (c for c in unicodedata.normalize("NFKD", text.upper()) if not unicodedata.combining(c))
+    columns = bytes.fromhex("".join(_GLYPHS.get(letter, _GLYPHS["?"]) + "00" for letter in letters))
+    dots = np.unpackbits(np.frombuffer(columns, np.uint8)[None], axis=0, bitorder="little")
+    return np.pad(dots, ((1, 0), (1, 0)))

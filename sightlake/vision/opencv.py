@@ -1,0 +1,39 @@
+"""Decoders for compressed formats such as JPEG, WebP, MP4 and WebM.
+
+They need OpenCV 4.11 or later on the executors, and import it only when they are used.
+"""
+
+import io
+from collections.abc import Iterator
+
+import numpy as np
+
+from sightlake.vision.decoding import Decoders, Video
+
+
+def decode_image(content: bytes) -> np.ndarray | None:
+    """Any image that OpenCV reads."""
+    import cv2
+
+    return cv2.imdecode(np.frombuffer(content, np.uint8), cv2.IMREAD_COLOR)
+
+
+def decode_video(content: bytes) -> Video | None:
+    """Any video that OpenCV's FFmpeg backend reads, straight from memory."""
+    import cv2
+
+    stream = io.BytesIO(content)
+    capture = cv2.VideoCapture(stream, cv2.CAP_FFMPEG, [])
+
+    def pictures() -> Iterator[np.ndarray]:
+        with stream:
+            try:
+                while (picture := capture.read()[1]) is not None:
+                    yield picture
+            finally:
+                capture.release()
+
+    return (capture.get(cv2.CAP_PROP_FPS), pictures()) if capture.isOpened() else None
+
+
+OPENCV_DECODERS = Decoders(decode_image, decode_video)
