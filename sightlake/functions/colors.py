@@ -35,8 +35,9 @@ def color_name(
     The colour's own squared length is the same for every entry and is left out. Each entry's
     position rides in the low digits of its score, so a single ``least`` also settles ties.
     """
-    scores = []
+    size, scores = len(palette), []
     for position, entry in enumerate(palette.values()):
-        terms = (f"{level}L * ({level} - 2L * {c})" for level, c in zip(entry, channels))
-        scores.append(f"({' + '.join(terms)}) * {len(palette)} + {position}")
-    return f"array({quote_all(palette)})[int(pmod(least({', '.join(scores)}), {len(palette)}))]"
+        own = sum(level**2 for level in entry) * size + position
+        shared = (f" - {2 * size * level}D * {c}" for level, c in zip(entry, channels) if level)
+        scores.append(f"{own}D{''.join(shared)}")
+    return f"array({quote_all(palette)})[int(pmod(bigint(least({', '.join(scores)})), {size}))]"

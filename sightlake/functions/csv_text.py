@@ -2,7 +2,8 @@
 
 Records end in LF or CRLF. A field that starts with a double quote may hold commas, line breaks and
 doubled quotes, and runs to the end of the text if it is never closed. Other quotes and backslashes
-are ordinary. All repetition is possessive, so matching is linear and needs no stack.
+are ordinary. Text without any quote is simply split. In the patterns for the rest all repetition is
+possessive, so matching is linear and needs no stack.
 """
 
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
@@ -13,7 +14,9 @@ _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 
 def records(text: str) -> str:
     """The text's records, without their line ends and without blank lines."""
-    return f"array_remove(regexp_extract_all({text}, r'{_RECORD}', 1), '')"
+    matched = f"regexp_extract_all({text}, r'{_RECORD}', 1)"
+    lines = rf"split(replace({text}, '\r\n', '\n'), '\n')"
+    return f"""array_remove(IF(contains({text}, '"'), {matched}, {lines}), '')"""
 
 
 def first_record(text: str) -> str:
@@ -22,7 +25,7 @@ def first_record(text: str) -> str:
 
 
 def fields(record: str) -> str:
-    """A record's values, unquoted. Most records have no quote and are simply split."""
+    """A record's values, unquoted."""
     raw = f"regexp_extract_all(concat({record}, ','), r'((?:{_QUOTED})?+[^,]*+),', 1)"
     inside = rf"""regexp_extract(field, r'\A"({_INSIDE_QUOTES})', 1)"""
     after = rf"regexp_replace(field, r'\A{_QUOTED}', '')"

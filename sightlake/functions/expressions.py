@@ -22,6 +22,17 @@ def derive(rows: DataFrame, /, **columns: str) -> DataFrame:
     return rows.withColumns({name: F.expr(sql) for name, sql in columns.items()})
 
 
+def derive_wide(rows: DataFrame, /, **columns: str) -> DataFrame:
+    """As ``derive``, for a projection that computes a whole record.
+
+    Whole-stage code generation would put it into one method, too long for the JVM to compile, and
+    it would run at half speed. A higher-order function around the last column makes Spark generate
+    many small methods instead. A query that prunes that column keeps its whole stage.
+    """
+    name, sql = columns.popitem()
+    return derive(rows, **columns, **{name: f"transform(array({sql}), same -> same)[0]"})
+
+
 def summarize(rows: DataFrame, keys: Iterable[str], /, **measures: str) -> DataFrame:
     """Group by ``keys`` and compute measures, each given as an SQL aggregate."""
     return rows.groupBy(*keys).agg(*(F.expr(f"{sql} AS {name}") for name, sql in measures.items()))

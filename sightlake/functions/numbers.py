@@ -23,21 +23,16 @@ def round_binary(column: str, places: int) -> str:
 
     Spark's ``bround`` works on the decimal text instead, so it takes 0.615 for a tie although the
     double lies below it. Here the value is scaled first. If that lands on a tie, the error of the
-    multiplication, recovered exactly by Dekker's splitting, tells which side the value was on.
+    multiplication tells which side the value was on. The error is exact, because the value's
+    leading 24 bits and its remainder can each be scaled without loss (Dekker, 1971).
     """
-    if not 0 <= places <= 11:
-        raise ValueError("The error term is exact only for 0 to 11 decimal places")
+    if not 0 <= places <= 10:
+        raise ValueError("The error term is exact only for 0 to 10 decimal places")
     scale = f"1e{places}"
     scaled = f"({column} * {scale})"
-    split = f"({column} * {2**27 + 1}D)"
-    high = f"({split} - ({split} - {column}))"
-    error = f"({high} * {scale} - {scaled}) + ({column} - {high}) * {scale}"
-    return f"""CASE
-        WHEN abs({scaled}) >= {2**53}D THEN {column}
-        WHEN abs({scaled} - rint({scaled})) = 0.5D
-            THEN rint({scaled} + signum({error}) * 0.5D) / {scale}
-        ELSE rint({scaled}) / {scale}
-    END"""
+    error = f"(float({column}) * {scale} - {scaled}) + ({column} - float({column})) * {scale}"
+    nudge = f"IF(abs({scaled} - rint({scaled})) = 0.5D, signum({error}) * 0.5D, 0D)"
+    return f"IF(abs({scaled}) < {2**53}D, rint({scaled} + {nudge}) / {scale}, {column})"
 
 
 def mean_in_hundredths(total: str, count: str) -> str:

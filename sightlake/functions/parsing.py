@@ -3,6 +3,7 @@
 from itertools import product
 
 from sightlake.functions.expressions import quote_all
+from sightlake.functions.numbers import INT_MAX, INT_MIN
 
 # Text that stands for a missing value in CSV input; the default list of pandas.
 NULL_MARKERS = (
@@ -13,9 +14,9 @@ NULL_MARKERS = (
 # Text that sets a flag, in any case.
 TRUE_WORDS = ("true", "1", "yes", "si", "sí")
 
-# Spark's cast also takes Java literals such as 1d and 0x1p3, so the text is matched first.
-_DECIMAL = r"(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
-_INFINITY = r"(?i:inf(?:inity)?+)"
+# The cast checks the grammar of a number, but it also takes NaN and Java literals such as 1d and
+# 0x1p3. Those are ruled out by their letters, which is far cheaper than matching the grammar.
+_NUMERIC = r"\A(?:[0123456789.eE+\- \t\n\x0B\f\r]+|\s*[+-]?(?i:inf|infinity)\s*)\z"
 
 
 def is_missing(text: str) -> str:
@@ -30,23 +31,17 @@ def as_text(text: str) -> str:
 
 def as_number(text: str) -> str:
     """The double that the text spells, infinities included, or null if it is not a number."""
-    pattern = rf"\A\s*+[+-]?+(?:{_DECIMAL}|{_INFINITY})\s*+\z"
-    return f"IF({text} RLIKE r'{pattern}', double({text}), NULL)"
+    return f"IF({text} RLIKE r'{_NUMERIC}', try_cast({text} AS double), NULL)"
 
 
-def as_double(text: str) -> str:
-    """The number, or 0 if there is none."""
-    return f"coalesce({as_number(text)}, 0D)"
+def int_or_zero(number: str) -> str:
+    """The number truncated toward zero, or 0 if it is null or exceeds 32 bits."""
+    return f"IF({number} > {INT_MIN - 1} AND {number} < {INT_MAX + 1}, int({number}), 0)"
 
 
-def as_int(text: str) -> str:
-    """The number truncated toward zero, or 0 if there is none or it exceeds 32 bits."""
-    return f"coalesce(try_cast({as_number(text)} AS int), 0)"
-
-
-def as_bigint(text: str) -> str:
-    """As ``as_int``, in a 64-bit column."""
-    return f"bigint({as_int(text)})"
+def double_or_zero(number: str) -> str:
+    """The number, or 0 if it is null or NaN."""
+    return f"coalesce(nanvl({number}, 0D), 0D)"
 
 
 def as_flag(text: str) -> str:
@@ -58,12 +53,3 @@ def as_flag(text: str) -> str:
         "".join(letters) for word in TRUE_WORDS for letters in product(*zip(word, word.upper()))
     }
     return f"coalesce({text} IN ({quote_all(sorted(spellings))}), false)"
-
-
-PARSERS = {
-    "string": as_text,
-    "int": as_int,
-    "bigint": as_bigint,
-    "double": as_double,
-    "boolean": as_flag,
-}

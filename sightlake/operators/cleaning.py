@@ -9,13 +9,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from sightlake.functions import timing
-from sightlake.functions.expressions import derive, summarize
+from sightlake.functions import parsing, timing
+from sightlake.functions.expressions import derive, derive_wide, summarize
 from sightlake.functions.geometry import HAS_AREA
-from sightlake.functions.parsing import PARSERS
 from sightlake.operators.groups import keep_first
 from sightlake.schema import (
     KEY_COLUMNS,
+    NUMERIC_COLUMNS,
     RECORD_COLUMNS,
     RECORD_TYPES,
     SOURCE_COLUMNS,
@@ -54,25 +54,25 @@ LOAD_COUNTS = {
     "batches": f"count(DISTINCT IF(is_new, struct({', '.join(BATCH_KEY)}), NULL))",
 }
 
+_WITH_DEFAULT = {
+    "string": lambda name: parsing.as_text(f"string({name})"),
+    "boolean": lambda name: parsing.as_flag(f"string({name})"),
+    "int": parsing.int_or_zero,
+    "bigint": lambda name: f"bigint({parsing.int_or_zero(name)})",
+    "double": parsing.double_or_zero,
+}
+
 
 def coerce_types(rows: DataFrame) -> DataFrame:
     """Give the 33 record columns their types, with defaults for unreadable values.
 
-    Other columns, and numbers and flags that already have their type, pass through unparsed.
+    Other columns pass through. Record columns need not be text; numbers are not parsed again.
     """
     require_columns(rows.columns, RECORD_COLUMNS)
     found = dict(rows.dtypes)
-    return derive(rows, **{name: _coerced(name, found[name]) for name in RECORD_COLUMNS})
-
-
-def _coerced(name: str, found: str) -> str:
-    wanted = RECORD_TYPES[name]
-    if found == "string":
-        return PARSERS[wanted](name)
-    if found != wanted:
-        return PARSERS[wanted](f"string({name})")
-    value = f"nanvl({name}, 0D)" if wanted == "double" else name
-    return f"coalesce({value}, {wanted}(0))"
+    numbers = {name: parsing.as_number(name) for name in NUMERIC_COLUMNS if found[name] == "string"}
+    values = {name: _WITH_DEFAULT[kind](name) for name, kind in RECORD_TYPES.items()}
+    return derive_wide(derive(rows, **numbers), **values)
 
 
 def with_windows(typed: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame:

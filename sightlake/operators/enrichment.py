@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from sightlake.functions import colors, naming, timing
-from sightlake.functions.expressions import derive, quote
+from sightlake.functions.expressions import derive, derive_wide, quote
 from sightlake.functions.geometry import grid_region
 from sightlake.functions.numbers import INT_MAX, fits_int, is_finite, ratio, round_binary
 from sightlake.operators.groups import number_rows
@@ -62,7 +62,7 @@ def locate_boxes(clipped: DataFrame) -> DataFrame:
         "center_y_norm": ratio("center_y", "frame_height"),
     }
     # The region is judged before the shares lose digits: a centre at exactly 1/3 is in the middle.
-    return derive(
+    return derive_wide(
         derive(centered, **shares),
         position_region=grid_region("center_x_norm", "center_y_norm"),
         **{share: round_binary(share, 8) for share in shares},

@@ -12,7 +12,7 @@ from sightlake.functions.numbers import is_finite, ratio
 from sightlake.operators.cleaning import HAS_KEYS, IS_VALID, QUALITY_RULES, coerce_types
 from sightlake.operators.enrichment import name_classes
 from sightlake.operators.groups import with_group_measures
-from sightlake.schema import RECORD_COLUMNS, RECORD_TYPES, STORED_COLUMNS
+from sightlake.schema import NUMERIC_COLUMNS, RECORD_COLUMNS, RECORD_TYPES, STORED_COLUMNS
 
 THRESHOLD_PERCENTS = tuple(range(5, 100, 5))
 
@@ -46,11 +46,10 @@ def rejected_rows(staging_rows: DataFrame) -> DataFrame:
 
 def coercion_losses(staging_rows: DataFrame) -> DataFrame:
     """For each numeric column, the values that are missing, unreadable, truncated and intact."""
-    numeric = {
-        name: kind for name, kind in RECORD_TYPES.items() if kind in ("int", "bigint", "double")
-    }
-    cells = ", ".join(f"'{name}', {kind != 'double'}, {name}" for name, kind in numeric.items())
-    values = staging_rows.selectExpr(f"stack({len(numeric)}, {cells}) AS (column_name, whole, text)")
+    cells = ", ".join(f"'{c}', {RECORD_TYPES[c] != 'double'}, {c}" for c in NUMERIC_COLUMNS)
+    values = staging_rows.selectExpr(
+        f"stack({len(NUMERIC_COLUMNS)}, {cells}) AS (column_name, whole, text)"
+    )
     outcome = f"""CASE
         WHEN number IS NULL THEN IF({parsing.is_missing("text")}, 'missing', 'unreadable')
         WHEN whole AND try_cast(number AS int) IS NULL THEN 'unreadable'
@@ -168,19 +167,21 @@ def derived_column_audit(detections: DataFrame) -> DataFrame:
         "dominant_color_name": colors.color_name(),
         "timestamp_sec": ratio("frame_number", "fps"),
     }
-    faults = ", ".join(f"IF({_agrees(name, sql)}, NULL, '{name}')" for name, sql in expected.items())
-    findings = detections.selectExpr(
-        "detection_id", f"explode(array({faults})) AS column_name", "source_id"
+    recomputed = derive(detections, **{f"expected_{name}": sql for name, sql in expected.items()})
+    faults = ", ".join(f"IF({_agrees(name)}, NULL, '{name}')" for name in expected)
+    findings = recomputed.selectExpr(
+        "detection_id", f"explode(split(concat_ws(',', {faults}), ',')) AS column_name", "source_id"
     )
-    return findings.where("column_name IS NOT NULL")
+    return findings.where("column_name <> ''")
 
 
-def _agrees(name: str, expected: str) -> str:
+def _agrees(name: str) -> str:
+    expected = f"expected_{name}"
     if RECORD_TYPES[name] != "double":
         return f"{name} = {expected}"
     # Stored doubles have lost their last digits, so they get an absolute and a relative allowance.
     allowance = f"0.0001D + 0.00001D * abs({expected})"
-    return f"{is_finite(expected)} AND abs({name} - ({expected})) <= {allowance}"
+    return f"{is_finite(expected)} AND abs({name} - {expected}) <= {allowance}"
 
 
 def threshold_sweep(

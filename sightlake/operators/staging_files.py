@@ -9,7 +9,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from sightlake.functions import csv_text
-from sightlake.functions.expressions import derive, quote_all
+from sightlake.functions.expressions import derive, derive_wide, quote_all
 from sightlake.functions.parsing import as_text
 from sightlake.schema import RECORD_COLUMNS
 
@@ -60,11 +60,9 @@ def read_records(files: DataFrame) -> DataFrame:
         "file_path", "places", f"posexplode({accepted}) AS (record_no, record)"
     )
     split = derive(records.where("record_no > 0"), fields=csv_text.fields("record"))
-    values = (
-        f"{as_text(f'get(fields, places[{place}])')} AS {name}"
-        for place, name in enumerate(RECORD_COLUMNS)
-    )
-    return split.selectExpr("file_path", "bigint(record_no) AS record_no", *values)
+    values = {name: as_text(f"get(fields, places[{i}])") for i, name in enumerate(RECORD_COLUMNS)}
+    bound = derive_wide(split, record_no="bigint(record_no)", **values)
+    return bound.selectExpr("file_path", "record_no", *RECORD_COLUMNS)
 
 
 def _with_header(files: DataFrame) -> DataFrame:

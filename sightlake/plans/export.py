@@ -1,27 +1,26 @@
 """The export of annotated frames as files that people can open: PNG images and MP4 videos."""
 
-import posixpath
 from collections.abc import Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
-from pyarrow import fs
 from pyspark.sql import DataFrame
 
 from sightlake.functions.expressions import derive
 from sightlake.operators.frames import Step, map_frames
 from sightlake.sources import filesystem
 from sightlake.sources.snapshots import Snapshots
+from sightlake.sources.task_files import TaskFiles, fitting_name
 from sightlake.vision.encoding import VideoEncoder, encode_mp4, encode_png
 from sightlake.vision.lettering import write_caption
 
 FRAMES_PER_FILE = 1_800
 MIN_WIDTH = 128
 
-_FILE = ("source_type", "source_id", "file_path", "fps")
+_FILE = ("source_type", "source_id", "part_no", "output_name", "fps")
 _MANIFEST_SCHEMA = """
-    source_type string, source_id string, file_path string, fps double,
+    source_type string, source_id string, part_no int, file_path string, fps double,
     width int, height int, frames bigint, boxes bigint, size_bytes bigint
 """
 
@@ -35,27 +34,17 @@ def export_media(
 ) -> DataFrame:
     """Write the frames of an ``AnnotationStore`` with their labels drawn in; returns the file list.
 
-    Files go to ``<folder>/images`` and ``<folder>/videos``, into a subfolder named after the source's
+    Files go to ``images`` and ``videos`` under ``folder``, into a subfolder named after the source's
     extension, so that equal stems do not collide. A long video continues in ``part-N`` subfolders,
-    each part written by its own task. Pictures too narrow for a label are enlarged by a whole
-    factor. Executors write the files through Arrow's file systems, and a task that runs again writes
-    the same files again.
+    each part written by its own task. Pictures too narrow for a label are enlarged.
     """
     spark = annotated.sparkSession
     root = filesystem.absolute(spark, folder)
-    part = f"output_position div {frames_per_file}"
-    name = r"IF(source_type = 'image', regexp_replace(output_name, r'\.[^.]*\z', '.png'), output_name)"
-    path = f"""concat_ws('/',
-        concat(source_type, 's'),
-        substring_index(source_id, '.', -1),
-        IF({part} > 0, format_string('part-%04d', {part} + 1), NULL),
-        IF(octet_length(name) <= 255, name, concat(md5(name), right(name, 50)))
-    )"""
-    frames = derive(derive(annotated, name=name), file_path=path).select(
+    frames = derive(annotated, part_no=f"int(output_position div {frames_per_file}) + 1").select(
         *_FILE, "output_position", "frame_width", "frame_height", "labels", "pixels"
     )
-    videos = frames.where("source_type <> 'image'").repartition("file_path")
-    in_order = videos.sortWithinPartitions("file_path", "output_position")
+    videos = frames.where("source_type <> 'image'").repartition("source_id", "part_no")
+    in_order = videos.sortWithinPartitions("source_id", "output_position")
     files = frames.where("source_type = 'image'").union(in_order)
 
     manifest = Snapshots(spark, f"{root}/manifest")
@@ -76,16 +65,20 @@ def _writing(root: str, encode_video: VideoEncoder, min_width: int) -> Step:
             yield picture
 
     def write(rows: Iterable[dict]) -> Iterator[dict]:
-        files, base = fs.FileSystem.from_uri(root.removeprefix("file:"))
+        files = TaskFiles(root)
         for key, frames in groupby(rows, itemgetter(*_FILE)):
             entry = dict(zip(_FILE, key), frames=0, boxes=0)
-            pictures = captioned(frames, entry)
+            path, pictures = _relative_path(entry), captioned(frames, entry)
             is_image = entry["source_type"] == "image"
             chunks = map(encode_png, pictures) if is_image else encode_video(pictures, entry["fps"])
-            target = f"{base}/{entry['file_path']}"
-            files.create_dir(posixpath.dirname(target))
-            with files.open_output_stream(target, compression=None) as stream:
-                size_bytes = sum(map(stream.write, chunks))
-            yield {**entry, "file_path": f"{root}/{entry['file_path']}", "size_bytes": size_bytes}
+            entry["size_bytes"] = files.write(path, chunks)
+            yield {**entry, "file_path": f"{root}/{path}"}
 
     return write
+
+
+def _relative_path(entry: dict) -> str:
+    stem, _, extension = entry["source_id"].rpartition(".")
+    name = f"{stem}.png" if entry["source_type"] == "image" else entry["output_name"]
+    part = f"part-{entry['part_no']:04d}/" if entry["part_no"] > 1 else ""
+    return f"{entry['source_type']}s/{extension}/{part}{fitting_name(name)}"

@@ -47,6 +47,7 @@ STORED_TYPES = {**RECORD_TYPES, "batch_window_start": "int", "batch_window_end":
 
 RECORD_COLUMNS = tuple(RECORD_TYPES)
 STORED_COLUMNS = tuple(STORED_TYPES)
+NUMERIC_COLUMNS = tuple(c for c, kind in RECORD_TYPES.items() if kind not in ("string", "boolean"))
 KEY_COLUMNS = ("detection_id", "source_type", "source_id", "class_name")
 CORNER_COLUMNS = ("x_min", "y_min", "x_max", "y_max")
 SOURCE_COLUMNS = ("source_type", "source_id")

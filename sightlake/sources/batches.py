@@ -1,58 +1,84 @@
 """Headerless CSV batches, one for each source and window, as an export for other tools.
 
-A batch is a ``batch=<name>`` folder. It normally holds one file; a batch too large for one task is
-written by several. Many small files are costly, so the stage table does not use this layout.
+Every task writes its batches into a subfolder of its own, as ``part-N/<batch name>``, with unusual
+characters percent-encoded. A batch too large for one task has a file in several subfolders. So many
+small files are costly to read, so the stage table does not use this layout.
 """
 
 import logging
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
+from urllib.parse import quote
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sightlake.functions.expressions import derive, summarize
+from sightlake.functions.expressions import summarize
 from sightlake.functions.naming import batch_name
 from sightlake.runtime import checkpointed
 from sightlake.schema import STORED_COLUMNS, STORED_SCHEMA
 from sightlake.sources import filesystem
 from sightlake.sources.csv_format import READ_OPTIONS, WRITE_OPTIONS
 from sightlake.sources.tables import empty
+from sightlake.sources.task_files import TaskFiles, fitting_name
 
 log = logging.getLogger(__name__)
 
-# Names that not every file system can hold are simplified, and a digest keeps them distinct.
-_FOLDER_NAME = r"""IF(
-    batch RLIKE r'\A[\w.,+-]{1,200}\z',
-    batch,
-    concat(left(regexp_replace(batch, r'[^\w.,+-]', '_'), 160), '~', left(sha2(batch, 256), 32))
-)"""
-
 
 def write_batches(detections: DataFrame, folder: str) -> None:
-    """Replace the batches in ``folder`` with those of the stored detections given."""
-    filesystem.check_replaceable(detections.sparkSession, folder)
-    named = detections.selectExpr(*STORED_COLUMNS, f"{batch_name()} AS batch")
+    """Replace the batches in ``folder`` with those of the stored detections given.
+
+    The folder also gets a Parquet index with the files and bytes in each subfolder.
+    """
+    root = filesystem.absolute(detections.sparkSession, folder)
+    filesystem.check_replaceable(detections.sparkSession, root)
+
+    def write(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files = TaskFiles(root)
+        entry = {"part": f"part-{TaskContext.get().partitionId():05d}", "files": 0, "size_bytes": 0}
+        for name, pieces in groupby(_text_by_name(tables), itemgetter(0)):
+            path = f"{entry['part']}/{fitting_name(quote(name, safe=',+='))}"
+            entry["size_bytes"] += files.write(path, (f"{text}\n".encode() for _, text in pieces))
+            entry["files"] += 1
+        yield pa.RecordBatch.from_pylist([entry])
+
+    line = F.to_csv(F.expr(f"struct({', '.join(STORED_COLUMNS)})"), WRITE_OPTIONS)
     (
-        derive(named, batch=_FOLDER_NAME)
-        .hint("rebalance", "batch")
-        .write.partitionBy("batch")
-        .options(partitionOverwriteMode="static", **WRITE_OPTIONS)
-        .csv(folder, mode="overwrite")
+        detections.select(F.expr(f"{batch_name()} AS name"), line.alias("line"))
+        .hint("rebalance", "name")
+        .sortWithinPartitions("name")
+        .mapInArrow(write, "part string, files bigint, size_bytes bigint")
+        .write.parquet(root, mode="overwrite")
     )
 
 
+def _text_by_name(tables: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, str]]:
+    """Each run of lines with the same name, joined."""
+    for table in tables:
+        runs = pc.run_end_encode(table["name"])
+        lines = pa.ListArray.from_arrays(np.append(0, runs.run_ends), table["line"].cast(pa.string()))
+        yield from zip(runs.values.to_pylist(), pc.binary_join(lines, "\n").to_pylist())
+
+
 def read_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows of all batches, with their full ``batch_name``, ``file_path`` and ``file_size``."""
+    """The rows of all batches, with their ``batch_name``, ``file_path`` and ``file_size``."""
     if not filesystem.exists(spark, folder):
-        return empty(spark, f"{STORED_SCHEMA}, batch_name string, file_path string, file_size bigint")
-    rows = spark.read.options(recursiveFileLookup=True, **READ_OPTIONS).csv(folder, STORED_SCHEMA)
-    return rows.selectExpr(
+        return empty(spark, f"{STORED_SCHEMA}, batch_name string, file_path string, file_size long")
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="batch_*", **READ_OPTIONS)
+    return reader.csv(folder, STORED_SCHEMA).selectExpr(
         "*", f"{batch_name()} AS batch_name", "_metadata.file_path", "_metadata.file_size"
     )
 
 
 def batch_contents(spark: SparkSession, folder: str) -> DataFrame:
     """The rows and sources in each stored batch. Sources with similar names can share one."""
-    rows = read_batches(spark, folder)
-    return summarize(rows, ["batch_name"], batch_rows="count(*)", sources="count(DISTINCT source_id)")
+    counts = {"batch_rows": "count(*)", "sources": "count(DISTINCT source_id)"}
+    return summarize(read_batches(spark, folder), ["batch_name"], **counts)
 
 
 def batch_inventory(spark: SparkSession, folder: str) -> DataFrame:
