@@ -26,7 +26,7 @@ def first_record(text: str) -> str:
 
 def fields(record: str) -> str:
     """A record's values, unquoted."""
-    raw = f"regexp_extract_all(concat({record}, ','), r'((?:{_QUOTED})?+[^,]*+),', 1)"
+    raw = f"regexp_extract_all(concat(',', {record}), r',((?:{_QUOTED})?+[^,]*+)', 1)"
     inside = rf"""regexp_extract(field, r'\A"({_INSIDE_QUOTES})', 1)"""
     after = rf"regexp_replace(field, r'\A{_QUOTED}', '')"
     unquoted = f"""concat(replace({inside}, '""', '"'), {after})"""

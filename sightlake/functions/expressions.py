@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 
 def quote(text: str) -> str:
-    """``text`` as an SQL string literal."""
-    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    """``text`` as an SQL string literal, safe from Spark's ``${...}`` substitution too."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024")
     return f"'{escaped}'"
 
 

@@ -1,6 +1,6 @@
 """The CSV dialect of staging, batch and stage files, in which all text survives a write and a read.
 
-Spark's defaults would trim spaces and treat a backslash as an escape.
+Spark's defaults would trim spaces, treat a backslash as an escape and rewrite quoted line breaks.
 """
 
 from pyspark.sql import SparkSession
@@ -9,6 +9,7 @@ from sightlake.sources import filesystem
 
 WRITE_OPTIONS = {
     "escape": '"',
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     # Files that may hold quoted line breaks cannot be split, so each is kept to one task's worth.
@@ -17,22 +18,40 @@ WRITE_OPTIONS = {
 
 # Null is written as nothing and empty text as two quotes. Spark tells them apart only if its null
 # text is something else, so that is set to a null marker, which cleaned text never is.
-READ_OPTIONS = {"escape": '"', "multiLine": "true", "nullValue": "#N/A N/A"}
+READ_OPTIONS = {"escape": '"', "lineSep": "\n", "multiLine": "true", "nullValue": "#N/A N/A"}
 
-SPLIT_ABOVE_BYTES = 256 * 1024**2
+# For files with a header, whoever wrote them. A file whose header differs fails the read.
+HEADER_OPTIONS = {
+    "escape": '"',
+    "header": "true",
+    "enforceSchema": "false",
+    "multiLine": "true",
+    "recursiveFileLookup": "true",
+}
 
+SPLIT_ABOVE_BYTES = 256 * 1024**2
+_HEADER_BYTES = 64 * 1024
 
-def needs_whole_files(spark: SparkSession, path: str, split_above: int = SPLIT_ABOVE_BYTES) -> bool:
-    """Whether to read foreign CSV with ``multiLine``, which gives each file to a single task.
 
-    Small files lose nothing by that. Large ones are split, unless a scan of their lines finds a
-    quote left open, which a split would tear apart. Fails if there is nothing at ``path``.
-    """
+def options_for(spark: SparkSession, path: str) -> dict[str, str]:
+    """``HEADER_OPTIONS`` fitted to the file or folder at ``path``, which must exist."""
     filesystem.require(spark, path)
-    if filesystem.size(spark, path) <= split_above:
-        return True
+    if _is_better_split(spark, path):
+        return {**HEADER_OPTIONS, "multiLine": "false"}
+    if path.lower().endswith(".csv") and filesystem.is_file(spark, path):
+        header = filesystem.read_bytes(spark, path, _HEADER_BYTES).partition(b"\n")[0]
+        # Left to detect CRLF by itself, Spark would turn it into LF inside quoted text too.
+        if header.endswith(b"\r"):
+            return {**HEADER_OPTIONS, "lineSep": "\r\n"}
+    return HEADER_OPTIONS
+
+
+def _is_better_split(spark: SparkSession, path: str) -> bool:
+    """Whether a file is too large for one task, and no line leaves a quote open for a split to tear."""
+    if filesystem.size(spark, path) <= SPLIT_ABOVE_BYTES:
+        return False
     files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-    if files.where(f"length > {split_above}").isEmpty():
-        return True
+    if files.where(f"length > {SPLIT_ABOVE_BYTES}").isEmpty():
+        return False
     lines = spark.read.text(path, recursiveFileLookup=True)
-    return not lines.where("""regexp_count(value, '"') % 2 = 1""").isEmpty()
+    return lines.where("""regexp_count(value, '"') % 2 = 1""").isEmpty()

@@ -27,6 +27,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the existing ``path`` is a file rather than a folder."""
+    files, location = resolve(spark, path)
+    return files.getFileStatus(location).isFile()
+
+
 def require(spark: SparkSession, path: str, what: str = "input") -> None:
     """Fail if there is nothing at ``path``."""
     if not exists(spark, path):
@@ -55,12 +61,12 @@ def write_bytes(spark: SparkSession, path: str, content: bytes = b"") -> None:
         stream.close()
 
 
-def read_bytes(spark: SparkSession, path: str) -> bytes:
-    """The content of a small file."""
+def read_bytes(spark: SparkSession, path: str, count: int | None = None) -> bytes:
+    """The content of a small file, or the first ``count`` bytes of any."""
     files, location = resolve(spark, path)
     stream = files.open(location)
     try:
-        return bytes(stream.readAllBytes())
+        return bytes(stream.readAllBytes() if count is None else stream.readNBytes(count))
     finally:
         stream.close()
 

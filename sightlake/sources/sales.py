@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sightlake.operators.sales import SALES_TYPES
 from sightlake.schema import require_columns
-from sightlake.sources.csv_format import needs_whole_files
+from sightlake.sources.csv_format import options_for
 
 
 def read_sales(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
@@ -12,8 +12,7 @@ def read_sales(spark: SparkSession, path: str, schema: str | None = None) -> Dat
 
     Only empty text is null. Fails unless the header has all report columns, in upper case.
     """
-    whole_files = needs_whole_files(spark, path)
-    reader = spark.read.options(header=True, enforceSchema=False, escape='"', multiLine=whole_files)
+    reader = spark.read.options(**options_for(spark, path))
     require_columns(reader.csv(path).columns, (name.upper() for name in SALES_TYPES))
     return reader.csv(path, schema, inferSchema=schema is None)
 

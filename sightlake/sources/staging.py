@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 from sightlake.operators.staging_files import GATE_COLUMNS, check_columns, read_records
 from sightlake.schema import RECORD_COLUMNS, RECORD_TYPES, MissingColumnsError, ddl, require_columns
 from sightlake.sources import filesystem
-from sightlake.sources.csv_format import READ_OPTIONS, WRITE_OPTIONS, needs_whole_files
+from sightlake.sources.csv_format import HEADER_OPTIONS, READ_OPTIONS, WRITE_OPTIONS, options_for
 
 log = logging.getLogger(__name__)
 
 FILE_ORDER = ("_file", "_block", "_row")
-HEADER_OPTIONS = {"header": "true", "enforceSchema": "false", "recursiveFileLookup": "true"}
 
 
 class StagingError(ValueError):
@@ -51,10 +50,10 @@ def read_staging(spark: SparkSession, path: str) -> DataFrame:
 
     All files must have the same header, or the read fails; see ``read_station_files`` for others.
     """
-    options = {**READ_OPTIONS, **HEADER_OPTIONS, "multiLine": needs_whole_files(spark, path)}
+    reader = spark.read.options(**options_for(spark, path))
     # A run without records leaves no file, and so no header to take the names from.
     blank = not _data_files(spark, path).inputFiles()
-    rows = spark.read.options(**options).csv(path, text_schema(RECORD_COLUMNS) if blank else None)
+    rows = reader.csv(path, text_schema(RECORD_COLUMNS) if blank else None)
     return with_row_order(with_file_position(rows))
 
 
@@ -62,7 +61,7 @@ def read_written(
     spark: SparkSession, folder: str, types: Mapping[str, str] = RECORD_TYPES
 ) -> DataFrame:
     """Staging that this library wrote, read back with its types and without any cleaning."""
-    return spark.read.options(**READ_OPTIONS, **HEADER_OPTIONS).csv(folder, ddl(types))
+    return spark.read.options(**HEADER_OPTIONS | READ_OPTIONS).csv(folder, ddl(types))
 
 
 def text_schema(columns: Iterable[str]) -> str:

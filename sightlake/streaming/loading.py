@@ -17,7 +17,7 @@ from sightlake.plans.merge import accept_updates
 from sightlake.runtime import temporary_folder, written
 from sightlake.schema import RECORD_COLUMNS, STORED_COLUMNS, require_columns
 from sightlake.sources import staging
-from sightlake.sources.csv_format import READ_OPTIONS
+from sightlake.sources.csv_format import HEADER_OPTIONS
 from sightlake.sources.ledger import Ledger
 from sightlake.sources.stage import Stage
 from sightlake.sources.tables import file_stream
@@ -37,9 +37,7 @@ def read_deliveries(
     """
     require_columns(header, RECORD_COLUMNS)
     reader = file_stream(spark, staging.text_schema(header))
-    rows = staging.with_file_position(
-        reader.options(**READ_OPTIONS, **staging.HEADER_OPTIONS).csv(folder)
-    )
+    rows = staging.with_file_position(reader.options(**HEADER_OPTIONS).csv(folder))
     return derive(derive(rows, run_no=_run_no("_file")), _lone_file="IF(run_no IS NULL, _file, '')")
 
 

@@ -26,6 +26,21 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def configured(spark):
+    """A function that changes session settings until the test ends."""
+    earlier = {}
+
+    def configure(settings):
+        for key, value in settings.items():
+            earlier.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield configure
+    for key, value in earlier.items():
+        spark.conf.set(key, value)
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -1,0 +1,76 @@
+"""Reading an MP4 file of raw H.264 macroblocks, field by field as the standards lay them out."""
+
+import io
+import struct
+
+import numpy as np
+
+_CONTAINERS = {b"moov": 0, b"trak": 0, b"mdia": 0, b"minf": 0, b"stbl": 0, b"stsd": 8, b"avc1": 78}
+
+
+def _boxes(data):
+    found = {}
+    while data:
+        size, kind = struct.unpack_from(">I4s", data)
+        assert 8 <= size <= len(data)
+        found[kind], data = data[8:size], data[size:]
+        if kind in _CONTAINERS:
+            found |= _boxes(found[kind][_CONTAINERS[kind] :])
+    return found
+
+
+class _Bits(io.StringIO):
+    def __init__(self, unit):
+        assert not any(b"\0\0%c" % last in unit for last in range(4))
+        super().__init__("".join(f"{byte:08b}" for byte in unit))
+
+    def fixed(self, count):
+        return int(self.read(count) or "0", 2)
+
+    def golomb(self):
+        zeros = 0
+        while not self.fixed(1):
+            zeros += 1
+        return 2**zeros - 1 + self.fixed(zeros)
+
+    def fields(self, *widths):
+        return [self.fixed(width) if width else self.golomb() for width in widths]
+
+
+def _picture(sample, rows, columns):
+    assert int.from_bytes(sample[:4]) == len(sample) - 4
+    bits = _Bits(sample[4:])
+    *start, picture_id = bits.fields(8, 0, 0, 0, 4, 0)
+    assert start == [0x65, 0, 7, 0, 0] and bits.fields(2, 0) == [0, 0]
+    ycc = np.zeros((3, rows, 16, columns, 16))
+    for row, column in np.ndindex(rows, columns):
+        assert bits.golomb() == 25 and bits.fixed(-bits.tell() % 8) == 0
+        for plane, side in enumerate((16, 8, 8)):
+            block = np.reshape(bits.fields(*[8] * side**2), (side, side))
+            ycc[plane, row, :, column] = np.kron(block, np.ones((16 // side,) * 2))
+    assert bits.read() == "10000000"
+    y, cb, cr = ycc.reshape(3, 16 * rows, 16 * columns) - np.reshape((16, 128, 128), (3, 1, 1))
+    y *= 1.164
+    return picture_id, np.dstack([y + 2.017 * cb, y - 0.392 * cb - 0.813 * cr, y + 1.596 * cr])
+
+
+def read_mp4(content):
+    """The video's rate and its pictures."""
+    boxes = _boxes(content)
+    sequence = _Bits(boxes[b"avcC"][8 : 8 + boxes[b"avcC"][7]])
+    assert sequence.fields(8, 8, 8, 8, 0, 0, 0, 0, 1) == [0x67, 66, 0xC0, 51, 0, 0, 2, 1, 0]
+    columns, rows = (blocks + 1 for blocks in sequence.fields(0, 0))
+    flags, _, right, _, bottom, ending = sequence.fields(3, 0, 0, 0, 0, 2)
+    width, height = 16 * columns - 2 * right, 16 * rows - 2 * bottom
+    assert (flags, ending) == (7, 1)
+    assert struct.unpack_from(">HH", boxes[b"avc1"], 24) == (width, height)
+    assert [len(boxes[name]) for name in (b"mvhd", b"tkhd", b"mdhd")] == [112, 96, 36]
+
+    count, ticks = struct.unpack(">8xII", boxes[b"stts"])
+    clock, duration = struct.unpack_from(">IQ", boxes[b"mdhd"], 20)
+    sizes = struct.unpack(f">12x{count}I", boxes[b"stsz"])
+    offsets = struct.unpack(f">8x{count}Q", boxes[b"co64"])
+    samples = (content[at : at + size] for at, size in zip(offsets, sizes))
+    ids, pictures = zip(*(_picture(sample, rows, columns) for sample in samples))
+    assert duration == count * ticks and all(np.diff(ids))
+    return clock / ticks, [picture[:height, :width] for picture in pictures]
