@@ -263,10 +263,17 @@ def _report(spark: SparkSession, args: Namespace) -> None:
     _deliver(report.report_run(_warehouse(spark, args), _media(spark, args), args.input), args)
 
 
-@_command("inventory", "--source --save")
-def _inventory(spark: SparkSession, args: Namespace) -> None:
-    """List the CSV batches in a folder with their records and bytes."""
-    _deliver(batch_inventory(spark, args.source), args)
+@_command("list-batches", _WAREHOUSE, "--batch-folder --save")
+def _list_batches(spark: SparkSession, args: Namespace) -> None:
+    """List the CSV batches of the last load with their records and bytes."""
+    folder = args.batch_folder or _warehouse(spark, args).batch_folder
+    _deliver(batch_inventory(spark, folder), args)
+
+
+@_command("list-stage", _WAREHOUSE, "--save")
+def _list_stage(spark: SparkSession, args: Namespace) -> None:
+    """List the files of the stage table with their bytes and records."""
+    _deliver(_warehouse(spark, args).stage.files(), args)
 
 
 @_command("analyze", "analysis", _WAREHOUSE, "--published --save")

@@ -40,6 +40,7 @@ def annotate_frames(
     """Every readable frame with its confident boxes outlined in ``pixels``.
 
     ``labels`` holds the boxes' captions and the points where they belong, most confident first.
+    A frame's boxes meet in one task only because its result row lists them all.
     """
     usable = enrichment.whole_pixel_corners(enrichment.confident(boxes, min_confidence))
     anchored = derive(usable, x_min="greatest(x1, 0)", y_min="greatest(y1, 0)")

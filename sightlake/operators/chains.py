@@ -41,10 +41,10 @@ def follow_chains(rows: DataFrame, key: str, previous: str) -> DataFrame:
     joints = starts.select("piece", "size", previous).join(
         ends.selectExpr(f"{key} AS {previous}", "piece AS origin", "size AS offset"), previous
     )
-    placed = checkpointed(_place_pieces(checkpointed(joints.drop(previous))))
-    joined = pieces.join(broadcast_if_small(placed, placed.count()), "piece", "left")
+    joints = checkpointed(joints.drop(previous))
+    placed = broadcast_if_small(_place_pieces(joints), 2 * joints.count())
     return derive(
-        joined,
+        pieces.join(placed, "piece", "left"),
         chain_id="coalesce(origin, piece)",
         step_no="coalesce(offset, 0) + step",
         chain_length="coalesce(total, size)",

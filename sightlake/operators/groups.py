@@ -6,6 +6,7 @@ the shuffle, or find the crowded groups first and give them a plan that spreads
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from sightlake.functions.expressions import derive, summarize
 from sightlake.runtime import checkpointed
 
 ROWS_PER_GROUP = 100_000
+BROADCAST_KEYS = 10_000
 BROADCAST_ROWS = 500_000
 # This much uncompressed detection CSV holds about ``BROADCAST_ROWS`` ids.
 BROADCAST_CSV_BYTES = 100 * 1024**2
@@ -48,12 +50,17 @@ def split_by(rows: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame |
     """Separate the rows whose key is not ``listed`` from those whose key is; keys are not null.
 
     The list is computed at once. If it is empty, as usual, ``rows`` come back untouched with
-    ``None``, and the caller's plan has no second branch.
+    ``None``, and the caller's plan has no second branch. A short list is broadcast; against a long
+    one the rows are shuffled, and adaptive execution splits the partitions that come out skewed.
     """
-    if listed.isEmpty():
+    few = [key.asDict() for key in listed.take(BROADCAST_KEYS + 1)]
+    if not few:
         return rows, None
-    listed = checkpointed(listed)
-    listed = broadcast_if_small(listed, listed.count())
+    if len(few) <= BROADCAST_KEYS:
+        keys = pa.Table.from_pylist(few)
+        listed = F.broadcast(rows.sparkSession.createDataFrame(keys, listed.schema))
+    else:
+        listed = checkpointed(listed)
     return rows.join(listed, listed.columns, "anti"), rows.join(listed, listed.columns, "semi")
 
 

@@ -59,7 +59,8 @@ def coercion_losses(staging_rows: DataFrame) -> DataFrame:
     judged = derive(derive(values, number=parsing.as_number("text")), outcome=outcome)
     outcomes = ("missing", "unreadable", "truncated", "intact")
     counts = {f"{name}_values": f"count_if(outcome = '{name}')" for name in outcomes}
-    return summarize(judged, ["column_name"], **counts)
+    names = staging_rows.sparkSession.sql(f"SELECT explode(array{NUMERIC_COLUMNS}) AS column_name")
+    return summarize(judged.unionByName(names, allowMissingColumns=True), ["column_name"], **counts)
 
 
 def duplicate_id_conflicts(staging_rows: DataFrame) -> DataFrame:

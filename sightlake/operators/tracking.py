@@ -98,7 +98,8 @@ def _candidates(filed: DataFrame, max_gap: int, min_overlap: float) -> DataFrame
 
     earlier = keyed("earlier", marks_above("frame_number", max_gap), "probe")
     later = keyed("later", marks_up_to("frame_number", max_gap), "home")
-    pairs = earlier.join(later, [*_LINE, "mark", "cell"]).selectExpr(
+    # Spark's size estimate ignores the explosion, so it must not be left to choose a broadcast.
+    pairs = earlier.join(later.hint("merge"), [*_LINE, "mark", "cell"]).selectExpr(
         "earlier.detection_id AS earlier_id",
         "later.detection_id AS later_id",
         "bigint(later.frame_number) - earlier.frame_number AS gap",

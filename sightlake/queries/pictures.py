@@ -21,7 +21,7 @@ _DIGEST = "sha2(pixels, 256)"
 
 def media_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The image and video files that a detection run would process, by path."""
-    return media.list_media(workspace.media(spark, data_dir)).drop("content").orderBy("file_path")
+    return media.media_listing(workspace.media(spark, data_dir))
 
 
 def media_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

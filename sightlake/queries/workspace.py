@@ -36,7 +36,7 @@ def working_copy(
     final: bool = False,
 ) -> Warehouse:
     """A new warehouse whose chosen parts start as the data folder's; the others start empty."""
-    names = TableNames(database=f"sightlake_{uuid.uuid4().hex}")
+    names = TableNames(database=f"scratch_{uuid.uuid4().hex}")
     warehouse = Warehouse.open(spark, scratch_folder(spark, "warehouse"), names)
     if ledger:
         warehouse.ledger.note(read_table(spark, data_dir, "loaded_ids"))

@@ -85,6 +85,12 @@ def list_media(
     )
 
 
+def media_listing(media: DataFrame) -> DataFrame:
+    """The names and sizes of the files in ``list_media``, by path."""
+    # A sort samples its input first. Behind a shuffle, that does not read the contents again.
+    return list_media(media).drop("content").hint("rebalance", "file_path").orderBy("file_path")
+
+
 def media_inventory(media: DataFrame) -> DataFrame:
     """Files and bytes of each kind, subfolders included; always one row for each kind."""
     counted = media.where(_is_of_kind("source_id", COUNTED_EXTENSIONS))

@@ -40,10 +40,12 @@ def network_detector(
     min_confidence: float = MIN_CONFIDENCE,
     max_overlap: float = 0.7,
     class_names: Mapping[int, str] | None = None,
+    enlarge: bool = True,
 ) -> Detector:
     """A trained ONNX network, sent once to each executor.
 
-    Class names default to the ``names`` entry of the file's metadata.
+    Class names default to the ``names`` entry of the file's metadata. Pictures smaller than the
+    network's input are scaled up to it, or without ``enlarge`` only padded.
     """
     if filesystem.size(spark, path) > MAX_NETWORK_BYTES:
         raise ValueError(f"{path} is too large to broadcast; open it in a Detector's load instead")
@@ -51,7 +53,7 @@ def network_detector(
     weights = spark.sparkContext.broadcast(content)
     threads = int(spark.conf.get("spark.task.cpus", "1"))
     return Detector(
-        lambda: network_predictor(weights.value, min_confidence, max_overlap, threads),
+        lambda: network_predictor(weights.value, min_confidence, max_overlap, enlarge, threads),
         _embedded_names(content) if class_names is None else class_names,
     )
 

@@ -19,6 +19,6 @@ def read_sales(spark: SparkSession, path: str, schema: str | None = None) -> Dat
 
 def report_columns(sales: DataFrame) -> DataFrame:
     """The columns that the reports need, in lower case and with their expected types."""
-    return sales.selectExpr(
-        *(f"try_cast({name.upper()} AS {kind}) AS {name}" for name, kind in SALES_TYPES.items())
-    )
+    # Order numbers are only counted, so they may be of any type.
+    types = {**SALES_TYPES, "ordernumber": "string"}
+    return sales.selectExpr(*(f"try_cast({c.upper()} AS {types[c]}) AS {c}" for c in types))

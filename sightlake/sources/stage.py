@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sightlake.functions.expressions import summarize
 from sightlake.schema import STORED_COLUMNS, STORED_SCHEMA
 from sightlake.sources import filesystem
 from sightlake.sources.csv_format import READ_OPTIONS, WRITE_OPTIONS
@@ -34,6 +35,11 @@ class Stage:
             return empty(self.spark, STORED_SCHEMA)
         return self._read(self._loads.folder(number))
 
+    def files(self) -> DataFrame:
+        """Each file that holds rows, with its ``file_size`` and its ``records``."""
+        stored = self.read().select("_metadata.file_path", "_metadata.file_size")
+        return summarize(stored, stored.columns, records="count(*)")
+
     def stream(self) -> DataFrame:
         """The staged rows as a stream that follows new loads."""
         return file_stream(self.spark, STORED_SCHEMA).options(**TABLE_OPTIONS).csv(self.folder)

@@ -7,10 +7,12 @@ between copies of an id, is that of the file paths and then that within each fil
 import logging
 from collections.abc import Iterable, Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightlake.operators.staging_files import GATE_COLUMNS, check_columns, read_records
+from sightlake.runtime import spread
 from sightlake.schema import RECORD_COLUMNS, RECORD_TYPES, MissingColumnsError, ddl, require_columns
 from sightlake.sources import filesystem
 from sightlake.sources.csv_format import HEADER_OPTIONS, READ_OPTIONS, WRITE_OPTIONS, options_for
@@ -51,9 +53,13 @@ def read_staging(spark: SparkSession, path: str) -> DataFrame:
     All files must have the same header, or the read fails; see ``read_station_files`` for others.
     """
     reader = spark.read.options(**options_for(spark, path))
-    # A run without records leaves no file, and so no header to take the names from.
-    blank = not _data_files(spark, path).inputFiles()
-    rows = reader.csv(path, text_schema(RECORD_COLUMNS) if blank else None)
+    try:
+        rows = reader.csv(path)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        # A run without records leaves no file, and so no header to take the names from.
+        rows = reader.csv(path, text_schema(RECORD_COLUMNS))
     return with_row_order(with_file_position(rows))
 
 
@@ -99,7 +105,9 @@ def validate_staging(spark: SparkSession, path: str) -> int:
 
 def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per file under ``path``, with its ``file_path`` and its whole ``content``."""
-    return _data_files(spark, path).selectExpr("path AS file_path", "string(content) AS content")
+    filesystem.require(spark, path)
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    return files.selectExpr("path AS file_path", "string(content) AS content")
 
 
 def read_station_files(files: DataFrame) -> DataFrame:
@@ -108,9 +116,4 @@ def read_station_files(files: DataFrame) -> DataFrame:
     count, example = refused.selectExpr("count(*)", "min(file_path)").first()
     if count:
         log.warning("Refused %d staging files that lack record columns, such as %s", count, example)
-    return read_records(files)
-
-
-def _data_files(spark: SparkSession, path: str) -> DataFrame:
-    filesystem.require(spark, path)
-    return spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    return read_records(spread(files))

@@ -8,11 +8,13 @@ import io
 import struct
 import zlib
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import suppress
 from dataclasses import dataclass
 
 import numpy as np
 
-# A decoder returns None for content that it cannot read. A video is its rate and its pictures.
+# For content that it cannot read, a decoder returns None or raises ValueError or OSError. A video
+# is its rate and its pictures.
 Video = tuple[float, Iterable[np.ndarray]]
 ImageDecoder = Callable[[bytes], np.ndarray | None]
 VideoDecoder = Callable[[bytes], Video | None]
@@ -31,30 +33,43 @@ _INTERLACE_PASSES = (
 )
 # A frame's pixels must fit one binary value of at most 2 GB.
 _MAX_PIXELS = 2**31 // 3
-_DAMAGE = (ValueError, LookupError, OverflowError, struct.error, zlib.error)
+_DAMAGE = (ValueError, OSError, LookupError, OverflowError, struct.error, zlib.error)
 
 
 @dataclass(frozen=True)
 class Decoders:
-    """The built-in decoders, with the user's own for whatever they cannot read."""
+    """The built-in decoders, with the user's own for whatever they cannot read.
+
+    Without ``built_in`` the user's get every file, which is faster if they are native code.
+    """
 
     other_images: ImageDecoder | None = None
     other_videos: VideoDecoder | None = None
+    built_in: bool = True
 
     def image(self, content: bytes) -> np.ndarray | None:
         """The picture in an image file, or None if it is unreadable."""
-        return _first_reading(content, _read_image, self.other_images)
+        return _first_reading(content, [self.built_in and _read_image, self.other_images])
 
     def video(self, content: bytes) -> Video | None:
-        """A video's rate, 0 if unknown, and its complete frames; None if it does not open."""
-        return _first_reading(content, _read_avi, self.other_videos)
+        """A video's rate, 0 if unknown, and its frames up to the first damaged one.
+
+        None if the file does not open.
+        """
+        video = _first_reading(content, [self.built_in and _read_avi, self.other_videos])
+        return video and (video[0], _until_damage(video[1]))
+
 
+def _first_reading(content: bytes, decoders: list) -> np.ndarray | Video | None:
+    for decode in filter(None, decoders if content else []):
+        with suppress(*_DAMAGE):
+            return decode(content)
+    return None
 
-def _first_reading(content: bytes, built_in: Callable, supplied: Callable | None):
-    try:
-        return built_in(content)
-    except _DAMAGE:
-        return supplied(content) if supplied and content else None
+
+def _until_damage(pictures: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    with suppress(*_DAMAGE):
+        yield from pictures
 
 
 def _read_image(content: bytes) -> np.ndarray:
@@ -80,7 +95,8 @@ def _read_png(content: bytes) -> np.ndarray:
     if depth not in (1, 2, 4, 8, 16) or not 0 < width * height <= _MAX_PIXELS:
         raise ValueError("Impossible PNG header")
     channels, order = _PNG_LAYOUTS[color_type]
-    data = io.BytesIO(zlib.decompress(b"".join(chunks[b"IDAT"])))
+    most_needed = height * (2 * width * channels + 8)
+    data = io.BytesIO(zlib.decompressobj().decompress(b"".join(chunks[b"IDAT"]), most_needed))
     levels = np.empty((height, width, channels), np.uint8)
     for top, left, down, across in _INTERLACE_PASSES if interlaced else [(0, 0, 1, 1)]:
         if (target := levels[top::down, left::across]).size:
@@ -163,7 +179,7 @@ def _read_avi(content: bytes) -> Video:
             _, scale, rate = streams[-1]
             names = [b"%02dd%c" % (len(streams) - 1, ending) for ending in b"bc"]
             bodies = (body for kind, body in chunks if kind in names)
-            return rate / scale if scale else 0.0, _complete_frames(bodies, _bitmap_reader(body))
+            return rate / scale if scale else 0.0, map(_bitmap_reader(body), bodies)
     raise ValueError("No video stream")
 
 
@@ -177,10 +193,3 @@ def _riff_chunks(data: memoryview) -> Iterator[tuple[bytes, memoryview]]:
         else:
             yield kind, data[start + 8 : start + 8 + length]
             start += 8 + length + length % 2
-
-
-def _complete_frames(bodies: Iterable[memoryview], read: Callable) -> Iterator[np.ndarray]:
-    try:
-        yield from map(read, bodies)
-    except ValueError:
-        return

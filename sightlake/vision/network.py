@@ -18,7 +18,7 @@ PADDING_LEVEL = 114
 
 
 def network_predictor(
-    weights: bytes, min_confidence: float, max_overlap: float, threads: int = 1
+    weights: bytes, min_confidence: float, max_overlap: float, enlarge: bool, threads: int
 ) -> Predictor:
     """Open the network. Candidates of one class that overlap by more than the limit are thinned."""
     import onnxruntime
@@ -32,7 +32,7 @@ def network_predictor(
     shape = [side if isinstance(side, int) else DEFAULT_SIDE for side in entry.shape[2:]]
 
     def predict(picture: np.ndarray) -> Iterator[RawBox]:
-        canvas, scale, margin = letterbox(picture, *shape)
+        canvas, scale, margin = letterbox(picture, *shape, enlarge)
         batch = canvas.transpose(2, 0, 1)[None, ::-1] / np.float32(255)
         candidates = session.run(None, {entry.name: np.ascontiguousarray(batch)})[0][0].T
 
@@ -47,10 +47,13 @@ def network_predictor(
     return predict
 
 
-def letterbox(picture: np.ndarray, height: int, width: int) -> tuple[np.ndarray, ...]:
+def letterbox(
+    picture: np.ndarray, height: int, width: int, enlarge: bool = True
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Scale a picture to fit a canvas and centre it; also returns the (x, y) scale and margin."""
     original = np.array(picture.shape[1::-1])
-    fitted = np.maximum(np.rint(original * min((width, height) / original)).astype(int), 1)
+    zoom = min(*((width, height) / original), np.inf if enlarge else 1)
+    fitted = np.maximum(np.rint(original * zoom).astype(int), 1)
     left, top = margin = ((width, height) - fitted) // 2
     resized = _resampled(_resampled(picture, fitted[1]).swapaxes(0, 1), fitted[0]).swapaxes(0, 1)
     canvas = np.full((height, width, 3), PADDING_LEVEL, np.float32)

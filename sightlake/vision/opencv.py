@@ -36,4 +36,4 @@ def decode_video(content: bytes) -> Video | None:
     return (capture.get(cv2.CAP_PROP_FPS), pictures()) if capture.isOpened() else None
 
 
-OPENCV_DECODERS = Decoders(decode_image, decode_video)
+OPENCV_DECODERS = Decoders(decode_image, decode_video, built_in=False)

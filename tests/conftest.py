@@ -9,6 +9,16 @@ from sightlake.sources.models import color_key_detector
 from sightlake.sources.warehouse import TableNames, Warehouse
 from tests.support import media, odd_rows, rows
 
+# The tests run thousands of tiny jobs, whose time goes into start-up rather than into rows.
+SHORT_JOB_SETTINGS = {
+    "spark.default.parallelism": "3",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,7 +27,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.ui.retainedExecutions", "10")
+        .config(map=SHORT_JOB_SETTINGS)
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         .getOrCreate()
     )

@@ -37,11 +37,13 @@ def test_the_jobs_one_by_one(spark, run, tmp_path):
     assert run("validate --staging @staging") == 0
     assert run("import-checkpoints --warehouse @w --source @old") == 0
     assert run("load --warehouse @w --input @in --mixed-headers --batch-folder @batches") == 0
-    assert run("inventory --source @batches --save @inventory") == 0
+    assert run("list-batches --warehouse @w --batch-folder @batches --save @inventory") == 0
+    assert run("list-stage --warehouse @w --save @staged") == 0
     assert run("update --warehouse @w --input @staging --no-batches") == 0
     assert run("analyze objects_by_class --warehouse @w --save @result") == 0
     assert sorted(spark.read.parquet(f"{tmp_path}/result").collect()) == [("mug", 1), ("person", 2)]
-    assert values(spark.read.parquet(f"{tmp_path}/inventory"), "records") == [1]
+    for listing in ("inventory", "staged"):
+        assert values(spark.read.parquet(f"{tmp_path}/{listing}"), "records") == [1]
 
 
 def test_a_query_is_shown(run, small_dir, capsys):

@@ -52,9 +52,9 @@ def test_number_rows(scores):
     assert_rows(groups.number_rows(table, ["key"], ["-score", "id"], "place", limit=20), expected)
 
 
-@pytest.mark.parametrize("broadcast_rows", [0, 100], ids=["shuffled", "broadcast"])
-def test_with_group_measures(scores, monkeypatch, broadcast_rows):
-    monkeypatch.setattr(groups, "BROADCAST_ROWS", broadcast_rows)
+@pytest.mark.parametrize("broadcast_keys", [0, 100], ids=["shuffled", "broadcast"])
+def test_with_group_measures(scores, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(groups, "BROADCAST_KEYS", broadcast_keys)
     rows, table = scores
     expected = [dict(row, total=sum(r["id"] for r in rows if r["key"] == row["key"])) for row in rows]
     assert_rows(groups.with_group_measures(table, ["key"], 20, total="sum(id)"), expected)

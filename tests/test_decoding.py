@@ -63,7 +63,18 @@ def test_damage_never_raises(content, data):
     list((Decoders().video(damaged) or (0, []))[1])
 
 
-def test_opencv_gets_only_what_the_built_in_decoders_cannot_read(monkeypatch):
+def test_a_supplied_decoder_gets_the_rest_and_may_refuse_it():
+    def picky(content):
+        yield NOISE[: int(content)]
+        raise OSError("lost sync")
+
+    decoders = Decoders(lambda content: next(picky(content)), lambda content: (5, picky(content)))
+    assert [len(decoders.image(content)) for content in (media.png(NOISE), b"2")] == [7, 2]
+    assert decoders.image(b"no number") is None
+    assert len(list(decoders.video(b"2")[1])) == 1
+
+
+def test_opencv_decoders_with_a_stand_in_for_the_library(monkeypatch):
     readings = iter([(True, NOISE), (False, None)])
     capture = SimpleNamespace(
         isOpened=lambda: True, get=lambda _: 12.5, read=readings.__next__, release=lambda: None
@@ -76,7 +87,7 @@ def test_opencv_gets_only_what_the_built_in_decoders_cannot_read(monkeypatch):
         VideoCapture=lambda *_: capture,
     )
     monkeypatch.setitem(sys.modules, "cv2", stand_in)
-    assert len(OPENCV_DECODERS.image(media.png(NOISE))) == 7
+    assert OPENCV_DECODERS.image(b"") is None
     assert len(OPENCV_DECODERS.image(b"other")) == 1
     fps, frames = OPENCV_DECODERS.video(b"other")
     assert (fps, len(list(frames))) == (12.5, 1)
