@@ -13,7 +13,6 @@ from sightlake.operators.sales import SALES_TYPES
 from sightlake.plans import classify, export, flows, load, merge, report
 from sightlake.plans.sales import write_sales_reports
 from sightlake.queries import boxes, detections, pictures, sales, staging, streams, warehouse
-from sightlake.runtime import build_session
 from sightlake.schema import CAMERA_SCHEMA, FRAME_STEP, MIN_CONFIDENCE, ddl
 from sightlake.sources.annotations import AnnotationStore
 from sightlake.sources.batches import batch_inventory
@@ -104,6 +103,7 @@ _OPTIONS = {
 _WAREHOUSE = "--warehouse --database --stage-table --final-table --published-view"
 _MEDIA = "--images --videos --media-table --opencv"
 _MODEL = "--model --min-confidence --frame-step --clock"
+_BATCHES = "--batch-folder --no-batches"
 _STREAM = "--progress --every"
 
 Command = Callable[[SparkSession, Namespace], None]
@@ -112,7 +112,7 @@ _COMMANDS: dict[str, tuple[Command, list[str]]] = {}
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job. Input that it refuses is reported in a line and gives the exit status 1."""
-    parser = argparse.ArgumentParser("sightlake", description="Object-detection data jobs on Spark.")
+    parser = argparse.ArgumentParser("sightlake", description="Object-detection data jobs.")
     subparsers = parser.add_subparsers(required=True, metavar="command")
     for name, (command, options) in _COMMANDS.items():
         subparser = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)
@@ -124,7 +124,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
-        args.command(build_session(), args)
+        args.command(SparkSession.builder.appName("sightlake").getOrCreate(), args)
     except (FileNotFoundError, FileExistsError, ValueError) as error:
         log.error("%s", error)
         return 1
@@ -197,7 +197,7 @@ def _validate(spark: SparkSession, args: Namespace) -> None:
     validate_staging(spark, args.staging)
 
 
-@_command("load", _WAREHOUSE, "--input --mixed-headers --ledger --batch-folder --no-batches --dry-run")
+@_command("load", _WAREHOUSE, "--input --mixed-headers --ledger", _BATCHES, "--dry-run")
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Clean the staging CSV and add the detections never loaded before to the stage table."""
     target = _warehouse(spark, args)
@@ -353,5 +353,6 @@ def _stream_presence(spark: SparkSession, args: Namespace) -> None:
 @_command("stream-sales", "--source --output", _STREAM)
 def _stream_sales(spark: SparkSession, args: Namespace) -> None:
     """Keep the sales report by country and year current as Parquet extracts arrive."""
-    lines, output = stream_parquet(spark, args.source, ddl(SALES_TYPES)), Snapshots(spark, args.output)
+    lines = stream_parquet(spark, args.source, ddl(SALES_TYPES))
+    output = Snapshots(spark, args.output)
     aggregates.start_sales_totals(lines, output, _schedule(args)).awaitTermination()

@@ -33,8 +33,8 @@ def detection_id(
     class_id: str = "class_id",
 ) -> str:
     """The id that every rerun gives the same box, or null if one of its parts is null."""
-    text = f"concat({source}, '|', string({frame}), '|', string({position}), '|', string({class_id}))"
-    return f"left(sha2({text}, 256), {ID_LENGTH})"
+    parts = ", '|', ".join(f"string({part})" for part in (source, frame, position, class_id))
+    return f"left(sha2(concat({parts}), 256), {ID_LENGTH})"
 
 
 def batch_name(

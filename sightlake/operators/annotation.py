@@ -23,9 +23,8 @@ _IDS_PER_BUNDLE = 16_384
 def box_colors(boxes: DataFrame, frames: DataFrame) -> DataFrame:
     """The pixels covered, the mean colour and its name for each box of a readable frame."""
     bundled = derive(enrichment.whole_pixel_corners(boxes), bundle=f"box_id div {_IDS_PER_BUNDLE}")
-    bundles = summarize(
-        bundled, ["frame_id", "bundle"], boxes=f"collect_list(struct(box_id, {_CORNERS} AS corners))"
-    )
+    box = f"struct(box_id, {_CORNERS} AS corners)"
+    bundles = summarize(bundled, ["frame_id", "bundle"], boxes=f"collect_list({box})")
     measured = map_frames(
         _readable(frames).join(bundles.drop("bundle"), "frame_id"),
         [_measure],

@@ -37,18 +37,17 @@ IS_VALID = "(" + " AND ".join(QUALITY_RULES.values()) + ")"
 BATCH_KEY = (*SOURCE_COLUMNS, "batch_window_start")
 
 # Aggregates over ``first_copies``. A row counts at the first stage that drops it.
-FUNNEL_COUNTS = {
-    "initial_rows": "coalesce(sum(copies), 0)",
+_ALL_ROWS, _VALID_ROWS = "coalesce(sum(copies), 0)", "count_if(is_valid)"
+DROP_COUNTS = {
     "null_key_rows": "coalesce(sum(copies) FILTER (WHERE detection_id IS NULL), 0)",
     "duplicate_rows": "coalesce(sum(copies - 1) FILTER (WHERE detection_id IS NOT NULL), 0)",
     "failed_rule_rows": "count_if(detection_id IS NOT NULL AND NOT is_valid)",
-    "valid_rows": "count_if(is_valid)",
 }
 
 # Aggregates over ``mark_new``.
 LOAD_COUNTS = {
-    "rows_read": FUNNEL_COUNTS["initial_rows"],
-    "rows_valid": FUNNEL_COUNTS["valid_rows"],
+    "rows_read": _ALL_ROWS,
+    "rows_valid": _VALID_ROWS,
     "rows_skipped": "count_if(is_valid AND NOT is_new)",
     "rows_new": "count_if(is_new)",
     "batches": f"count(DISTINCT IF(is_new, struct({', '.join(BATCH_KEY)}), NULL))",
@@ -128,7 +127,8 @@ def new_records(cleaned: DataFrame, loaded_ids: DataFrame) -> DataFrame:
 
 def cleaning_funnel(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """One row that counts what each cleaning stage removes."""
-    return summarize(first_copies(rows, order), [], **FUNNEL_COUNTS)
+    firsts = first_copies(rows, order)
+    return summarize(firsts, [], initial_rows=_ALL_ROWS, **DROP_COUNTS, valid_rows=_VALID_ROWS)
 
 
 def load_summary(rows: DataFrame, order: Sequence[str], loaded_ids: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from sightlake.schema import FRAME_STEP, MIN_CONFIDENCE, SOURCE_COLUMNS, ddl
 from sightlake.sources.media import totals_by_kind
 from sightlake.vision.boxes import mean_color, outlined
 from sightlake.vision.decoding import Decoders
-from sightlake.vision.detectors import Detector
+from sightlake.vision.detectors import Detector, RawBox
 
 LONG_VIDEO_BYTES = 32 * 1024**2
 
@@ -64,9 +64,8 @@ def detect_media(
     schema = ddl({**types, "boxes": _BOXES_TYPE})
 
     is_long = f"(source_type = 'video' AND size_bytes > {long_video_bytes})"
-    short, long = (
-        listed.where(size).select(*SOURCE_COLUMNS, "content") for size in (f"NOT {is_long}", is_long)
-    )
+    short = listed.where(f"NOT {is_long}").select(*SOURCE_COLUMNS, "content")
+    long = listed.where(is_long).select(*SOURCE_COLUMNS, "content")
     long_frames = (
         map_frames(long, [decode], ddl(FRAME_TYPES))
         .repartition("source_id", F.expr(f"frame_number div {_FRAMES_PER_STRETCH}"))
@@ -120,33 +119,33 @@ def detection_summary(detected: DataFrame) -> DataFrame:
 
 
 def _detecting(detector: Detector, min_confidence: float, draw: bool) -> Step:
-    def usable(confidence: float, corners: Sequence[float]) -> bool:
-        in_range = all(INT_MIN <= corner <= INT_MAX for corner in corners)
-        return in_range and min_confidence <= confidence < math.inf
-
     def detect(frames: Iterable[dict]) -> Iterator[dict]:
         predict = None
         for frame in frames:
-            picture = frame.get("picture")
-            if picture is None:
-                yield frame
-                continue
-            predict = predict or detector.load()
-            found = (box for box in predict(picture) if usable(box[1], box[2:]))
-            frame["boxes"], outlines = [], []
-            for class_id, confidence, *corners in sorted(found, key=lambda b: (-b[1], b[0], *b[2:])):
-                outlines.append([round(corner) for corner in corners])
-                frame["boxes"].append(
-                    {
-                        "class_id": int(class_id),
-                        "class_name": detector.class_names.get(class_id, str(int(class_id))),
-                        "confidence": float(confidence),
-                        **dict(zip(RAW_CORNERS, map(float, corners))),
-                        **mean_color(picture, outlines[-1]),
-                    }
-                )
-            if draw:
-                frame["picture"] = outlined(picture, outlines)
+            if (picture := frame.get("picture")) is not None:
+                predict = predict or detector.load()
+                frame["boxes"] = _ranked(predict(picture), min_confidence)
+                outlines = [[round(box[name]) for name in RAW_CORNERS] for box in frame["boxes"]]
+                for box, corners in zip(frame["boxes"], outlines):
+                    name = detector.class_names.get(box["class_id"], str(box["class_id"]))
+                    box.update(mean_color(picture, corners), class_name=name)
+                if draw:
+                    frame["picture"] = outlined(picture, outlines)
             yield frame
 
     return detect
+
+
+def _ranked(found: Iterable[RawBox], min_confidence: float) -> list[dict]:
+    """The confident boxes with usable corners, best first; the lower class wins a tie."""
+    boxes = [
+        dict(zip(("class_id", "confidence", *RAW_CORNERS), (int(class_id), *map(float, numbers))))
+        for class_id, *numbers in found
+    ]
+    usable = (
+        box
+        for box in boxes
+        if min_confidence <= box["confidence"] < math.inf
+        and all(INT_MIN <= box[corner] <= INT_MAX for corner in RAW_CORNERS)
+    )
+    return sorted(usable, key=lambda box: (-box["confidence"], *box.values()))

@@ -77,7 +77,8 @@ def name_colors(boxes: DataFrame, measured: str = "true") -> DataFrame:
     """
     checked = derive(boxes, _known=f"{measured} AND {colors.is_color(MEANS)}")
     channels = {
-        channel: f"int(rint(IF(_known, {mean}, 0D)))" for channel, mean in zip(colors.CHANNELS, MEANS)
+        channel: f"int(rint(IF(_known, {mean}, 0D)))"
+        for channel, mean in zip(colors.CHANNELS, MEANS)
     }
     name = f"IF(_known, {colors.color_name()}, {quote(colors.UNKNOWN_COLOR)})"
     return derive(derive(checked, **channels), dominant_color_name=name).drop("_known")

@@ -18,7 +18,7 @@ from sightlake.vision.decoding import Decoders
 
 Step = Callable[[Iterable[dict]], Iterator[dict]]
 
-# A row of a video stands for its own frame and those skipped after it, which ``frames_read`` counts.
+# ``frames_read`` counts the row's own frame and those that sampling skipped after it.
 FRAME_TYPES = {
     "source_type": "string",
     "source_id": "string",

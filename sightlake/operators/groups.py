@@ -16,8 +16,6 @@ from sightlake.runtime import checkpointed
 ROWS_PER_GROUP = 100_000
 BROADCAST_KEYS = 10_000
 BROADCAST_ROWS = 500_000
-# This much uncompressed detection CSV holds about ``BROADCAST_ROWS`` ids.
-BROADCAST_CSV_BYTES = 100 * 1024**2
 
 
 def broadcast_if_small(rows: DataFrame, count: int) -> DataFrame:

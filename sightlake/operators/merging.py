@@ -9,26 +9,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sightlake.functions.expressions import summarize
-from sightlake.operators.groups import BROADCAST_CSV_BYTES
+from sightlake.operators.id_filter import split_by_ids
 from sightlake.schema import STORED_COLUMNS
 
 _VALUES = [name for name in STORED_COLUMNS if name not in ("detection_id", "ingestion_date")]
 _VERSION = f"struct(ingestion_date, from_stage, {', '.join(_VALUES)})"
 
 
-def upsert(stored: DataFrame, staged: DataFrame, staged_bytes: int | None = None) -> DataFrame:
+def upsert(stored: DataFrame, staged: DataFrame, few_staged: bool = False) -> DataFrame:
     """The winning version of every id: the 35 stored columns and ``from_stage``.
 
     ``stored`` has one row per id. If it has a ``from_stage`` column, its rows keep that rank.
-    When ``staged_bytes``, the staged rows' size as CSV, shows that their ids can be broadcast, the
-    stored rows that they do not touch skip the shuffle, which is nearly all of a large table.
+    ``few_staged`` says that the stored rows are by far the larger input. Both are then read twice,
+    so that the stored rows without a staged version need not be shuffled.
     """
     stored, staged = _ranked(stored, "false"), _ranked(staged, "true")
-    if staged_bytes is None or staged_bytes > BROADCAST_CSV_BYTES:
+    if not few_staged:
         return _winners(stored.unionByName(staged))
-    ids = F.broadcast(staged.select("detection_id").distinct())
-    contested = stored.join(ids, "detection_id", "semi").unionByName(staged)
-    return stored.join(ids, "detection_id", "anti").unionByName(_winners(contested))
+    untouched, contested = split_by_ids(stored, staged)
+    return untouched.unionByName(_winners(contested.unionByName(staged)))
 
 
 def insertions(stored: DataFrame, staged: DataFrame) -> DataFrame:

@@ -48,11 +48,11 @@ def related_object_flags(detections: DataFrame, limit: int = BOXES_PER_FRAME) ->
 def _tally_by_listing(boxes: DataFrame) -> DataFrame:
     boxed = derive(boxes, box=f"struct(class_name, {', '.join(CORNER_COLUMNS)})")
     framed = derive(boxed, everyone=f"collect_list(box) OVER (PARTITION BY {', '.join(_FRAME)})")
-    near = derive(framed, near=f"filter(everyone, other -> {intersects('box', 'other')}).class_name")
-    return near.selectExpr(
+    touching = f"filter(everyone, other -> {intersects('box', 'other')})"
+    return derive(framed, near=f"{touching}.class_name").selectExpr(
         "detection_id",
         "class_name",
-        *(f"int(array_contains(near, {quote(name)})) AS {flag}" for flag, name in BELONGINGS.items()),
+        *(f"int(array_contains(near, {quote(BELONGINGS[flag])})) AS {flag}" for flag in BELONGINGS),
         "size(near) AS touching",
     )
 
@@ -64,28 +64,27 @@ def _tally_by_corners(boxes: DataFrame) -> DataFrame:
     end before it starts. Multiplying both axes gives four signed terms, and each term counts the
     corners of one kind that lie above and left of a point.
     """
-    sides = [("min", "{}_max", 1), ("max", "{}_min + 1", -1)]
-    terms = [(x, y) for x in sides for y in sides]
-    corners = ", ".join(
-        f"{kind}, bigint(x_{x[0]}), bigint(y_{y[0]})" for kind, (x, y) in enumerate(terms)
-    )
-    limits = ", ".join(
-        f"{kind}, bigint({x[1].format('x')}), bigint({y[1].format('y')}), {x[2] * y[2]}"
-        for kind, (x, y) in enumerate(terms)
-    )
+    corners = """stack(4,
+        1, x_min, y_min,
+        2, x_min, y_max,
+        3, x_max, y_min,
+        4, x_max, y_max
+    ) AS (kind, x, y)"""
+    terms = """stack(4,
+        1, x_max + 0L, y_max + 0L, +1,
+        2, x_max + 0L, y_min + 1L, -1,
+        3, x_min + 1L, y_max + 0L, -1,
+        4, x_min + 1L, y_min + 1L, +1
+    ) AS (kind, x, y, sign)"""
     solid = boxes.where(HAS_AREA)
-    points = solid.selectExpr(
-        *_FRAME,
-        f"stack(4, {corners}) AS (kind, x, y)",
-        *(f"{weight} AS {name}" for name, weight in _TALLIES.items()),
-    )
-    questions = solid.selectExpr("detection_id", *_FRAME, f"stack(4, {limits}) AS (kind, x, y, sign)")
+    points = derive(solid, **_TALLIES).selectExpr(*_FRAME, corners, *_TALLIES)
+    questions = solid.selectExpr("detection_id", *_FRAME, terms)
     reach = solid.selectExpr("coalesce(bigint(max(x_max)) - min(x_min), 1)").first()[0]
 
     place = [*_FRAME, "kind", "x", "y"]
     answers = checkpointed(_sum_above_left(points, questions.select(*place), reach))
     totals = summarize(
-        questions.join(answers, place),
+        questions.join(answers.hint("merge"), place),
         ["detection_id"],
         **{name: f"sum(sign * {name})" for name in _TALLIES},
     )

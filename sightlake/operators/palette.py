@@ -25,7 +25,8 @@ def learn_palette(detections: DataFrame, size: int = len(PALETTE), seed: int = 0
     """
     if size < 1:
         raise ValueError("A palette needs at least one colour")
-    histogram = checkpointed(summarize(detections.where(is_color(CHANNELS)), CHANNELS, n="count(*)"))
+    colored = detections.where(is_color(CHANNELS))
+    histogram = checkpointed(summarize(colored, CHANNELS, n="count(*)"))
     fixed = np.array(list(PALETTE.values()), float)[:size]
     colors, error = _refine(histogram, _best_trial(histogram, fixed, size, seed), size)
     if error > sum(row.squared_error for row in _clusters(histogram, fixed).collect()):

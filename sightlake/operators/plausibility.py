@@ -101,7 +101,7 @@ def score_classes(detections: DataFrame, model: ClassModel) -> DataFrame:
             own = pc.index_in(part["class_name"], names).fill_null(-1).to_numpy()
             plausibility = np.where(own < 0, 0.0, chances[np.arange(len(part)), own])
             verdict = [names.take(chances.argmax(axis=1)), chances.max(axis=1), plausibility]
-            yield pa.record_batch([part["detection_id"], part["class_name"], *verdict], names=columns)
+            yield pa.record_batch([part["detection_id"], part["class_name"], *verdict], columns)
 
     return _features(detections).mapInArrow(score, blank.schema.toNullable())
 

@@ -33,7 +33,7 @@ def presence_intervals(detections: DataFrame, max_gap: int = MAX_GAP) -> DataFra
 def block_intervals(
     sightings: DataFrame, keys: Sequence[str], counts: Sequence[str], max_gap: int
 ) -> DataFrame:
-    """The intervals inside each ``block``, from one row per key and frame; ``counts`` are summed."""
+    """The intervals inside each ``block``, from one row per key and frame; ``counts`` add up."""
     spans = derive(
         sightings,
         block=block_of("frame_number"),

@@ -64,7 +64,7 @@ def coercion_losses(staging_rows: DataFrame) -> DataFrame:
 
 
 def duplicate_id_conflicts(staging_rows: DataFrame) -> DataFrame:
-    """The ids staged more than once: how far their copies agree, and whether cleaning loses them."""
+    """The ids staged more than once: how far their copies agree, and whether they get lost."""
     content = [name for name in RECORD_COLUMNS if name != "ingestion_date"]
     keyed = coerce_types(staging_rows).where(HAS_KEYS)
     versions = summarize(keyed, content, lines="count(*)", first_line="min(line_id)")
@@ -84,7 +84,10 @@ def source_name_collisions(numbered_boxes: DataFrame) -> DataFrame:
     located = derive(numbered_boxes, path=naming.without_trailing_slashes("source_path"))
     sightings = summarize(located, ["source_id", "detection_id", "path"], boxes="count(*)")
     by_path = summarize(sightings, ["source_id", "path"], boxes="sum(boxes)")
-    by_id = summarize(sightings, ["source_id", "detection_id"], boxes="sum(boxes)", paths="count(*)")
+    by_id = summarize(
+        sightings, ["source_id", "detection_id"], boxes="sum(boxes)", paths="count(*)"
+    )
+    # Both branches use ``boxes``, which lets Spark number and shuffle the boxes once for the two.
     shared = summarize(by_path, ["source_id"], paths="count(boxes)", first_path="min(path)")
     ids = summarize(by_id, ["source_id"], boxes="sum(boxes)", colliding_ids="count_if(paths > 1)")
     return shared.where("paths > 1").join(ids, "source_id")
@@ -106,7 +109,7 @@ def reconcile(**places: DataFrame) -> DataFrame:
 
 
 def ledger_coverage(stored: DataFrame, loaded_ids: DataFrame, earlier_ids: DataFrame) -> DataFrame:
-    """For each source, its stored rows, those in the ledger, and those noted since ``earlier_ids``."""
+    """Each source's stored rows, those in the ledger, and those noted since ``earlier_ids``."""
     mentions = loaded_ids.selectExpr("detection_id", "true AS is_current").union(
         earlier_ids.selectExpr("detection_id", "false")
     )
@@ -148,7 +151,9 @@ def column_fill(table: DataFrame) -> DataFrame:
         value = f"nullif({name}, '')" if kind == "string" else name
         entries.append(f"struct({number}, '{name}', '{kind}', count({value}))")
     counted = summarize(table, [], entries=f"array({', '.join(entries)})")
-    return counted.selectExpr("inline(entries) AS (column_no, column_name, column_type, filled_rows)")
+    return counted.selectExpr(
+        "inline(entries) AS (column_no, column_name, column_type, filled_rows)"
+    )
 
 
 def derived_column_audit(detections: DataFrame) -> DataFrame:

@@ -25,9 +25,7 @@ def value_counts(staging_rows: DataFrame) -> DataFrame:
     return summarize(values, ["section", "value"], total="count(*)")
 
 
-def run_figures(
-    staging_rows: DataFrame, stage_rows: DataFrame, inventory: DataFrame, listed: int = LISTED_SOURCES
-) -> DataFrame:
+def run_figures(staging_rows: DataFrame, stage_rows: DataFrame, inventory: DataFrame) -> DataFrame:
     """The report's numbered lines: a summary, counts by source type and class, and some sources."""
     counts = checkpointed(value_counts(staging_rows))
     sources = counts.where("section = 'source_id' AND value <> ''")
@@ -56,7 +54,8 @@ def run_figures(
         f"IF(value = '', {quote(EMPTY_LABEL)}, value)",
         "total",
     )
-    first_sources = sources.orderBy("value").limit(listed).selectExpr(
-        "section", "row_number() OVER (PARTITION BY section ORDER BY value)", "value", "bigint(NULL)"
+    first_sources = sources.orderBy("value").limit(LISTED_SOURCES)
+    listing = first_sources.selectExpr(
+        "section", "row_number() OVER (PARTITION BY section ORDER BY value)", "value", "NULL"
     )
-    return summary.union(rankings).union(first_sources)
+    return summary.union(rankings).union(listing)

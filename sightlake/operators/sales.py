@@ -1,4 +1,4 @@
-"""Reports on shipped sales. Money is summed exactly, so the order of the rows cannot move a cent."""
+"""Reports on shipped sales. Money is summed exactly, so row order cannot move a cent."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -70,11 +70,15 @@ def by_product(figures: DataFrame) -> DataFrame:
     return totals.orderBy(F.desc("total_sales"), "productline")
 
 
-def by_country_year(figures: DataFrame) -> DataFrame:
-    """Shipped sales per year and country, with each year's largest total first."""
+def country_year_totals(figures: DataFrame) -> DataFrame:
+    """Shipped sales per country and year, in no order."""
     measures = {"total_sales": _TOTAL, "total_orders": _ORDERS}
-    totals = summarize(figures.where("shipped"), ["country", "year_id"], **measures)
-    return totals.orderBy("year_id", F.desc("total_sales"), "country")
+    return summarize(figures.where("shipped"), ["country", "year_id"], **measures)
+
+
+def by_country_year(figures: DataFrame) -> DataFrame:
+    """``country_year_totals`` by year, with each year's largest total first."""
+    return country_year_totals(figures).orderBy("year_id", F.desc("total_sales"), "country")
 
 
 def by_dealsize(figures: DataFrame) -> DataFrame:

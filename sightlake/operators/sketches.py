@@ -47,13 +47,11 @@ def delivery_profile(staging_rows: DataFrame) -> DataFrame:
 
 def class_quantiles(detections: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
     """Percentiles of confidence and box area for each class. Every estimate is a stored value."""
-    values = detections.selectExpr(
-        "class_name",
-        "stack(2, 'confidence', confidence, 'area_pixels', double(area_pixels)) AS (measure, value)",
-    ).where("value IS NOT NULL AND NOT isnan(value)")
+    measures = "stack(2, 'confidence', confidence, 'area_pixels', double(area_pixels))"
+    values = detections.selectExpr("class_name", f"{measures} AS (measure, value)")
     shares = ", ".join(f"{pct}D / 100" for pct in percentiles)
     sketches = summarize(
-        values,
+        values.where("value IS NOT NULL AND NOT isnan(value)"),
         ["class_name", "measure"],
         value_count="count(*)",
         estimates=f"percentile_approx(value, array({shares}), {_RANK_ACCURACY})",

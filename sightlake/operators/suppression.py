@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from sightlake.functions.expressions import summarize
+from sightlake.functions.expressions import derive, summarize
 from sightlake.functions.geometry import home_cells, overlap, probe_cells
 from sightlake.operators.enrichment import DETECTOR_ORDER
 from sightlake.operators.groups import number_rows, split_crowded
@@ -48,7 +48,8 @@ def suppress_overlaps(
         leading, trailing = ranked.where(f"place < {limit}"), ranked.where(f"place >= {limit}")
         settled = checkpointed(_settle(leading, max_overlap))
         kept = leading.join(settled.where("suppressed_by IS NULL"), "box_id", "semi")
-        trailing = checkpointed(trailing.join(_struck(kept, trailing, max_overlap), "box_id", "left"))
+        struck = _struck(kept, trailing, max_overlap)
+        trailing = checkpointed(trailing.join(struck, "box_id", "left"))
         verdicts += [settled, trailing.where("suppressed_by IS NOT NULL").select(*_VERDICT)]
         undecided = trailing.where("suppressed_by IS NULL").select(*_INPUT)
     return reduce(DataFrame.unionByName, verdicts).selectExpr(
@@ -78,11 +79,11 @@ def _settle(boxes: DataFrame, max_overlap: float) -> DataFrame:
 
 def _struck(kept: DataFrame, others: DataFrame, max_overlap: float) -> DataFrame:
     """The earliest kept box that overlaps each of the other boxes too much, where there is one."""
-    strikers = kept.alias("box").selectExpr("*", f"explode({probe_cells('box', max_overlap)}) AS cell")
-    targets = others.alias("box").selectExpr("*", f"explode({home_cells('box', max_overlap)}) AS cell")
+    strikers = derive(kept.alias("box"), cell=f"explode({probe_cells('box', max_overlap)})")
+    targets = derive(others.alias("box"), cell=f"explode({home_cells('box', max_overlap)})")
     hits = (
         targets.alias("target")
-        .join(strikers.alias("striker"), ["pass_id", "cell"])
+        .join(strikers.alias("striker").hint("merge"), ["pass_id", "cell"])
         .where(f"{overlap('target', 'striker')} > {float(max_overlap)!r}D")
     )
     return summarize(hits, ["target.box_id"], suppressed_by="min_by(striker.box_id, striker.place)")

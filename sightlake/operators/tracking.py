@@ -20,6 +20,7 @@ MAX_FRAME_GAP = 10
 MIN_OVERLAP = 0.3
 BOXES_PER_FRAME = 64
 
+# A line is everything of one class in one source; links never leave it.
 _LINE = ("source_id", "class_name")
 _FRAME = (*_LINE, "frame_number")
 
@@ -41,8 +42,10 @@ def track_objects(
     if max_gap < 1 or not 0 < min_overlap <= 1:
         raise ValueError("The gap must be at least 1, and the overlap above 0 and at most 1")
     boxes = detections.where(IS_VIDEO).select("detection_id", *_FRAME, *CORNER_COLUMNS)
-    ordinary, crowded = split_by(boxes, crowded_keys(boxes, _FRAME, limit).select(*_LINE).distinct())
+    crowded_lines = crowded_keys(boxes, _FRAME, limit).select(*_LINE).distinct()
+    ordinary, crowded = split_by(boxes, crowded_lines)
 
+    # A stretch is a part of a line that one task follows links in. Crowded lines are scattered.
     filed = derive(ordinary.where(HAS_AREA), home=WHOLE_FRAME, probe=WHOLE_FRAME)
     stretches = derive(ordinary, stretch="bigint(shiftright(frame_number, 12))")
     if crowded is not None:

@@ -40,7 +40,12 @@ def search_media(
         raise ValueError(f"The mode must be one of {', '.join(MODES)}")
     listed = list_media(media).where(f"source_type IN ({quote_all(MODES[mode])})")
     return detection.detect_media(
-        listed, settings.detector, settings.min_confidence, settings.frame_step, settings.decoders, draw
+        listed,
+        settings.detector,
+        min_confidence=settings.min_confidence,
+        frame_step=settings.frame_step,
+        decoders=settings.decoders,
+        draw=draw,
     )
 
 

@@ -34,7 +34,7 @@ def export_media(
 ) -> DataFrame:
     """Write the frames of an ``AnnotationStore`` with their labels drawn in; returns the file list.
 
-    Files go to ``images`` and ``videos`` under ``folder``, into a subfolder named after the source's
+    Files go to ``images`` and ``videos`` under ``folder``, into a subfolder for the source's
     extension, so that equal stems do not collide. A long video continues in ``part-N`` subfolders,
     each part written by its own task. Pictures too narrow for a label are enlarged.
     """

@@ -24,7 +24,8 @@ def load_and_merge(
     warehouse: Warehouse, staging: str | None = None, batch_folder: str | None = None
 ) -> DataFrame:
     """Load the new staging detections, merge the whole stage, and return the final table."""
-    load_staging(staging or warehouse.staging_folder, warehouse.stage, warehouse.ledger, batch_folder)
+    path = staging or warehouse.staging_folder
+    load_staging(path, warehouse.stage, warehouse.ledger, batch_folder)
     return merge_stage(warehouse)
 
 
@@ -51,7 +52,9 @@ def refresh(
     """
     fresh = warehouse.next_generation()
     for mode in modes:
-        classify_media(media, settings, fresh.staging_folder, fresh.annotated_folder, mode, append=True)
+        classify_media(
+            media, settings, fresh.staging_folder, fresh.annotated_folder, mode, append=True
+        )
     validate_staging(fresh.spark, fresh.staging_folder)
     batch_folder = fresh.batch_folder if batches else None
     loaded = load_staging(fresh.staging_folder, fresh.stage, fresh.ledger, batch_folder)

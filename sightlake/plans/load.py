@@ -5,11 +5,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from sightlake.functions.expressions import summarize
-from sightlake.operators import cleaning
-from sightlake.operators.groups import BROADCAST_CSV_BYTES
+from sightlake.operators import cleaning, id_filter
 from sightlake.runtime import temporary_folder, written
 from sightlake.schema import STORED_COLUMNS
 from sightlake.sources import filesystem
@@ -42,11 +40,8 @@ def load_staging(
     """Run ``load_rows`` on the staging CSV at ``path``, which must exist."""
     spark = stage.spark
     rows = read_staging(spark, path)
-    # The ledger outgrows any delivery. Against a small one it is only scanned, not shuffled.
-    limit = min(BROADCAST_CSV_BYTES, filesystem.size(spark, ledger.folder))
-    small = filesystem.size(spark, path) <= limit
-    small = small and all(name.endswith(".csv") for name in rows.inputFiles())
-    return load_rows(rows, FILE_ORDER, stage, ledger, batch_folder, dry_run, broadcast_ids=small)
+    few = id_filter.is_useful(filesystem.size(spark, path), filesystem.size(spark, ledger.folder))
+    return load_rows(rows, FILE_ORDER, stage, ledger, batch_folder, dry_run, few_rows=few)
 
 
 def load_station_files(
@@ -71,24 +66,24 @@ def load_rows(
     ledger: Ledger,
     batch_folder: str | None = None,
     dry_run: bool = False,
-    broadcast_ids: bool = False,
+    few_rows: bool = False,
 ) -> LoadReport:
     """Clean staging rows, append those not in the ledger to the stage, and note their ids.
 
     The new rows also replace the batches in ``batch_folder``, which is all that a dry run writes.
     Nothing is written when no row is new. A load that stopped at any point is repaired by running
-    it again. Set ``broadcast_ids`` only for input that is known to be small.
+    it again. ``few_rows`` says that the ledger is by far the larger input; the rows are then read
+    twice so that the ledger need not be shuffled.
     """
     firsts = cleaning.first_copies(rows, order, STORED_COLUMNS)
     if not dry_run:
         stage.recover(ledger)
-    loaded_ids = ledger.read()
-    if broadcast_ids:
-        loaded_ids = loaded_ids.join(F.broadcast(rows.select("detection_id")), "detection_id", "semi")
+    loaded_ids = id_filter.possible_matches(ledger.read(), rows) if few_rows else ledger.read()
 
     with temporary_folder(stage.spark, "load") as folder:
         judged = written(cleaning.mark_new(firsts, loaded_ids), folder)
-        report = _count(judged)
+        counts = summarize(judged, [], **cleaning.DROP_COUNTS, **cleaning.LOAD_COUNTS).first()
+        report = LoadReport(**counts.asDict())
         new_rows = judged.where("is_new").selectExpr(*STORED_COLUMNS)
         if report.rows_new and batch_folder:
             write_batches(new_rows, batch_folder)
@@ -96,9 +91,3 @@ def load_rows(
             report = replace(report, load_no=stage.append(new_rows, ledger))
     log.info("%s: %s", "Dry run" if dry_run else "Load", report)
     return report
-
-
-def _count(judged: DataFrame) -> LoadReport:
-    counts = {**cleaning.FUNNEL_COUNTS, **cleaning.LOAD_COUNTS}
-    wanted = {name: sql for name, sql in counts.items() if name in LoadReport.__annotations__}
-    return LoadReport(**summarize(judged, [], **wanted).first().asDict())

@@ -9,6 +9,7 @@ import logging
 from pyspark.sql import DataFrame
 
 from sightlake.functions.expressions import derive
+from sightlake.operators import id_filter
 from sightlake.operators.merging import upsert
 from sightlake.schema import STORED_SCHEMA
 from sightlake.sources import filesystem
@@ -69,5 +70,4 @@ def _with_pending(warehouse: Warehouse) -> DataFrame:
 def _upserted(warehouse: Warehouse, stored: DataFrame, stage: Stage) -> DataFrame:
     staged_bytes = filesystem.size(warehouse.spark, stage.folder)
     stored_bytes = filesystem.size(warehouse.spark, warehouse.final_snapshots.location())
-    # Sparing the stored rows a shuffle costs a second scan, which pays only if they are the bulk.
-    return upsert(stored, stage.read(), staged_bytes if staged_bytes < stored_bytes else None)
+    return upsert(stored, stage.read(), id_filter.is_useful(staged_bytes, stored_bytes))

@@ -88,7 +88,8 @@ def annotated_media_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_annotated_media(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every image and video with its outlines and labels drawn in, and list the files."""
-    return export.export_media(_stored_annotations(spark, data_dir), scratch_folder(spark, "export"))
+    annotated = _stored_annotations(spark, data_dir)
+    return export.export_media(annotated, scratch_folder(spark, "export"))
 
 
 def _stored_annotations(spark: SparkSession, data_dir: str) -> DataFrame:

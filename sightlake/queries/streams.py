@@ -23,8 +23,10 @@ def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "stage_objects", STORED_SCHEMA)
 
 
-def _once(spark: SparkSession) -> Schedule:
-    return Schedule(scratch_folder(spark, "progress"))
+def _once(spark: SparkSession, large_state: bool = False) -> Schedule:
+    # A stream that is never resumed needs no room to grow beyond the cores that there are now.
+    partitions = spark.sparkContext.defaultParallelism if large_state else None
+    return Schedule(scratch_folder(spark, "progress"), state_partitions=partitions)
 
 
 def stream_camera_detect(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +66,8 @@ def stream_merge_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_objects_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running counts of the distinct detections in each 10-second window of each video."""
     staged, folder = _staged(spark, data_dir), scratch_folder(spark, "windows")
-    aggregates.start_window_counts(staged, folder, _once(spark)).awaitTermination()
+    schedule = _once(spark, large_state=True)
+    aggregates.start_window_counts(staged, folder, schedule).awaitTermination()
     return aggregates.read_window_counts(spark, folder)
 
 
@@ -80,7 +83,7 @@ GROUP BY ALL
 def stream_presence_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches in which a person is in view of each source, kept as staged rows arrive."""
     staged, folder = _staged(spark, data_dir), scratch_folder(spark, "presence")
-    aggregates.start_presence(staged, folder, _once(spark)).awaitTermination()
+    aggregates.start_presence(staged, folder, _once(spark, large_state=True)).awaitTermination()
     return aggregates.read_presence(spark, folder)
 
 

@@ -75,7 +75,7 @@ def checkpoint_import(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_station_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that a load of the handed-in CSV files, each with its own header, adds to the stage."""
+    """The rows that a load of the handed-in CSV files, each with its own header, stages."""
     warehouse = workspace.working_copy(spark, data_dir, ledger=True)
     files = read_table(spark, data_dir, "staging_files")
     loaded = load.load_station_files(files, warehouse.stage, warehouse.ledger)

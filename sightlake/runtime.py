@@ -1,4 +1,4 @@
-"""The session, and the shared scratch space where jobs keep intermediate results."""
+"""The shared scratch space where jobs keep intermediate results."""
 
 import tempfile
 import uuid
@@ -9,23 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sightlake.sources import filesystem
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-# Streams never forget an id, so their state belongs on disk rather than on the executors' heap.
-SESSION_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
-
-def build_session(app_name: str = "sightlake") -> SparkSession:
-    """Get a session with ``SESSION_DEFAULTS`` filled in wherever the cluster set nothing."""
-    spark = SparkSession.builder.appName(app_name).getOrCreate()
-    for key, value in SESSION_DEFAULTS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-    return spark
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named in ``spark.checkpoint.dir``.
@@ -65,9 +48,9 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def written(rows: DataFrame, folder: str) -> DataFrame:
+def written(rows: DataFrame, folder: str, **options: str) -> DataFrame:
     """Write ``rows`` as a new Parquet table and return it, so later steps can prune its columns."""
-    rows.write.parquet(folder)
+    rows.write.options(**options).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

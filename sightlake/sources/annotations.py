@@ -16,6 +16,14 @@ from sightlake.runtime import checkpointed, written
 from sightlake.schema import SOURCE_COLUMNS
 from sightlake.sources.filesystem import FolderSeries
 
+# A frame can take many megabytes, and by default Parquet holds 100 rows before it checks its size.
+_LARGE_VALUES = {
+    "parquet.page.size.row.check.min": "2",
+    "parquet.page.size.row.check.max": "16",
+    "parquet.enable.dictionary#pixels": "false",
+    "parquet.column.statistics.enabled#pixels": "false",
+}
+
 
 def as_output(detected: DataFrame, frame_step: int) -> DataFrame:
     """Give outlined frames their ``labels``, their ``output_name`` and their position in it."""
@@ -34,9 +42,10 @@ class AnnotationStore:
     folder: str
 
     def write(self, detected: DataFrame, frame_step: int) -> DataFrame:
-        """Store the outlined frames of one run, each video's in order, and return them as stored."""
+        """Store the outlined frames of one run, and return them as stored."""
         number = self._runs.unused()
-        stored = written(as_output(detected, frame_step), self._runs.folder(number))
+        frames = as_output(detected, frame_step)
+        stored = written(frames, self._runs.folder(number), **_LARGE_VALUES)
         self._runs.commit(number)
         return stored
 

@@ -61,7 +61,7 @@ def _text_by_name(tables: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, str]]
     """Each run of lines with the same name, joined."""
     for table in tables:
         runs = pc.run_end_encode(table["name"])
-        lines = pa.ListArray.from_arrays(np.append(0, runs.run_ends), table["line"].cast(pa.string()))
+        lines = pa.ListArray.from_arrays(np.append(0, runs.run_ends), table["line"].cast("string"))
         yield from zip(runs.values.to_pylist(), pc.binary_join(lines, "\n").to_pylist())
 
 

@@ -47,7 +47,7 @@ def options_for(spark: SparkSession, path: str) -> dict[str, str]:
 
 
 def _is_better_split(spark: SparkSession, path: str) -> bool:
-    """Whether a file is too large for one task, and no line leaves a quote open for a split to tear."""
+    """Whether a file is too large for one task, and no quoted field spans lines."""
     if filesystem.size(spark, path) <= SPLIT_ABOVE_BYTES:
         return False
     files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)

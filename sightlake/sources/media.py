@@ -25,7 +25,7 @@ DETECTED_EXTENSIONS = {
 COUNTED_EXTENSIONS = {"image": ("jpg", "jpeg", "png"), "video": ("mp4", "avi", "mov", "mkv")}
 DEMO_EXTENSIONS = {"image": DETECTED_EXTENSIONS["image"], "video": COUNTED_EXTENSIONS["video"]}
 
-_SCHEMA = "file_path string, source_type string, source_id string, size_bytes bigint, content binary"
+_SCHEMA = "file_path string, source_type string, source_id string, size_bytes long, content binary"
 
 
 def media_from_folders(
@@ -94,7 +94,8 @@ def media_listing(media: DataFrame) -> DataFrame:
 def media_inventory(media: DataFrame) -> DataFrame:
     """Files and bytes of each kind, subfolders included; always one row for each kind."""
     counted = media.where(_is_of_kind("source_id", COUNTED_EXTENSIONS))
-    return totals_by_kind(counted.selectExpr("source_type", "1L AS files", "size_bytes AS total_bytes"))
+    figures = counted.selectExpr("source_type", "1L AS files", "size_bytes AS total_bytes")
+    return totals_by_kind(figures)
 
 
 def totals_by_kind(figures: DataFrame) -> DataFrame:

@@ -31,7 +31,8 @@ def color_key_detector(classes: DataFrame) -> Detector:
     if not 0 < len(rows) <= MAX_CLASSES:
         raise ValueError(f"A model needs between 1 and {MAX_CLASSES} classes")
     keys = {row.class_id: (row.key_r, row.key_g, row.key_b) for row in rows}
-    return Detector(partial(color_key_predictor, keys), {row.class_id: row.class_name for row in rows})
+    names = {row.class_id: row.class_name for row in rows}
+    return Detector(partial(color_key_predictor, keys), names)
 
 
 def network_detector(

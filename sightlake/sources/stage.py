@@ -13,8 +13,9 @@ from sightlake.sources.tables import empty, file_stream
 
 TABLE_OPTIONS = {**READ_OPTIONS, "recursiveFileLookup": "true"}
 
+# Empty files in a load's folder: its ids belong in the ledger, and they have arrived there.
+_TO_NOTE = "_TO_NOTE"
 _NOTED = "_NOTED"
-_UNNOTED = "_UNNOTED"
 
 
 @dataclass(frozen=True)
@@ -61,7 +62,7 @@ class Stage:
             .csv(folder, mode="overwrite")
         )
         if ledger:
-            filesystem.write_bytes(self.spark, f"{folder}/{_UNNOTED}")
+            filesystem.write_bytes(self.spark, f"{folder}/{_TO_NOTE}")
         self._loads.commit(number)
         if self.table:
             self.spark.catalog.refreshTable(self.table)
@@ -70,10 +71,10 @@ class Stage:
         return number
 
     def recover(self, ledger: Ledger) -> None:
-        """Note the ids of a load that stopped after its rows were staged, so none is staged twice."""
+        """Note the ids of a load that stopped after staging its rows, so none is staged twice."""
         folder = self._loads.folder(self._loads.latest())
-        started, ended = (filesystem.exists(self.spark, f"{folder}/{m}") for m in (_UNNOTED, _NOTED))
-        if started and not ended:
+        due = filesystem.exists(self.spark, f"{folder}/{_TO_NOTE}")
+        if due and not filesystem.exists(self.spark, f"{folder}/{_NOTED}"):
             self._note(folder, ledger)
 
     @property

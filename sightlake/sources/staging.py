@@ -11,6 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sightlake.functions.expressions import derive
 from sightlake.operators.staging_files import GATE_COLUMNS, check_columns, read_records
 from sightlake.runtime import spread
 from sightlake.schema import RECORD_COLUMNS, RECORD_TYPES, MissingColumnsError, ddl, require_columns
@@ -77,7 +78,7 @@ def text_schema(columns: Iterable[str]) -> str:
 
 def with_file_position(scan: DataFrame) -> DataFrame:
     """Add the file and the split that each row of a file scan comes from."""
-    return scan.selectExpr("*", "_metadata.file_path AS _file", "_metadata.file_block_start AS _block")
+    return derive(scan, _file="_metadata.file_path", _block="_metadata.file_block_start")
 
 
 def with_row_order(scan: DataFrame) -> DataFrame:

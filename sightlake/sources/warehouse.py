@@ -98,8 +98,8 @@ class Warehouse:
 
     def declare(self) -> None:
         """Create the database and both external tables where absent. No row is touched."""
-        database = _identifier(self.names.database)
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {quote(self.root + '/db')}")
+        database, home = _identifier(self.names.database), quote(f"{self.root}/database")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {home}")
         self._declare(self.stage.table, "csv", self.stage.folder, TABLE_OPTIONS)
         self._declare(self.final_table, "parquet", self.final_snapshots.location(), {})
         log.info("Database %s has the tables %s", self.names.database, ", ".join(self.tables()))

@@ -18,8 +18,8 @@ def start_window_counts(staged: DataFrame, folder: str, schedule: Schedule) -> S
     """
     videos = staged.where(analytics.IS_VIDEO)
     distinct = videos.select("source_type", "source_id", *WINDOW_COLUMNS, "detection_id").distinct()
-    writer = analytics.window_counts(distinct).writeStream.outputMode("update")
-    return schedule.start(writer.foreachBatch(_window_output(staged.sparkSession, folder).write))
+    output = _window_output(staged.sparkSession, folder)
+    return schedule.start_updates(analytics.window_counts(distinct), output.write)
 
 
 def read_window_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,7 +44,7 @@ def start_presence(
         frames = changed.selectExpr("source_id", "explode(seen) AS frame_number", "1L AS frames")
         output.write(presence.block_intervals(frames, ["source_id"], ["frames"], max_gap), batch_id)
 
-    return schedule.start(blocks.writeStream.outputMode("update").foreachBatch(store))
+    return schedule.start_updates(blocks, store)
 
 
 def read_presence(spark: SparkSession, folder: str, max_gap: int = presence.MAX_GAP) -> DataFrame:
@@ -55,8 +55,7 @@ def read_presence(spark: SparkSession, folder: str, max_gap: int = presence.MAX_
 
 def start_sales_totals(lines: DataFrame, output: Snapshots, schedule: Schedule) -> StreamingQuery:
     """Keep the report of shipped sales by country and year current, from exact running sums."""
-    writer = sales.by_country_year(sales.line_figures(lines)).writeStream.outputMode("complete")
-    return schedule.start(writer.foreachBatch(lambda report, _: output.write(report.coalesce(1))))
+    return schedule.start_report(sales.country_year_totals(sales.line_figures(lines)), output)
 
 
 def _window_output(spark: SparkSession, folder: str) -> KeyedOutput:

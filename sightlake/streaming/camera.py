@@ -72,5 +72,4 @@ def start_summary(
         frames_sampled="count(boxes)",
         detections="coalesce(sum(array_size(boxes)), 0)",
     )
-    writer = totals.writeStream.outputMode("complete")
-    return schedule.start(writer.foreachBatch(lambda rows, _: output.write(rows.repartition(1))))
+    return schedule.start_report(totals, output)

@@ -1,9 +1,25 @@
 """Starting streams."""
 
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from sightlake.sources.snapshots import Snapshots
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_STATE_ON_DISK = {
+    f"{_STATE_STORE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
+# Every state partition writes files in every micro-batch, which is all that a small report costs.
+_REPORT_PARTITIONS = 4
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -11,12 +27,52 @@ class Schedule:
 
     With an ``interval`` such as '10 seconds' it runs until it is stopped. Without one it handles
     what has arrived and ends. Either way, starting it on the same ``checkpoint`` resumes it.
+    The first start fixes ``state_partitions`` for good; by default a large state gets the session's
+    shuffle partitions.
     """
 
     checkpoint: str
     interval: str | None = None
+    state_partitions: int | None = None
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         """Start the writer on this schedule."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
+
+    def start_report(self, report: DataFrame, output: Snapshots) -> StreamingQuery:
+        """Keep an aggregate of few rows, and store all of it after each micro-batch."""
+        writer = report.writeStream.outputMode("complete")
+        partitions = self.state_partitions or _REPORT_PARTITIONS
+        with _settings(report.sparkSession, {_PARTITIONS: str(partitions)}):
+            return self.start(writer.foreachBatch(lambda rows, _: output.write(rows)))
+
+    def start_updates(
+        self, aggregate: DataFrame, store: Callable[[DataFrame, int], None]
+    ) -> StreamingQuery:
+        """Keep an aggregate that grows with the data, and pass each batch's changes to ``store``.
+
+        Its state goes to RocksDB instead of the heap, unless the session has chosen otherwise.
+        """
+        spark = aggregate.sparkSession
+        settings = {key: spark.conf.get(key, value) for key, value in _STATE_ON_DISK.items()}
+        if self.state_partitions:
+            settings[_PARTITIONS] = str(self.state_partitions)
+        with _settings(spark, settings):
+            return self.start(aggregate.writeStream.outputMode("update").foreachBatch(store))
+
+
+@contextmanager
+def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """A stream copies the session's settings as it starts, so they are changed only that long."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

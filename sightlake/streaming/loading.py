@@ -7,12 +7,12 @@ instead of executor state, and is what makes a repeated micro-batch load nothing
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sightlake.functions.expressions import derive
+from sightlake.operators import id_filter
 from sightlake.operators.cleaning import clean_detections, new_records
-from sightlake.operators.groups import BROADCAST_ROWS, keep_first
+from sightlake.operators.groups import keep_first
 from sightlake.plans.merge import accept_updates
 from sightlake.runtime import temporary_folder, written
 from sightlake.schema import RECORD_COLUMNS, STORED_COLUMNS, require_columns
@@ -59,11 +59,11 @@ def load_once(cleaned: DataFrame, stage: Stage, ledger: Ledger) -> None:
     stage.recover(ledger)
     with temporary_folder(stage.spark, "arrivals") as folder:
         arrivals, loaded_ids = written(cleaned, folder), ledger.read()
-        if arrivals.count() <= BROADCAST_ROWS:
-            # The ledger is then only scanned for these ids, not shuffled for every small batch.
-            ids = F.broadcast(arrivals.select("detection_id"))
-            loaded_ids = loaded_ids.join(ids, "detection_id", "semi")
-        stage.append(new_records(arrivals, loaded_ids), ledger)
+        count = arrivals.count()
+        if count <= id_filter.USEFUL_IDS:
+            loaded_ids = id_filter.possible_matches(loaded_ids, arrivals)
+        if count:
+            stage.append(new_records(arrivals, loaded_ids), ledger)
 
 
 def with_run_no(stage: Stage) -> DataFrame:

@@ -109,7 +109,9 @@ def _read_png(content: bytes) -> np.ndarray:
     return levels[:, :, order]
 
 
-def _read_png_pass(data: io.BytesIO, rows: int, columns: int, channels: int, depth: int) -> np.ndarray:
+def _read_png_pass(
+    data: io.BytesIO, rows: int, columns: int, channels: int, depth: int
+) -> np.ndarray:
     """The next lines as one byte per sample; of 16-bit samples the high byte."""
     stride = 1 + -(-columns * channels * depth // 8)
     lines = np.frombuffer(data.read(rows * stride), np.uint8).reshape(rows, stride)
@@ -184,7 +186,7 @@ def _read_avi(content: bytes) -> Video:
 
 
 def _riff_chunks(data: memoryview) -> Iterator[tuple[bytes, memoryview]]:
-    """The leaf chunks in file order. Lists are stepped into, so their stated sizes do not matter."""
+    """The leaf chunks in file order. Lists are stepped into, whatever size they state."""
     start = 0
     while start + 8 <= len(data):
         kind, length = struct.unpack_from("<4sI", data, start)

@@ -1,7 +1,7 @@
 """Writing pictures as PNG and MP4 without a codec library.
 
-The video is H.264 in which every macroblock is stored raw (I_PCM). Any H.264 player can show that,
-but it takes 1.5 bytes per pixel, so long exports should be given an encoder that compresses.
+The video is H.264 in which every macroblock is stored raw (I_PCM). That is plain baseline
+H.264, but it takes 1.5 bytes per pixel, so give long exports an encoder that compresses.
 """
 
 import struct
@@ -53,7 +53,8 @@ def encode_mp4(pictures: Iterable[np.ndarray], fps: float) -> Iterator[bytes]:
             sizes.append(len(sample))
             position += len(sample)
     height, width = (side + side % 2 for side in group[0].shape[:2])
-    yield _movie(width, height, int(np.clip(_TICKS_PER_SECOND / fps + 0.5, 1, 2**31)), offsets, sizes)
+    ticks = int(np.clip(_TICKS_PER_SECOND / fps + 0.5, 1, 2**31))
+    yield _movie(width, height, ticks, offsets, sizes)
 
 
 def _key_frame(picture: np.ndarray, parity: int) -> bytes:
@@ -75,6 +76,7 @@ def _key_frame(picture: np.ndarray, parity: int) -> bytes:
 def _sample_description(width: int, height: int) -> bytes:
     size = _codes((width - 1) // 16, (height - 1) // 16)
     crop = _codes(0, -width % 16 // 2, 0, -height % 16 // 2)
+    # The sequence parameters: 4-bit frame numbers, pictures in stored order, no interlacing.
     sequence = b"\x67" + _PROFILE + _packed(f"{_codes(0, 0, 2, 1)}0{size}111{crop}01")
     setup = b"\x01" + _PROFILE + struct.pack(">BBH", 0xFF, 0xE1, len(sequence)) + sequence
     setup += struct.pack(">BH", 1, len(_PICTURE_PARAMETERS)) + _PICTURE_PARAMETERS
@@ -83,6 +85,7 @@ def _sample_description(width: int, height: int) -> bytes:
 
 
 def _movie(width: int, height: int, ticks: int, offsets: list[int], sizes: list[int]) -> bytes:
+    """The index of a file with one video track, whose frames each last ``ticks``."""
     count, duration = len(sizes), len(sizes) * ticks
     clock = struct.pack(">B19xIQ", 1, _TICKS_PER_SECOND, duration)
     samples = _box(
@@ -100,7 +103,7 @@ def _movie(width: int, height: int, ticks: int, offsets: list[int], sizes: list[
         _box(b"hdlr", bytes(8), b"vide", bytes(13)),
         _box(b"minf", _box(b"vmhd", _words(1, 0, 0)), in_this_file, samples),
     )
-    track = struct.pack(">B2xB16xI4xQ16x36sII", 1, 3, 1, duration, _UPRIGHT, width << 16, height << 16)
+    track = struct.pack(">B2xB16xI4xQ16x36sH2xH2x", 1, 3, 1, duration, _UPRIGHT, width, height)
     return _box(
         b"moov",
         _box(b"mvhd", clock, struct.pack(">IH10x36s24xI", 1 << 16, 1 << 8, _UPRIGHT, 2)),

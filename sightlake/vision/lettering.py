@@ -1,6 +1,7 @@
 """Writing captions into a picture with a dot-matrix font."""
 
 import unicodedata
+from itertools import filterfalse
 
 import numpy as np
 
@@ -37,7 +38,7 @@ def write_caption(picture: np.ndarray, text: str, x: int, y: int) -> None:
 
 def text_mask(text: str) -> np.ndarray:
     """The dots of a text in capitals, without accents, inside a margin of one dot."""
-    letters = (c for c in unicodedata.normalize("NFKD", text.upper()) if not unicodedata.combining(c))
+    letters = filterfalse(unicodedata.combining, unicodedata.normalize("NFKD", text.upper()))
     columns = bytes.fromhex("".join(_GLYPHS.get(letter, _GLYPHS["?"]) + "00" for letter in letters))
     dots = np.unpackbits(np.frombuffer(columns, np.uint8)[None], axis=0, bitorder="little")
     return np.pad(dots, ((1, 0), (1, 0)))

@@ -5,7 +5,7 @@ import uuid
 
 import pytest
 
-from sightlake import cli, runtime
+from sightlake import cli
 from sightlake.sources.ledger import CHECKPOINT_KEY
 from tests.support import media
 from tests.support.compare import values
@@ -13,9 +13,8 @@ from tests.support.rows import detection, write_csv, write_parquet
 
 
 @pytest.fixture
-def run(spark, tmp_path, monkeypatch):
+def run(spark, tmp_path):
     """Run a command line in which ``@`` stands for the test's folder."""
-    monkeypatch.setattr(runtime, "SESSION_DEFAULTS", {})
     database = f"--database cli_{uuid.uuid4().hex} --warehouse"
 
     def run_line(line):

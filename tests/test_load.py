@@ -105,7 +105,7 @@ def test_a_load_adds_each_id_once(spark, warehouse, tmp_path):
 def test_a_small_delivery_against_a_large_ledger(spark, warehouse):
     warehouse.ledger.note(spark.range(1000).selectExpr("string(id) AS detection_id"))
     rows = staging_frame(spark, [detection("999"), detection("1000")])
-    load_rows(rows, ["line_id"], warehouse.stage, warehouse.ledger, broadcast_ids=True)
+    load_rows(rows, ["line_id"], warehouse.stage, warehouse.ledger, few_rows=True)
     assert values(warehouse.stage.read(), "detection_id") == ["1000"]
 
 

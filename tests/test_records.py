@@ -5,7 +5,7 @@ from datetime import datetime
 
 import pytest
 
-from sightlake.operators import analytics, cleaning, enrichment, merging, quality
+from sightlake.operators import analytics, cleaning, enrichment, id_filter, merging, quality
 from sightlake.schema import RECORD_COLUMNS, STORED_COLUMNS, MissingColumnsError
 from tests.support import media
 from tests.support.compare import assert_rows, dicts, values
@@ -119,8 +119,8 @@ def test_missing_columns_are_named_in_order(staged):
         cleaning.clean_detections(renamed, ORDER)
 
 
-@pytest.mark.parametrize("staged_bytes", [None, 1000], ids=["shuffled", "broadcast"])
-def test_upsert_keeps_the_latest_version(spark, staged_bytes):
+@pytest.mark.parametrize("few_staged", [False, True])
+def test_upsert_keeps_the_latest_version(spark, few_staged):
     stored = [detection(name) for name in ("alone", "newer", "older", "tied", "undated")]
     winners = [
         detection("newer", ingestion_date="2027", confidence=0.1),
@@ -133,10 +133,17 @@ def test_upsert_keeps_the_latest_version(spark, staged_bytes):
         detection("undated", ingestion_date=None),
         detection("inserted", ingestion_date=None, confidence=math.inf),
     ]
-    merged = merging.upsert(frame(spark, stored), frame(spark, losers + winners * 2), staged_bytes)
+    merged = merging.upsert(frame(spark, stored), frame(spark, losers + winners * 2), few_staged)
     assert_rows(merged, winners + stored[::2], ignore=["from_stage"])
 
 
+def test_the_id_filter_misses_nothing_and_passes_little_else(spark):
+    table, ids = (spark.range(0, 200_000, n).selectExpr("string(id) AS detection_id") for n in (1, 4))
+    absent, possible = id_filter.split_by_ids(table, ids)
+    assert absent.intersect(ids).isEmpty()
+    assert 200_000 - absent.count() == possible.count() < 50_500
+
+
 def test_previews_show_stored_rows(spark):
     table = frame(spark, [detection(str(n), confidence=n / 100) for n in range(30)])
     shown = values(analytics.preview(table), "confidence")
