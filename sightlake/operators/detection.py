@@ -14,16 +14,21 @@ from sightlake.functions import naming
 from sightlake.functions.expressions import derive, summarize
 from sightlake.functions.numbers import INT_MAX, INT_MIN, round_binary
 from sightlake.operators.enrichment import RAW_CORNERS, clip_boxes, to_records
-from sightlake.operators.frames import FRAME_TYPES, IS_READABLE, Step, decoding, map_frames
+from sightlake.operators.frames import (
+    FILE_COLUMNS,
+    FRAME_TYPES,
+    IS_READABLE,
+    Step,
+    decoding,
+    map_frames,
+)
 from sightlake.runtime import spread
 from sightlake.schema import FRAME_STEP, MIN_CONFIDENCE, SOURCE_COLUMNS, ddl
-from sightlake.sources.media import totals_by_kind
+from sightlake.sources.media import LONG_VIDEO_BYTES, totals_by_kind
 from sightlake.vision.boxes import mean_color, outlined
 from sightlake.vision.decoding import Decoders
 from sightlake.vision.detectors import Detector, RawBox
 
-LONG_VIDEO_BYTES = 32 * 1024**2
-
 _BOXES_TYPE = """array<struct<
     class_id: bigint, class_name: string, confidence: double,
     x1: double, y1: double, x2: double, y2: double, mean_r: double, mean_g: double, mean_b: double
@@ -64,8 +69,8 @@ def detect_media(
     schema = ddl({**types, "boxes": _BOXES_TYPE})
 
     is_long = f"(source_type = 'video' AND size_bytes > {long_video_bytes})"
-    short = listed.where(f"NOT {is_long}").select(*SOURCE_COLUMNS, "content")
-    long = listed.where(is_long).select(*SOURCE_COLUMNS, "content")
+    short = listed.where(f"NOT {is_long}").select(*FILE_COLUMNS)
+    long = listed.where(is_long).select(*FILE_COLUMNS)
     long_frames = (
         map_frames(long, [decode], ddl(FRAME_TYPES))
         .repartition("source_id", F.expr(f"frame_number div {_FRAMES_PER_STRETCH}"))

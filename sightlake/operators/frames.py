@@ -5,6 +5,7 @@ without padding. Work on pixels is written as steps over a task's rows. Steps ch
 Python worker, so a picture is decoded, searched and drawn on without going back to the JVM.
 """
 
+import io
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -14,10 +15,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from sightlake.schema import FALLBACK_FPS, FRAME_STEP, SOURCE_COLUMNS, ddl
+from sightlake.sources.task_files import open_file
 from sightlake.vision.decoding import Decoders
 
 Step = Callable[[Iterable[dict]], Iterator[dict]]
 
+FILE_COLUMNS = (*SOURCE_COLUMNS, "file_path", "content")
+
 # ``frames_read`` counts the row's own frame and those that sampling skipped after it.
 FRAME_TYPES = {
     "source_type": "string",
@@ -43,7 +47,7 @@ def decode_media(
     listed: DataFrame, frame_step: int = FRAME_STEP, decoders: Decoders = Decoders()
 ) -> DataFrame:
     """One row per readable image and per sampled video frame; frames keep their numbers."""
-    files = listed.select(*SOURCE_COLUMNS, "content")
+    files = listed.select(*FILE_COLUMNS)
     frames = map_frames(files, [decoding(frame_step, decoders)], ddl(FRAME_TYPES))
     return frames.where("frames_read > 0").drop("frames_read")
 
@@ -53,30 +57,34 @@ def decoding(frame_step: int, decoders: Decoders) -> Step:
     if frame_step < 1:
         raise ValueError("The frame step must be at least 1")
 
-    def open_file(source_type: str, content: bytes) -> tuple[float, Iterable[np.ndarray]]:
-        if source_type == "image":
-            picture = decoders.image(content)
-            return 0.0, [] if picture is None else [picture]
-        fps, pictures = decoders.video(content) or (0.0, [])
-        return float(fps or FALLBACK_FPS), pictures
-
     def decode(files: Iterable[dict]) -> Iterator[dict]:
         for source in files:
-            fps, pictures = open_file(source["source_type"], source.pop("content"))
-            row = {**source, "frames_read": 0}
-            for number, picture in enumerate(pictures):
-                if number % frame_step == 0:
-                    if number:
-                        yield row
-                    height, width = picture.shape[:2]
-                    row = dict(source, frame_number=number, fps=fps, frames_read=0)
-                    row.update(frame_width=width, frame_height=height, picture=picture.copy())
-                row["frames_read"] += 1
-            yield row
+            content = source.pop("content")
+            if source["source_type"] == "image":
+                picture = decoders.image(content)
+                yield from _sampled(source, 0.0, [] if picture is None else [picture], 1)
+                continue
+            with open_file(source["file_path"]) if content is None else io.BytesIO(content) as file:
+                fps, pictures = decoders.video(file) or (0.0, [])
+                yield from _sampled(source, float(fps or FALLBACK_FPS), pictures, frame_step)
 
     return decode
 
 
+def _sampled(source: dict, fps: float, pictures: Iterable[np.ndarray], step: int) -> Iterator[dict]:
+    row = {**source, "frames_read": 0}
+    for number, picture in enumerate(pictures):
+        if number % step == 0:
+            if number:
+                yield row
+            height, width = picture.shape[:2]
+            row = dict(source, frame_number=number, fps=fps, frames_read=0)
+            # The row waits for the frames after it, and a decoder may reuse its buffer for those.
+            row.update(frame_width=width, frame_height=height, picture=picture.copy())
+        row["frames_read"] += 1
+    yield row
+
+
 def map_frames(rows: DataFrame, steps: Iterable[Step], schema: str) -> DataFrame:
     """Run steps over each task's rows, given and taken as dictionaries.
 

@@ -2,6 +2,7 @@
 
 Both sources give the same ``media`` shape: ``file_path``, ``source_type``, ``source_id`` (the path
 inside the kind's folder), ``size_bytes`` and ``content``. Content is read only when it is used.
+For a long video in a folder it is null, and the task that decodes the video streams it instead.
 """
 
 from collections.abc import Mapping, Sequence
@@ -9,13 +10,14 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sightlake.functions.expressions import quote, summarize
+from sightlake.functions.expressions import derive, quote, summarize
 from sightlake.functions.naming import has_extension
 from sightlake.sources import filesystem
 from sightlake.sources.tables import empty
 from sightlake.vision.decoding import DECODED_SIGNATURE
 
 SOURCE_TYPES = ("image", "video")
+LONG_VIDEO_BYTES = 128 * 1024**2
 
 # The extensions that a detection run processes, and the shorter lists that the inventory counts.
 DETECTED_EXTENSIONS = {
@@ -26,6 +28,8 @@ COUNTED_EXTENSIONS = {"image": ("jpg", "jpeg", "png"), "video": ("mp4", "avi", "
 DEMO_EXTENSIONS = {"image": DETECTED_EXTENSIONS["image"], "video": COUNTED_EXTENSIONS["video"]}
 
 _SCHEMA = "file_path string, source_type string, source_id string, size_bytes long, content binary"
+_HEADER = rf"format_string('{DECODED_SIGNATURE.decode()} %d %d\n', image.height, image.width)"
+_DECODED = f"IF(image.height > 0, concat(binary({_HEADER}), image.data), X'')"
 
 
 def media_from_folders(
@@ -37,27 +41,31 @@ def media_from_folders(
     from the user. Spark leaves out empty files and names that start with a dot or an underscore.
     """
     parts = [empty(spark, _SCHEMA)]
-    for kind, folder in zip(SOURCE_TYPES, (images, videos)):
-        if not folder or not filesystem.exists(spark, folder):
-            continue
-        reader = spark.read.option("recursiveFileLookup", True)
-        files = reader.load(folder, "binaryFile").select("path", "length", "content")
-        if kind == "image" and decode_jpeg:
-            photos = reader.load(folder, "image", pathGlobFilter="*.[jJ][pP]{[gG],[eE][gG]}")
-            others = files.where(f"NOT {has_extension('path', ['jpg', 'jpeg'])}")
-            files = others.union(_decoded_files(photos))
-        source_id = f"substring(path, {len(filesystem.absolute(spark, folder).rstrip('/')) + 2})"
-        parts.append(files.selectExpr("path", quote(kind), source_id, "length", "content"))
+    if images and filesystem.exists(spark, images):
+        stored = _scan(spark, images, "image", "binaryFile", "content")
+        if decode_jpeg:
+            is_jpeg = has_extension("file_path", ["jpg", "jpeg"])
+            parts.append(_scan(spark, images, "image", "image", _DECODED).where(is_jpeg))
+            stored = stored.where(f"NOT {is_jpeg}")
+        parts.append(stored)
+    if videos and filesystem.exists(spark, videos):
+        stored = _scan(spark, videos, "video", "binaryFile", "content")
+        parts.append(stored.where(f"size_bytes <= {LONG_VIDEO_BYTES}"))
+        parts.append(derive(stored.where(f"size_bytes > {LONG_VIDEO_BYTES}"), content="NULL"))
     return reduce(DataFrame.union, parts)
 
 
-def _decoded_files(photos: DataFrame) -> DataFrame:
-    header = rf"format_string('{DECODED_SIGNATURE.decode()} %d %d\n', image.height, image.width)"
-    return photos.selectExpr(
-        # This path is percent-encoded, but a plus in it is no space.
-        "url_decode(replace(_metadata.file_path, '+', '%2B'))",
-        "_metadata.file_size",
-        f"IF(image.height > 0, concat(binary({header}), image.data), X'')",
+def _scan(spark: SparkSession, folder: str, kind: str, source: str, content: str) -> DataFrame:
+    # Filters on ``_metadata`` drop files before they are opened. Its path is percent-encoded, but a
+    # plus in it is no space.
+    path = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
+    inside = len(filesystem.absolute(spark, folder).rstrip("/")) + 2
+    return spark.read.load(folder, source, recursiveFileLookup=True).selectExpr(
+        f"{path} AS file_path",
+        f"{quote(kind)} AS source_type",
+        f"substring({path}, {inside}) AS source_id",
+        "_metadata.file_size AS size_bytes",
+        f"{content} AS content",
     )
 
 
@@ -69,7 +77,7 @@ def media_from_table(files: DataFrame, images: str = "images", videos: str = "vi
         f"IF({is_image}, 'image', 'video') AS source_type",
         f"substring(file_path, IF({is_image}, {len(images)}, {len(videos)}) + 2) AS source_id",
         "bigint(octet_length(content)) AS size_bytes",
-        "content",
+        "coalesce(content, X'') AS content",
     )
 
 

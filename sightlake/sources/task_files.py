@@ -1,27 +1,29 @@
-"""Files with names of their own, written by the tasks.
+"""Files that tasks open themselves, through Arrow's file systems.
 
 Spark's writers choose the file names, and commit a folder per name in one process at the end. The
-two exports that need millions of named files write them directly instead, through Arrow's file
-systems. Each file comes whole from one task under a fixed name, so a task that runs again simply
-writes it again.
+two exports that need millions of named files write them directly instead. Each file comes whole
+from one task under a fixed name, so a task that runs again simply writes it again.
 """
 
+import io
 import posixpath
 import re
 from collections.abc import Iterable
 from hashlib import sha256
+from typing import BinaryIO
+from urllib.parse import quote
 
 from pyarrow import fs
 
 _LONGEST_NAME = 240
+_READ_AHEAD_BYTES = 8 * 1024**2
 
 
 class TaskFiles:
     """A task's access to a folder, given by its absolute Hadoop path."""
 
     def __init__(self, folder: str):
-        uri = re.sub(r"\As3[an]:", "s3:", folder.removeprefix("file:"))
-        self._files, self._root = fs.FileSystem.from_uri(uri)
+        self._files, self._root = _resolve(folder)
         self._last_folder = None
 
     def write(self, path: str, chunks: Iterable[bytes]) -> int:
@@ -34,8 +36,18 @@ class TaskFiles:
             return sum(map(stream.write, chunks))
 
 
+def open_file(path: str) -> BinaryIO:
+    """Open a file that is too large to be a value in a row, given by its absolute Hadoop path."""
+    files, location = _resolve(path)
+    return io.BufferedReader(files.open_input_file(location), _READ_AHEAD_BYTES)
+
+
 def fitting_name(name: str) -> str:
     """The name, or if file systems would find it too long, its two ends around a digest."""
     if len(name.encode()) <= _LONGEST_NAME:
         return name
     return f"{name[:26]}~{sha256(name.encode()).hexdigest()[:32]}~{name[-24:]}"
+
+
+def _resolve(path: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", quote(path, safe="/:@")))

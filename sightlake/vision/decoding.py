@@ -10,14 +10,16 @@ import zlib
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import suppress
 from dataclasses import dataclass
+from typing import BinaryIO
 
 import numpy as np
 
-# For content that it cannot read, a decoder returns None or raises ValueError or OSError. A video
-# is its rate and its pictures.
+# For content that it cannot read, a decoder returns None or raises ValueError. An OSError fails the
+# task instead, so that a storage fault is retried and never taken for the end of a video. A video
+# comes as a seekable file, as it may not fit in memory, and is returned as its rate and pictures.
 Video = tuple[float, Iterable[np.ndarray]]
 ImageDecoder = Callable[[bytes], np.ndarray | None]
-VideoDecoder = Callable[[bytes], Video | None]
+VideoDecoder = Callable[[BinaryIO], Video | None]
 
 PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
 # Starts the line "<signature> <height> <width>" before pixels that the JVM has already decoded.
@@ -33,7 +35,7 @@ _INTERLACE_PASSES = (
 )
 # A frame's pixels must fit one binary value of at most 2 GB.
 _MAX_PIXELS = 2**31 // 3
-_DAMAGE = (ValueError, OSError, LookupError, OverflowError, struct.error, zlib.error)
+_DAMAGE = (ValueError, LookupError, OverflowError, struct.error, zlib.error)
 
 
 @dataclass(frozen=True)
@@ -49,22 +51,25 @@ class Decoders:
 
     def image(self, content: bytes) -> np.ndarray | None:
         """The picture in an image file, or None if it is unreadable."""
-        return _first_reading(content, [self.built_in and _read_image, self.other_images])
+        for decode in self._candidates(_read_image, self.other_images) if content else []:
+            with suppress(*_DAMAGE):
+                return decode(content)
+        return None
 
-    def video(self, content: bytes) -> Video | None:
+    def video(self, file: BinaryIO) -> Video | None:
         """A video's rate, 0 if unknown, and its frames up to the first damaged one.
 
         None if the file does not open.
         """
-        video = _first_reading(content, [self.built_in and _read_avi, self.other_videos])
-        return video and (video[0], _until_damage(video[1]))
+        for decode in self._candidates(_read_avi, self.other_videos):
+            file.seek(0)
+            with suppress(*_DAMAGE):
+                video = decode(file)
+                return video and (video[0], _until_damage(video[1]))
+        return None
 
-
-def _first_reading(content: bytes, decoders: list) -> np.ndarray | Video | None:
-    for decode in filter(None, decoders if content else []):
-        with suppress(*_DAMAGE):
-            return decode(content)
-    return None
+    def _candidates(self, own: Callable, supplied: Callable | None) -> list[Callable]:
+        return [decode for decode in (own if self.built_in else None, supplied) if decode]
 
 
 def _until_damage(pictures: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
@@ -150,10 +155,10 @@ def _read_bmp(content: bytes) -> np.ndarray:
     signature, start = struct.unpack_from("<2s8xI", content)
     if signature != b"BM":
         raise ValueError("Not a BMP file")
-    return _bitmap_reader(content[14:34])(memoryview(content)[start:])
+    return _bitmap_reader(content[14:34])(content[start:])
 
 
-def _bitmap_reader(header: bytes) -> Callable[[memoryview], np.ndarray]:
+def _bitmap_reader(header: bytes) -> Callable[[bytes], np.ndarray]:
     """A reader for the padded rows that a Windows bitmap header describes, in BMP and AVI alike."""
     width, height, bits, compression = struct.unpack_from("<4xii2xHI", header)
     if width <= 0 or height == 0 or bits not in (24, 32) or compression:
@@ -161,7 +166,7 @@ def _bitmap_reader(header: bytes) -> Callable[[memoryview], np.ndarray]:
     used, rows = width * bits // 8, abs(height)
     stride = -(-used // 4) * 4
 
-    def read(data: memoryview) -> np.ndarray:
+    def read(data: bytes) -> np.ndarray:
         lines = np.frombuffer(data, np.uint8, rows * stride).reshape(rows, stride)
         picture = lines[:, :used].reshape(rows, width, -1)[:, :, :3]
         return picture[::-1] if height > 0 else picture
@@ -169,10 +174,10 @@ def _bitmap_reader(header: bytes) -> Callable[[memoryview], np.ndarray]:
     return read
 
 
-def _read_avi(content: bytes) -> Video:
-    if struct.unpack_from("4s4x4s", content) != (b"RIFF", b"AVI "):
+def _read_avi(file: BinaryIO) -> Video:
+    if struct.unpack("4s4x4s", file.read(12)) != (b"RIFF", b"AVI "):
         raise ValueError("Not an AVI file")
-    chunks = _riff_chunks(memoryview(content))
+    chunks = _riff_chunks(file)
     streams = []
     for kind, body in chunks:
         if kind == b"strh":
@@ -180,18 +185,19 @@ def _read_avi(content: bytes) -> Video:
         elif kind == b"strf" and streams[-1][0] == b"vids":
             _, scale, rate = streams[-1]
             names = [b"%02dd%c" % (len(streams) - 1, ending) for ending in b"bc"]
-            bodies = (body for kind, body in chunks if kind in names)
-            return rate / scale if scale else 0.0, map(_bitmap_reader(body), bodies)
+            frames = (data for name, data in chunks if name in names)
+            return rate / scale if scale else 0.0, map(_bitmap_reader(body), frames)
     raise ValueError("No video stream")
 
 
-def _riff_chunks(data: memoryview) -> Iterator[tuple[bytes, memoryview]]:
+def _riff_chunks(file: BinaryIO) -> Iterator[tuple[bytes, bytes]]:
     """The leaf chunks in file order. Lists are stepped into, whatever size they state."""
-    start = 0
-    while start + 8 <= len(data):
-        kind, length = struct.unpack_from("<4sI", data, start)
+    size = file.seek(0, io.SEEK_END)
+    file.seek(0)
+    while len(header := file.read(8)) == 8:
+        kind, length = struct.unpack("<4sI", header)
         if kind in (b"RIFF", b"LIST"):
-            start += 12
+            file.read(4)
         else:
-            yield kind, data[start + 8 : start + 8 + length]
-            start += 8 + length + length % 2
+            yield kind, file.read(min(length, size))
+            file.read(length % 2)

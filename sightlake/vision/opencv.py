@@ -3,8 +3,8 @@
 They need OpenCV 4.11 or later on the executors, and import it only when they are used.
 """
 
-import io
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import numpy as np
 
@@ -18,20 +18,18 @@ def decode_image(content: bytes) -> np.ndarray | None:
     return cv2.imdecode(np.frombuffer(content, np.uint8), cv2.IMREAD_COLOR)
 
 
-def decode_video(content: bytes) -> Video | None:
-    """Any video that OpenCV's FFmpeg backend reads, straight from memory."""
+def decode_video(file: BinaryIO) -> Video | None:
+    """Any video that OpenCV's FFmpeg backend reads."""
     import cv2
 
-    stream = io.BytesIO(content)
-    capture = cv2.VideoCapture(stream, cv2.CAP_FFMPEG, [])
+    capture = cv2.VideoCapture(file, cv2.CAP_FFMPEG, [])
 
     def pictures() -> Iterator[np.ndarray]:
-        with stream:
-            try:
-                while (picture := capture.read()[1]) is not None:
-                    yield picture
-            finally:
-                capture.release()
+        try:
+            while (picture := capture.read()[1]) is not None:
+                yield picture
+        finally:
+            capture.release()
 
     return (capture.get(cv2.CAP_PROP_FPS), pictures()) if capture.isOpened() else None
 

@@ -1,6 +1,7 @@
 """The built-in decoders, on files that the test writes."""
 
 import sys
+from io import BytesIO
 from types import SimpleNamespace
 
 import numpy as np
@@ -48,7 +49,7 @@ def test_a_video_cut_off_anywhere_keeps_its_complete_frames():
     content = media.avi(pictures, 30_000, 1001)
     frame_bytes = len(content) - len(media.avi(pictures[1:]))
     for missing in range(len(content)):
-        fps, frames = Decoders().video(content[: len(content) - missing]) or (30_000 / 1001, [])
+        fps, frames = Decoders().video(BytesIO(content[: len(content) - missing])) or (30_000 / 1001, [])
         complete = max(0, 4 + -missing // frame_bytes)
         assert fps == 30_000 / 1001 and np.array_equal(list(frames), pictures[:complete])
 
@@ -60,18 +61,29 @@ def test_damage_never_raises(content, data):
     at, junk = data.draw(st.integers(0, len(content))), data.draw(st.binary(max_size=4))
     damaged = content[:at] + junk + content[at + len(junk) :]
     Decoders().image(damaged)
-    list((Decoders().video(damaged) or (0, []))[1])
+    list((Decoders().video(BytesIO(damaged)) or (0, []))[1])
 
 
 def test_a_supplied_decoder_gets_the_rest_and_may_refuse_it():
     def picky(content):
         yield NOISE[: int(content)]
-        raise OSError("lost sync")
+        raise ValueError("lost sync")
 
-    decoders = Decoders(lambda content: next(picky(content)), lambda content: (5, picky(content)))
+    decoders = Decoders(lambda content: next(picky(content)), lambda file: (5, picky(file.read())))
     assert [len(decoders.image(content)) for content in (media.png(NOISE), b"2")] == [7, 2]
     assert decoders.image(b"no number") is None
-    assert len(list(decoders.video(b"2")[1])) == 1
+    assert len(list(decoders.video(BytesIO(b"2"))[1])) == 1
+
+
+def test_a_storage_fault_is_not_taken_for_the_end_of_a_video():
+    class Unreliable(BytesIO):
+        def read(self, count):
+            if self.tell() > 400:
+                raise ConnectionResetError
+            return super().read(count)
+
+    with pytest.raises(ConnectionResetError):
+        list(Decoders().video(Unreliable(media.avi([NOISE] * 9)))[1])
 
 
 def test_opencv_decoders_with_a_stand_in_for_the_library(monkeypatch):
@@ -89,5 +101,5 @@ def test_opencv_decoders_with_a_stand_in_for_the_library(monkeypatch):
     monkeypatch.setitem(sys.modules, "cv2", stand_in)
     assert OPENCV_DECODERS.image(b"") is None
     assert len(OPENCV_DECODERS.image(b"other")) == 1
-    fps, frames = OPENCV_DECODERS.video(b"other")
+    fps, frames = OPENCV_DECODERS.video(BytesIO(b"other"))
     assert (fps, len(list(frames))) == (12.5, 1)

@@ -44,6 +44,14 @@ def test_folders_keep_their_file_names(spark, tmp_path):
     assert values(media_inventory(found), "source_type", "files") == [("image", 5), ("video", 0)]
 
 
+def test_files_that_are_not_listed_are_not_opened(spark, tmp_path, configured):
+    # Spark fails on opening a file longer than this.
+    configured({"spark.sql.sources.binaryFile.maxLength": "5000"})
+    others = dict.fromkeys(["images/archive.zip", "images/old/b.png", "videos/old/c.avi"], bytes(9000))
+    found = folders(spark, tmp_path, {"images/a.png": media.png(CARRIER), **others})
+    assert values(frames.decode_media(list_media(found)), "source_id") == ["a.png"]
+
+
 def test_jpeg_in_a_folder_needs_no_decoder(spark, tmp_path):
     plain = media.scene((media.PERSON, (0, 0, 30, 22)))
     media.write_files(tmp_path, {"plain.bmp": media.bmp(plain), "images/junk.jpg": b"no picture"})
@@ -82,12 +90,15 @@ def test_a_later_run_replaces_the_annotations_of_its_sources(spark, tmp_path, se
     ]
 
 
-def test_a_long_video_is_searched_by_several_tasks(spark, tmp_path, settings, configured):
+def test_a_long_video_is_streamed_to_several_tasks(spark, tmp_path, settings, configured, monkeypatch):
     configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    files = {"videos/long.avi": media.avi(media.walking_person(1100)), "videos/junk.avi": b"no video"}
-    listed = list_media(folders(spark, tmp_path, files))
-    whole = detection.detect_media(listed, settings.detector, draw=True)
-    spread = detection.detect_media(listed, settings.detector, draw=True, long_video_bytes=1)
+    files = {"videos/50%20 #é?.avi": media.avi(media.walking_person(1100)), "videos/junk.avi": b"no video"}
+    whole = detection.detect_media(folders(spark, tmp_path, files), settings.detector, draw=True)
+
+    monkeypatch.setattr("sightlake.sources.media.LONG_VIDEO_BYTES", 1)
+    unread = folders(spark, tmp_path, {})
+    assert unread.where("content IS NULL").count() == 2
+    spread = detection.detect_media(unread, settings.detector, draw=True, long_video_bytes=1)
     assert sorted(dicts(spread), key=str) == sorted(dicts(whole), key=str)
     assert len(set(values(spread.selectExpr("spark_partition_id() AS task"), "task"))) > 2
 
@@ -106,7 +117,7 @@ def test_any_detector_can_be_supplied(spark):
 def test_decoders_can_be_supplied(spark, tmp_path):
     decoders = Decoders(
         other_images=lambda content: np.zeros((len(content), 2, 3), np.uint8),
-        other_videos=lambda content: (0, np.zeros((len(content), 1, 2, 3), np.uint8)),
+        other_videos=lambda file: (0, np.zeros((len(file.read()), 1, 2, 3), np.uint8)),
     )
     listed = list_media(folders(spark, tmp_path, {"images/a.webp": b"123", "videos/b.mp4": b"123456"}))
     decoded = frames.decode_media(listed, decoders=decoders)
