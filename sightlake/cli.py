@@ -13,14 +13,15 @@ from sightlake.operators.sales import SALES_TYPES
 from sightlake.plans import classify, export, flows, load, merge, report
 from sightlake.plans.sales import write_sales_reports
 from sightlake.queries import boxes, detections, pictures, sales, staging, streams, warehouse
-from sightlake.schema import CAMERA_SCHEMA, FRAME_STEP, MIN_CONFIDENCE, ddl
+from sightlake.schema import CAMERA_SCHEMA, FRAME_STEP, MIN_CONFIDENCE, RECORD_COLUMNS, ddl
+from sightlake.sources import filesystem
 from sightlake.sources.annotations import AnnotationStore
 from sightlake.sources.batches import batch_inventory
 from sightlake.sources.ledger import Ledger
 from sightlake.sources.media import media_from_folders, media_from_table
 from sightlake.sources.models import open_model
 from sightlake.sources.snapshots import Snapshots
-from sightlake.sources.staging import read_text_files, validate_staging
+from sightlake.sources.staging import read_text_files, validate_staging, validate_station_files
 from sightlake.sources.tables import stream_parquet
 from sightlake.sources.warehouse import TableNames, Warehouse
 from sightlake.streaming import aggregates, camera, loading
@@ -92,8 +93,14 @@ _OPTIONS = {
     "--video-count": {"type": int, "default": 2},
     "--progress": {"required": True, "help": "the stream's checkpoint folder"},
     "--every": {"help": "keep running at an interval such as '10 seconds'; else catch up and end"},
-    "--fold-share": {"type": float, "default": loading.FOLD_SHARE},
-    "--max-gap": {"type": int, "default": presence.MAX_GAP},
+    "--header": {"nargs": "+", "default": RECORD_COLUMNS, "help": "the deliveries' column names"},
+    "--split-files": {**_FLAG, "help": "read large files in parallel; no field may span lines"},
+    "--fold-share": {
+        "type": float,
+        "default": loading.FOLD_SHARE,
+        "help": "rewrite the final table when pending rows reach this share of its size",
+    },
+    "--max-gap": {"type": int, "default": presence.MAX_GAP, "help": "in frames"},
     "--published": {**_FLAG, "help": "read the published view instead of the final table"},
     "--data": {"required": True, "help": "the folder of Parquet tables"},
     "--save": {"help": "write the whole result to this new Parquet folder instead of showing it"},
@@ -191,10 +198,13 @@ def _export(spark: SparkSession, args: Namespace) -> None:
     export.export_media(AnnotationStore(spark, args.source).read(), args.output)
 
 
-@_command("validate", "--staging")
+@_command("validate", "--staging --mixed-headers")
 def _validate(spark: SparkSession, args: Namespace) -> None:
     """Fail unless the staging CSV exists and has a header, the key columns and data."""
-    validate_staging(spark, args.staging)
+    if args.mixed_headers:
+        validate_station_files(read_text_files(spark, args.staging))
+    else:
+        validate_staging(spark, args.staging)
 
 
 @_command("load", _WAREHOUSE, "--input --mixed-headers --ledger", _BATCHES, "--dry-run")
@@ -254,7 +264,10 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 @_command("import-checkpoints", _WAREHOUSE, "--source")
 def _import_checkpoints(spark: SparkSession, args: Namespace) -> None:
     """Add the ids listed in JSON checkpoint files to the ledger."""
-    _warehouse(spark, args).ledger.import_checkpoints(read_text_files(spark, args.source))
+    if filesystem.exists(spark, args.source):
+        _warehouse(spark, args).ledger.import_checkpoints(read_text_files(spark, args.source))
+    else:
+        log.warning("There are no checkpoint files at %s", args.source)
 
 
 @_command("report", _WAREHOUSE, _MEDIA, "--input --save")
@@ -320,10 +333,11 @@ def _camera_summary(spark: SparkSession, args: Namespace) -> None:
     camera.start_summary(frames, settings, output, _schedule(args)).awaitTermination()
 
 
-@_command("stream-load", "--source", _WAREHOUSE, _STREAM)
+@_command("stream-load", "--source --header --split-files", _WAREHOUSE, _STREAM)
 def _stream_load(spark: SparkSession, args: Namespace) -> None:
     """Clean and load staging CSV deliveries as they arrive."""
-    target, deliveries = _warehouse(spark, args), loading.read_deliveries(spark, args.source)
+    deliveries = loading.read_deliveries(spark, args.source, args.header, args.split_files)
+    target = _warehouse(spark, args)
     loading.start_load(deliveries, target.stage, target.ledger, _schedule(args)).awaitTermination()
 
 

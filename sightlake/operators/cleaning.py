@@ -81,16 +81,22 @@ def with_windows(typed: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame:
 
 
 def clean_detections(
-    rows: DataFrame, order: Sequence[str], within: Sequence[str] = ()
+    rows: DataFrame,
+    order: Sequence[str],
+    within: Sequence[str] = (),
+    window_seconds: int = WINDOW_SECONDS,
 ) -> DataFrame:
     """Clean staging rows into the 35 stored columns, with one shuffle.
 
     ``order`` names the columns that say which copy of an id came first. If ``within`` names
     columns, each of their groups is cleaned on its own and they are kept after the stored ones.
     """
-    keyed = coerce_types(rows).where(HAS_KEYS)
-    unique = keep_first(keyed, ["detection_id", *within], order)
-    return with_windows(unique.where(IS_VALID)).selectExpr(*STORED_COLUMNS, *within)
+    # Rows without a key sort last and go afterwards. As an early filter, Spark would push the test
+    # down and compute whatever the keys derive from a second time.
+    typed = derive(coerce_types(rows), _keyless=f"NOT {HAS_KEYS}")
+    unique = keep_first(typed, ["detection_id", *within], ["_keyless", *order])
+    valid = unique.where(f"NOT _keyless AND {IS_VALID}")
+    return with_windows(valid, window_seconds).selectExpr(*STORED_COLUMNS, *within)
 
 
 def first_copies(rows: DataFrame, order: Sequence[str], columns: Sequence[str] = ()) -> DataFrame:

@@ -105,24 +105,29 @@ def with_labels(detected: DataFrame) -> DataFrame:
     return derive(detected, labels=f"zip_with(boxes, {stored}, (box, score) -> {label})")
 
 
-def source_summary(detected: DataFrame) -> DataFrame:
-    """For each file that ``detect_media`` saw, the frames it has and the boxes found in it."""
-    return summarize(
-        detected,
-        SOURCE_COLUMNS,
-        files="1L",
-        frames_read="sum(frames_read)",
-        detections="coalesce(sum(array_size(boxes.class_id)), 0)",
-    )
+def kind_summary(detected: DataFrame) -> DataFrame:
+    """The files, frames and boxes that ``detect_media`` saw, for each kind of media."""
+    return totals_by_kind(_figures(detected).drop("source_id"))
 
 
 def detection_summary(detected: DataFrame) -> DataFrame:
-    """``source_summary`` under the scope 'source', and its totals by media kind under 'kind'."""
-    sources = source_summary(detected)
+    """The same figures for each file, under the scope 'source', and each kind, under 'kind'."""
+    sums = {name: f"sum({name})" for name in ("files", "frames_read", "detections")}
+    sources = summarize(_figures(detected), SOURCE_COLUMNS, **sums)
+    # Building the kinds on the sources lets both share one shuffle, so inference runs once.
     kinds = derive(totals_by_kind(sources.drop("source_id")), scope="'kind'", source_id="''")
     return sources.selectExpr("'source' AS scope", "*").unionByName(kinds)
 
 
+def _figures(detected: DataFrame) -> DataFrame:
+    return detected.selectExpr(
+        *SOURCE_COLUMNS,
+        "IF(frame_number > 0, 0L, 1L) AS files",
+        "frames_read",
+        "coalesce(array_size(boxes.class_id), 0L) AS detections",
+    )
+
+
 def _detecting(detector: Detector, min_confidence: float, draw: bool) -> Step:
     def detect(frames: Iterable[dict]) -> Iterator[dict]:
         predict = None

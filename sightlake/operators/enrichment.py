@@ -3,7 +3,7 @@
 Numbering a frame's boxes is the only step that shuffles; all others are projections.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -69,7 +69,9 @@ def locate_boxes(clipped: DataFrame) -> DataFrame:
     )
 
 
-def name_colors(boxes: DataFrame, measured: str = "true") -> DataFrame:
+def name_colors(
+    boxes: DataFrame, measured: str = "true", palette: Mapping[str, Sequence[int]] = colors.PALETTE
+) -> DataFrame:
     """Turn ``mean_r``, ``mean_g`` and ``mean_b`` into a whole colour and its palette name.
 
     A box whose means are no colour, or for which the condition ``measured`` fails, gets the
@@ -80,7 +82,7 @@ def name_colors(boxes: DataFrame, measured: str = "true") -> DataFrame:
         channel: f"int(rint(IF(_known, {mean}, 0D)))"
         for channel, mean in zip(colors.CHANNELS, MEANS)
     }
-    name = f"IF(_known, {colors.color_name()}, {quote(colors.UNKNOWN_COLOR)})"
+    name = f"IF(_known, {colors.color_name(palette=palette)}, {quote(colors.UNKNOWN_COLOR)})"
     return derive(derive(checked, **channels), dominant_color_name=name).drop("_known")
 
 

@@ -47,14 +47,16 @@ def delivery_profile(staging_rows: DataFrame) -> DataFrame:
 
 def class_quantiles(detections: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
     """Percentiles of confidence and box area for each class. Every estimate is a stored value."""
-    measures = "stack(2, 'confidence', confidence, 'area_pixels', double(area_pixels))"
-    values = detections.selectExpr("class_name", f"{measures} AS (measure, value)")
-    shares = ", ".join(f"{pct}D / 100" for pct in percentiles)
-    sketches = summarize(
-        values.where("value IS NOT NULL AND NOT isnan(value)"),
-        ["class_name", "measure"],
-        value_count="count(*)",
-        estimates=f"percentile_approx(value, array({shares}), {_RANK_ACCURACY})",
+    shares = f"array({', '.join(f'{pct}D / 100' for pct in percentiles)})"
+
+    def sketch(measure: str) -> str:
+        value = f"nanvl(double({measure}), NULL)"
+        estimates = f"percentile_approx({value}, {shares}, {_RANK_ACCURACY})"
+        return f"struct('{measure}', count({value}), {estimates})"
+
+    measures = f"array({sketch('confidence')}, {sketch('area_pixels')})"
+    sketches = summarize(detections, ["class_name"], measures=measures).selectExpr(
+        "class_name", "inline(measures) AS (measure, value_count, estimates)"
     )
     labelled = f"arrays_zip(array({', '.join(map(str, percentiles))}), estimates)"
     return sketches.selectExpr("*", f"inline({labelled}) AS (pct, estimate)").select(

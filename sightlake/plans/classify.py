@@ -72,7 +72,6 @@ def classify_media(
         detected = AnnotationStore(spark, annotated_folder).write(detected, settings.frame_step)
     write_staging(detection.detection_records(detected, settings.clock), staging_folder, append)
 
-    summary = detection.detection_summary(detected)
-    for kind in summary.where("scope = 'kind'").collect():
+    for kind in detection.kind_summary(detected).collect():
         log.info("%s: %d files, %d detections", kind.source_type, kind.files, kind.detections)
-    return summary
+    return detection.detection_summary(detected)

@@ -48,7 +48,8 @@ class Ledger:
         Absent files list nothing, and corrupt ones are logged and list nothing.
         """
         parsed = parse_checkpoints(files)
-        count, example = parsed.where("corrupt").selectExpr("count(*)", "min(file_path)").first()
+        corrupt = parsed.selectExpr("IF(corrupt, file_path, NULL) AS path")
+        count, example = corrupt.selectExpr("count(path)", "min(path)").first()
         if count:
             log.warning("Ignored %d corrupt checkpoint files, such as %s", count, example)
 

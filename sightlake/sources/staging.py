@@ -12,7 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightlake.functions.expressions import derive
-from sightlake.operators.staging_files import GATE_COLUMNS, check_columns, read_records
+from sightlake.operators.staging_files import (
+    GATE_COLUMNS,
+    check_columns,
+    read_records,
+    validate_files,
+)
 from sightlake.runtime import spread
 from sightlake.schema import RECORD_COLUMNS, RECORD_TYPES, MissingColumnsError, ddl, require_columns
 from sightlake.sources import filesystem
@@ -111,10 +116,22 @@ def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     return files.selectExpr("path AS file_path", "string(content) AS content")
 
 
+def validate_station_files(files: DataFrame) -> int:
+    """The quality gate for a table of files with headers of their own; all of them must pass."""
+    fault = "IF(verdict = 'ok', NULL, struct(file_path, verdict, coalesce(missing_columns, '')))"
+    first, records = validate_files(files).selectExpr(f"min({fault})", "sum(data_rows)").first()
+    if first:
+        raise StagingError(*first)
+    if not records:
+        raise StagingError("the given place", "no_file")
+    log.info("All staging files pass, with %d records", records)
+    return records
+
+
 def read_station_files(files: DataFrame) -> DataFrame:
     """The records of a table of files with headers of their own; refused files are logged."""
-    refused = check_columns(files).where("NOT accepted")
-    count, example = refused.selectExpr("count(*)", "min(file_path)").first()
+    refused = check_columns(files).selectExpr("IF(accepted, NULL, file_path) AS path")
+    count, example = refused.selectExpr("count(path)", "min(path)").first()
     if count:
         log.warning("Refused %d staging files that lack record columns, such as %s", count, example)
     return read_records(spread(files))

@@ -2,12 +2,14 @@
 
 Spark's writers choose the file names, and commit a folder per name in one process at the end. The
 two exports that need millions of named files write them directly instead. Each file comes whole
-from one task under a fixed name, so a task that runs again simply writes it again.
+from one task and gets its name only when it is complete, so a task may be lost, repeated or run
+twice at once.
 """
 
 import io
 import posixpath
 import re
+import uuid
 from collections.abc import Iterable
 from hashlib import sha256
 from typing import BinaryIO
@@ -32,8 +34,11 @@ class TaskFiles:
         if (folder := posixpath.dirname(target)) != self._last_folder:
             self._files.create_dir(folder)
             self._last_folder = folder
-        with self._files.open_output_stream(target, compression=None) as stream:
-            return sum(map(stream.write, chunks))
+        unfinished = f"{folder}/.{uuid.uuid4().hex}.unfinished"
+        with self._files.open_output_stream(unfinished) as stream:
+            size = sum(map(stream.write, chunks))
+        self._files.move(unfinished, target)
+        return size
 
 
 def open_file(path: str) -> BinaryIO:

@@ -28,16 +28,20 @@ FOLD_SHARE = 0.25
 
 
 def read_deliveries(
-    spark: SparkSession, folder: str, header: Sequence[str] = RECORD_COLUMNS
+    spark: SparkSession,
+    folder: str,
+    header: Sequence[str] = RECORD_COLUMNS,
+    split_files: bool = False,
 ) -> DataFrame:
     """The staging CSV files that arrive under ``folder``; one with another header stops the stream.
 
     The files of a ``run_no=<number>`` folder are one delivery, and any other file is its own. A
-    delivery must appear all at once, for example by a rename.
+    delivery must appear all at once, for example by a rename. ``split_files`` spreads a very large
+    file over several tasks, and is right only if no quoted field holds a line break.
     """
     require_columns(header, RECORD_COLUMNS)
-    reader = file_stream(spark, staging.text_schema(header))
-    rows = staging.with_file_position(reader.options(**HEADER_OPTIONS).csv(folder))
+    reader = file_stream(spark, staging.text_schema(header)).options(**HEADER_OPTIONS)
+    rows = staging.with_file_position(reader.csv(folder, multiLine=not split_files))
     return derive(derive(rows, run_no=_run_no("_file")), _lone_file="IF(run_no IS NULL, _file, '')")
 
 

@@ -6,7 +6,9 @@ import uuid
 import pytest
 
 from sightlake import cli
+from sightlake.schema import CAMERA_SCHEMA
 from sightlake.sources.ledger import CHECKPOINT_KEY
+from sightlake.streaming.aggregates import read_window_counts
 from tests.support import media
 from tests.support.compare import values
 from tests.support.rows import detection, write_csv, write_parquet
@@ -34,7 +36,10 @@ def test_the_jobs_one_by_one(spark, run, tmp_path):
 
     assert run("classify --videos @videos --model @model.parquet --staging @staging") == 0
     assert run("validate --staging @staging") == 0
+    assert run("validate --staging @in --mixed-headers") == 0
+    assert run("validate --staging @old --mixed-headers") == 1
     assert run("import-checkpoints --warehouse @w --source @old") == 0
+    assert run("import-checkpoints --warehouse @w --source @absent") == 0
     assert run("load --warehouse @w --input @in --mixed-headers --batch-folder @batches") == 0
     assert run("list-batches --warehouse @w --batch-folder @batches --save @inventory") == 0
     assert run("list-stage --warehouse @w --save @staged") == 0
@@ -45,6 +50,23 @@ def test_the_jobs_one_by_one(spark, run, tmp_path):
         assert values(spark.read.parquet(f"{tmp_path}/{listing}"), "records") == [1]
 
 
+def test_from_a_camera_to_the_final_table(spark, run, tmp_path, configured):
+    configured({"spark.sql.shuffle.partitions": "2"})
+    frames = [media.camera_frame(n, n, picture) for n, picture in enumerate(media.walking_person(6))]
+    write_parquet(tmp_path / "feed" / "0.parquet", frames, CAMERA_SCHEMA)
+    write_parquet(tmp_path / "model.parquet", media.CLASSES, media.CLASS_SCHEMA)
+    write_csv(tmp_path / "in" / "a.csv", [detection("delivered")])
+
+    assert run("camera-load --source @feed --model @model.parquet --warehouse @w --progress @p1") == 0
+    assert run("stream-load --source @in --split-files --warehouse @w --progress @p2") == 0
+    assert run("stream-merge --warehouse @w --progress @p3") == 0
+    assert run("stream-windows --warehouse @w --progress @p4 --output @windows") == 0
+    assert run("analyze objects_by_window --warehouse @w --save @result") == 0
+    expected = [("camera_0", 0, 10, 2), ("yard.avi", 10, 20, 1)]
+    assert sorted(spark.read.parquet(f"{tmp_path}/result").collect()) == expected
+    assert sorted(read_window_counts(spark, f"{tmp_path}/windows").collect()) == expected
+
+
 def test_a_query_is_shown(run, small_dir, capsys):
     assert run(f"query sales_filter_counts --data {small_dir}") == 0
     assert "rows_removed" in capsys.readouterr().out
