@@ -26,8 +26,11 @@ def grid_region(x_share: str, y_share: str) -> str:
 
 
 def intersects(box: str, other: str) -> str:
-    """Whether two boxes share a positive area. Empty and reversed boxes share none."""
-    return " AND ".join(f"{_shared_length(box, other, axis)} > 0" for axis in "xy")
+    """Whether two boxes that both have an area share some of it. Touching edges share none."""
+    return " AND ".join(
+        f"{box}.{axis}_min < {other}.{axis}_max AND {other}.{axis}_min < {box}.{axis}_max"
+        for axis in "xy"
+    )
 
 
 def overlap(box: str, other: str) -> str:

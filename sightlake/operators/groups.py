@@ -28,7 +28,8 @@ def top_rows(
 ) -> DataFrame:
     """The first ``count`` rows of each group, ranked from 1 in the column ``name``.
 
-    Spark applies the limit in every map task too, so a crowded group shrinks before the shuffle.
+    Up to a count of 1,000, Spark applies the limit in every map task too, so a crowded group
+    shrinks before the shuffle.
     """
     ranked = derive(rows, **{name: f"row_number() {_over(keys, order)}"})
     return ranked.where(f"{name} <= {count}")

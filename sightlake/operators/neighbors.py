@@ -46,7 +46,8 @@ def related_object_flags(detections: DataFrame, limit: int = BOXES_PER_FRAME) ->
 
 
 def _tally_by_listing(boxes: DataFrame) -> DataFrame:
-    boxed = derive(boxes, box=f"struct(class_name, {', '.join(CORNER_COLUMNS)})")
+    box = f"struct(class_name, {', '.join(CORNER_COLUMNS)})"
+    boxed = derive(boxes, box=f"IF({HAS_AREA}, {box}, NULL)")
     framed = derive(boxed, everyone=f"collect_list(box) OVER (PARTITION BY {', '.join(_FRAME)})")
     touching = f"filter(everyone, other -> {intersects('box', 'other')})"
     return derive(framed, near=f"{touching}.class_name").selectExpr(

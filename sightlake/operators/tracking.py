@@ -23,6 +23,7 @@ BOXES_PER_FRAME = 64
 # A line is everything of one class in one source; links never leave it.
 _LINE = ("source_id", "class_name")
 _FRAME = (*_LINE, "frame_number")
+_FRAMES_PER_TASK = 4_096
 
 
 def track_objects(
@@ -45,19 +46,19 @@ def track_objects(
     crowded_lines = crowded_keys(boxes, _FRAME, limit).select(*_LINE).distinct()
     ordinary, crowded = split_by(boxes, crowded_lines)
 
-    # A stretch is a part of a line that one task follows links in. Crowded lines are scattered.
     filed = derive(ordinary.where(HAS_AREA), home=WHOLE_FRAME, probe=WHOLE_FRAME)
-    stretches = derive(ordinary, stretch="bigint(shiftright(frame_number, 12))")
     if crowded is not None:
         filed = filed.unionByName(_filed_by_cell(crowded.where(HAS_AREA), min_overlap))
-        stretches = stretches.unionByName(derive(crowded, stretch="xxhash64(detection_id)"))
-
     links = _mutual_choices(_candidates(filed, max_gap, min_overlap))
-    laid_out = (
-        stretches.join(links, "detection_id", "left")
-        .repartition(*_LINE, "stretch")
-        .sortWithinPartitions(*_FRAME)
-        .select("detection_id", "source_id", "frame_number", "previous_id")
+    linked = boxes.join(links, "detection_id", "left")
+
+    # Neighbouring frames go to one task. Ranges cost a sampling pass, but split crowded frames too.
+    if crowded is None:
+        grouped = linked.repartition(*_LINE, F.expr(f"frame_number div {_FRAMES_PER_TASK}"))
+    else:
+        grouped = linked.repartitionByRange(*_FRAME, "detection_id")
+    laid_out = grouped.sortWithinPartitions(*_FRAME).select(
+        "detection_id", "source_id", "frame_number", "previous_id"
     )
     tracks = follow_chains(laid_out, "detection_id", "previous_id")
     return tracks.withColumnsRenamed({"chain_id": "track_id", "chain_length": "track_length"})

@@ -9,10 +9,9 @@ from sightlake.functions.expressions import quote_all
 from sightlake.operators import detection
 from sightlake.runtime import checkpointed
 from sightlake.schema import FRAME_STEP, MIN_CONFIDENCE
-from sightlake.sources import filesystem
 from sightlake.sources.annotations import AnnotationStore
 from sightlake.sources.media import list_media
-from sightlake.sources.staging import write_staging
+from sightlake.sources.staging import check_replaceable, write_staging
 from sightlake.vision.decoding import Decoders
 from sightlake.vision.detectors import Detector
 
@@ -64,7 +63,7 @@ def classify_media(
     """
     spark = media.sparkSession
     if not append:
-        filesystem.check_replaceable(spark, staging_folder)
+        check_replaceable(spark, staging_folder)
     detected = search_media(media, settings, mode, draw=annotated_folder is not None)
     if annotated_folder is None:
         detected = checkpointed(detected)

@@ -28,7 +28,7 @@ def write_sales_reports(
     raw = read_sales(spark, input_path, schema)
     log.info("%s%s", raw.schema.treeString(), "\n".join(map(str, raw.take(5))))
     for name in REPORTS:
-        filesystem.check_replaceable(spark, f"{output_folder}/{name}")
+        filesystem.check_replaceable(spark, f"{output_folder}/{name}", "part-*.parquet")
 
     figures = checkpointed(sales.condense(sales.line_figures(report_columns(raw))))
     log.info("Read %d sales rows: %d kept, %d removed", *sales.filter_counts(figures).first())

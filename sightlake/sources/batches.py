@@ -1,6 +1,6 @@
 """Headerless CSV batches, one for each source and window, as an export for other tools.
 
-Every task writes its batches into a subfolder of its own, as ``part-N/<batch name>``, with unusual
+Every task writes its batches into a subfolder of its own, as ``task-N/<batch name>``, with unusual
 characters percent-encoded. A batch too large for one task has a file in several subfolders. So many
 small files are costly to read, so the stage table does not use this layout.
 """
@@ -33,16 +33,17 @@ log = logging.getLogger(__name__)
 def write_batches(detections: DataFrame, folder: str) -> None:
     """Replace the batches in ``folder`` with those of the stored detections given.
 
-    The folder also gets a Parquet index with the files and bytes in each subfolder.
+    What Spark itself writes is an index of the subfolders. Its overwrite mode clears the earlier
+    batches before the tasks start, and its ``_SUCCESS`` file tells that the new ones are complete.
     """
     root = filesystem.absolute(detections.sparkSession, folder)
-    filesystem.check_replaceable(detections.sparkSession, root)
+    filesystem.check_replaceable(detections.sparkSession, root, "task-*", "index=*")
 
     def write(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files = TaskFiles(root)
-        entry = {"part": f"part-{TaskContext.get().partitionId():05d}", "files": 0, "size_bytes": 0}
+        files, subfolder = TaskFiles(root), f"task-{TaskContext.get().partitionId():05d}"
+        entry = {"index": "subfolders", "name": subfolder, "files": 0, "size_bytes": 0}
         for name, pieces in groupby(_text_by_name(tables), itemgetter(0)):
-            path = f"{entry['part']}/{fitting_name(quote(name, safe=',+='))}"
+            path = f"{subfolder}/{fitting_name(quote(name, safe=',+='))}"
             entry["size_bytes"] += files.write(path, (f"{text}\n".encode() for _, text in pieces))
             entry["files"] += 1
         yield pa.RecordBatch.from_pylist([entry])
@@ -52,8 +53,10 @@ def write_batches(detections: DataFrame, folder: str) -> None:
         detections.select(F.expr(f"{batch_name()} AS name"), line.alias("line"))
         .hint("rebalance", "name")
         .sortWithinPartitions("name")
-        .mapInArrow(write, "part string, files bigint, size_bytes bigint")
-        .write.parquet(root, mode="overwrite")
+        .mapInArrow(write, "index string, name string, files bigint, size_bytes bigint")
+        .write.partitionBy("index")
+        .option("partitionOverwriteMode", "static")
+        .parquet(root, mode="overwrite")
     )
 
 

@@ -71,17 +71,19 @@ def read_bytes(spark: SparkSession, path: str, count: int | None = None) -> byte
         stream.close()
 
 
-def check_replaceable(spark: SparkSession, path: str) -> None:
-    """Fail unless ``path`` is absent, empty or an earlier Spark output.
+def check_replaceable(spark: SparkSession, path: str, *own_names: str) -> None:
+    """Fail if ``path`` holds anything but Spark's markers and names that match the job's patterns.
 
     Spark's overwrite mode empties whatever it is pointed at, so a mistyped output path must not
     get that far.
     """
     files, location = resolve(spark, path)
-    if not files.exists(location) or not files.listStatusIterator(location).hasNext():
+    if not files.exists(location):
         return
-    if not any(exists(spark, f"{path}/{trace}") for trace in ("_SUCCESS", "_temporary")):
-        raise FileExistsError(f"Refusing to replace {path}: it is not the output of an earlier run")
+    pattern = "{" + ",".join(["_SUCCESS", "_temporary", *own_names]) + "}"
+    is_own = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+    if len(files.listStatus(location, is_own)) < len(files.listStatus(location)):
+        raise FileExistsError(f"Refusing to replace {path}: it is not this job's earlier output")
 
 
 @dataclass(frozen=True)

@@ -43,7 +43,9 @@ class Stage:
 
     def stream(self) -> DataFrame:
         """The staged rows as a stream that follows new loads."""
-        return file_stream(self.spark, STORED_SCHEMA).options(**TABLE_OPTIONS).csv(self.folder)
+        # Files vanish only when an unfinished load is redone, which brings their rows again.
+        reader = file_stream(self.spark, STORED_SCHEMA).option("ignoreMissingFiles", True)
+        return reader.options(**TABLE_OPTIONS).csv(self.folder)
 
     def append(self, detections: DataFrame, ledger: Ledger | None = None) -> int:
         """Add rows as a new load, then note their ids in ``ledger``; returns the load's number.

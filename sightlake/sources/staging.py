@@ -43,7 +43,7 @@ def write_staging(records: DataFrame, folder: str, append: bool = False) -> None
     """
     spark = records.sparkSession
     if not append:
-        filesystem.check_replaceable(spark, folder)
+        check_replaceable(spark, folder)
     run_no = filesystem.FolderSeries(spark, folder, "run_no=").unused() if append else 1
     (
         records.selectExpr(*RECORD_COLUMNS, f"'{run_no:08d}' AS run_no")
@@ -53,6 +53,11 @@ def write_staging(records: DataFrame, folder: str, append: bool = False) -> None
     )
 
 
+def check_replaceable(spark: SparkSession, folder: str) -> None:
+    """Fail if the folder holds anything but earlier runs' staging."""
+    filesystem.check_replaceable(spark, folder, "run_no=*")
+
+
 def read_staging(spark: SparkSession, path: str) -> DataFrame:
     """A staging file or folder as text columns named by its header, plus ``FILE_ORDER``.
 

@@ -39,10 +39,13 @@ def test_staging_runs_replace_or_append(spark, tmp_path):
 
 def test_a_foreign_folder_is_never_replaced(spark, tmp_path):
     (tmp_path / "holiday.png").write_text("keep me")
+    spark.range(1).write.parquet(str(tmp_path / "table"))
+    before = listing(tmp_path)
     for write in (staging.write_staging, batches.write_batches):
-        with pytest.raises(FileExistsError):
-            write(frame(spark, AWKWARD), str(tmp_path))
-    assert [path.name for path in tmp_path.iterdir()] == ["holiday.png"]
+        for target in (tmp_path, tmp_path / "holiday.png", tmp_path / "table"):
+            with pytest.raises(FileExistsError):
+                write(frame(spark, AWKWARD), str(target))
+    assert listing(tmp_path) == before
 
 
 @pytest.mark.parametrize(
