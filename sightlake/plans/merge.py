@@ -1,5 +1,8 @@
 """Merging staged rows into the final table.
 
+The stage is never emptied, but merging a row twice changes nothing. So each snapshot of the final
+table notes the last load that it includes, and the next merge reads only what came after.
+
 Besides its current snapshot, the final table can have pending updates: rows that a stream has
 accepted but not yet folded in, because that rewrites the table.
 """
@@ -20,10 +23,20 @@ log = logging.getLogger(__name__)
 
 
 def merge_stage(warehouse: Warehouse) -> DataFrame:
-    """Upsert the whole stage table into the final table and return it. The stage is not emptied."""
-    stored = current_detections(warehouse)
-    warehouse.replace_final(_upserted(warehouse, stored, warehouse.stage))
-    log.info("Merged %s into %s", warehouse.stage.table, warehouse.final_table)
+    """Bring the final table up to date with the whole stage table, and return it."""
+    stage, notes = warehouse.stage, warehouse.final_snapshots.notes()
+    stored, merged, last_load = _with_pending(warehouse), 0, stage.last_load()
+    if notes.get("generation") == warehouse.generation and not _has_pending(warehouse):
+        merged = notes["last_load"]
+    else:
+        stored = stored.drop("from_stage")
+
+    if merged and stage.read(after=merged).isEmpty():
+        log.info("%s already holds all of %s", warehouse.final_table, stage.table)
+    else:
+        rows = _upserted(warehouse, stored, stage, merged)
+        warehouse.replace_final(rows, generation=warehouse.generation, last_load=last_load)
+        log.info("Merged %s into %s", stage.table, warehouse.final_table)
     return warehouse.spark.table(warehouse.final_table)
 
 
@@ -38,16 +51,15 @@ def accept_updates(warehouse: Warehouse, staged: DataFrame, fold_share: float) -
     That keeps the cost of rewriting in proportion to the rows that arrive. Accepting the same rows
     twice changes nothing.
     """
-    spark, pending = warehouse.spark, _pending(warehouse)
+    pending = _pending(warehouse)
     pending.append(staged)
-    table_bytes = filesystem.size(spark, warehouse.final_snapshots.location())
-    if filesystem.size(spark, pending.folder) >= fold_share * table_bytes:
+    if pending.size() >= fold_share * warehouse.final_snapshots.size():
         fold_updates(warehouse)
 
 
 def fold_updates(warehouse: Warehouse) -> None:
     """Write the pending updates, if any, into a new snapshot of the final table."""
-    if filesystem.exists(warehouse.spark, _pending(warehouse).folder):
+    if _has_pending(warehouse):
         warehouse.replace_final(_with_pending(warehouse))
 
 
@@ -56,18 +68,18 @@ def _pending(warehouse: Warehouse) -> Stage:
     return Stage(warehouse.spark, f"{snapshots.root}/updates-{snapshots.version():08d}")
 
 
+def _has_pending(warehouse: Warehouse) -> bool:
+    return filesystem.exists(warehouse.spark, _pending(warehouse).folder)
+
+
 def _with_pending(warehouse: Warehouse) -> DataFrame:
     # The files remember which rows came from the stage; the catalog table does not show that.
     reader = warehouse.spark.read.schema(f"{STORED_SCHEMA}, from_stage boolean")
     stored = reader.parquet(warehouse.final_snapshots.location())
     stored = derive(stored, from_stage="coalesce(from_stage, false)")
-    pending = _pending(warehouse)
-    if not filesystem.exists(warehouse.spark, pending.folder):
-        return stored
-    return _upserted(warehouse, stored, pending)
+    return _upserted(warehouse, stored, _pending(warehouse)) if _has_pending(warehouse) else stored
 
 
-def _upserted(warehouse: Warehouse, stored: DataFrame, stage: Stage) -> DataFrame:
-    staged_bytes = filesystem.size(warehouse.spark, stage.folder)
-    stored_bytes = filesystem.size(warehouse.spark, warehouse.final_snapshots.location())
-    return upsert(stored, stage.read(), id_filter.is_useful(staged_bytes, stored_bytes))
+def _upserted(warehouse: Warehouse, stored: DataFrame, stage: Stage, after: int = 0) -> DataFrame:
+    few_staged = id_filter.is_useful(stage.size(after), warehouse.final_snapshots.size())
+    return upsert(stored, stage.read(after), few_staged)

@@ -17,6 +17,9 @@ TABLE_OPTIONS = {**READ_OPTIONS, "recursiveFileLookup": "true"}
 _TO_NOTE = "_TO_NOTE"
 _NOTED = "_NOTED"
 
+# Null for rows that came by SQL rather than by a load.
+_LOAD_NO = r"try_cast(regexp_extract(_metadata.file_path, r'.*/load-(\d{8})/', 1) AS int)"
+
 
 @dataclass(frozen=True)
 class Stage:
@@ -26,9 +29,19 @@ class Stage:
     folder: str
     table: str | None = None
 
-    def read(self) -> DataFrame:
-        """All staged rows, repeats included."""
-        return self._read(self.folder)
+    def last_load(self) -> int:
+        """The number of the last complete load, or 0."""
+        return self._loads.latest()
+
+    def read(self, after: int = 0) -> DataFrame:
+        """All staged rows, repeats included; the loads up to ``after`` are not opened."""
+        rows = self._read(self.folder)
+        return rows.where(f"coalesce({_LOAD_NO} > {after}, true)") if after else rows
+
+    def size(self, after: int = 0) -> int:
+        """The bytes of the whole stage, or of the loads that follow load ``after``."""
+        later = map(self._loads.folder, range(after + 1, self.last_load() + 1))
+        return sum(filesystem.size(self.spark, f) for f in (later if after else [self.folder]))
 
     def read_load(self, number: int | None) -> DataFrame:
         """The rows that one load added; a run that had nothing to load has no number."""
@@ -54,7 +67,7 @@ class Stage:
         that stops between the two writes is completed by ``recover``. Columns beyond the stored
         ones become folder names within the load.
         """
-        number = self._loads.latest() + 1
+        number = self.last_load() + 1
         folder = self._loads.folder(number)
         extra = [name for name in detections.columns if name not in STORED_COLUMNS]
         (
@@ -74,7 +87,7 @@ class Stage:
 
     def recover(self, ledger: Ledger) -> None:
         """Note the ids of a load that stopped after staging its rows, so none is staged twice."""
-        folder = self._loads.folder(self._loads.latest())
+        folder = self._loads.folder(self.last_load())
         due = filesystem.exists(self.spark, f"{folder}/{_TO_NOTE}")
         if due and not filesystem.exists(self.spark, f"{folder}/{_NOTED}"):
             self._note(folder, ledger)

@@ -114,9 +114,9 @@ class Warehouse:
         details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()
         return next(row.data_type.lower() for row in details if row.col_name == "Provider")
 
-    def replace_final(self, detections: DataFrame) -> None:
+    def replace_final(self, detections: DataFrame, **notes: int) -> None:
         """Make ``detections`` the final table; until they are all written, the old rows remain."""
-        self.final_snapshots.write(detections)
+        self.final_snapshots.write(detections, **notes)
         self._relocate(self.final_table, self.final_snapshots.location())
 
     def adopt_final(self, path: str) -> None:

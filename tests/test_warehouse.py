@@ -53,6 +53,26 @@ def test_merging_leaves_its_inputs_and_can_be_repeated(spark, warehouse, tmp_pat
     assert_rows(spark.read.parquet(str(tmp_path / "legacy.parquet")), stored)
 
 
+def test_merging_only_later_loads_equals_merging_everything(spark, warehouse):
+    first = [detection("tied", dom_r=9), detection("outdone", dom_r=1)]
+    warehouse.stage.append(frame(spark, first))
+    for _ in range(2):
+        merge.merge_stage(warehouse)
+    assert warehouse.final_snapshots.version() == 1
+
+    later = [detection("tied", dom_r=5), detection("outdone", dom_r=5), detection("by SQL")]
+    warehouse.stage.append(frame(spark, later[:2]))
+    frame(spark, later[2:]).write.insertInto(warehouse.stage.table)
+    assert_rows(warehouse.stage.read(after=1), later)
+    assert_rows(merge.merge_stage(warehouse), first[:1] + later[1:])
+
+    # Once the old stage is gone, its rows rank as stored ones and lose their ties.
+    fresh = warehouse.next_generation()
+    fresh.stage.append(frame(spark, later[:1]))
+    fresh.activate()
+    assert_rows(merge.merge_stage(fresh), later)
+
+
 def test_a_stopped_merge_leaves_the_final_table_readable(spark, warehouse):
     warehouse.replace_final(frame(spark, [detection("stored")]))
     with pytest.raises(Exception, match="lost"):
