@@ -2,13 +2,19 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sightlake.sources import filesystem
 
+Keep = Callable[[DataFrame], DataFrame]
+
+BROADCAST_BYTES = 32 * 1024**2
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named in ``spark.checkpoint.dir``.
@@ -54,6 +60,45 @@ def written(rows: DataFrame, folder: str, **options: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """Compute ``rows`` into a table in the shared folder that outlives the call."""
+    return _settled(rows, scratch_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession, label: str) -> Iterator[Keep]:
+    """A function that stores the steps of a job as tables, all removed when the block ends."""
+    with temporary_folder(spark, label) as folder:
+        yield lambda rows: _settled(rows, f"{folder}/{uuid.uuid4().hex}")
+
+
+def _settled(rows: DataFrame, folder: str) -> DataFrame:
+    """Write a table and free the shuffle files behind it, which nothing can need again."""
+    settings = rows.sparkSession.conf
+    earlier = settings.get(_FREE_SHUFFLE_FILES)
+    settings.set(_FREE_SHUFFLE_FILES, "true")
+    try:
+        return written(rows, folder)
+    finally:
+        settings.set(_FREE_SHUFFLE_FILES, earlier)
+
+
+def is_small(table: DataFrame) -> bool:
+    """Whether a stored table of numbers and strings is measured to be safe to broadcast."""
+    lengths = [
+        F.coalesce(F.octet_length(name), F.lit(0))
+        for name, kind in table.dtypes
+        if kind in ("string", "binary")
+    ]
+    row_bytes = sum(lengths, F.lit(16 * len(table.columns)))
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """A stored table, marked for broadcast only if it is measured to be small."""
+    return F.broadcast(table) if is_small(table) else table
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan that is too small to split; a large scan is left alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
