@@ -52,15 +52,22 @@ def configured(spark):
 
 
 @pytest.fixture(scope="session")
-def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def tables_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def data_dir(tmp_path_factory):
+def small_dir(tables_root):
+    return os.path.join(tables_root, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def data_dir(tables_root, tmp_path_factory):
     """The medium tables, with odd rows added to each."""
     folder = tmp_path_factory.mktemp("tables")
-    odd_rows.extend_tables(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), folder)
+    odd_rows.extend_tables(os.path.join(tables_root, "sf0.01"), folder)
     return str(folder)
 
 
