@@ -182,17 +182,16 @@ def _segments_of(words: list[bytes], window: int, weights: np.ndarray) -> np.nda
     if len(words) < window:
         return np.empty((4, 0), dtype=np.int64)
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    reach = window - len(weights) + 1
-    anchors = sliding_window_view(np.correlate(hashes, weights), len(words) - window + 1).min(axis=0)
-
-    # Periodic text keeps one anchor for ever, so its run is cut as well.
-    at = np.arange(len(anchors))
-    run_start = np.maximum.accumulate(np.where(anchors != anchors[at - 1], at, 0))
-    firsts = np.flatnonzero((at - run_start) % reach == 0)
-    stops = np.append(firsts[1:], len(anchors)) + window - 1
+    phrases = np.correlate(hashes, weights)
+    within = sliding_window_view(phrases, window - len(weights) + 1).argmin(axis=1)
+    # A segment ends where its anchor moves. So even in periodic text no segment has two equal
+    # windows, and an anchor that only one segment has rules out a repeat.
+    anchor_at = within + np.arange(len(within))
+    firsts = np.flatnonzero(np.diff(anchor_at, prepend=-1))
+    stops = np.append(firsts[1:], len(within)) + window - 1
     packed = memoryview(hashes)
     digests = [xxhash.xxh3_64_intdigest(packed[a:b]) for a, b in zip(firsts.tolist(), stops.tolist())]
-    keys = np.array([anchors[firsts], digests], dtype=np.uint64).view(np.int64)
+    keys = np.array([phrases[anchor_at[firsts]], digests], dtype=np.uint64).view(np.int64)
     return np.array([firsts, stops - firsts, *keys])
 
 
