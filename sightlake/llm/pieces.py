@@ -48,6 +48,8 @@ def _cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     visible = data > ord(" ")
     for lead in _SPACE_LEADS:
         visible &= data != lead
+    # The first byte of a text says nothing about a space that ends the text before it.
+    visible[offsets[offsets < len(data)]] = False
     is_cut = np.zeros(len(data) + 1, dtype=bool)
     # A word ends where an ASCII letter meets other ASCII, and begins with the last space before it.
     is_cut[1:-1] = letter[:-1] & ~letter[1:] & (data[1:] < 0x80)
