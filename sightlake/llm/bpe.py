@@ -1,20 +1,22 @@
 """Byte-level BPE as Spark expressions over a literal rank map.
 
 Each task gathers its documents into blocks and lists a block's distinct words. A higher-order fold
-merges the bytes of each listed word, and the documents pick up their words' ids by position. There
-is no shuffle, so a frequent word is no hot key and time grows in proportion to the corpus.
+merges the bytes of each listed word, and the documents pick up their words' ids by position. No text
+is shuffled, so a frequent word is no hot key. Since most blocks would fold the same common words, a
+bounded number of those is folded once beforehand and handed to every task.
 """
 
 import base64
 import heapq
 import json
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +32,14 @@ _OFFSET_BITS = 8
 _NO_RANK = 2 ** (31 - _OFFSET_BITS) - 1
 _LONGEST_FOLD = 2**_OFFSET_BITS - 1
 _SLICE_BYTES = 1024**2
-_BLOCKS = "words array<binary>, docs array<struct<doc_id: long, words: array<int>>>"
+_BLOCKS = """
+    words array<struct<bytes: binary, ids: array<int>>>,
+    docs array<struct<doc_id: long, words: array<int>>>
+"""
+_FOLDED = pa.schema({"bytes": pa.binary(), "ids": pa.list_(pa.int32())})
+# The words folded beforehand are at most this many and this long, which bounds their broadcast.
+_COMMON_WORDS = 2**20
+_LONGEST_COMMON = 24
 
 
 @dataclass(frozen=True)
@@ -52,25 +61,22 @@ class Vocabulary:
         return cls({base64.b64decode(token): int(rank) for token, rank in lines})
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = 32 * 1024**2) -> DataFrame:
+def encode(
+    docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = 16 * 1024**2, warm_up_docs: int = 40_000
+) -> DataFrame:
     """``doc_id`` and the token ``ids`` of every row, each word of the split pattern on its own.
 
     A null or empty text has no ids, and there are no special tokens. Null ids and repeated rows
     pass through, and other columns are ignored. Among equal merges the leftmost goes first. Texts
-    and words may have any length. ``block_bytes`` of text share one list of distinct words.
+    and words may have any length. The last two arguments change only the time taken: so many bytes
+    of text share a list of distinct words, and about so many documents supply the common words.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary.ranks)
-
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, size = [], 0
-        for part in slices(batches, min(block_bytes, _SLICE_BYTES)):
-            parts.append(part)
-            size += part.nbytes
-            if size >= block_bytes:
-                yield _block(parts, shared.value)
-                parts, size = [], 0
-        if parts:
-            yield _block(parts, shared.value)
+    texts, fold = ids_and_texts(docs), _Fold.over(vocabulary)
+    warm_up = texts.sample(min(1.0, warm_up_docs / max(texts.count(), 1)), seed=0)
+    words = _blocks(warm_up, vocabulary, _FOLDED.empty_table(), block_bytes).select(F.inline("words"))
+    common = words.where(F.octet_length("bytes") <= _LONGEST_COMMON).select("bytes").distinct()
+    common = common.limit(_COMMON_WORDS).repartition(docs.sparkSession.sparkContext.defaultParallelism)
+    folded = common.withColumn("ids", fold(F.col("bytes"))).toArrow().cast(_FOLDED)
 
     def documents(word_ids: Column) -> Column:
         def document(doc: Column) -> Column:
@@ -79,11 +85,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = 32 * 1024
 
         return F.transform("docs", document)
 
-    def fold_words(rank_map: Column) -> Column:
-        return F.transform("words", _Fold(rank_map, len(vocabulary.ranks)).word_ids)
-
-    blocks = ids_and_texts(docs).mapInArrow(gather, _BLOCKS)
-    return blocks.select(F.inline(let(let(_rank_map(vocabulary), fold_words), documents)))
+    merged = F.transform("words", lambda word: F.coalesce(word["ids"], fold(word["bytes"])))
+    return _blocks(texts, vocabulary, folded, block_bytes).select(F.inline(let(merged, documents)))
 
 
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:
@@ -97,75 +100,101 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
     return F.array_join(chosen, "", "\ufffd").cast("binary")
 
 
-def _rank_map(vocabulary: Vocabulary) -> Column:
-    """The literal from a token in hex to its rank, in hash buckets because Spark scans a map."""
-    buckets = [{} for _ in vocabulary.ranks]
-    for token, rank in vocabulary.ranks.items():
-        buckets[zlib.crc32(token) % len(buckets)][token.hex().upper()] = rank
-    return F.from_json(F.lit(json.dumps(buckets, separators=",:")), "array<map<string, int>>")
-
-
 @dataclass(frozen=True)
 class _Fold:
     """The expressions that merge the bytes of one word."""
 
+    word: Column
     rank_map: Column
     buckets: int
 
-    def word_ids(self, word: Column) -> Column:
+    @classmethod
+    def over(cls, vocabulary: Vocabulary) -> Callable[[Column], Column]:
+        """The function from a word's bytes to its ids."""
+        # The literal maps a token in hex to its rank. Spark scans a map, so it is cut into buckets.
+        buckets = [{} for _ in vocabulary.ranks]
+        for token, rank in vocabulary.ranks.items():
+            buckets[zlib.crc32(token) % len(buckets)][token.hex().upper()] = rank
+        literal = F.from_json(F.lit(json.dumps(buckets, separators=",:")), "array<map<string, int>>")
+
+        def word_ids(word: Column) -> Column:
+            return let(literal, lambda rank_map: cls(word, rank_map, len(buckets)).ids())
+
+        return lambda word: let(word, word_ids)
+
+    def ids(self) -> Column:
         """The word's own id if it is a token, or else the ids left when no merge applies."""
-        length = F.octet_length(word)
-        pairs = F.transform(F.sequence(F.lit(0), length - 2), lambda at: self._part(word, at, at + 2))
+        length = F.octet_length(self.word)
+        pair_ends = F.sequence(F.lit(2), length)
+        pairs = F.transform(pair_ends, lambda end, start: self._part(start, end))
         # The last byte has nothing to merge with, and one more entry marks the end of the word.
         tail = F.array(*(F.lit(_NO_RANK << _OFFSET_BITS) + end for end in (length - 1, length)))
-        merged = F.aggregate(
-            F.sequence(F.lit(2), length),
-            F.concat(pairs, tail),
-            lambda parts, _: self._merge_best(word, parts),
-            lambda parts: self._ids(word, parts),
-        )
-        return let(self._rank(word), lambda own: F.when(own.isNull(), merged).otherwise(F.array(own)))
-
-    def _merge_best(self, word: Column, parts: Column) -> Column:
-        def merge_at(at: Column) -> Column:
-            before, this, after, beyond = (_offset(F.get(parts, at + step)) for step in (-1, 0, 2, 3))
-            rest = F.slice(parts, at + 3, _LONGEST_FOLD)
-            joined = self._part(word, this, beyond)
-            with_left = F.array(self._part(word, before, after), joined)
-            return F.when(at == 0, F.concat(F.array(joined), rest)).otherwise(
-                F.concat(F.slice(parts, 1, at - 1), with_left, rest)
+        merged = F.aggregate(pair_ends, _joined(pairs, tail), self._merge_best, self._part_ids)
+        own = self._rank(self.word)
+        return F.when(own.isNull(), merged).otherwise(F.array(own))
+
+    def _merge_best(self, parts: Column, _: Column) -> Column:
+        def merge(best: Column, at: Column) -> Column:
+            before, after, beyond = (_offset(F.get(parts, at + step)) for step in (-1, 2, 3))
+            merged, rest = self._part(_offset(best), beyond), F.slice(parts, at + 3, _LONGEST_FOLD)
+            return F.when(at == 0, _joined(F.array(merged), rest)).otherwise(
+                _joined(F.slice(parts, 1, at - 1), F.array(self._part(before, after), merged), rest)
             )
 
-        def merge(best: Column) -> Column:
+        def step(best: Column) -> Column:
             position = F.array_position(parts, best).cast("int") - 1
-            return F.when(best >= _NO_RANK << _OFFSET_BITS, parts).otherwise(let(position, merge_at))
+            is_done = best >= _NO_RANK << _OFFSET_BITS
+            return F.when(is_done, parts).otherwise(let(position, lambda at: merge(best, at)))
 
-        return let(F.array_min(parts), merge)
+        return let(F.array_min(parts), step)
 
-    def _ids(self, word: Column, parts: Column) -> Column:
+    def _part_ids(self, parts: Column) -> Column:
         return F.transform(
             F.slice(parts, 2, _LONGEST_FOLD),
-            lambda end, at: self._rank(_between(word, _offset(parts[at]), _offset(end))),
+            lambda end, at: self._rank(self._between(_offset(parts[at]), _offset(end))),
         )
 
-    def _part(self, word: Column, start: Column, merged_end: Column) -> Column:
-        rank = F.coalesce(self._rank(_between(word, start, merged_end)), F.lit(_NO_RANK))
-        return F.shiftleft(rank, _OFFSET_BITS).bitwiseOR(start)
+    def _part(self, start: Column, merged_end: Column) -> Column:
+        def packed(offset: Column) -> Column:
+            rank = F.coalesce(self._rank(self._between(offset, merged_end)), F.lit(_NO_RANK))
+            return F.shiftleft(rank, _OFFSET_BITS).bitwiseOR(offset)
+
+        return let(start, packed)
+
+    def _between(self, start: Column, end: Column) -> Column:
+        return F.substring(self.word, start + 1, end - start)
 
     def _rank(self, token: Column) -> Column:
-        return self.rank_map[(F.crc32(token) % self.buckets).cast("int")][F.hex(token)]
+        return let(token, lambda bound: self.rank_map[F.crc32(bound) % self.buckets][F.hex(bound)])
 
 
 def _offset(part: Column) -> Column:
     return part.bitwiseAND(_LONGEST_FOLD)
 
 
-def _between(word: Column, start: Column, end: Column) -> Column:
-    return F.substring(word, start + 1, end - start)
+def _joined(*arrays: Column) -> Column:
+    return F.flatten(F.array(*arrays))
+
+
+def _blocks(texts: DataFrame, vocabulary: Vocabulary, folded: pa.Table, block_bytes: int) -> DataFrame:
+    """Per block its distinct words, with the ids of those already ``folded``, and its documents."""
+    shared = texts.sparkSession.sparkContext.broadcast((vocabulary.ranks, folded.combine_chunks()))
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, size = [], 0
+        for part in slices(batches, min(block_bytes, _SLICE_BYTES)):
+            parts.append(part)
+            size += part.nbytes
+            if size >= block_bytes:
+                yield _block(parts, *shared.value)
+                parts, size = [], 0
+        if parts:
+            yield _block(parts, *shared.value)
+
+    return texts.mapInArrow(gather, _BLOCKS)
 
 
-def _block(parts: list[pa.RecordBatch], ranks: dict[bytes, int]) -> pa.RecordBatch:
-    """One row with the distinct words of some documents, and each document as their positions."""
+def _block(parts: list[pa.RecordBatch], ranks: dict[bytes, int], folded: pa.Table) -> pa.RecordBatch:
     pieces, texts = distinct_pieces(part["text"] for part in parts)
     split = regex.compile(SPLIT_PATTERN).findall
     words: dict[bytes, int] = {}
@@ -183,7 +212,9 @@ def _block(parts: list[pa.RecordBatch], ranks: dict[bytes, int]) -> pa.RecordBat
         )
         for part, text in zip(parts, texts)
     )
-    listed = pa.array(list(words), pa.binary())
+    spelled = pa.array(list(words), pa.binary())
+    known = folded["ids"].take(pc.index_in(spelled, folded["bytes"])).combine_chunks()
+    listed = pa.StructArray.from_arrays([spelled, known], _FOLDED.names)
     return pa.record_batch(
         {"words": ragged.lists(listed, [len(listed)]), "docs": ragged.lists(docs, [len(docs)])}
     )

@@ -7,5 +7,8 @@ from pyspark.sql import functions as F
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once, even if a lambda in the body uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    """``body(value)`` with the value computed once, even if a lambda in the body uses it.
+
+    A fold over nothing hands its start value to its last step, and allocates nothing on the way.
+    """
+    return F.aggregate(F.array(), value, lambda same, _: same, lambda bound: body(bound))
