@@ -86,7 +86,8 @@ FAMILY_PASSAGES = {
         "All rights reserved.",
         "Proprietary and confidential.",
         "Unauthorized copying of this file, via any medium, is strictly prohibited.",
-        "No part of this publication may be reproduced without the prior written permission of the publisher.",
+        "No part of this publication may be reproduced without the prior written permission of the "
+        "publisher.",
     ),
     "public-domain": (
         "This is free and unencumbered software released into the public domain.",

@@ -19,7 +19,7 @@ def words_of(text):
 def kept_words(texts, window):
     """Per text the words outside every window that occurs twice."""
     documents = [words_of(text) for text in texts]
-    windows = [[tuple(words[at : at + window]) for at in range(len(words) - window + 1)] for words in documents]
+    windows = [list(zip(*(words[step:] for step in range(window)))) for words in documents]
     counts = Counter(each for own in windows for each in own)
     kept = []
     for words, own in zip(documents, windows):
