@@ -24,6 +24,13 @@ def first_record(text: str) -> str:
     return rf"regexp_extract({text}, r'\A(?:\r?\n)*+{_RECORD}', 1)"
 
 
+def ends_inside_quotes(line: str, starts_inside: bool) -> str:
+    """Whether a quoted field is open after a line, given whether one was open before it."""
+    text = f"""concat('"', {line})""" if starts_inside else line
+    unclosed = rf'\A(?:{_FIELD},)*+"{_INSIDE_QUOTES}\z'
+    return f"""IF(contains({line}, '"'), {text} RLIKE r'{unclosed}', {starts_inside})"""
+
+
 def fields(record: str) -> str:
     """A record's values, unquoted."""
     raw = f"regexp_extract_all(concat(',', {record}), r',((?:{_QUOTED})?+[^,]*+)', 1)"

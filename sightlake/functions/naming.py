@@ -21,6 +21,11 @@ def base_name(path: str) -> str:
     return f"substring_index({without_trailing_slashes(path)}, '/', -1)"
 
 
+def unquoted(text: str) -> str:
+    """A percent-encoded path as plain text; a plus in it is no space."""
+    return f"try_url_decode(replace({text}, '+', '%2B'))"
+
+
 def has_extension(name: str, extensions: Iterable[str]) -> str:
     """Whether a name ends in a dot and one of the extensions, in any case."""
     return rf"({name} RLIKE r'(?i)\.(?:{'|'.join(extensions)})\z')"

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sightlake.functions.expressions import summarize
-from sightlake.functions.numbers import is_finite, mean_in_hundredths
+from sightlake.functions.numbers import is_finite
 
 # The columns that the reports need, with their types.
 SALES_TYPES = {
@@ -19,12 +19,15 @@ SALES_TYPES = {
 
 IS_SHIPPED = f"(status = 'Shipped' AND sales > 0 AND {is_finite('sales')})"
 
-# A double this large no longer holds cents. Such amounts are added as doubles instead of
-# overflowing the exact sum.
-_EXACT_BELOW = "1e15"
+# An amount or a total that does not fit is an error, whatever the session's ANSI setting.
+_TOO_LARGE = "raise_error('Sales of 1e26 or more cannot be added exactly')"
+_AMOUNT = f"coalesce(try_cast(IF({IS_SHIPPED}, sales, 0D) AS decimal(38, 12)), {_TOO_LARGE})"
+_SUM = f"coalesce(try_sum(amount), {_TOO_LARGE})"
 
-_TOTAL = "double(round(sum(amount), 2)) + sum(outsized)"
-_MEAN = f"{mean_in_hundredths('sum(amount)', 'sum(lines)')} + sum(outsized) / sum(lines)"
+_TOTAL = f"double(round({_SUM}, 2))"
+# Without the remainder the quotient ends at its third decimal, so it is rounded only once.
+_THOUSANDTHS = f"floor({_SUM}, 3)"
+_MEAN = f"double(round(({_THOUSANDTHS} - {_THOUSANDTHS} % (sum(lines) * 0.001)) / sum(lines), 2))"
 _ORDERS = "sum(orders)"
 
 
@@ -38,8 +41,7 @@ def line_figures(order_lines: DataFrame) -> DataFrame:
         f"{IS_SHIPPED} AS shipped",
         *(f"nullif({name}, '') AS {name}" for name in ("productline", "country", "dealsize")),
         "year_id",
-        f"CAST(IF(abs(sales) < {_EXACT_BELOW}, sales, 0D) AS decimal(28, 12)) AS amount",
-        f"IF(abs(sales) < {_EXACT_BELOW}, 0D, sales) AS outsized",
+        f"{_AMOUNT} AS amount",
         "1L AS lines",
         "bigint(ordernumber IS NOT NULL) AS orders",
     )
@@ -48,8 +50,7 @@ def line_figures(order_lines: DataFrame) -> DataFrame:
 def condense(figures: DataFrame) -> DataFrame:
     """Add up ``line_figures`` by all report keys, so that one scan can feed every report."""
     keys = ["shipped", "productline", "country", "dealsize", "year_id"]
-    sums = {name: f"sum({name})" for name in ("amount", "outsized", "lines", "orders")}
-    return summarize(figures, keys, **sums)
+    return summarize(figures, keys, amount=_SUM, lines="sum(lines)", orders=_ORDERS)
 
 
 def filter_counts(figures: DataFrame) -> DataFrame:

@@ -19,18 +19,24 @@ GATE_COLUMNS = ("detection_id", "source_id", "class_name", "confidence")
 
 def validate_files(files: DataFrame) -> DataFrame:
     """The quality gate's verdict on each file, and the number of records in those that pass."""
-    checked = derive(_with_header(files), missing=_lacking(GATE_COLUMNS))
-    counted = derive(
-        checked, data_rows=f"IF(size(missing) = 0, size({csv_text.records('content')}) - 1L, NULL)"
-    )
+    checked = derive(_with_header(files), missing=f"IF(header_line = '', NULL, {_lacking(GATE_COLUMNS)})")
+    data_rows = f"IF(size(missing) = 0, size({csv_text.records('content')}) - 1L, NULL)"
+    return gate_verdicts(derive(checked, present="content IS NOT NULL", data_rows=data_rows))
+
+
+def gate_verdicts(described: DataFrame) -> DataFrame:
+    """Judge files by whether they are ``present``, the names ``missing`` and their ``data_rows``.
+
+    ``missing`` is null for a file without a header.
+    """
     verdict = """CASE
-        WHEN content IS NULL THEN 'no_file'
-        WHEN header_line = '' THEN 'no_header'
+        WHEN NOT present THEN 'no_file'
+        WHEN missing IS NULL THEN 'no_header'
         WHEN size(missing) > 0 THEN 'missing_columns'
         WHEN data_rows = 0 THEN 'no_rows'
         ELSE 'ok'
     END"""
-    return derive(counted, verdict=verdict).selectExpr(
+    return derive(described, verdict=verdict).selectExpr(
         "file_path",
         "verdict",
         "IF(verdict = 'missing_columns', array_join(missing, ','), NULL) AS missing_columns",

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from sightlake.operators import sales
-from sightlake.runtime import checkpointed
+from sightlake.runtime import persisted
 from sightlake.sources import filesystem
 from sightlake.sources.sales import read_sales, report_columns
 
@@ -30,11 +30,11 @@ def write_sales_reports(
     for name in REPORTS:
         filesystem.check_replaceable(spark, f"{output_folder}/{name}", "part-*.parquet")
 
-    figures = checkpointed(sales.condense(sales.line_figures(report_columns(raw))))
-    log.info("Read %d sales rows: %d kept, %d removed", *sales.filter_counts(figures).first())
     stored = {}
-    for name, build in REPORTS.items():
-        report, path = build(figures), f"{output_folder}/{name}"
-        report.coalesce(1).write.parquet(path, mode="overwrite", compression="snappy")
-        stored[name] = spark.read.schema(report.schema).parquet(path)
+    with persisted(sales.condense(sales.line_figures(report_columns(raw)))) as figures:
+        log.info("Read %d sales rows: %d kept, %d removed", *sales.filter_counts(figures).first())
+        for name, build in REPORTS.items():
+            report, path = build(figures), f"{output_folder}/{name}"
+            report.coalesce(1).write.parquet(path, mode="overwrite", compression="snappy")
+            stored[name] = spark.read.schema(report.schema).parquet(path)
     return stored

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,6 +55,15 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def persisted(rows: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors during the block; what one of them loses is computed again."""
+    try:
+        yield rows.persist(level)
+    finally:
+        rows.unpersist()
+
+
 def written(rows: DataFrame, folder: str, **options: str) -> DataFrame:
     """Write ``rows`` as a new Parquet table and return it, so later steps can prune its columns."""
     rows.write.options(**options).parquet(folder)
@@ -84,11 +94,12 @@ def _settled(rows: DataFrame, folder: str) -> DataFrame:
 
 
 def is_small(table: DataFrame) -> bool:
-    """Whether a stored table of numbers and strings is measured to be safe to broadcast."""
+    """Whether a stored table of numbers, their arrays and strings is measured to fit a broadcast."""
+    sizes = {"string": F.octet_length, "binary": F.octet_length, "array": lambda name: 8 * F.array_size(name)}
     lengths = [
-        F.coalesce(F.octet_length(name), F.lit(0))
+        F.coalesce(size(name), F.lit(0))
         for name, kind in table.dtypes
-        if kind in ("string", "binary")
+        if (size := sizes.get(kind.partition("<")[0]))
     ]
     row_bytes = sum(lengths, F.lit(16 * len(table.columns)))
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES

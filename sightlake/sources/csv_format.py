@@ -1,57 +1,20 @@
-"""The CSV dialect of staging, batch and stage files, in which all text survives a write and a read.
+"""The CSV dialect of the files that the library writes, in which all text survives a write and a read.
 
 Spark's defaults would trim spaces, treat a backslash as an escape and rewrite quoted line breaks.
+Files from elsewhere are read by ``csv_files``.
 """
 
-from pyspark.sql import SparkSession
-
-from sightlake.sources import filesystem
+import uuid
 
 WRITE_OPTIONS = {
     "escape": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    # Files that may hold quoted line breaks cannot be split, so each is kept to one task's worth.
+    # Spark's reader cannot split files with quoted line breaks, so each is kept to one task's worth.
     "maxRecordsPerFile": "500000",
 }
 
-# Null is written as nothing and empty text as two quotes. Spark tells them apart only if its null
-# text is something else, so that is set to a null marker, which cleaned text never is.
-READ_OPTIONS = {"escape": '"', "lineSep": "\n", "multiLine": "true", "nullValue": "#N/A N/A"}
-
-# For files with a header, whoever wrote them. A file whose header differs fails the read.
-HEADER_OPTIONS = {
-    "escape": '"',
-    "header": "true",
-    "enforceSchema": "false",
-    "multiLine": "true",
-    "recursiveFileLookup": "true",
-}
-
-SPLIT_ABOVE_BYTES = 256 * 1024**2
-_HEADER_BYTES = 64 * 1024
-
-
-def options_for(spark: SparkSession, path: str) -> dict[str, str]:
-    """``HEADER_OPTIONS`` fitted to the file or folder at ``path``, which must exist."""
-    filesystem.require(spark, path)
-    if _is_better_split(spark, path):
-        return {**HEADER_OPTIONS, "multiLine": "false"}
-    if path.lower().endswith(".csv") and filesystem.is_file(spark, path):
-        header = filesystem.read_bytes(spark, path, _HEADER_BYTES).partition(b"\n")[0]
-        # Left to detect CRLF by itself, Spark would turn it into LF inside quoted text too.
-        if header.endswith(b"\r"):
-            return {**HEADER_OPTIONS, "lineSep": "\r\n"}
-    return HEADER_OPTIONS
-
-
-def _is_better_split(spark: SparkSession, path: str) -> bool:
-    """Whether a file is too large for one task, and no quoted field spans lines."""
-    if filesystem.size(spark, path) <= SPLIT_ABOVE_BYTES:
-        return False
-    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-    if files.where(f"length > {SPLIT_ABOVE_BYTES}").isEmpty():
-        return False
-    lines = spark.read.text(path, recursiveFileLookup=True)
-    return lines.where("""regexp_count(value, '"') % 2 = 1""").isEmpty()
+# Null is written as nothing and empty text as two quotes. Spark's parser tells them apart only if it
+# has some other text to stand for null inside, so it gets a random one that is in no file.
+READ_OPTIONS = {"escape": '"', "lineSep": "\n", "multiLine": "true", "nullValue": uuid.uuid4().hex}

@@ -1,6 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from py4j.java_gateway import JavaObject
@@ -27,10 +28,35 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
-def is_file(spark: SparkSession, path: str) -> bool:
-    """Whether the existing ``path`` is a file rather than a folder."""
+def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths under ``folder`` that match a pattern."""
+    return [status.getPath().toString() for status in _matches(spark, folder, pattern)]
+
+
+def find(spark: SparkSession, path: str, name: str) -> list[str]:
+    """The files at or under ``path`` whose name matches, other than those in hidden folders."""
+    files, location = resolve(spark, path)
+    if files.getFileStatus(location).isFile():
+        is_named = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(name).accept(location)
+        return [absolute(spark, path)] if is_named else []
+    found, levels = [], ""
+    while len(_matches(spark, path, f"{levels}*")):
+        found += glob(spark, path, levels + name)
+        levels += "[!._]*/"
+    return found
+
+
+def _matches(spark: SparkSession, folder: str, pattern: str) -> Sequence[JavaObject]:
+    literal = re.sub(r"[][{}*?\\]", r"\\\g<0>", folder)
+    files, location = resolve(spark, f"{literal}/{pattern}")
+    return files.globStatus(location) or []
+
+
+def rename(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file or folder a name that is not taken."""
     files, location = resolve(spark, path)
-    return files.getFileStatus(location).isFile()
+    if exists(spark, target) or not files.rename(location, resolve(spark, target)[1]):
+        raise OSError(f"Could not rename {path} to {target}")
 
 
 def require(spark: SparkSession, path: str, what: str = "input") -> None:
@@ -61,12 +87,12 @@ def write_bytes(spark: SparkSession, path: str, content: bytes = b"") -> None:
         stream.close()
 
 
-def read_bytes(spark: SparkSession, path: str, count: int | None = None) -> bytes:
-    """The content of a small file, or the first ``count`` bytes of any."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     files, location = resolve(spark, path)
     stream = files.open(location)
     try:
-        return bytes(stream.readAllBytes() if count is None else stream.readNBytes(count))
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
@@ -104,8 +130,7 @@ class FolderSeries:
 
     def unused(self) -> int:
         """The number after the highest folder, committed or not."""
-        files, pattern = resolve(self.spark, f"{self.root}/{self.prefix}{'[0-9]' * 8}")
-        found = files.globStatus(pattern)
+        found = _matches(self.spark, self.root, self.prefix + "[0-9]" * 8)
         if not found:
             return 1
         return int(re.search(r"\d+$", found[len(found) - 1].getPath().getName())[0]) + 1

@@ -1,20 +1,41 @@
 """The sales CSV."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sightlake.operators.sales import SALES_TYPES
-from sightlake.schema import require_columns
-from sightlake.sources.csv_format import options_for
+from sightlake.schema import MissingColumnsError
+from sightlake.sources.csv_files import CsvFiles
+
+# The types that a column is tried for, narrowest first.
+_INFERRED_TYPES = ("int", "bigint", "double", "date")
 
 
 def read_sales(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """The CSV by its header, with the types of ``schema`` or, at the cost of a scan, inferred ones.
 
-    Only empty text is null. Fails unless the header has all report columns, in upper case.
+    Only empty text is null. Of several files the columns that all have are read. Fails unless
+    those include the report columns, in upper case.
     """
-    reader = spark.read.options(**options_for(spark, path))
-    require_columns(reader.csv(path).columns, (name.upper() for name in SALES_TYPES))
-    return reader.csv(path, schema, inferSchema=schema is None)
+    files = CsvFiles.read(spark, path)
+    places = files.headers.selectExpr("posexplode(array_distinct(header)) AS (place, name)")
+    common = places.groupBy("name").agg(F.min("place").alias("place"), F.count("*").alias("files"))
+    common = common.where(F.col("files") == files.headers.count()).select("place", "name")
+    names = [name for _, name in sorted(common.collect())]
+    if missing := {name.upper() for name in SALES_TYPES}.difference(names):
+        raise MissingColumnsError(missing)
+    # Spark could not tell a report column from an extra one that differs only in case.
+    names = [name for name in names if name.isupper() or name.lower() not in SALES_TYPES]
+
+    rows = files.columns(names)
+    texts = [F.nullif(rows[at], F.lit("")) for at in range(len(names))]
+    if schema is None:
+        types = _inferred(rows, texts)
+    else:
+        given = {field.name: field.dataType for field in StructType.fromDDL(schema)}
+        types = [given.get(name, "string") for name in names]
+    return rows.select(*(text.try_cast(kind) for text, kind in zip(texts, types))).toDF(*names)
 
 
 def report_columns(sales: DataFrame) -> DataFrame:
@@ -22,3 +43,11 @@ def report_columns(sales: DataFrame) -> DataFrame:
     # Order numbers are only counted, so they may be of any type.
     types = {**SALES_TYPES, "ordernumber": "string"}
     return sales.selectExpr(*(f"try_cast({c.upper()} AS {types[c]}) AS {c}" for c in types))
+
+
+def _inferred(rows: DataFrame, texts: list[Column]) -> list[str]:
+    def narrowest(text: Column) -> Column:
+        fits = (F.when(F.count(text.try_cast(kind)) == F.count(text), kind) for kind in _INFERRED_TYPES)
+        return F.coalesce(F.when(F.count(text) == 0, "string"), *fits, F.lit("string"))
+
+    return list(rows.agg(*map(narrowest, texts)).first())

@@ -1,31 +1,28 @@
 """The staging CSV, through which detection runs hand their records to the load.
 
-Each run that writes staging adds a ``run_no=<number>`` folder. The order of the rows, which decides
-between copies of an id, is that of the file paths and then that within each file.
+A run over files adds a ``run_no=<number>`` folder, and a camera stream a ``stream=<id>`` folder with
+one subfolder per micro-batch. The order of the rows, which decides between copies of an id, is that
+of the file paths and then that within each file.
 """
 
 import logging
 from collections.abc import Iterable, Mapping
 
-from pyspark.errors import AnalysisException
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from sightlake.functions.expressions import derive
-from sightlake.operators.staging_files import (
-    GATE_COLUMNS,
-    check_columns,
-    read_records,
-    validate_files,
-)
+
+from sightlake.functions.expressions import summarize
+from sightlake.operators.staging_files import GATE_COLUMNS, check_columns, gate_verdicts, read_records
 from sightlake.runtime import spread
-from sightlake.schema import RECORD_COLUMNS, RECORD_TYPES, MissingColumnsError, ddl, require_columns
+from sightlake.schema import RECORD_COLUMNS, RECORD_TYPES, MissingColumnsError, ddl
 from sightlake.sources import filesystem
-from sightlake.sources.csv_format import HEADER_OPTIONS, READ_OPTIONS, WRITE_OPTIONS, options_for
+from sightlake.sources.csv_files import CsvFiles, file_paths
+from sightlake.sources.csv_format import READ_OPTIONS, WRITE_OPTIONS
 
 log = logging.getLogger(__name__)
 
-FILE_ORDER = ("_file", "_block", "_row")
+# Where the runs' summaries lie. Readers of the staging folder pass over a name like this.
+RUN_NOTES = "_runs"
 
 
 class StagingError(ValueError):
@@ -53,32 +50,46 @@ def write_staging(records: DataFrame, folder: str, append: bool = False) -> None
     )
 
 
+def write_micro_batch(records: DataFrame, folder: str, stream: str, batch_id: int) -> None:
+    """Add a stream's batch to what is staged; writing it again replaces only that batch."""
+    (
+        records.selectExpr("*", f"'{stream}' AS stream", f"'{batch_id:012d}' AS batch")
+        .write.partitionBy("stream", "batch")
+        .options(header=True, partitionOverwriteMode="dynamic", **WRITE_OPTIONS)
+        .csv(folder, mode="overwrite")
+    )
+
+
 def check_replaceable(spark: SparkSession, folder: str) -> None:
     """Fail if the folder holds anything but earlier runs' staging."""
-    filesystem.check_replaceable(spark, folder, "run_no=*")
+    filesystem.check_replaceable(spark, folder, "run_no=*", "stream=*", ".spark-staging-*", RUN_NOTES)
+
 
+def read_staging(spark: SparkSession, path: str, skip_refused: bool = False) -> DataFrame:
+    """``staged_rows`` of the file at ``path`` or of all files under it."""
+    return staged_rows(CsvFiles.read(spark, path), skip_refused)
 
-def read_staging(spark: SparkSession, path: str) -> DataFrame:
-    """A staging file or folder as text columns named by its header, plus ``FILE_ORDER``.
 
-    All files must have the same header, or the read fails; see ``read_station_files`` for others.
+def staged_rows(files: CsvFiles, skip_refused: bool = False) -> DataFrame:
+    """The record columns as text, bound by each file's own header, plus ``FILE_ORDER``.
+
+    A header that lacks some is an error; with ``skip_refused`` its file is logged and left out.
     """
-    reader = spark.read.options(**options_for(spark, path))
-    try:
-        rows = reader.csv(path)
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
-        # A run without records leaves no file, and so no header to take the names from.
-        rows = reader.csv(path, text_schema(RECORD_COLUMNS))
-    return with_row_order(with_file_position(rows))
+    refused = files.lacking(RECORD_COLUMNS).where("size(missing) > 0")
+    count, first = refused.selectExpr("count(*)", "min(struct(_file, missing))").first()
+    if count:
+        _warn_refused(count, first[0])
+        if not skip_refused:
+            raise MissingColumnsError(first.missing)
+    return files.columns(RECORD_COLUMNS)
 
 
 def read_written(
     spark: SparkSession, folder: str, types: Mapping[str, str] = RECORD_TYPES
 ) -> DataFrame:
     """Staging that this library wrote, read back with its types and without any cleaning."""
-    return spark.read.options(**HEADER_OPTIONS | READ_OPTIONS).csv(folder, ddl(types))
+    reader = spark.read.options(header=True, recursiveFileLookup=True, **READ_OPTIONS)
+    return reader.csv(folder, ddl(types))
 
 
 def text_schema(columns: Iterable[str]) -> str:
@@ -86,50 +97,23 @@ def text_schema(columns: Iterable[str]) -> str:
     return ddl(dict.fromkeys(columns, "string"))
 
 
-def with_file_position(scan: DataFrame) -> DataFrame:
-    """Add the file and the split that each row of a file scan comes from."""
-    return derive(scan, _file="_metadata.file_path", _block="_metadata.file_block_start")
-
-
-def with_row_order(scan: DataFrame) -> DataFrame:
-    """Complete ``FILE_ORDER``. A task reads a split from its start, also when it is run again."""
-    return scan.withColumn("_row", F.monotonically_increasing_id())
-
-
 def validate_staging(spark: SparkSession, path: str) -> int:
-    """The quality gate: return the number of records, or raise ``StagingError`` with the reason."""
-    if not filesystem.exists(spark, path):
+    """The quality gate: the number of records if every file passes, or else a ``StagingError``."""
+    paths = file_paths(spark, path) if filesystem.exists(spark, path) else []
+    if not paths:
         raise StagingError(path, "no_file")
-    rows = read_staging(spark, path).drop(*FILE_ORDER)
-    if not rows.columns:
-        raise StagingError(path, "no_header")
-    try:
-        require_columns(rows.columns, GATE_COLUMNS)
-    except MissingColumnsError as error:
-        raise StagingError(path, "missing_columns", ",".join(error.missing)) from error
-    records = rows.count()
-    if not records:
-        raise StagingError(path, "no_rows")
-    log.info("Staging at %s passes with %d records", path, records)
-    return records
-
-
-def read_text_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file under ``path``, with its ``file_path`` and its whole ``content``."""
-    filesystem.require(spark, path)
-    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-    return files.selectExpr("path AS file_path", "string(content) AS content")
-
-
-def validate_station_files(files: DataFrame) -> int:
-    """The quality gate for a table of files with headers of their own; all of them must pass."""
+    files = CsvFiles.read(spark, path)
+    described = (
+        spark.createDataFrame(pa.table({"_file": paths}))
+        .join(files.lacking(GATE_COLUMNS), "_file", "left")
+        .join(summarize(files.records, ["_file"], data_rows="count(*) - 1"), "_file", "left")
+        .selectExpr("_file AS file_path", "true AS present", "missing", "data_rows")
+    )
     fault = "IF(verdict = 'ok', NULL, struct(file_path, verdict, coalesce(missing_columns, '')))"
-    first, records = validate_files(files).selectExpr(f"min({fault})", "sum(data_rows)").first()
+    first, records = gate_verdicts(described).selectExpr(f"min({fault})", "sum(data_rows)").first()
     if first:
         raise StagingError(*first)
-    if not records:
-        raise StagingError("the given place", "no_file")
-    log.info("All staging files pass, with %d records", records)
+    log.info("Staging at %s passes with %d records", path, records)
     return records
 
 
@@ -138,5 +122,9 @@ def read_station_files(files: DataFrame) -> DataFrame:
     refused = check_columns(files).selectExpr("IF(accepted, NULL, file_path) AS path")
     count, example = refused.selectExpr("count(path)", "min(path)").first()
     if count:
-        log.warning("Refused %d staging files that lack record columns, such as %s", count, example)
+        _warn_refused(count, example)
     return read_records(spread(files))
+
+
+def _warn_refused(count: int, example: str) -> None:
+    log.warning("Refused %d staging files that lack record columns, such as %s", count, example)

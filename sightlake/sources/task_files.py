@@ -1,5 +1,8 @@
 """Files that tasks open themselves, through Arrow's file systems.
 
+Spark's readers leave out empty files and names that begin with a dot or an underscore, so media
+folders are listed and read here.
+
 Spark's writers choose the file names, and commit a folder per name in one process at the end. The
 two exports that need millions of named files write them directly instead. Each file comes whole
 from one task and gets its name only when it is complete, so a task may be lost, repeated or run
@@ -15,6 +18,7 @@ from hashlib import sha256
 from typing import BinaryIO
 from urllib.parse import quote
 
+import pyarrow as pa
 from pyarrow import fs
 
 _LONGEST_NAME = 240
@@ -41,12 +45,34 @@ class TaskFiles:
         return size
 
 
+def list_files(path: str) -> pa.Table:
+    """``file_path``, ``size_bytes`` and ``modified_at`` of all files at or under an absolute path."""
+    files, root = _resolve(path)
+    found = [files.get_file_info(root)]
+    if not found[0].is_file:
+        found = files.get_file_info(fs.FileSelector(root, allow_not_found=True, recursive=True))
+    found = [entry for entry in found if entry.is_file]
+    return pa.table(
+        {
+            "file_path": pa.array([path + entry.path[len(root) :] for entry in found], pa.string()),
+            "size_bytes": pa.array([entry.size for entry in found], pa.int64()),
+            "modified_at": pa.array([entry.mtime for entry in found], pa.timestamp("us", "UTC")),
+        }
+    )
+
+
 def open_file(path: str) -> BinaryIO:
-    """Open a file that is too large to be a value in a row, given by its absolute Hadoop path."""
+    """Open a file of any size, given by its absolute Hadoop path."""
     files, location = _resolve(path)
     return io.BufferedReader(files.open_input_file(location), _READ_AHEAD_BYTES)
 
 
+def read_file(path: str) -> bytes:
+    """The whole content of a file, given by its absolute Hadoop path."""
+    with open_file(path) as file:
+        return file.read()
+
+
 def fitting_name(name: str) -> str:
     """The name, or if file systems would find it too long, its two ends around a digest."""
     if len(name.encode()) <= _LONGEST_NAME:

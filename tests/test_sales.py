@@ -1,5 +1,7 @@
 """The sales job."""
 
+from decimal import Decimal
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -42,7 +44,20 @@ def test_missing_columns_fail_before_writing(spark, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
-def test_a_vast_amount_does_not_overflow(spark):
-    lines = [{"sales": amount, "status": "Shipped"} for amount in (1e300, 5.0)]
-    report = sales.by_dealsize(sales.line_figures(frame(spark, lines, ddl(sales.SALES_TYPES))))
-    assert report.collect() == [(None, 1e300, 0, 5e299)]
+def totals(spark, *amounts):
+    lines = [{"sales": amount, "status": "Shipped"} for amount in amounts]
+    return sales.by_dealsize(sales.line_figures(frame(spark, lines, ddl(sales.SALES_TYPES)))).collect()
+
+
+def test_large_amounts_are_summed_exactly_in_any_order(spark):
+    amounts = [2.0**60, *[1e15 + 100] * 7]
+    exact = sum(Decimal(f"{amount:.17e}") for amount in amounts)
+    expected = [(None, float(exact), 0, float(exact / 8))]
+    assert totals(spark, *amounts) == totals(spark, *amounts[::-1]) == expected
+
+
+@pytest.mark.parametrize("amounts", [(1e300,), (9e25, 9e25)])
+def test_what_cannot_be_summed_exactly_is_an_error(spark, configured, amounts):
+    configured({"spark.sql.ansi.enabled": "false"})
+    with pytest.raises(Exception, match="cannot be added exactly"):
+        totals(spark, *amounts)
