@@ -39,8 +39,8 @@ BATCH_KEY = (*SOURCE_COLUMNS, "batch_window_start")
 # Aggregates over ``first_copies``. A row counts at the first stage that drops it.
 _ALL_ROWS, _VALID_ROWS = "coalesce(sum(copies), 0)", "count_if(is_valid)"
 DROP_COUNTS = {
-    "null_key_rows": "coalesce(sum(copies) FILTER (WHERE detection_id IS NULL), 0)",
-    "duplicate_rows": "coalesce(sum(copies - 1) FILTER (WHERE detection_id IS NOT NULL), 0)",
+    "null_key_rows": "coalesce(sum(IF(detection_id IS NULL, copies, 0)), 0)",
+    "duplicate_rows": "coalesce(sum(IF(detection_id IS NULL, 0, copies - 1)), 0)",
     "failed_rule_rows": "count_if(detection_id IS NOT NULL AND NOT is_valid)",
 }
 
@@ -50,7 +50,6 @@ LOAD_COUNTS = {
     "rows_valid": _VALID_ROWS,
     "rows_skipped": "count_if(is_valid AND NOT is_new)",
     "rows_new": "count_if(is_new)",
-    "batches": f"count(DISTINCT IF(is_new, struct({', '.join(BATCH_KEY)}), NULL))",
 }
 
 _WITH_DEFAULT = {
@@ -139,4 +138,6 @@ def cleaning_funnel(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
 def load_summary(rows: DataFrame, order: Sequence[str], loaded_ids: DataFrame) -> DataFrame:
     """One row that tells what a load would do, without doing it."""
-    return summarize(mark_new(first_copies(rows, order, BATCH_KEY), loaded_ids), [], **LOAD_COUNTS)
+    judged = mark_new(first_copies(rows, order, BATCH_KEY), loaded_ids)
+    batches = f"count(DISTINCT IF(is_new, struct({', '.join(BATCH_KEY)}), NULL))"
+    return summarize(judged, [], **LOAD_COUNTS, batches=batches)

@@ -23,15 +23,13 @@ def is_useful(csv_bytes: int, table_bytes: int) -> bool:
     return csv_bytes < min(table_bytes, USEFUL_IDS * _CSV_BYTES_PER_ID)
 
 
-def split_by_ids(table: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows whose ``detection_id`` is surely not in ``ids``, and those whose may be."""
+def possible_matches(table: DataFrame, ids: DataFrame) -> DataFrame:
+    """All rows whose ``detection_id`` is in ``ids``, and a few others."""
     bitmap = summarize(derive(ids, _word=_WORD), ["_word"], _bits=f"bit_or({_BIT})")
-    probed = derive(table, _word=_WORD).join(F.broadcast(bitmap), "_word", "left")
-    is_set = f"(coalesce(_bits, 0) & {_BIT}) <> 0"
-    absent, possible = probed.where(f"NOT {is_set}"), probed.where(is_set)
-    return absent.drop("_word", "_bits"), possible.drop("_word", "_bits")
+    probed = derive(table, _word=_WORD).join(F.broadcast(bitmap), "_word")
+    return probed.where(f"(_bits & {_BIT}) <> 0").drop("_word", "_bits")
 
 
-def possible_matches(table: DataFrame, ids: DataFrame) -> DataFrame:
-    """All rows whose ``detection_id`` is in ``ids``, and a few others."""
-    return split_by_ids(table, ids)[1]
+def narrowed(table: DataFrame, ids: DataFrame, count: int) -> DataFrame:
+    """``possible_matches`` if it pays for this ``count`` of ids, or else the whole table."""
+    return possible_matches(table, ids) if count <= USEFUL_IDS else table

@@ -5,35 +5,37 @@ one, and among staged rows the greatest in stored column order wins. That is a t
 result does not depend on row order, on repeats, or on how the rows are cut into merges.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sightlake.functions.expressions import summarize
-from sightlake.operators.id_filter import split_by_ids
 from sightlake.schema import STORED_COLUMNS
 
 _VALUES = [name for name in STORED_COLUMNS if name not in ("detection_id", "ingestion_date")]
 _VERSION = f"struct(ingestion_date, from_stage, {', '.join(_VALUES)})"
 
 
-def upsert(stored: DataFrame, staged: DataFrame, few_staged: bool = False) -> DataFrame:
-    """The winning version of every id: the 35 stored columns and ``from_stage``.
+def latest_versions(staged: DataFrame) -> DataFrame:
+    """Of each id's staged rows the one that beats the others."""
+    winners = summarize(_ranked(staged, "true"), ["detection_id"], winner=f"max({_VERSION})")
+    return winners.select("detection_id", "winner.*").selectExpr(*STORED_COLUMNS)
+
+
+def winning_versions(latest: DataFrame, stored: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Those of ``latest_versions`` that are new or beat the stored row, whose ``keep`` columns they get.
 
     ``stored`` has one row per id. If it has a ``from_stage`` column, its rows keep that rank.
-    ``few_staged`` says that the stored rows are by far the larger input. Both are then read twice,
-    so that the stored rows without a staged version need not be shuffled.
     """
-    stored, staged = _ranked(stored, "false"), _ranked(staged, "true")
-    if not few_staged:
-        return _winners(stored.unionByName(staged))
-    untouched, contested = split_by_ids(stored, staged)
-    return untouched.unionByName(_winners(contested.unionByName(staged)))
+    rivals = _ranked(stored, "false", keep).selectExpr("detection_id", f"{_VERSION} AS rival", *keep)
+    contest = _ranked(latest, "true").join(rivals, "detection_id", "left")
+    return contest.where(f"rival IS NULL OR {_VERSION} > rival").selectExpr(*STORED_COLUMNS, *keep)
 
 
 def insertions(stored: DataFrame, staged: DataFrame) -> DataFrame:
     """The rows that a merge would add under ids that are not stored yet."""
-    winners = _winners(_ranked(staged, "true")).drop("from_stage")
-    return winners.join(stored.select("detection_id"), "detection_id", "anti")
+    return latest_versions(staged).join(stored.select("detection_id"), "detection_id", "anti")
 
 
 def change_summary(stored: DataFrame, staged: DataFrame) -> DataFrame:
@@ -57,11 +59,6 @@ def change_summary(stored: DataFrame, staged: DataFrame) -> DataFrame:
     )
 
 
-def _ranked(rows: DataFrame, from_stage: str) -> DataFrame:
+def _ranked(rows: DataFrame, from_stage: str, keep: Sequence[str] = ()) -> DataFrame:
     rank = "from_stage" if "from_stage" in rows.columns else f"{from_stage} AS from_stage"
-    return rows.selectExpr(*STORED_COLUMNS, rank)
-
-
-def _winners(versions: DataFrame) -> DataFrame:
-    winners = summarize(versions, ["detection_id"], winner=f"max({_VERSION})")
-    return winners.select("detection_id", "winner.*").selectExpr(*STORED_COLUMNS, "from_stage")
+    return rows.selectExpr(*STORED_COLUMNS, rank, *keep)

@@ -4,17 +4,19 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
-from sightlake.functions.expressions import summarize
 from sightlake.operators import cleaning, id_filter
-from sightlake.runtime import temporary_folder, written
+from sightlake.runtime import persisted, scratch_tables
 from sightlake.schema import STORED_COLUMNS
 from sightlake.sources import filesystem
 from sightlake.sources.batches import write_batches
+from sightlake.sources.csv_files import FILE_ORDER
 from sightlake.sources.ledger import Ledger
 from sightlake.sources.stage import Stage
-from sightlake.sources.staging import FILE_ORDER, read_staging, read_station_files
+from sightlake.sources.staging import read_staging, read_station_files
 
 log = logging.getLogger(__name__)
 
@@ -35,12 +37,20 @@ class LoadReport:
 
 
 def load_staging(
-    path: str, stage: Stage, ledger: Ledger, batch_folder: str | None = None, dry_run: bool = False
+    path: str,
+    stage: Stage,
+    ledger: Ledger,
+    batch_folder: str | None = None,
+    dry_run: bool = False,
+    skip_refused: bool = False,
 ) -> LoadReport:
-    """Run ``load_rows`` on the staging CSV at ``path``, which must exist."""
+    """Run ``load_rows`` on the staging CSV at ``path``, which must exist.
+
+    A file that lacks record columns fails the load, or with ``skip_refused`` is logged and left out.
+    """
     spark = stage.spark
-    rows = read_staging(spark, path)
-    few = id_filter.is_useful(filesystem.size(spark, path), filesystem.size(spark, ledger.folder))
+    rows = read_staging(spark, path, skip_refused)
+    few = id_filter.is_useful(filesystem.size(spark, path), ledger.size())
     return load_rows(rows, FILE_ORDER, stage, ledger, batch_folder, dry_run, few_rows=few)
 
 
@@ -70,21 +80,25 @@ def load_rows(
 ) -> LoadReport:
     """Clean staging rows, append those not in the ledger to the stage, and note their ids.
 
-    The new rows also replace the batches in ``batch_folder``, which is all that a dry run writes.
-    Nothing is written when no row is new. A load that stopped at any point is repaired by running
-    it again. ``few_rows`` says that the ledger is by far the larger input; the rows are then read
-    twice so that the ledger need not be shuffled.
+    The rows are parsed and counted in one pass, and only the new ones are stored. They also replace
+    the batches in ``batch_folder``, which is all that a dry run writes. Nothing is written when no
+    row is new. A load that stopped at any point is repaired by running it again. ``few_rows`` says
+    that the ledger is by far the larger input; the rows' ids then keep most of it out of the shuffle.
     """
     firsts = cleaning.first_copies(rows, order, STORED_COLUMNS)
     if not dry_run:
         stage.recover(ledger)
-    loaded_ids = id_filter.possible_matches(ledger.read(), rows) if few_rows else ledger.read()
-
-    with temporary_folder(stage.spark, "load") as folder:
-        judged = written(cleaning.mark_new(firsts, loaded_ids), folder)
-        counts = summarize(judged, [], **cleaning.DROP_COUNTS, **cleaning.LOAD_COUNTS).first()
-        report = LoadReport(**counts.asDict())
-        new_rows = judged.where("is_new").selectExpr(*STORED_COLUMNS)
+    counts = Observation()
+    measures = {**cleaning.DROP_COUNTS, **cleaning.LOAD_COUNTS}
+
+    with scratch_tables(stage.spark, "load") as keep:
+        with persisted(firsts, StorageLevel.DISK_ONLY if few_rows else StorageLevel.NONE):
+            loaded_ids = id_filter.possible_matches(ledger.read(), firsts) if few_rows else ledger.read()
+            judged = cleaning.mark_new(firsts, loaded_ids)
+            judged = judged.observe(counts, *(F.expr(f"{sql} AS {name}") for name, sql in measures.items()))
+            new_rows = keep(judged.where("is_new").selectExpr(*STORED_COLUMNS))
+        batches = new_rows.select(*cleaning.BATCH_KEY).distinct().count()
+        report = LoadReport(**dict.fromkeys(measures, 0) | counts.get, batches=batches)
         if report.rows_new and batch_folder:
             write_batches(new_rows, batch_folder)
         if report.rows_new and not dry_run:

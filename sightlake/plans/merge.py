@@ -1,10 +1,7 @@
-"""Merging staged rows into the final table.
+"""Merging staged rows into the final table, at a cost that follows what changes.
 
-The stage is never emptied, but merging a row twice changes nothing. So each snapshot of the final
-table notes the last load that it includes, and the next merge reads only what came after.
-
-Besides its current snapshot, the final table can have pending updates: rows that a stream has
-accepted but not yet folded in, because that rewrites the table.
+The stage is never emptied, but merging a row twice changes nothing. So the final table notes the
+last load that it includes, and the next merge reads only what came after.
 """
 
 import logging
@@ -12,11 +9,9 @@ import logging
 from pyspark.sql import DataFrame
 
 from sightlake.functions.expressions import derive
-from sightlake.operators import id_filter
-from sightlake.operators.merging import upsert
-from sightlake.schema import STORED_SCHEMA
-from sightlake.sources import filesystem
-from sightlake.sources.stage import Stage
+from sightlake.operators import id_filter, merging
+from sightlake.runtime import scratch_tables
+from sightlake.sources.final import parts_of
 from sightlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -24,62 +19,33 @@ log = logging.getLogger(__name__)
 
 def merge_stage(warehouse: Warehouse) -> DataFrame:
     """Bring the final table up to date with the whole stage table, and return it."""
-    stage, notes = warehouse.stage, warehouse.final_snapshots.notes()
-    stored, merged, last_load = _with_pending(warehouse), 0, stage.last_load()
-    if notes.get("generation") == warehouse.generation and not _has_pending(warehouse):
-        merged = notes["last_load"]
-    else:
-        stored = stored.drop("from_stage")
-
-    if merged and stage.read(after=merged).isEmpty():
-        log.info("%s already holds all of %s", warehouse.final_table, stage.table)
-    else:
-        rows = _upserted(warehouse, stored, stage, merged)
-        warehouse.replace_final(rows, generation=warehouse.generation, last_load=last_load)
-        log.info("Merged %s into %s", stage.table, warehouse.final_table)
+    stage, marks = warehouse.stage, warehouse.final.merged_loads(warehouse.generation)
+    merged, last_load = marks.latest(), stage.last_load()
+    merge_rows(warehouse, stage.read(after=merged))
+    if last_load > merged:
+        marks.commit(last_load)
+    log.info("Merged %s into %s", stage.table, warehouse.final_table)
     return warehouse.spark.table(warehouse.final_table)
 
 
-def current_detections(warehouse: Warehouse) -> DataFrame:
-    """The final table with any pending updates applied."""
-    return _with_pending(warehouse).drop("from_stage")
-
-
-def accept_updates(warehouse: Warehouse, staged: DataFrame, fold_share: float) -> None:
-    """Store staged rows as pending, and fold all in once they reach a share of the table's size.
+def merge_rows(warehouse: Warehouse, staged: DataFrame) -> None:
+    """Upsert staged rows; readers see them when the call returns. It is safe to repeat.
 
-    That keeps the cost of rewriting in proportion to the rows that arrive. Accepting the same rows
-    twice changes nothing.
+    Of the whole final table only the ids are read, to find the partitions that hold an earlier
+    version. Those where a staged row wins are rewritten, and new ids are appended.
     """
-    pending = _pending(warehouse)
-    pending.append(staged)
-    if pending.size() >= fold_share * warehouse.final_snapshots.size():
-        fold_updates(warehouse)
-
-
-def fold_updates(warehouse: Warehouse) -> None:
-    """Write the pending updates, if any, into a new snapshot of the final table."""
-    if _has_pending(warehouse):
-        warehouse.replace_final(_with_pending(warehouse))
-
-
-def _pending(warehouse: Warehouse) -> Stage:
-    snapshots = warehouse.final_snapshots
-    return Stage(warehouse.spark, f"{snapshots.root}/updates-{snapshots.version():08d}")
-
-
-def _has_pending(warehouse: Warehouse) -> bool:
-    return filesystem.exists(warehouse.spark, _pending(warehouse).folder)
-
-
-def _with_pending(warehouse: Warehouse) -> DataFrame:
-    # The files remember which rows came from the stage; the catalog table does not show that.
-    reader = warehouse.spark.read.schema(f"{STORED_SCHEMA}, from_stage boolean")
-    stored = reader.parquet(warehouse.final_snapshots.location())
-    stored = derive(stored, from_stage="coalesce(from_stage, false)")
-    return _upserted(warehouse, stored, _pending(warehouse)) if _has_pending(warehouse) else stored
-
-
-def _upserted(warehouse: Warehouse, stored: DataFrame, stage: Stage, after: int = 0) -> DataFrame:
-    few_staged = id_filter.is_useful(stage.size(after), warehouse.final_snapshots.size())
-    return upsert(stored, stage.read(after), few_staged)
+    final = warehouse.final
+    with scratch_tables(warehouse.spark, "merge") as keep:
+        arrivals = keep(merging.latest_versions(staged))
+        if not (count := arrivals.count()):
+            return
+        located = id_filter.narrowed(final.read().select("detection_id", "part"), arrivals, count)
+        holding = parts_of(located.join(arrivals, "detection_id", "semi"))
+        rivals = id_filter.narrowed(final.read(holding), arrivals, count)
+        rivals = derive(rivals, from_stage=f"generation <=> {warehouse.generation}")
+        winners = merging.winning_versions(arrivals, rivals, keep=["part"])
+        winners = derive(keep(winners), generation=f"{warehouse.generation}")
+
+        updates = winners.where("part IS NOT NULL")
+        final.update(updates, parts_of(updates))
+        final.append(winners.where("part IS NULL"))

@@ -16,7 +16,7 @@ RUN_CLOCK = "2026-04-01 00:00:00"
 
 
 def media(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files under ``images/`` and ``videos/`` in the table ``media_files``."""
+    """The table ``media_files``, with ``images/`` and ``videos/`` as its media folders."""
     return media_from_table(read_table(spark, data_dir, "media_files"))
 
 
@@ -43,5 +43,5 @@ def working_copy(
     if stage:
         warehouse.stage.append(spread(read_table(spark, data_dir, "stage_objects")))
     if final:
-        warehouse.adopt_final(table_path(data_dir, "final_objects"))
+        warehouse.final.append(read_table(spark, data_dir, "final_objects"))
     return warehouse

@@ -18,14 +18,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightlake.functions.expressions import summarize
-from sightlake.functions.naming import batch_name
+from sightlake.functions.expressions import derive, summarize
+from sightlake.functions.naming import base_name, batch_name, unquoted
 from sightlake.runtime import checkpointed
 from sightlake.schema import STORED_COLUMNS, STORED_SCHEMA
 from sightlake.sources import filesystem
 from sightlake.sources.csv_format import READ_OPTIONS, WRITE_OPTIONS
 from sightlake.sources.tables import empty
-from sightlake.sources.task_files import TaskFiles, fitting_name
+from sightlake.sources.task_files import TaskFiles, fitting_name, list_files
 
 log = logging.getLogger(__name__)
 
@@ -73,8 +73,11 @@ def read_batches(spark: SparkSession, folder: str) -> DataFrame:
     if not filesystem.exists(spark, folder):
         return empty(spark, f"{STORED_SCHEMA}, batch_name string, file_path string, file_size long")
     reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="batch_*", **READ_OPTIONS)
+    # Spark percent-encodes the path once more. Only a name that was too long is taken from the rows.
+    path = unquoted("_metadata.file_path")
+    name = f"coalesce({_stored_name(path)}, {batch_name()})"
     return reader.csv(folder, STORED_SCHEMA).selectExpr(
-        "*", f"{batch_name()} AS batch_name", "_metadata.file_path", "_metadata.file_size"
+        "*", f"{name} AS batch_name", f"{path} AS file_path", "_metadata.file_size"
     )
 
 
@@ -85,13 +88,20 @@ def batch_contents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def batch_inventory(spark: SparkSession, folder: str) -> DataFrame:
-    """The records and bytes of each stored batch. The totals are logged."""
-    files = summarize(
-        read_batches(spark, folder), ["batch_name", "file_path", "file_size"], records="count(*)"
-    )
-    batches = checkpointed(
-        summarize(files, ["batch_name"], records="sum(records)", size_bytes="sum(file_size)")
+    """The records and bytes of each stored batch, by its file's name. The totals are logged."""
+    rows = summarize(read_batches(spark, folder), ["batch_name", "file_path"], records="count(*)")
+    listed = spark.createDataFrame(list_files(filesystem.absolute(spark, folder)))
+    files = derive(
+        listed.where(r"file_path RLIKE '/batch_[^/]*$'").join(rows, "file_path", "left"),
+        batch_name=f"coalesce(batch_name, {_stored_name('file_path')}, {base_name('file_path')})",
     )
+    totals = {"records": "coalesce(sum(records), 0)", "size_bytes": "sum(size_bytes)"}
+    batches = checkpointed(summarize(files, ["batch_name"], **totals))
     count, records = batches.selectExpr("count(*)", "coalesce(sum(records), 0)").first()
     log.info("%s holds %d batches with %d records", folder, count, records)
     return batches
+
+
+def _stored_name(path: str) -> str:
+    """The batch name that a file's path spells, or null if it was shortened."""
+    return f"IF({path} RLIKE '~[0-9a-f]{{32}}~[^/]*$', NULL, {unquoted(base_name(path))})"

@@ -1,15 +1,19 @@
-"""The ledger: the ids of all detections ever loaded, as a Parquet table that only grows."""
+"""The ledger: the ids of all detections ever loaded, as a Parquet table that loads append to."""
 
 import logging
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightlake.functions.expressions import summarize
+from sightlake.functions.naming import has_extension
 from sightlake.runtime import checkpointed
 from sightlake.sources import filesystem
+from sightlake.sources.snapshots import Snapshots
 from sightlake.sources.tables import empty
+from sightlake.sources.task_files import list_files, read_file
 
 log = logging.getLogger(__name__)
 
@@ -33,13 +37,30 @@ class Ledger:
 
     def read(self) -> DataFrame:
         """The ids noted so far; a missing ledger is empty."""
-        if not filesystem.exists(self.spark, self.folder):
+        location = self._location()
+        if not filesystem.exists(self.spark, location):
             return empty(self.spark, _SCHEMA)
-        return self.spark.read.schema(_SCHEMA).parquet(self.folder)
+        return self.spark.read.schema(_SCHEMA).parquet(location)
+
+    def size(self) -> int:
+        """The bytes that the ids take."""
+        return filesystem.size(self.spark, self._location())
 
     def note(self, detections: DataFrame) -> None:
         """Add the ids of the given rows."""
-        detections.select("detection_id").write.parquet(self.folder, mode="append")
+        ids = detections.select("detection_id").hint("rebalance")
+        ids.write.parquet(self._location(), mode="append")
+
+    def replace(self, detections: DataFrame) -> None:
+        """Start afresh with the ids of the given rows, each once; until then the old ids count.
+
+        Each file gets a sorted range of ids, so a search for one id opens one file.
+        """
+        self._versions.write(detections.select("detection_id").distinct().orderBy("detection_id"))
+
+    def compact(self) -> None:
+        """Gather the small files of many loads, and drop repeated ids."""
+        self.replace(self.read())
 
     def import_checkpoints(self, files: DataFrame) -> DataFrame:
         """Add the ids listed in JSON checkpoint files, given as ``file_path`` and ``content``.
@@ -61,6 +82,27 @@ class Ledger:
         self.note(ids.where("is_new"))
         return ids
 
+    @property
+    def _versions(self) -> Snapshots:
+        return Snapshots(self.spark, f"{self.folder}/_versions")
+
+    def _location(self) -> str:
+        """The folder itself, until the ids are replaced for the first time."""
+        return self._versions.location() if self._versions.version() else self.folder
+
+
+def read_checkpoint_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_path`` and ``content`` of the file at ``path``, or of all JSON files under it."""
+
+    @F.arrow_udf("string")
+    def content(paths: pa.Array) -> pa.Array:
+        return pa.array([read_file(name).decode(errors="replace") for name in paths.to_pylist()], pa.string())
+
+    root = filesystem.absolute(spark, path)
+    files = spark.createDataFrame(list_files(root).select(["file_path"]))
+    files = files.where(F.expr(has_extension("file_path", ["json"])) | (F.col("file_path") == root))
+    return files.withColumn("content", content("file_path"))
+
 
 def parse_checkpoints(files: DataFrame) -> DataFrame:
     """For each file, whether it is ``corrupt`` and the ``ids`` that it lists as JSON strings.

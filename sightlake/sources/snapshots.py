@@ -5,15 +5,12 @@ each version goes into a new folder. Earlier snapshots stay for readers still at
 removing them is left to whoever runs the storage.
 """
 
-import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sightlake.sources import filesystem
 
-_NOTES = "_notes.json"
-
 
 @dataclass(frozen=True)
 class Snapshots:
@@ -26,42 +23,20 @@ class Snapshots:
         """The number of the current snapshot, or 0 if there is none."""
         return self._series.latest()
 
-    def notes(self) -> dict:
-        """What the writer of the current snapshot recorded with it."""
-        path = f"{self._series.folder(self.version())}/{_NOTES}"
-        if not filesystem.exists(self.spark, path):
-            return {}
-        return json.loads(filesystem.read_bytes(self.spark, path))
-
     def location(self) -> str:
         """Where the current snapshot's files are."""
-        return self.notes().get("location") or self._series.folder(self.version())
-
-    def size(self) -> int:
-        """The bytes of the current snapshot."""
-        return filesystem.size(self.spark, self.location())
+        return self._series.folder(self.version())
 
     def read(self) -> DataFrame:
         """The current snapshot."""
         return self.spark.read.parquet(self.location())
 
-    def write(self, rows: DataFrame, **notes: int | str) -> None:
+    def write(self, rows: DataFrame) -> None:
         """Store ``rows``, which may derive from the current snapshot, as the next one."""
         number = self._series.unused()
         rows.write.parquet(self._series.folder(number))
-        self._commit(number, notes)
-
-    def link(self, path: str) -> None:
-        """Make existing Parquet files the next snapshot. They are neither copied nor changed."""
-        filesystem.require(self.spark, path)
-        self._commit(self._series.unused(), {"location": filesystem.absolute(self.spark, path)})
+        self._series.commit(number)
 
     @property
     def _series(self) -> filesystem.FolderSeries:
         return filesystem.FolderSeries(self.spark, self.root, "snapshot-")
-
-    def _commit(self, number: int, notes: dict) -> None:
-        if notes:
-            path = f"{self._series.folder(number)}/{_NOTES}"
-            filesystem.write_bytes(self.spark, path, json.dumps(notes).encode())
-        self._series.commit(number)

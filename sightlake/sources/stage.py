@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sightlake.functions.expressions import summarize
+from sightlake.functions.expressions import derive, summarize
 from sightlake.schema import STORED_COLUMNS, STORED_SCHEMA
 from sightlake.sources import filesystem
 from sightlake.sources.csv_format import READ_OPTIONS, WRITE_OPTIONS
@@ -16,6 +16,8 @@ TABLE_OPTIONS = {**READ_OPTIONS, "recursiveFileLookup": "true"}
 # Empty files in a load's folder: its ids belong in the ledger, and they have arrived there.
 _TO_NOTE = "_TO_NOTE"
 _NOTED = "_NOTED"
+# Where a load is written before it gets its name. Readers pass over a name like this.
+_UNFINISHED = "_unfinished"
 
 # Null for rows that came by SQL rather than by a load.
 _LOAD_NO = r"try_cast(regexp_extract(_metadata.file_path, r'.*/load-(\d{8})/', 1) AS int)"
@@ -38,11 +40,6 @@ class Stage:
         rows = self._read(self.folder)
         return rows.where(f"coalesce({_LOAD_NO} > {after}, true)") if after else rows
 
-    def size(self, after: int = 0) -> int:
-        """The bytes of the whole stage, or of the loads that follow load ``after``."""
-        later = map(self._loads.folder, range(after + 1, self.last_load() + 1))
-        return sum(filesystem.size(self.spark, f) for f in (later if after else [self.folder]))
-
     def read_load(self, number: int | None) -> DataFrame:
         """The rows that one load added; a run that had nothing to load has no number."""
         if number is None:
@@ -54,37 +51,51 @@ class Stage:
         stored = self.read().select("_metadata.file_path", "_metadata.file_size")
         return summarize(stored, stored.columns, records="count(*)")
 
-    def stream(self) -> DataFrame:
-        """The staged rows as a stream that follows new loads."""
-        # Files vanish only when an unfinished load is redone, which brings their rows again.
-        reader = file_stream(self.spark, STORED_SCHEMA).option("ignoreMissingFiles", True)
+    def stream(self, max_bytes: int | None = None) -> DataFrame:
+        """The staged rows as a stream that follows new loads, ``max_bytes`` at a time if given."""
+        # Files vanish only when sources are removed, and their other rows then come again.
+        reader = file_stream(self.spark, STORED_SCHEMA, max_bytes).option("ignoreMissingFiles", True)
         return reader.options(**TABLE_OPTIONS).csv(self.folder)
 
     def append(self, detections: DataFrame, ledger: Ledger | None = None) -> int:
         """Add rows as a new load, then note their ids in ``ledger``; returns the load's number.
 
-        A load that stops while writing is not committed, and the next one takes its place. One
+        Readers never see a load that stopped while writing, and the next one takes its place. One
         that stops between the two writes is completed by ``recover``. Columns beyond the stored
         ones become folder names within the load.
         """
         number = self.last_load() + 1
-        folder = self._loads.folder(number)
+        unfinished = filesystem.FolderSeries(self.spark, f"{self.folder}/{_UNFINISHED}", "load-")
         extra = [name for name in detections.columns if name not in STORED_COLUMNS]
         (
             detections.selectExpr(*STORED_COLUMNS, *extra)
             .write.partitionBy(*extra)
             .options(partitionOverwriteMode="static", **WRITE_OPTIONS)
-            .csv(folder, mode="overwrite")
+            .csv(unfinished.folder(number), mode="overwrite")
         )
         if ledger:
-            filesystem.write_bytes(self.spark, f"{folder}/{_TO_NOTE}")
-        self._loads.commit(number)
-        if self.table:
-            self.spark.catalog.refreshTable(self.table)
+            filesystem.write_bytes(self.spark, f"{unfinished.folder(number)}/{_TO_NOTE}")
+        unfinished.commit(number)
+        filesystem.rename(self.spark, unfinished.folder(number), self._loads.folder(number))
+        self._refresh()
         if ledger:
-            self._note(folder, ledger)
+            self._note(self._loads.folder(number), ledger)
         return number
 
+    def remove(self, keys: DataFrame) -> None:
+        """Remove the rows that match a row of ``keys``. The rest of their loads is staged anew."""
+        rows = derive(self.read(), load_no=_LOAD_NO)
+        matching = rows.join(keys, keys.columns, "semi").select("load_no").distinct()
+        loads = [row.load_no for row in matching.collect()]
+        if None in loads:
+            raise ValueError("Rows that were inserted into the stage by SQL cannot be removed")
+        if loads:
+            others = rows.where(rows.load_no.isin(loads)).join(keys, keys.columns, "anti")
+            self.append(others.drop("load_no"))
+            for number in loads:
+                empty(self.spark, STORED_SCHEMA).write.csv(self._loads.folder(number), mode="overwrite")
+            self._refresh()
+
     def recover(self, ledger: Ledger) -> None:
         """Note the ids of a load that stopped after staging its rows, so none is staged twice."""
         folder = self._loads.folder(self.last_load())
@@ -99,6 +110,10 @@ class Stage:
     def _read(self, folder: str) -> DataFrame:
         return self.spark.read.options(**TABLE_OPTIONS).csv(folder, STORED_SCHEMA)
 
+    def _refresh(self) -> None:
+        if self.table:
+            self.spark.catalog.refreshTable(self.table)
+
     def _note(self, folder: str, ledger: Ledger) -> None:
         # The ids come from the stored files, so no id can be noted before its row is staged.
         ledger.note(self._read(folder))

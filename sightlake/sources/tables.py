@@ -14,16 +14,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def file_stream(spark: SparkSession, schema: str) -> DataStreamReader:
-    """A reader for which no file is too late; by default Spark ignores those a week behind."""
-    return spark.readStream.schema(schema).option("maxFileAge", "36500d")
+def file_stream(spark: SparkSession, schema: str, max_bytes: int | None = None) -> DataStreamReader:
+    """A reader for which no file is too late; by default Spark ignores those a week behind.
 
+    With ``max_bytes``, a backlog is worked off in micro-batches of about that size.
+    """
+    limit = {"maxBytesPerTrigger": max_bytes} if max_bytes else {}
+    return spark.readStream.schema(schema).options(maxFileAge="36500d", **limit)
 
-def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
+
+def stream_parquet(spark: SparkSession, path: str, schema: str, max_bytes: int | None = None) -> DataFrame:
     """A Parquet file or folder as a stream that picks up new files as they appear."""
     # A file stream refuses the path of a single file, but accepts a pattern that matches it.
     parent, slash, name = path.rstrip("/").rpartition("/")
-    return file_stream(spark, schema).parquet(f"{parent}{slash}{{{name}}}")
+    return file_stream(spark, schema, max_bytes).parquet(f"{parent}{slash}{{{name}}}")
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:

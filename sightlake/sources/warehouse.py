@@ -5,7 +5,8 @@
     <root>/generation-N/batches     the last load, one CSV batch per source and window
     <root>/generation-N/stage       the stage table
     <root>/generation-N/ledger      the ids loaded so far
-    <root>/final                    snapshots of the final table
+    <root>/generation-N/seen        the media files as the last sync found them
+    <root>/final                    the final table
     <root>/reports                  run reports
 
 A refresh starts from nothing by building the next generation and switching to it. The folders say
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sightlake.functions.expressions import quote
 from sightlake.schema import STORED_SCHEMA
 from sightlake.sources import filesystem
+from sightlake.sources.final import FinalTable
 from sightlake.sources.ledger import Ledger
 from sightlake.sources.snapshots import Snapshots
 from sightlake.sources.stage import TABLE_OPTIONS, Stage
@@ -85,8 +87,12 @@ class Warehouse:
         return Ledger(self.spark, self._folder("ledger"))
 
     @property
-    def final_snapshots(self) -> Snapshots:
-        return Snapshots(self.spark, f"{self.root}/final")
+    def seen_media(self) -> Snapshots:
+        return Snapshots(self.spark, self._folder("seen"))
+
+    @property
+    def final(self) -> FinalTable:
+        return FinalTable(self.spark, f"{self.root}/final", self.final_table)
 
     @property
     def final_table(self) -> str:
@@ -101,7 +107,8 @@ class Warehouse:
         database, home = _identifier(self.names.database), quote(f"{self.root}/database")
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {home}")
         self._declare(self.stage.table, "csv", self.stage.folder, TABLE_OPTIONS)
-        self._declare(self.final_table, "parquet", self.final_snapshots.location(), {})
+        self.final.recover()
+        self._declare(self.final_table, "parquet", self.final.folder, {"recursiveFileLookup": "true"})
         log.info("Database %s has the tables %s", self.names.database, ", ".join(self.tables()))
 
     def tables(self) -> list[str]:
@@ -114,16 +121,6 @@ class Warehouse:
         details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()
         return next(row.data_type.lower() for row in details if row.col_name == "Provider")
 
-    def replace_final(self, detections: DataFrame, **notes: int) -> None:
-        """Make ``detections`` the final table; until they are all written, the old rows remain."""
-        self.final_snapshots.write(detections, **notes)
-        self._relocate(self.final_table, self.final_snapshots.location())
-
-    def adopt_final(self, path: str) -> None:
-        """Start the final table from Parquet files kept elsewhere, without copying them."""
-        self.final_snapshots.link(path)
-        self._relocate(self.final_table, self.final_snapshots.location())
-
     def publish(self) -> DataFrame:
         """Show the stage table, as it is and as it grows, under the published name."""
         view = self.published_view

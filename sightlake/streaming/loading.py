@@ -4,8 +4,6 @@ The ledger is these streams' memory of ids. It is shared with the batch load, li
 instead of executor state, and is what makes a repeated micro-batch load nothing twice.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,61 +11,54 @@ from sightlake.functions.expressions import derive
 from sightlake.operators import id_filter
 from sightlake.operators.cleaning import clean_detections, new_records
 from sightlake.operators.groups import keep_first
-from sightlake.plans.merge import accept_updates
-from sightlake.runtime import temporary_folder, written
-from sightlake.schema import RECORD_COLUMNS, STORED_COLUMNS, require_columns
-from sightlake.sources import staging
-from sightlake.sources.csv_format import HEADER_OPTIONS
+from sightlake.plans.merge import merge_rows
+from sightlake.runtime import persisted, scratch_tables
+from sightlake.sources.csv_files import FILE_ORDER, CsvFiles, located_lines
 from sightlake.sources.ledger import Ledger
 from sightlake.sources.stage import Stage
+from sightlake.sources.staging import staged_rows
 from sightlake.sources.tables import file_stream
 from sightlake.sources.warehouse import Warehouse
 from sightlake.streaming.control import Schedule
 
-FOLD_SHARE = 0.25
-
 
-def read_deliveries(
-    spark: SparkSession,
-    folder: str,
-    header: Sequence[str] = RECORD_COLUMNS,
-    split_files: bool = False,
-) -> DataFrame:
-    """The staging CSV files that arrive under ``folder``; one with another header stops the stream.
+def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of the staging CSV files that arrive under ``folder``, for ``start_load``.
 
     The files of a ``run_no=<number>`` folder are one delivery, and any other file is its own. A
-    delivery must appear all at once, for example by a rename. ``split_files`` spreads a very large
-    file over several tasks, and is right only if no quoted field holds a line break.
+    delivery must appear all at once, for example by a rename.
     """
-    require_columns(header, RECORD_COLUMNS)
-    reader = file_stream(spark, staging.text_schema(header)).options(**HEADER_OPTIONS)
-    rows = staging.with_file_position(reader.csv(folder, multiLine=not split_files))
-    return derive(derive(rows, run_no=_run_no("_file")), _lone_file="IF(run_no IS NULL, _file, '')")
+    reader = file_stream(spark, "value string")
+    return located_lines(reader.text(folder, lineSep="\n", recursiveFileLookup=True))
 
 
 def start_load(
-    deliveries: DataFrame, stage: Stage, ledger: Ledger, schedule: Schedule
+    deliveries: DataFrame, stage: Stage, ledger: Ledger, schedule: Schedule, skip_refused: bool = False
 ) -> StreamingQuery:
-    """Clean each delivery on its own and load every id from the first one in which it survives."""
+    """Clean each delivery on its own and load every id from the first one in which it survives.
+
+    The record's columns are bound by each file's header. A file that lacks some stops the stream,
+    or with ``skip_refused`` is logged and left out.
+    """
     delivery = ["_lone_file", "run_no"]
 
-    def load(batch: DataFrame, batch_id: int) -> None:
-        cleaned = clean_detections(staging.with_row_order(batch), staging.FILE_ORDER, delivery)
+    def load(lines: DataFrame, batch_id: int) -> None:
+        rows = derive(staged_rows(CsvFiles.from_lines(lines), skip_refused), run_no=_run_no("_file"))
+        rows = derive(rows, _lone_file="IF(run_no IS NULL, _file, '')")
+        cleaned = clean_detections(rows, FILE_ORDER, delivery)
         load_once(keep_first(cleaned, ["detection_id"], delivery).drop("_lone_file"), stage, ledger)
 
     return schedule.start(deliveries.writeStream.foreachBatch(load))
 
 
 def load_once(cleaned: DataFrame, stage: Stage, ledger: Ledger) -> None:
-    """Stage and note those of a micro-batch's clean rows that were never loaded."""
+    """Stage and note those of a micro-batch's clean rows that were never loaded, if there are any."""
     stage.recover(ledger)
-    with temporary_folder(stage.spark, "arrivals") as folder:
-        arrivals, loaded_ids = written(cleaned, folder), ledger.read()
-        count = arrivals.count()
-        if count <= id_filter.USEFUL_IDS:
-            loaded_ids = id_filter.possible_matches(loaded_ids, arrivals)
-        if count:
-            stage.append(new_records(arrivals, loaded_ids), ledger)
+    with persisted(cleaned), scratch_tables(stage.spark, "arrivals") as keep:
+        loaded_ids = id_filter.narrowed(ledger.read(), cleaned, cleaned.count())
+        new_rows = keep(new_records(cleaned, loaded_ids))
+        if not new_rows.isEmpty():
+            stage.append(new_rows, ledger)
 
 
 def with_run_no(stage: Stage) -> DataFrame:
@@ -75,19 +66,9 @@ def with_run_no(stage: Stage) -> DataFrame:
     return derive(stage.read(), run_no=_run_no("_metadata.file_path"))
 
 
-def start_merge(
-    staged: DataFrame, warehouse: Warehouse, schedule: Schedule, fold_share: float = FOLD_SHARE
-) -> StreamingQuery:
-    """Upsert a stream of staged rows into the final table.
-
-    ``current_detections`` shows every batch at once. The catalog table is rewritten when the
-    pending rows reach ``fold_share`` of its size, so after every batch if that is 0.
-    """
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        accept_updates(warehouse, batch.selectExpr(*STORED_COLUMNS), fold_share)
-
-    return schedule.start(staged.writeStream.foreachBatch(merge))
+def start_merge(staged: DataFrame, warehouse: Warehouse, schedule: Schedule) -> StreamingQuery:
+    """Upsert a stream of staged rows into the final table, which shows each micro-batch at once."""
+    return schedule.start(staged.writeStream.foreachBatch(lambda batch, _: merge_rows(warehouse, batch)))
 
 
 def _run_no(path: str) -> str:

@@ -2,12 +2,14 @@
 
 import csv
 import io
+from datetime import datetime
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from sightlake.operators.enrichment import MEANS, RAW_CORNERS
 from sightlake.schema import RECORD_COLUMNS, STORED_SCHEMA
 from sightlake.sources.staging import text_schema
 
@@ -71,6 +73,25 @@ def detection(detection_id, box=(20, 30, 60, 110), **changes):
     }
 
 
+def raw_box(box_id, corners, **changes):
+    return {
+        "box_id": box_id,
+        "pass_id": 1,
+        "source_type": "video",
+        "source_path": "site/yard.avi",
+        "frame_number": 310,
+        "fps": 25.0,
+        "frame_width": 400,
+        "frame_height": 200,
+        "class_id": 0,
+        "confidence": 0.8,
+        **dict(zip(RAW_CORNERS, corners)),
+        **dict(zip(MEANS, (120.5, 129.5, 140.2))),
+        "detected_at": datetime(2026, 4, 1, 0, 0, 0, 999_999),
+        **changes,
+    }
+
+
 def arrow_table(rows, schema=STORED_SCHEMA):
     return pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(schema)))
 

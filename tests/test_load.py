@@ -5,10 +5,11 @@ from urllib.parse import unquote
 
 import pytest
 
+from sightlake import runtime
 from sightlake.plans.load import LoadReport, load_rows, load_staging
 from sightlake.queries import warehouse as warehouse_queries
 from sightlake.schema import RECORD_COLUMNS, MissingColumnsError
-from sightlake.sources import batches, csv_format, staging
+from sightlake.sources import batches, staging
 from sightlake.sources.ledger import Ledger
 from tests.support.compare import assert_matches_sql, assert_rows, values
 from tests.support.rows import AWKWARD_NAMES, detection, frame, staging_frame, write_csv
@@ -28,7 +29,7 @@ def test_staging_runs_replace_or_append(spark, tmp_path):
     folder = str(tmp_path / "staging")
     staging.write_staging(frame(spark, [detection("old")]), folder)
     staging.write_staging(frame(spark, AWKWARD), folder)
-    extra = [detection("new", source_id="", position_region=None)]
+    extra = [detection("new", source_id="", class_name="#N/A N/A", position_region=None)]
     staging.write_staging(frame(spark, extra), folder, append=True)
     assert_rows(staging.read_written(spark, folder), AWKWARD + extra)
 
@@ -69,16 +70,7 @@ def test_the_gate_counts_records_not_lines(spark, tmp_path):
     assert staging.validate_staging(spark, write_csv(tmp_path / "in.csv", AWKWARD)) == len(AWKWARD)
 
 
-def test_large_files_are_split_unless_a_field_spans_lines(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_format, "SPLIT_ABOVE_BYTES", 10)
-    plain = write_csv(tmp_path / "plain.csv", [detection("a", source_id='say "hi", twice')])
-    tall = write_csv(tmp_path / "tall.csv", AWKWARD)
-    assert csv_format.options_for(spark, plain)["multiLine"] == "false"
-    assert csv_format.options_for(spark, tall)["multiLine"] == "true"
-
-
-def test_file_order_holds_across_splits(spark, warehouse, tmp_path, monkeypatch, configured):
-    monkeypatch.setattr(csv_format, "SPLIT_ABOVE_BYTES", 10)
+def test_file_order_holds_across_splits(spark, warehouse, tmp_path, configured):
     configured({"spark.sql.files.maxPartitionBytes": "9000", "spark.sql.files.openCostInBytes": "0"})
     records = [detection(str(n // 7 % 40), frame_number=n) for n in range(600)]
     write_csv(tmp_path / "in" / "a.csv", records[:200])
@@ -105,6 +97,30 @@ def test_a_load_adds_each_id_once(spark, warehouse, tmp_path):
     assert (again.rows_new, again.load_no, listing(tmp_path)) == (0, None, before)
 
 
+def test_a_rerun_stores_no_row_even_in_scratch(spark, warehouse, tmp_path, monkeypatch):
+    warehouse.ledger.note(frame(spark, AWKWARD))
+    stored, write = [], runtime.written
+
+    def counting(rows, folder):
+        stored.append((table := write(rows, folder)).count())
+        return table
+
+    monkeypatch.setattr(runtime, "written", counting)
+    assert load(warehouse, write_csv(tmp_path / "in.csv", AWKWARD)).rows_skipped == len(AWKWARD)
+    assert stored == [0]
+
+
+def test_the_ledger_is_compacted_and_survives_a_stopped_replacement(spark, warehouse):
+    ledger = warehouse.ledger
+    for names in ("cb", "ba", "d"):
+        ledger.note(frame(spark, map(detection, names)))
+    with pytest.raises(Exception, match="lost"):
+        ledger.replace(ledger.read().where("raise_error('lost') IS NULL"))
+    ledger.compact()
+    assert [row.detection_id for row in ledger.read().collect()] == list("abcd")
+    assert len(ledger.read().inputFiles()) == 1
+
+
 def test_a_small_delivery_against_a_large_ledger(spark, warehouse):
     warehouse.ledger.note(spark.range(1000).selectExpr("string(id) AS detection_id"))
     rows = staging_frame(spark, [detection("999"), detection("1000")])
@@ -152,6 +168,8 @@ def test_a_load_stopped_while_staging_is_redone(spark, warehouse, tmp_path, monk
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr("sightlake.sources.filesystem.FolderSeries.commit", lambda *_: 1 / 0)
         load(warehouse, path)
+    spark.catalog.refreshTable(warehouse.stage.table)
+    assert warehouse.stage.read().isEmpty() and spark.table(warehouse.stage.table).isEmpty()
     assert load(warehouse, path).rows_new == 2
     assert values(warehouse.stage.read(), "detection_id") == ["a", "b"]
 
@@ -164,3 +182,15 @@ def test_stage_inventory(spark, data_dir, tmp_path):
     """
     assert_matches_sql(inventory.where("size_bytes > 70 * records").drop("size_bytes"), data_dir, sql)
     assert batches.batch_inventory(spark, str(tmp_path / "absent")).isEmpty()
+
+
+def test_the_inventory_shows_misnamed_and_empty_files(spark, tmp_path):
+    batches.write_batches(frame(spark, [detection("a")]), str(tmp_path))
+    (written,) = tmp_path.rglob("batch_*")
+    (written.parent / "batch_copy.csv").write_bytes(written.read_bytes())
+    (written.parent / "batch_empty.csv").touch()
+    assert values(batches.batch_inventory(spark, str(tmp_path)), "batch_name", "records") == [
+        ("batch_copy.csv", 1),
+        ("batch_empty.csv", 0),
+        ("batch_video_yard.avi_10_20.csv", 1),
+    ]

@@ -1,7 +1,6 @@
 """Enriching, cleaning and merging, on rows whose outcome is known by hand."""
 
 import math
-from datetime import datetime
 
 import pytest
 
@@ -9,30 +8,11 @@ from sightlake.operators import analytics, cleaning, enrichment, id_filter, merg
 from sightlake.schema import RECORD_COLUMNS, STORED_COLUMNS, MissingColumnsError
 from tests.support import media
 from tests.support.compare import assert_rows, dicts, values
-from tests.support.rows import RAW_BOX_SCHEMA, detection, frame, staging_frame
+from tests.support.rows import RAW_BOX_SCHEMA, detection, frame, raw_box, staging_frame
 
 ORDER = ["line_id"]
 
 
-def raw_box(box_id, corners, **changes):
-    return {
-        "box_id": box_id,
-        "pass_id": 1,
-        "source_type": "video",
-        "source_path": "site/yard.avi",
-        "frame_number": 310,
-        "fps": 25.0,
-        "frame_width": 400,
-        "frame_height": 200,
-        "class_id": 0,
-        "confidence": 0.8,
-        **dict(zip(enrichment.RAW_CORNERS, corners)),
-        **dict(zip(enrichment.MEANS, (120.5, 129.5, 140.2))),
-        "detected_at": datetime(2026, 4, 1, 0, 0, 0, 999_999),
-        **changes,
-    }
-
-
 def enrich(spark, boxes):
     classes = frame(spark, media.CLASSES, media.CLASS_SCHEMA)
     records = enrichment.enrich_boxes(frame(spark, boxes, RAW_BOX_SCHEMA), classes)
@@ -119,8 +99,7 @@ def test_missing_columns_are_named_in_order(staged):
         cleaning.clean_detections(renamed, ORDER)
 
 
-@pytest.mark.parametrize("few_staged", [False, True])
-def test_upsert_keeps_the_latest_version(spark, few_staged):
+def test_the_latest_version_wins(spark):
     stored = [detection(name) for name in ("alone", "newer", "older", "tied", "undated")]
     winners = [
         detection("newer", ingestion_date="2027", confidence=0.1),
@@ -133,15 +112,14 @@ def test_upsert_keeps_the_latest_version(spark, few_staged):
         detection("undated", ingestion_date=None),
         detection("inserted", ingestion_date=None, confidence=math.inf),
     ]
-    merged = merging.upsert(frame(spark, stored), frame(spark, losers + winners * 2), few_staged)
-    assert_rows(merged, winners + stored[::2], ignore=["from_stage"])
+    latest = merging.latest_versions(frame(spark, losers + winners * 2))
+    assert_rows(merging.winning_versions(latest, frame(spark, stored)), winners)
 
 
 def test_the_id_filter_misses_nothing_and_passes_little_else(spark):
     table, ids = (spark.range(0, 200_000, n).selectExpr("string(id) AS detection_id") for n in (1, 4))
-    absent, possible = id_filter.split_by_ids(table, ids)
-    assert absent.intersect(ids).isEmpty()
-    assert 200_000 - absent.count() == possible.count() < 50_500
+    possible = id_filter.possible_matches(table, ids)
+    assert ids.subtract(possible).isEmpty() and possible.count() < 50_500
 
 
 def test_previews_show_stored_rows(spark):
