@@ -1,36 +1,49 @@
 """Bringing separately reported boxes to the pixels of their frames, to measure or to draw them.
 
-Boxes are gathered per frame before the join, so a frame's pixels are shuffled once however many
-boxes it has. Pictures compress so well that their stored size says nothing about the memory they
-need, so the joins are pinned to sort-merge and never broadcast them.
+Boxes are gathered before the join, so pixels are shuffled once per frame rather than per box.
+Pictures compress so well that their stored size says nothing about the memory they need, so the
+joins are pinned to sort-merge and never broadcast them.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sightlake.functions.expressions import derive, summarize
 from sightlake.operators import enrichment
-from sightlake.operators.frames import IS_READABLE, map_frames
+from sightlake.operators.frames import IS_READABLE
+from sightlake.runtime import broadcast_if_small, checkpointed
 from sightlake.schema import MIN_CONFIDENCE
-from sightlake.vision.boxes import covered, mean_color, outlined
-
-_CORNERS = f"array({', '.join(enrichment.RAW_CORNERS)})"
-# Box ids are unique, so a run of consecutive ids bounds the size of a bundle.
-_IDS_PER_BUNDLE = 16_384
-
-
-def box_colors(boxes: DataFrame, frames: DataFrame) -> DataFrame:
-    """The pixels covered, the mean colour and its name for each box of a readable frame."""
-    bundled = derive(enrichment.whole_pixel_corners(boxes), bundle=f"box_id div {_IDS_PER_BUNDLE}")
-    box = f"struct(box_id, {_CORNERS} AS corners)"
-    bundles = summarize(bundled, ["frame_id", "bundle"], boxes=f"collect_list({box})")
-    measured = map_frames(
-        _readable(frames).join(bundles.drop("bundle"), "frame_id"),
-        [_measure],
-        "box_id long, frame_id long, pixel_count long, mean_r double, mean_g double, mean_b double",
+from sightlake.vision.boxes import mean_colors, outlined
+
+BOXES_PER_BUNDLE = 16_384
+
+_PICTURE = ("pixels", "frame_width", "frame_height")
+_CORNERS = ", ".join(enrichment.RAW_CORNERS)
+_MEASURED = "box_id long, frame_id long, pixel_count long, mean_r double, mean_g double, mean_b double"
+
+
+def box_colors(boxes: DataFrame, frames: DataFrame, limit: int = BOXES_PER_BUNDLE) -> DataFrame:
+    """The pixels covered, the mean colour and its name for each box of a readable frame.
+
+    A frame with more than ``limit`` boxes is measured by several tasks, a bundle of boxes each.
+    """
+    sizes = summarize(boxes, ["frame_id"], bundles=f"ceil(count(*) / {limit})")
+    crowded = broadcast_if_small(checkpointed(sizes.where("bundles > 1")))
+    bundles = "coalesce(bundles, 1)"
+    dealt = derive(
+        enrichment.whole_pixel_corners(boxes).join(crowded, "frame_id", "left"),
+        bundle=f"pmod(xxhash64(box_id), {bundles})",
     )
-    return enrichment.name_colors(measured).drop(*enrichment.MEANS)
+    copies = derive(
+        _readable(frames).join(crowded, "frame_id", "left"), bundle=f"explode(sequence(0, {bundles} - 1))"
+    )
+    gathered = summarize(dealt, ["frame_id", "bundle"], boxes=f"collect_list(struct(box_id, {_CORNERS}))")
+    paired = copies.hint("merge").join(gathered, ["frame_id", "bundle"])
+    return enrichment.name_colors(paired.mapInArrow(_measure, _MEASURED)).drop(*enrichment.MEANS)
 
 
 def annotate_frames(
@@ -39,8 +52,15 @@ def annotate_frames(
     """Every readable frame with its confident boxes outlined in ``pixels``.
 
     ``labels`` holds the boxes' captions and the points where they belong, most confident first.
-    A frame's boxes meet in one task only because its result row lists them all.
+    A frame's boxes meet in one task only because its result row lists them all. Of them only the
+    distinct corners leave the JVM.
     """
+
+    @F.arrow_udf("binary")
+    def drawn(pixels: pa.Array, widths: pa.Array, heights: pa.Array, outlines: pa.Array) -> pa.Array:
+        inked = map(outlined, _pictures(pixels, widths, heights), _corners(outlines))
+        return pa.array([picture.tobytes() for picture in inked], pa.binary())
+
     usable = enrichment.whole_pixel_corners(enrichment.confident(boxes, min_confidence))
     anchored = derive(usable, x_min="greatest(x1, 0)", y_min="greatest(y1, 0)")
     captioned = enrichment.caption_boxes(enrichment.name_classes(anchored, classes))
@@ -48,34 +68,44 @@ def annotate_frames(
     marks = summarize(
         captioned,
         ["frame_id"],
-        outlines=f"collect_set({_CORNERS})",
+        outlines=f"collect_set(struct({_CORNERS}))",
         labels=f"sort_array(collect_list(struct(-confidence, box_id, {label} AS label))).label",
     )
-    return map_frames(
-        _readable(frames).join(marks, "frame_id", "left"),
-        [_draw],
-        """frame_id bigint, frame_width int, frame_height int, pixels binary,
-        labels array<struct<text: string, x: int, y: int>>""",
+    marked = _readable(frames).hint("merge").join(marks, "frame_id", "left")
+    return marked.select(
+        "frame_id",
+        "frame_width",
+        "frame_height",
+        drawn(*_PICTURE, "outlines").alias("pixels"),
+        F.coalesce("labels", F.array()).alias("labels"),
     )
 
 
 def _readable(frames: DataFrame) -> DataFrame:
-    columns = frames.select("frame_id", "frame_width", "frame_height", "pixels")
-    return columns.where(IS_READABLE).hint("merge")
-
-
-def _measure(frames: Iterable[dict]) -> Iterator[dict]:
-    for frame in frames:
-        for box in frame["boxes"]:
-            yield {
-                "box_id": box["box_id"],
-                "frame_id": frame["frame_id"],
-                "pixel_count": covered(frame["picture"], box["corners"]).size // 3,
-                **mean_color(frame["picture"], box["corners"]),
+    return frames.select("frame_id", *_PICTURE).where(IS_READABLE)
+
+
+def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        pictures = _pictures(*batch.select(_PICTURE).columns)
+        counts, means = map(np.concatenate, zip(*map(mean_colors, pictures, _corners(batch["boxes"]))))
+        yield pa.record_batch(
+            {
+                "box_id": batch["boxes"].flatten().field("box_id"),
+                "frame_id": batch["frame_id"].take(batch["boxes"].value_parent_indices()),
+                "pixel_count": counts,
+                **dict(zip(enrichment.MEANS, means.T)),
             }
+        )
+
+
+def _pictures(pixels: pa.Array, widths: pa.Array, heights: pa.Array) -> Iterator[np.ndarray]:
+    for content, width, height in zip(pixels, widths.to_numpy(), heights.to_numpy()):
+        yield np.frombuffer(content.as_buffer(), np.uint8).reshape(height, width, 3)
 
 
-def _draw(frames: Iterable[dict]) -> Iterator[dict]:
-    for frame in frames:
-        picture = outlined(frame["picture"], frame.pop("outlines") or [])
-        yield {**frame, "picture": picture, "labels": frame["labels"] or []}
+def _corners(boxes: pa.ListArray) -> list[np.ndarray]:
+    """For each row's list of boxes, their corners as the rows of an array."""
+    members = boxes.flatten()
+    corners = np.column_stack([members.field(name) for name in enrichment.RAW_CORNERS])
+    return np.split(corners, np.cumsum(boxes.value_lengths().fill_null(0))[:-1])

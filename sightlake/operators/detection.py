@@ -4,16 +4,17 @@ The detector is loaded once per task. A frame's boxes stay in an array beside it
 needs no shuffle, and pixels return to the JVM only when annotated frames are wanted.
 """
 
-import math
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import batched
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sightlake.functions import naming
 from sightlake.functions.expressions import derive, summarize
 from sightlake.functions.numbers import INT_MAX, INT_MIN, round_binary
-from sightlake.operators.enrichment import RAW_CORNERS, clip_boxes, to_records
+from sightlake.operators.enrichment import MEANS, RAW_CORNERS, clip_boxes, to_records
 from sightlake.operators.frames import (
     FILE_COLUMNS,
     FRAME_TYPES,
@@ -24,8 +25,8 @@ from sightlake.operators.frames import (
 )
 from sightlake.runtime import spread
 from sightlake.schema import FRAME_STEP, MIN_CONFIDENCE, SOURCE_COLUMNS, ddl
-from sightlake.sources.media import LONG_VIDEO_BYTES, totals_by_kind
-from sightlake.vision.boxes import mean_color, outlined
+from sightlake.sources.media import BYTES_PER_TASK, totals_by_kind, with_skip_reason
+from sightlake.vision.boxes import mean_colors, outlined
 from sightlake.vision.decoding import Decoders
 from sightlake.vision.detectors import Detector, RawBox
 
@@ -33,50 +34,55 @@ _BOXES_TYPE = """array<struct<
     class_id: bigint, class_name: string, confidence: double,
     x1: double, y1: double, x2: double, y2: double, mean_r: double, mean_g: double, mean_b: double
 >>"""
+_RAW_BOX = [("class_id", np.int64), *((name, np.float64) for name in ("confidence", *RAW_CORNERS))]
+_BOX = np.dtype([*_RAW_BOX, ("class_name", object), *((name, np.float64) for name in MEANS)])
 _FRAMES_PER_STRETCH = 256
 
 
 def detect_frames(
-    frames: DataFrame, detector: Detector, min_confidence: float = MIN_CONFIDENCE
+    frames: DataFrame, detector: Detector, min_confidence: float = MIN_CONFIDENCE, draw: bool = False
 ) -> DataFrame:
     """Replace each frame's ``pixels`` by its ``boxes``, best first; null for unreadable frames.
 
-    Works on streams too.
+    With ``draw`` the pixels stay, with the boxes outlined. Works on streams too.
     """
     readable = derive(frames, pixels=f"IF({IS_READABLE}, pixels, NULL)")
-    types = {name: kind for name, kind in frames.dtypes if name != "pixels"}
-    step = _detecting(detector, min_confidence, draw=False)
+    types = {name: kind for name, kind in frames.dtypes if draw or name != "pixels"}
+    step = _detecting(detector, min_confidence, draw)
     return map_frames(readable, [step], ddl({**types, "boxes": _BOXES_TYPE}))
 
 
 def detect_media(
-    listed: DataFrame,
+    media: DataFrame,
     detector: Detector,
     min_confidence: float = MIN_CONFIDENCE,
     frame_step: int = FRAME_STEP,
     decoders: Decoders = Decoders(),
     draw: bool = False,
-    long_video_bytes: int = LONG_VIDEO_BYTES,
+    long_video_bytes: int = BYTES_PER_TASK,
 ) -> DataFrame:
     """Decode and search media files: one row of ``FRAME_TYPES`` with ``boxes`` per sampled frame.
 
-    An unreadable file leaves one row with ``frames_read`` 0. ``pixels`` are returned, with the
-    boxes outlined, only if ``draw`` is set. A short file is handled where it is read. A long video
-    would hold up the whole job, so its task only decodes, and many tasks search its frames.
+    A skipped or unreadable file leaves one row with ``frames_read`` 0 and its ``fault``. ``pixels``
+    are returned, with the boxes outlined, only if ``draw`` is set. A file is handled where it is
+    read, and a table of contents is scanned once. A long video in a folder would hold up the whole
+    job, so its task only decodes, and many tasks search its frames.
     """
     decode, detect = decoding(frame_step, decoders), _detecting(detector, min_confidence, draw)
     types = {name: kind for name, kind in FRAME_TYPES.items() if draw or name != "pixels"}
     schema = ddl({**types, "boxes": _BOXES_TYPE})
 
-    is_long = f"(source_type = 'video' AND size_bytes > {long_video_bytes})"
-    short = listed.where(f"NOT {is_long}").select(*FILE_COLUMNS)
-    long = listed.where(is_long).select(*FILE_COLUMNS)
+    is_long = f"(content IS NULL AND source_type = 'video' AND size_bytes > {long_video_bytes})"
+    short = with_skip_reason(media.where(f"NOT {is_long}")).select(*FILE_COLUMNS)
+    searched = map_frames(spread(short), [decode, detect], schema)
+    if not media.schema["content"].nullable:
+        return searched
+    long = with_skip_reason(media.where(is_long)).select(*FILE_COLUMNS)
     long_frames = (
         map_frames(long, [decode], ddl(FRAME_TYPES))
         .repartition("source_id", F.expr(f"frame_number div {_FRAMES_PER_STRETCH}"))
         .sortWithinPartitions("source_id", "frame_number")
     )
-    searched = map_frames(spread(short), [decode, detect], schema)
     return searched.union(map_frames(long_frames, [detect], schema))
 
 
@@ -105,13 +111,8 @@ def with_labels(detected: DataFrame) -> DataFrame:
     return derive(detected, labels=f"zip_with(boxes, {stored}, (box, score) -> {label})")
 
 
-def kind_summary(detected: DataFrame) -> DataFrame:
-    """The files, frames and boxes that ``detect_media`` saw, for each kind of media."""
-    return totals_by_kind(_figures(detected).drop("source_id"))
-
-
 def detection_summary(detected: DataFrame) -> DataFrame:
-    """The same figures for each file, under the scope 'source', and each kind, under 'kind'."""
+    """The files, frames and boxes that ``detect_media`` saw, by the scopes 'source' and 'kind'."""
     sums = {name: f"sum({name})" for name in ("files", "frames_read", "detections")}
     sources = summarize(_figures(detected), SOURCE_COLUMNS, **sums)
     # Building the kinds on the sources lets both share one shuffle, so inference runs once.
@@ -119,8 +120,13 @@ def detection_summary(detected: DataFrame) -> DataFrame:
     return sources.selectExpr("'source' AS scope", "*").unionByName(kinds)
 
 
+def skipped_files(detected: DataFrame) -> DataFrame:
+    """Each file that ``detect_media`` skipped or read only in part, with the ``reason``."""
+    return detected.where("fault IS NOT NULL").select("fault.*")
+
+
 def _figures(detected: DataFrame) -> DataFrame:
-    return detected.selectExpr(
+    return detected.where("fault IS NULL OR fault.reason NOT IN ('folder', 'extension')").selectExpr(
         *SOURCE_COLUMNS,
         "IF(frame_number > 0, 0L, 1L) AS files",
         "frames_read",
@@ -131,31 +137,42 @@ def _figures(detected: DataFrame) -> DataFrame:
 def _detecting(detector: Detector, min_confidence: float, draw: bool) -> Step:
     def detect(frames: Iterable[dict]) -> Iterator[dict]:
         predict = None
-        for frame in frames:
-            if (picture := frame.get("picture")) is not None:
+        for group in batched(frames, detector.batch_size or 1):
+            if readable := [frame for frame in group if "picture" in frame]:
                 predict = predict or detector.load()
-                frame["boxes"] = _ranked(predict(picture), min_confidence)
-                outlines = [[round(box[name]) for name in RAW_CORNERS] for box in frame["boxes"]]
-                for box, corners in zip(frame["boxes"], outlines):
-                    name = detector.class_names.get(box["class_id"], str(box["class_id"]))
-                    box.update(mean_color(picture, corners), class_name=name)
-                if draw:
-                    frame["picture"] = outlined(picture, outlines)
-            yield frame
+                pictures = [frame["picture"] for frame in readable]
+                answers = predict(pictures) if detector.batch_size else map(predict, pictures)
+                for frame, found in zip(readable, answers, strict=True):
+                    _describe(frame, *_ranked(found, min_confidence), detector, draw)
+            yield from group
 
     return detect
 
 
-def _ranked(found: Iterable[RawBox], min_confidence: float) -> list[dict]:
-    """The confident boxes with usable corners, best first; the lower class wins a tie."""
-    boxes = [
-        dict(zip(("class_id", "confidence", *RAW_CORNERS), (int(class_id), *map(float, numbers))))
-        for class_id, *numbers in found
-    ]
-    usable = (
-        box
-        for box in boxes
-        if min_confidence <= box["confidence"] < math.inf
-        and all(INT_MIN <= box[corner] <= INT_MAX for corner in RAW_CORNERS)
-    )
-    return sorted(usable, key=lambda box: (-box["confidence"], *box.values()))
+def _ranked(found: Iterable[RawBox], min_confidence: float) -> tuple[np.ndarray, np.ndarray]:
+    """The confident boxes with usable corners, best first: their classes, and their other numbers.
+
+    The lower class wins a tie.
+    """
+    table = np.array(found if isinstance(found, np.ndarray) else list(found), object).reshape(-1, 6)
+    classes, numbers = table[:, 0].astype(np.int64), table[:, 1:].astype(np.float64)
+    scores, corners = numbers[:, 0], numbers[:, 1:]
+    usable = (scores >= min_confidence) & (scores < np.inf)
+    usable &= ((corners >= INT_MIN) & (corners <= INT_MAX)).all(axis=1)
+    order = np.lexsort((*corners.T[::-1], classes, -scores))
+    order = order[usable[order]]
+    return classes[order], numbers[order]
+
+
+def _describe(frame: dict, classes: np.ndarray, numbers: np.ndarray, detector: Detector, draw: bool) -> None:
+    """Give a frame its ``boxes`` with their names and colours, and then their outlines."""
+    frame["boxes"] = boxes = np.empty(len(classes), _BOX)
+    if len(boxes):
+        corners = np.rint(numbers[:, 1:])
+        distinct, which = np.unique(classes, return_inverse=True)
+        names = np.array([detector.class_names.get(each, str(each)) for each in distinct.tolist()], object)
+        means = mean_colors(frame["picture"], corners)[1]
+        for field, values in zip(_BOX.names, (classes, *numbers.T, names[which], *means.T)):
+            boxes[field] = values
+        if draw:
+            frame["picture"] = outlined(frame["picture"], corners)

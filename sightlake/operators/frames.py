@@ -7,6 +7,7 @@ Python worker, so a picture is decoded, searched and drawn on without going back
 
 import io
 from collections.abc import Callable, Iterable, Iterator
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
@@ -15,14 +16,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from sightlake.schema import FALLBACK_FPS, FRAME_STEP, SOURCE_COLUMNS, ddl
+from sightlake.sources.media import with_skip_reason
 from sightlake.sources.task_files import open_file
-from sightlake.vision.decoding import Decoders
+from sightlake.vision.decoding import Decoders, UnreadableError, Video
 
 Step = Callable[[Iterable[dict]], Iterator[dict]]
 
-FILE_COLUMNS = (*SOURCE_COLUMNS, "file_path", "content")
+FILE_COLUMNS = (*SOURCE_COLUMNS, "file_path", "size_bytes", "skipped", "content")
 
-# ``frames_read`` counts the row's own frame and those that sampling skipped after it.
+# ``frames_read`` counts the row's own frame and those that sampling skipped after it. The last
+# row of a file that was not read whole has a ``fault``.
 FRAME_TYPES = {
     "source_type": "string",
     "source_id": "string",
@@ -31,6 +34,7 @@ FRAME_TYPES = {
     "frame_width": "int",
     "frame_height": "int",
     "frames_read": "bigint",
+    "fault": "struct<file_path: string, reason: string, size_bytes: long, frames_read: long, detail: string>",
     "pixels": "binary",
 }
 
@@ -47,9 +51,9 @@ def decode_media(
     listed: DataFrame, frame_step: int = FRAME_STEP, decoders: Decoders = Decoders()
 ) -> DataFrame:
     """One row per readable image and per sampled video frame; frames keep their numbers."""
-    files = listed.select(*FILE_COLUMNS)
+    files = with_skip_reason(listed).select(*FILE_COLUMNS)
     frames = map_frames(files, [decoding(frame_step, decoders)], ddl(FRAME_TYPES))
-    return frames.where("frames_read > 0").drop("frames_read")
+    return frames.where("frames_read > 0").drop("frames_read", "fault")
 
 
 def decoding(frame_step: int, decoders: Decoders) -> Step:
@@ -60,36 +64,53 @@ def decoding(frame_step: int, decoders: Decoders) -> Step:
     def decode(files: Iterable[dict]) -> Iterator[dict]:
         for source in files:
             content = source.pop("content")
-            if source["source_type"] == "image":
-                picture = decoders.image(content)
-                yield from _sampled(source, 0.0, [] if picture is None else [picture], 1)
+            if source["skipped"]:
+                yield {**source, "frames_read": 0, "fault": _fault(source, source["skipped"])}
                 continue
             with open_file(source["file_path"]) if content is None else io.BytesIO(content) as file:
-                fps, pictures = decoders.video(file) or (0.0, [])
-                yield from _sampled(source, float(fps or FALLBACK_FPS), pictures, frame_step)
+                try:
+                    yield from _sampled(source, _opened(source, file, decoders), frame_step)
+                except UnreadableError as error:
+                    yield {**source, "frames_read": 0, "fault": _fault(source, "unreadable", str(error))}
 
     return decode
 
 
-def _sampled(source: dict, fps: float, pictures: Iterable[np.ndarray], step: int) -> Iterator[dict]:
-    row = {**source, "frames_read": 0}
-    for number, picture in enumerate(pictures):
-        if number % step == 0:
-            if number:
+def _opened(source: dict, file: BinaryIO, decoders: Decoders) -> Video:
+    if source["source_type"] == "image":
+        return Video(0.0, [decoders.image(file.read())])
+    video = decoders.video(file)
+    return video._replace(fps=float(video.fps or FALLBACK_FPS))
+
+
+def _sampled(source: dict, video: Video, step: int) -> Iterator[dict]:
+    row, count = {**source, "frames_read": 0}, 0
+    for picture in video.pictures:
+        if count % step == 0:
+            if count:
                 yield row
             height, width = picture.shape[:2]
-            row = dict(source, frame_number=number, fps=fps, frames_read=0)
+            row = dict(source, frame_number=count, fps=video.fps, frames_read=0)
             # The row waits for the frames after it, and a decoder may reuse its buffer for those.
             row.update(frame_width=width, frame_height=height, picture=picture.copy())
         row["frames_read"] += 1
+        count += 1
+    if count < max(video.announced, 1):
+        detail = f"{count} of {video.announced} announced frames are complete"
+        row["fault"] = _fault(source, "cut_off" if count else "unreadable", detail, count)
     yield row
 
 
+def _fault(source: dict, reason: str, detail: str | None = None, frames_read: int = 0) -> tuple:
+    return source["file_path"], reason, source["size_bytes"], frames_read, detail
+
+
 def map_frames(rows: DataFrame, steps: Iterable[Step], schema: str) -> DataFrame:
     """Run steps over each task's rows, given and taken as dictionaries.
 
     Steps see non-null ``pixels`` as the array ``picture``, which turns back into ``pixels`` if the
-    schema asks for them. Results leave in batches of bounded size, however long a video is.
+    schema asks for them. They give an array of structs as a NumPy record array. Results leave in
+    batches of bounded size, however long a video is.
     """
     spark_schema = StructType.fromDDL(schema)
     large = rows.sparkSession.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
@@ -122,7 +143,22 @@ def _batched(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch
             held_bytes += picture.size
         held.append(row)
         if len(held) >= _BATCH_ROWS or held_bytes >= _BATCH_BYTES:
-            yield pa.RecordBatch.from_pylist(held, schema)
+            yield _as_batch(held, schema)
             held, held_bytes = [], 0
     if held:
-        yield pa.RecordBatch.from_pylist(held, schema)
+        yield _as_batch(held, schema)
+
+
+def _as_batch(rows: list[dict], schema: pa.Schema) -> pa.RecordBatch:
+    columns = [_as_column([row.get(field.name) for row in rows], field.type) for field in schema]
+    return pa.record_batch(columns, schema=schema)
+
+
+def _as_column(values: list, kind: pa.DataType) -> pa.Array:
+    if not (arrays := [value for value in values if isinstance(value, np.ndarray)]):
+        return pa.array(values, kind)
+    records, fields = np.concatenate(arrays), list(kind.value_type)
+    members = [pa.array(records[field.name], field.type, from_pandas=True) for field in fields]
+    offsets = np.cumsum([0, *(0 if value is None else len(value) for value in values)])
+    is_null = pa.array([value is None for value in values])
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(members, fields=fields), mask=is_null)

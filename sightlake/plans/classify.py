@@ -5,13 +5,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from sightlake.functions.expressions import quote_all
+from sightlake.functions.expressions import summarize
 from sightlake.operators import detection
-from sightlake.runtime import checkpointed
+from sightlake.runtime import scratch_tables, written
 from sightlake.schema import FRAME_STEP, MIN_CONFIDENCE
 from sightlake.sources.annotations import AnnotationStore
-from sightlake.sources.media import list_media
-from sightlake.sources.staging import check_replaceable, write_staging
+from sightlake.sources.filesystem import FolderSeries
+from sightlake.sources.media import folders_of, of_kind
+from sightlake.sources.staging import RUN_NOTES, check_replaceable, write_staging
 from sightlake.vision.decoding import Decoders
 from sightlake.vision.detectors import Detector
 
@@ -31,15 +32,22 @@ class DetectionSettings:
     clock: str | None = None
 
 
+@dataclass(frozen=True)
+class DetectionRun:
+    """What a run saved about itself: its ``detection_summary``, and what it skipped and why."""
+
+    summary: DataFrame
+    skipped: DataFrame
+
+
 def search_media(
     media: DataFrame, settings: DetectionSettings, mode: str = "all", draw: bool = False
 ) -> DataFrame:
-    """The sampled frames and their boxes, for the listed files of the kinds that ``mode`` names."""
+    """The sampled frames and their boxes, for the files of the kinds that ``mode`` names."""
     if mode not in MODES:
         raise ValueError(f"The mode must be one of {', '.join(MODES)}")
-    listed = list_media(media).where(f"source_type IN ({quote_all(MODES[mode])})")
     return detection.detect_media(
-        listed,
+        media if mode == "all" else of_kind(media, *MODES[mode]),
         settings.detector,
         min_confidence=settings.min_confidence,
         frame_step=settings.frame_step,
@@ -55,22 +63,45 @@ def classify_media(
     annotated_folder: str | None = None,
     mode: str = "all",
     append: bool = False,
-) -> DataFrame:
+) -> DetectionRun:
     """Write one staging record per box, and the annotated frames if a folder is given for them.
 
-    Inference runs once: its output is stored, and the records and the returned
-    ``detection_summary`` are derived from there. Unreadable files are counted and skipped.
+    Inference runs once: its output is stored, and all else is derived from there. No file stops the
+    run. The summary and the list of skipped files are saved under ``_runs`` in the staging folder.
     """
     spark = media.sparkSession
     if not append:
         check_replaceable(spark, staging_folder)
     detected = search_media(media, settings, mode, draw=annotated_folder is not None)
-    if annotated_folder is None:
-        detected = checkpointed(detected)
-    else:
-        detected = AnnotationStore(spark, annotated_folder).write(detected, settings.frame_step)
-    write_staging(detection.detection_records(detected, settings.clock), staging_folder, append)
+    folders = {kind: folder for kind, folder in folders_of(media).items() if kind in MODES[mode]}
+    with scratch_tables(spark, "detected") as keep:
+        if annotated_folder is None:
+            detected = keep(detected)
+        else:
+            detected = AnnotationStore(spark, annotated_folder).write(detected, settings.frame_step)
+        write_staging(detection.detection_records(detected, settings.clock), staging_folder, append)
+        return _save_run(detected, folders, FolderSeries(spark, f"{staging_folder}/{RUN_NOTES}", "run-"))
+
+
+def _save_run(detected: DataFrame, folders: dict[str, str], runs: FolderSeries) -> DetectionRun:
+    figures = summarize(
+        detected,
+        ["source_type", "fault.reason"],
+        files="count(fault)",
+        example="min(concat_ws(': ', fault.file_path, fault.detail))",
+    ).collect()
+    for _, reason, files, example in figures:
+        if reason:
+            level = logging.INFO if reason in ("folder", "extension") else logging.WARNING
+            log.log(level, "%d files were not read whole (%s), such as %s", files, reason, example)
+    skipped = detection.skipped_files(detected)
+    for kind in folders.keys() - {row.source_type for row in figures}:
+        log.warning("The media folder %s is missing or empty", folders[kind])
+        missing = [(folders[kind], "missing_folder", 0, 0, None)]
+        skipped = skipped.union(runs.spark.createDataFrame(missing, skipped.schema))
 
-    for kind in detection.kind_summary(detected).collect():
+    folder = runs.folder(runs.unused())
+    summary = written(detection.detection_summary(detected), f"{folder}/summary")
+    for kind in summary.where("scope = 'kind'").collect():
         log.info("%s: %d files, %d detections", kind.source_type, kind.files, kind.detections)
-    return detection.detection_summary(detected)
+    return DetectionRun(summary, written(skipped, f"{folder}/skipped"))

@@ -1,65 +1,61 @@
-"""The export of annotated frames as files that people can open: PNG images and MP4 videos."""
+"""The export of annotated frames as files that people can open, with the user's own codecs."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from sightlake.functions.expressions import derive
 from sightlake.operators.frames import Step, map_frames
 from sightlake.sources import filesystem
 from sightlake.sources.snapshots import Snapshots
 from sightlake.sources.task_files import TaskFiles, fitting_name
-from sightlake.vision.encoding import VideoEncoder, encode_mp4, encode_png
-from sightlake.vision.lettering import write_caption
 
-FRAMES_PER_FILE = 1_800
-MIN_WIDTH = 128
-
-_FILE = ("source_type", "source_id", "part_no", "output_name", "fps")
+_FILE = ("source_type", "source_id", "output_name", "fps")
 _MANIFEST_SCHEMA = """
-    source_type string, source_id string, part_no int, file_path string, fps double,
-    width int, height int, frames bigint, boxes bigint, size_bytes bigint
+    source_type string, source_id string, file_path string, fps double,
+    frames bigint, boxes bigint, size_bytes bigint
 """
 
 
-def export_media(
-    annotated: DataFrame,
-    folder: str,
-    encode_video: VideoEncoder = encode_mp4,
-    frames_per_file: int = FRAMES_PER_FILE,
-    min_width: int = MIN_WIDTH,
-) -> DataFrame:
-    """Write the frames of an ``AnnotationStore`` with their labels drawn in; returns the file list.
+@dataclass(frozen=True)
+class Encoders:
+    """How pictures become files. The library has no codec or font of its own.
+
+    ``image`` takes a picture and its file name and returns the file's bytes. ``video`` takes
+    pictures and their rate and yields the bytes in order. ``label`` draws a text into a picture,
+    with its bottom left corner at x and y.
+    """
+
+    image: Callable[[np.ndarray, str], bytes]
+    video: Callable[[Iterable[np.ndarray], float], Iterable[bytes]]
+    label: Callable[[np.ndarray, str, int, int], None]
+
+
+def export_media(annotated: DataFrame, folder: str, encoders: Encoders) -> DataFrame:
+    """Write one file per source of an ``AnnotationStore``, at its own size; returns the file list.
 
     Files go to ``images`` and ``videos`` under ``folder``, into a subfolder for the source's
-    extension, so that equal stems do not collide. A long video continues in ``part-N`` subfolders,
-    each part written by its own task. Pictures too narrow for a label are enlarged.
+    extension, so that equal stems do not collide. A video's frames stream through one task.
     """
     spark = annotated.sparkSession
     root = filesystem.absolute(spark, folder)
-    frames = derive(annotated, part_no=f"int(output_position div {frames_per_file}) + 1").select(
-        *_FILE, "output_position", "frame_width", "frame_height", "labels", "pixels"
-    )
-    videos = frames.where("source_type <> 'image'").repartition("source_id", "part_no")
-    in_order = videos.sortWithinPartitions("source_id", "output_position")
-    files = frames.where("source_type = 'image'").union(in_order)
+    frames = annotated.select(*_FILE, "output_position", "frame_width", "frame_height", "labels", "pixels")
+    in_order = frames.repartition("source_id").sortWithinPartitions(*_FILE, "output_position")
 
     manifest = Snapshots(spark, f"{root}/manifest")
-    manifest.write(map_frames(files, [_writing(root, encode_video, min_width)], _MANIFEST_SCHEMA))
+    manifest.write(map_frames(in_order, [_writing(root, encoders)], _MANIFEST_SCHEMA))
     return manifest.read()
 
 
-def _writing(root: str, encode_video: VideoEncoder, min_width: int) -> Step:
+def _writing(root: str, encoders: Encoders) -> Step:
     def captioned(frames: Iterable[dict], entry: dict) -> Iterator[np.ndarray]:
         for frame in frames:
-            zoom = max(1, -(-min_width // frame["frame_width"]))
-            picture = frame["picture"].repeat(zoom, axis=0).repeat(zoom, axis=1)
+            picture = frame["picture"].copy()
             for label in reversed(frame["labels"]):
-                write_caption(picture, label["text"], label["x"] * zoom, label["y"] * zoom)
-            entry["height"], entry["width"] = picture.shape[:2]
+                encoders.label(picture, label["text"], label["x"], label["y"])
             entry["frames"] += 1
             entry["boxes"] += len(frame["labels"])
             yield picture
@@ -67,18 +63,15 @@ def _writing(root: str, encode_video: VideoEncoder, min_width: int) -> Step:
     def write(rows: Iterable[dict]) -> Iterator[dict]:
         files = TaskFiles(root)
         for key, frames in groupby(rows, itemgetter(*_FILE)):
+            kind, source_id, name, fps = key
             entry = dict(zip(_FILE, key), frames=0, boxes=0)
-            path, pictures = _relative_path(entry), captioned(frames, entry)
-            is_image = entry["source_type"] == "image"
-            chunks = map(encode_png, pictures) if is_image else encode_video(pictures, entry["fps"])
+            pictures = captioned(frames, entry)
+            if kind == "image":
+                chunks = [encoders.image(next(pictures), name)]
+            else:
+                chunks = encoders.video(pictures, fps)
+            path = f"{kind}s/{source_id.rpartition('.')[2]}/{fitting_name(name)}"
             entry["size_bytes"] = files.write(path, chunks)
             yield {**entry, "file_path": f"{root}/{path}"}
 
     return write
-
-
-def _relative_path(entry: dict) -> str:
-    stem, _, extension = entry["source_id"].rpartition(".")
-    name = f"{stem}.png" if entry["source_type"] == "image" else entry["output_name"]
-    part = f"part-{entry['part_no']:04d}/" if entry["part_no"] > 1 else ""
-    return f"{entry['source_type']}s/{extension}/{part}{fitting_name(name)}"

@@ -11,13 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from sightlake.functions.expressions import derive
 from sightlake.functions.naming import output_name
 from sightlake.operators.detection import with_labels
-from sightlake.operators.groups import broadcast_if_small
-from sightlake.runtime import checkpointed, written
+from sightlake.runtime import broadcast_if_small, checkpointed, written
 from sightlake.schema import SOURCE_COLUMNS
 from sightlake.sources.filesystem import FolderSeries
 
 # A frame can take many megabytes, and by default Parquet holds 100 rows before it checks its size.
-_LARGE_VALUES = {
+LARGE_VALUES = {
     "parquet.page.size.row.check.min": "2",
     "parquet.page.size.row.check.max": "16",
     "parquet.enable.dictionary#pixels": "false",
@@ -45,7 +44,7 @@ class AnnotationStore:
         """Store the outlined frames of one run, and return them as stored."""
         number = self._runs.unused()
         frames = as_output(detected, frame_step)
-        stored = written(frames, self._runs.folder(number), **_LARGE_VALUES)
+        stored = written(frames, self._runs.folder(number), **LARGE_VALUES)
         self._runs.commit(number)
         return stored
 
@@ -61,8 +60,8 @@ class AnnotationStore:
             newest = f"max(run_no) OVER (PARTITION BY {', '.join(SOURCE_COLUMNS)})"
             versions = derive(frames.select(*version).distinct(), newest=newest)
             replaced = checkpointed(versions.where("run_no < newest"))
-            frames = frames.join(broadcast_if_small(replaced, replaced.count()), version, "anti")
-        return frames.drop("run_no", "frames_read")
+            frames = frames.join(broadcast_if_small(replaced), version, "anti")
+        return frames.drop("run_no", "frames_read", "fault")
 
     @property
     def _runs(self) -> FolderSeries:

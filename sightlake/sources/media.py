@@ -1,23 +1,26 @@
 """Media files, from an image folder and a video folder or from a table that holds them.
 
-Both sources give the same ``media`` shape: ``file_path``, ``source_type``, ``source_id`` (the path
-inside the kind's folder), ``size_bytes`` and ``content``. Content is read only when it is used.
-For a long video in a folder it is null, and the task that decodes the video streams it instead.
+Both sources give the same ``media`` shape: ``file_path``, ``source_type`` (null outside the two
+folders), ``source_id`` (the path inside the kind's folder), ``size_bytes``, ``modified_at`` and
+``content``. Content is read only when it is used. Where it is null, the task that decodes the file
+opens it by its path.
 """
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Iterator, Mapping, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from sightlake.functions.expressions import derive, quote, summarize
-from sightlake.functions.naming import has_extension
+from sightlake.functions.naming import has_extension, unquoted
+from sightlake.runtime import scratch_folder
 from sightlake.sources import filesystem
-from sightlake.sources.tables import empty
+from sightlake.sources.task_files import TaskFiles, list_files, read_file
 from sightlake.vision.decoding import DECODED_SIGNATURE
 
 SOURCE_TYPES = ("image", "video")
-LONG_VIDEO_BYTES = 128 * 1024**2
+BYTES_PER_TASK = 128 * 1024**2
 
 # The extensions that a detection run processes, and the shorter lists that the inventory counts.
 DETECTED_EXTENSIONS = {
@@ -27,7 +30,7 @@ DETECTED_EXTENSIONS = {
 COUNTED_EXTENSIONS = {"image": ("jpg", "jpeg", "png"), "video": ("mp4", "avi", "mov", "mkv")}
 DEMO_EXTENSIONS = {"image": DETECTED_EXTENSIONS["image"], "video": COUNTED_EXTENSIONS["video"]}
 
-_SCHEMA = "file_path string, source_type string, source_id string, size_bytes long, content binary"
+_COLUMNS = ("file_path", "source_type", "source_id", "size_bytes", "modified_at", "content")
 _HEADER = rf"format_string('{DECODED_SIGNATURE.decode()} %d %d\n', image.height, image.width)"
 _DECODED = f"IF(image.height > 0, concat(binary({_HEADER}), image.data), X'')"
 
@@ -35,50 +38,51 @@ _DECODED = f"IF(image.height > 0, concat(binary({_HEADER}), image.data), X'')"
 def media_from_folders(
     spark: SparkSession, images: str | None, videos: str | None, decode_jpeg: bool = True
 ) -> DataFrame:
-    """The files under two folders, at any depth. A missing folder has no files.
+    """All files under two folders, at any depth and whatever their names. A missing folder has none.
 
     With ``decode_jpeg``, Spark's image source decodes the JPEG images, so that they need no decoder
-    from the user. Spark leaves out empty files and names that start with a dot or an underscore.
+    from the user.
     """
-    parts = [empty(spark, _SCHEMA)]
-    if images and filesystem.exists(spark, images):
-        stored = _scan(spark, images, "image", "binaryFile", "content")
-        if decode_jpeg:
-            is_jpeg = has_extension("file_path", ["jpg", "jpeg"])
-            parts.append(_scan(spark, images, "image", "image", _DECODED).where(is_jpeg))
-            stored = stored.where(f"NOT {is_jpeg}")
-        parts.append(stored)
-    if videos and filesystem.exists(spark, videos):
-        stored = _scan(spark, videos, "video", "binaryFile", "content")
-        parts.append(stored.where(f"size_bytes <= {LONG_VIDEO_BYTES}"))
-        parts.append(derive(stored.where(f"size_bytes > {LONG_VIDEO_BYTES}"), content="NULL"))
-    return reduce(DataFrame.union, parts)
-
-
-def _scan(spark: SparkSession, folder: str, kind: str, source: str, content: str) -> DataFrame:
-    # Filters on ``_metadata`` drop files before they are opened. Its path is percent-encoded, but a
-    # plus in it is no space.
-    path = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
-    inside = len(filesystem.absolute(spark, folder).rstrip("/")) + 2
-    return spark.read.load(folder, source, recursiveFileLookup=True).selectExpr(
-        f"{path} AS file_path",
-        f"{quote(kind)} AS source_type",
-        f"substring({path}, {inside}) AS source_id",
-        "_metadata.file_size AS size_bytes",
-        f"{content} AS content",
-    )
+    given = {"image": images, "video": videos}
+    folders = {kind: filesystem.absolute(spark, folder) for kind, folder in given.items() if folder}
+    if not folders:
+        raise ValueError("Give an image folder, a video folder or both")
+    listing = pa.concat_tables(_listing(kind, folder) for kind, folder in folders.items())
+    tasks = int(listing["size_bytes"].to_numpy().sum()) // BYTES_PER_TASK
+    media = derive(spark.createDataFrame(listing), content="binary(NULL)").select(*_COLUMNS)
+    media = media.repartition(max(tasks, spark.sparkContext.defaultParallelism), "file_path")
+
+    is_jpeg = f"{_is_listed({'image': ('jpg', 'jpeg')})} AND size_bytes > 0"
+    if decode_jpeg and not media.where(is_jpeg).isEmpty():
+        decoded = _decoded_jpeg(media.where(is_jpeg), folders["image"]).where(is_jpeg)
+        media = media.where(f"NOT ({is_jpeg})").union(decoded)
+    return _knowing_folders(media, folders)
 
 
 def media_from_table(files: DataFrame, images: str = "images", videos: str = "videos") -> DataFrame:
-    """The rows of a table of ``file_path`` and ``content`` that lie under the two folders."""
-    is_image, is_video = (f"startswith(file_path, {quote(f'{f}/')})" for f in (images, videos))
-    return files.where(f"{is_image} OR {is_video}").selectExpr(
-        "file_path",
-        f"IF({is_image}, 'image', 'video') AS source_type",
-        f"substring(file_path, IF({is_image}, {len(images)}, {len(videos)}) + 2) AS source_id",
-        "bigint(octet_length(content)) AS size_bytes",
-        "coalesce(content, X'') AS content",
+    """A table of ``file_path``, ``content`` and optionally ``modified_at`` that holds both folders."""
+    folders = {"image": images, "video": videos}
+    kinds = (f"WHEN startswith(file_path, {quote(f'{name}/')}) THEN '{k}'" for k, name in folders.items())
+    starts = (f"WHEN '{kind}' THEN {len(name) + 2}" for kind, name in folders.items())
+    media = derive(
+        derive(files, source_type=f"CASE {' '.join(kinds)} END"),
+        source_id=f"substring(file_path, CASE source_type {' '.join(starts)} END)",
+        modified_at="modified_at" if "modified_at" in files.columns else "timestamp(NULL)",
+        size_bytes="bigint(octet_length(content))",
+        content="coalesce(content, X'')",
     )
+    return _knowing_folders(media.select(*_COLUMNS), folders)
+
+
+def folders_of(media: DataFrame) -> dict[str, str]:
+    """The folder of each kind of media, with a slash at its end."""
+    return media.schema["source_type"].metadata["folders"]
+
+
+def of_kind(media: DataFrame, source_type: str) -> DataFrame:
+    """The files in one kind's folder, by a test of the path that reaches a table's scan."""
+    folder = folders_of(media).get(source_type, "")
+    return media.where(f"startswith(file_path, {quote(folder)}) AND source_type = {quote(source_type)}")
 
 
 def list_media(
@@ -88,15 +92,24 @@ def list_media(
 
     A dot that starts a name begins no extension.
     """
-    return media.where("NOT contains(source_id, '/')").where(
-        _is_of_kind("substring(source_id, 2)", extensions)
-    )
+    return media.where(_is_listed(extensions))
+
+
+def with_skip_reason(media: DataFrame) -> DataFrame:
+    """Add ``skipped``, the reason why a run does not open a file, and blank such files' content."""
+    reason = f"""CASE
+        WHEN source_type IS NULL OR contains(source_id, '/') THEN 'folder'
+        WHEN NOT ({_is_listed(DETECTED_EXTENSIONS)}) THEN 'extension'
+        WHEN size_bytes = 0 THEN 'empty'
+    END"""
+    return derive(derive(media, skipped=reason), content="IF(skipped IS NULL, content, X'')")
 
 
 def media_listing(media: DataFrame) -> DataFrame:
     """The names and sizes of the files in ``list_media``, by path."""
     # A sort samples its input first. Behind a shuffle, that does not read the contents again.
-    return list_media(media).drop("content").hint("rebalance", "file_path").orderBy("file_path")
+    listed = list_media(media).drop("modified_at", "content")
+    return listed.hint("rebalance", "file_path").orderBy("file_path")
 
 
 def media_inventory(media: DataFrame) -> DataFrame:
@@ -125,6 +138,53 @@ def first_files(media: DataFrame, source_type: str, count: int) -> list[str]:
     return [row.file_path for row in picked]
 
 
+def _knowing_folders(media: DataFrame, folders: Mapping[str, str]) -> DataFrame:
+    return media.withMetadata("source_type", {"folders": {kind: f"{f}/" for kind, f in folders.items()}})
+
+
+def _listing(kind: str, folder: str) -> pa.Table:
+    files = list_files(folder)
+    names = pc.utf8_slice_codeunits(files["file_path"], len(folder) + 1)
+    return files.append_column("source_type", pa.repeat(kind, len(files))).append_column("source_id", names)
+
+
+def _decoded_jpeg(listed: DataFrame, folder: str) -> DataFrame:
+    """The JPEG files of a folder, decoded by Spark's image source.
+
+    That source refuses names which begin with a dot or an underscore. It gets copies of those, with
+    their time of change in front.
+    """
+    spark = listed.sparkSession
+
+    def scan(source: str, name: str, modified_at: str) -> DataFrame:
+        images = spark.read.load(source, "image", pathGlobFilter="*.[jJ][pP]*[gG]", recursiveFileLookup=True)
+        images = derive(images, inside=f"substring({unquoted('_metadata.file_path')}, {len(source) + 2})")
+        path = f"concat({quote(folder)}, '/', {name})"
+        return images.selectExpr(path, "'image'", name, "_metadata.file_size", modified_at, _DECODED)
+
+    decoded = scan(folder, "inside", "_metadata.file_modification_time")
+    refused = listed.where("source_id RLIKE '^[._]'")
+    if not refused.isEmpty():
+        copies = filesystem.absolute(spark, scratch_folder(spark, "jpeg"))
+
+        def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            files = TaskFiles(copies)
+            for batch in batches:
+                for path, name in zip(*batch.to_pydict().values()):
+                    files.write(name, [read_file(path)])
+                yield batch
+
+        named = refused.selectExpr("file_path", "printf('%016d%s', unix_millis(modified_at), source_id)")
+        named.mapInArrow(copy, named.schema).count()
+        modified_at = "timestamp_millis(bigint(left(inside, 16)))"
+        decoded = decoded.union(scan(copies, "substring(inside, 17)", modified_at))
+    return decoded.toDF(*_COLUMNS)
+
+
+def _is_listed(extensions: Mapping[str, Sequence[str]]) -> str:
+    return f"NOT contains(source_id, '/') AND ({_is_of_kind('substring(source_id, 2)', extensions)})"
+
+
 def _is_of_kind(name: str, extensions: Mapping[str, Sequence[str]]) -> str:
     return " OR ".join(
         f"(source_type = {quote(kind)} AND {has_extension(name, endings)})"

@@ -2,7 +2,9 @@
 
 import ast
 from collections.abc import Mapping
+from dataclasses import replace
 from functools import partial
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,11 +19,13 @@ MAX_NETWORK_BYTES = 1024**3
 
 
 def open_model(spark: SparkSession, path: str, min_confidence: float = MIN_CONFIDENCE) -> Detector:
-    """The detector in an ``.onnx`` network file or a Parquet table of key colours."""
+    """The detector in an ``.onnx`` network file or a Parquet table of key colours, named after it."""
     filesystem.require(spark, path, "model")
     if path.lower().endswith(".onnx"):
-        return network_detector(spark, path, min_confidence)
-    return color_key_detector(spark.read.parquet(path))
+        detector = network_detector(spark, path, min_confidence)
+    else:
+        detector = color_key_detector(spark.read.parquet(path))
+    return replace(detector, name=PurePosixPath(path).stem)
 
 
 def color_key_detector(classes: DataFrame) -> Detector:

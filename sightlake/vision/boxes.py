@@ -1,7 +1,5 @@
 """Measuring, outlining and thinning out boxes."""
 
-from collections.abc import Sequence
-
 import numpy as np
 
 # Annotations are pure green, and outlines two pixels thick.
@@ -9,29 +7,49 @@ INK = (0, 255, 0)
 OUTLINE_WIDTH = 2
 
 
-def covered(picture: np.ndarray, corners: Sequence[int]) -> np.ndarray:
-    """A view of the pixels from the top left corner up to but excluding the bottom right one."""
-    left, top, right, bottom = (max(corner, 0) for corner in corners)
-    return picture[top:bottom, left:right]
+def mean_colors(picture: np.ndarray, corners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pixels that each box covers, and their mean red, green and blue; NaN if there are none.
+
+    A box reaches from its top left corner up to but excluding its bottom right one. All boxes are
+    read from one summed-area table, which has lines only where some box has an edge.
+    """
+    inside = _inside(picture, corners)
+    (columns, rows), (left, top, right, bottom) = _grid(picture, inside)
+    cells = np.add.reduceat(np.add.reduceat(picture, rows[:-1], dtype=np.int64), columns[:-1], axis=1)
+    table = np.zeros((len(rows), len(columns), 3), np.int64)
+    table[1:, 1:] = cells.cumsum(axis=0).cumsum(axis=1)
+    sums = table[bottom, right] - table[top, right] - table[bottom, left] + table[top, left]
+    counts = (inside[:, 2:] - inside[:, :2]).prod(axis=1)
+    return counts, sums[:, ::-1] / np.where(counts, counts, np.nan)[:, None]
+
+
+def outlined(picture: np.ndarray, corners: np.ndarray) -> np.ndarray:
+    """The picture with the outermost pixels of each box inked; the given one is not changed."""
+    if not len(corners):
+        return picture
+    outer = _inside(picture, corners)
+    inner = _inside(picture, outer + np.array([1, 1, -1, -1]) * OUTLINE_WIDTH)
+    (columns, rows), (left, top, right, bottom) = _grid(picture, np.concatenate([outer, inner]))
+    # A cell is inked if more boxes than interiors cover it.
+    signs, steps = np.repeat([1, -1], len(corners)), np.zeros((len(rows), len(columns)), np.int64)
+    np.add.at(steps, ([top, bottom, top, bottom], [left, right, right, left]), [signs, signs, -signs, -signs])
+    is_inked = steps.cumsum(axis=0).cumsum(axis=1)[:-1, :-1] > 0
+    inked = picture.copy()
+    inked[is_inked.repeat(np.diff(rows), axis=0).repeat(np.diff(columns), axis=1)] = INK
+    return inked
 
 
-def mean_color(picture: np.ndarray, corners: Sequence[int]) -> dict[str, float | None]:
-    """The mean of each channel over a box, or nulls if the box covers no pixel."""
-    patch = covered(picture, corners)
-    count = patch.shape[0] * patch.shape[1]
-    sums = patch.sum(axis=0, dtype=np.int64).sum(axis=0).tolist()
-    blue, green, red = (total / count if count else None for total in sums)
-    return {"mean_r": red, "mean_g": green, "mean_b": blue}
+def _inside(picture: np.ndarray, corners: np.ndarray) -> np.ndarray:
+    """Whole-numbered corners moved into the picture; a reversed box becomes an empty one."""
+    inside = np.clip(corners, 0, picture.shape[1::-1] * 2).astype(np.int64)
+    inside[:, 2:] = np.maximum(inside[:, 2:], inside[:, :2])
+    return inside
 
 
-def outlined(picture: np.ndarray, boxes: Sequence[Sequence[int]]) -> np.ndarray:
-    """A copy of the picture with the outermost pixels of each box inked."""
-    copy = picture.copy()
-    for corners in boxes:
-        patch = covered(copy, corners)
-        patch[:OUTLINE_WIDTH] = patch[-OUTLINE_WIDTH:] = INK
-        patch[:, :OUTLINE_WIDTH] = patch[:, -OUTLINE_WIDTH:] = INK
-    return copy
+def _grid(picture: np.ndarray, corners: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """The x and y at which the picture or a box has an edge, and each corner as an index into them."""
+    lines = [np.union1d(corners[:, axis::2], (0, picture.shape[1 - axis])) for axis in (0, 1)]
+    return lines, [lines[side % 2].searchsorted(corners[:, side]) for side in range(4)]
 
 
 def find_suppressors(groups: np.ndarray, corners: np.ndarray, max_overlap: float) -> np.ndarray:

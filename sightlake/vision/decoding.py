@@ -1,7 +1,7 @@
 """Turning file contents into pictures. The content tells the format, not the name.
 
 PNG, uncompressed BMP and uncompressed AVI need nothing but NumPy. Other formats go to the decoders
-that the user supplies, such as those of ``sightlake.vision.opencv``.
+that the user supplies.
 """
 
 import io
@@ -10,14 +10,26 @@ import zlib
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import suppress
 from dataclasses import dataclass
-from typing import BinaryIO
+from typing import BinaryIO, NamedTuple
 
 import numpy as np
 
+
+class Video(NamedTuple):
+    """A video's rate, its pictures, and how many of them it announces; 0 stands for unknown."""
+
+    fps: float
+    pictures: Iterable[np.ndarray]
+    announced: int = 0
+
+
+class UnreadableError(ValueError):
+    """No decoder could read a file; the message says what stopped the last one."""
+
+
 # For content that it cannot read, a decoder returns None or raises ValueError. An OSError fails the
 # task instead, so that a storage fault is retried and never taken for the end of a video. A video
-# comes as a seekable file, as it may not fit in memory, and is returned as its rate and pictures.
-Video = tuple[float, Iterable[np.ndarray]]
+# comes as a seekable file, as it may not fit in memory.
 ImageDecoder = Callable[[bytes], np.ndarray | None]
 VideoDecoder = Callable[[BinaryIO], Video | None]
 
@@ -33,6 +45,9 @@ _PNG_INDEXED = 3
 _INTERLACE_PASSES = (
     (0, 0, 8, 8), (0, 4, 8, 8), (4, 0, 8, 4), (0, 2, 4, 4), (2, 0, 4, 2), (0, 1, 2, 2), (1, 0, 2, 1)
 )
+# The compression codes of bitmaps that state their red, green and blue masks, and those of others.
+_BIT_FIELDS = (3, 6)
+_PLAIN_MASKS = {16: (0x7C00, 0x03E0, 0x001F), 32: (0xFF0000, 0x00FF00, 0x0000FF)}
 # A frame's pixels must fit one binary value of at most 2 GB.
 _MAX_PIXELS = 2**31 // 3
 _DAMAGE = (ValueError, LookupError, OverflowError, struct.error, zlib.error)
@@ -49,27 +64,29 @@ class Decoders:
     other_videos: VideoDecoder | None = None
     built_in: bool = True
 
-    def image(self, content: bytes) -> np.ndarray | None:
-        """The picture in an image file, or None if it is unreadable."""
-        for decode in self._candidates(_read_image, self.other_images) if content else []:
-            with suppress(*_DAMAGE):
-                return decode(content)
-        return None
+    def image(self, content: bytes) -> np.ndarray:
+        """The picture in an image file, or an ``UnreadableError``."""
+        return self._decoded(_read_image, self.other_images, lambda decode: decode(content))
 
-    def video(self, file: BinaryIO) -> Video | None:
-        """A video's rate, 0 if unknown, and its frames up to the first damaged one.
+    def video(self, file: BinaryIO) -> Video:
+        """A video with its frames up to the first damaged one, or an ``UnreadableError``."""
 
-        None if the file does not open.
-        """
-        for decode in self._candidates(_read_avi, self.other_videos):
+        def from_start(decode: VideoDecoder) -> Video | None:
             file.seek(0)
-            with suppress(*_DAMAGE):
-                video = decode(file)
-                return video and (video[0], _until_damage(video[1]))
-        return None
+            return decode(file)
 
-    def _candidates(self, own: Callable, supplied: Callable | None) -> list[Callable]:
-        return [decode for decode in (own if self.built_in else None, supplied) if decode]
+        video = Video(*self._decoded(_read_avi, self.other_videos, from_start))
+        return video._replace(pictures=_until_damage(video.pictures))
+
+    def _decoded(self, own: Callable, supplied: Callable | None, attempt: Callable):
+        complaint = "No decoder knows the format"
+        for decode in filter(None, (own if self.built_in else None, supplied)):
+            try:
+                if (decoded := attempt(decode)) is not None:
+                    return decoded
+            except _DAMAGE as error:
+                complaint = str(error)
+        raise UnreadableError(complaint)
 
 
 def _until_damage(pictures: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
@@ -97,8 +114,10 @@ def _read_png(content: bytes) -> np.ndarray:
         start = end + 4
 
     width, height, depth, color_type, interlaced = struct.unpack(">IIBBxxB", chunks[b"IHDR"][0])
-    if depth not in (1, 2, 4, 8, 16) or not 0 < width * height <= _MAX_PIXELS:
+    if depth not in (1, 2, 4, 8, 16) or not width * height:
         raise ValueError("Impossible PNG header")
+    if width * height > _MAX_PIXELS:
+        raise ValueError(f"{width} by {height} pixels are too many for one Spark value")
     channels, order = _PNG_LAYOUTS[color_type]
     most_needed = height * (2 * width * channels + 8)
     data = io.BytesIO(zlib.decompressobj().decompress(b"".join(chunks[b"IDAT"]), most_needed))
@@ -124,8 +143,7 @@ def _read_png_pass(
     packed = _unfiltered(lines[:, 0], deltas)
     if depth >= 8:
         return packed[:, :, :: depth // 8]
-    samples = packed >> np.arange(8 - depth, -1, -depth) & 2**depth - 1
-    return samples.reshape(rows, -1, 1)[:, :columns]
+    return _unpacked(packed[:, :, 0], depth)[:, :columns, None]
 
 
 def _unfiltered(filters: np.ndarray, deltas: np.ndarray) -> np.ndarray:
@@ -155,25 +173,43 @@ def _read_bmp(content: bytes) -> np.ndarray:
     signature, start = struct.unpack_from("<2s8xI", content)
     if signature != b"BM":
         raise ValueError("Not a BMP file")
-    return _bitmap_reader(content[14:34])(content[start:])
+    return _bitmap_reader(content[14:start])(content[start:])
 
 
 def _bitmap_reader(header: bytes) -> Callable[[bytes], np.ndarray]:
     """A reader for the padded rows that a Windows bitmap header describes, in BMP and AVI alike."""
-    width, height, bits, compression = struct.unpack_from("<4xii2xHI", header)
-    if width <= 0 or height == 0 or bits not in (24, 32) or compression:
-        raise ValueError("Not an uncompressed true-colour bitmap")
-    used, rows = width * bits // 8, abs(height)
-    stride = -(-used // 4) * 4
+    width, height, bits = struct.unpack_from("<4xii2xH", header)
+    if width <= 0 or height == 0:
+        raise ValueError("Impossible bitmap header")
+    colors, rows, stride = _bitmap_colors(header), abs(height), -(-width * bits // 32) * 4
 
     def read(data: bytes) -> np.ndarray:
-        lines = np.frombuffer(data, np.uint8, rows * stride).reshape(rows, stride)
-        picture = lines[:, :used].reshape(rows, width, -1)[:, :, :3]
+        picture = colors(np.frombuffer(data, np.uint8, rows * stride).reshape(rows, stride))[:, :width]
         return picture[::-1] if height > 0 else picture
 
     return read
 
 
+def _bitmap_colors(header: bytes) -> Callable[[np.ndarray], np.ndarray]:
+    """The way from a bitmap's lines of bytes to colours: by a palette, directly, or by bit fields."""
+    size, bits, compression = struct.unpack_from("<I10xHI", header)
+    if bits in (1, 4, 8) and not compression:
+        palette = np.frombuffer(header[size:].ljust(1024, b"\0"), np.uint8, 1024).reshape(256, 4)
+        return lambda lines: palette[_unpacked(lines, bits), :3]
+    if bits == 24 and not compression:
+        return lambda lines: lines[:, : lines.shape[1] // 3 * 3].reshape(len(lines), -1, 3)
+    if bits not in _PLAIN_MASKS or compression not in (0, *_BIT_FIELDS):
+        raise ValueError("Not an uncompressed bitmap")
+    masks = np.array(struct.unpack_from("<3I", header, 40) if compression else _PLAIN_MASKS[bits])[::-1]
+    steps = 255 / np.maximum(masks, 1)
+    return lambda lines: np.rint((lines.view(f"<u{bits // 8}")[:, :, None] & masks) * steps).astype(np.uint8)
+
+
+def _unpacked(lines: np.ndarray, depth: int) -> np.ndarray:
+    """Lines of bytes as lines of their samples of up to eight bits."""
+    return (lines[:, :, None] >> np.arange(8 - depth, -1, -depth) & 2**depth - 1).reshape(len(lines), -1)
+
+
 def _read_avi(file: BinaryIO) -> Video:
     if struct.unpack("4s4x4s", file.read(12)) != (b"RIFF", b"AVI "):
         raise ValueError("Not an AVI file")
@@ -181,12 +217,12 @@ def _read_avi(file: BinaryIO) -> Video:
     streams = []
     for kind, body in chunks:
         if kind == b"strh":
-            streams.append(struct.unpack_from("<4s16xII", body))
+            streams.append(struct.unpack_from("<4s16xII4xI", body))
         elif kind == b"strf" and streams[-1][0] == b"vids":
-            _, scale, rate = streams[-1]
+            _, scale, rate, length = streams[-1]
             names = [b"%02dd%c" % (len(streams) - 1, ending) for ending in b"bc"]
             frames = (data for name, data in chunks if name in names)
-            return rate / scale if scale else 0.0, map(_bitmap_reader(body), frames)
+            return Video(rate / scale if scale else 0.0, map(_bitmap_reader(body), frames), length)
     raise ValueError("No video stream")
 
 

@@ -8,6 +8,7 @@ import numpy as np
 # A class id, a confidence, and the left, top, right and bottom edge in pixels.
 RawBox = tuple[int, float, float, float, float, float]
 Predictor = Callable[[np.ndarray], Iterable[RawBox]]
+BatchPredictor = Callable[[list[np.ndarray]], Iterable[Iterable[RawBox]]]
 
 
 @dataclass(frozen=True)
@@ -15,11 +16,15 @@ class Detector:
     """A model that can be sent to the executors.
 
     ``load`` is called once per task and returns the function that finds the boxes in a picture.
-    Heavy weights belong in a broadcast variable or a shared file that ``load`` opens.
+    With a ``batch_size`` that function instead takes a list of up to so many pictures and returns
+    the boxes of each. Heavy weights belong in a broadcast variable or a shared file that ``load``
+    opens. ``name`` identifies the model in run reports.
     """
 
-    load: Callable[[], Predictor]
+    load: Callable[[], Predictor | BatchPredictor]
     class_names: Mapping[int, str]
+    batch_size: int | None = None
+    name: str = "unnamed"
 
 
 def color_key_predictor(keys: Mapping[int, tuple[int, int, int]]) -> Predictor:

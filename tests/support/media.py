@@ -79,7 +79,7 @@ def avi(pictures, rate=25, scale=1):
     def chunk(name, body):
         return name + struct.pack("<I", len(body)) + body + bytes(len(body) % 2)
 
-    stream = chunk(b"strh", struct.pack("<8s12xII28x", b"vidsDIB ", scale, rate))
+    stream = chunk(b"strh", struct.pack("<8s12xII4xI20x", b"vidsDIB ", scale, rate, len(pictures)))
     stream += chunk(b"strf", _bitmap(pictures[0])[0])
     header = chunk(b"LIST", b"hdrl" + chunk(b"avih", bytes(56)) + chunk(b"LIST", b"strl" + stream))
     frames = b"".join(chunk(b"00db", _bitmap(picture)[1]) for picture in pictures)

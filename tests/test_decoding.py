@@ -1,16 +1,16 @@
 """The built-in decoders, on files that the test writes."""
 
-import sys
+import struct
+import zlib
+from contextlib import suppress
 from io import BytesIO
-from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from sightlake.vision.decoding import Decoders
-from sightlake.vision.opencv import OPENCV_DECODERS
+from sightlake.vision.decoding import Decoders, UnreadableError
 from tests.support import media
 
 NOISE = np.random.default_rng(0).integers(0, 256, (7, 5, 3), np.uint8)
@@ -38,10 +38,41 @@ def test_bmp(top_down):
     assert Decoders().image(media.bmp(NOISE, top_down)).tolist() == NOISE.tolist()
 
 
+@pytest.mark.parametrize("kind", ["BYTE_GRAY", "BYTE_INDEXED", "BYTE_BINARY", "USHORT_565_RGB", "INT_RGB"])
+def test_bmp_as_the_jvm_writes_it(spark, tmp_path, kind):
+    images, image_io = spark._jvm.java.awt.image.BufferedImage, spark._jvm.javax.imageio.ImageIO
+    levels = [[0, 255, 255], [255, 0, 0]] if kind.endswith(("GRAY", "BINARY")) else None
+    colors = np.repeat(levels, 3).reshape(2, 3, 3) if levels else 255 * np.uint8([np.eye(3), 1 - np.eye(3)])
+    image = images(3, 2, getattr(images, f"TYPE_{kind}"))
+    for y, x in np.ndindex(2, 3):
+        image.setRGB(x, y, int.from_bytes([*colors[y, x].tolist(), 255], "little", signed=True))
+    assert image_io.write(image, "bmp", spark._jvm.java.io.File(f"{tmp_path}/a.bmp"))
+    assert Decoders().image((tmp_path / "a.bmp").read_bytes()).tolist() == colors.tolist()
+
+
+def test_bmp_with_alpha_in_bit_fields(spark, tmp_path):
+    masks = (0xFF, 0xFF00, 0xFF0000, 0xFF000000)
+    header = struct.pack("<IiiHHII16x4I4s48x", 108, 5, -7, 1, 32, 3, 140, *masks, b"BGRs")
+    data = np.dstack([NOISE[:, :, ::-1], NOISE[:, :, 0]]).tobytes()
+    (tmp_path / "a.bmp").write_bytes(content := b"BM" + struct.pack("<I4xI", 262, 122) + header + data)
+    assert Decoders().image(content).tolist() == NOISE.tolist()
+    by_jvm = spark._jvm.javax.imageio.ImageIO.read(spark._jvm.java.io.File(f"{tmp_path}/a.bmp"))
+    assert (by_jvm.getRGB(1, 2) & 0xFFFFFF).to_bytes(3, "little") == NOISE[2, 1].tobytes()
+
+
+def test_a_picture_too_large_for_spark_is_named_as_such():
+    header = b"IHDR" + struct.pack(">IIBB3x", 40_000, 40_000, 8, 2)
+    content = media.png(NOISE)
+    with pytest.raises(UnreadableError, match="40000 by 40000 pixels are too many"):
+        Decoders().image(content[:12] + header + zlib.crc32(header).to_bytes(4) + content[33:])
+
+
 @pytest.mark.parametrize("write", [media.png, media.bmp])
 def test_an_image_cut_off_anywhere_is_unreadable(write):
     content = write(NOISE)
-    assert all(Decoders().image(content[:end]) is None for end in range(len(content)))
+    for end in range(len(content)):
+        with pytest.raises(UnreadableError):
+            Decoders().image(content[:end])
 
 
 def test_a_video_cut_off_anywhere_keeps_its_complete_frames():
@@ -49,19 +80,23 @@ def test_a_video_cut_off_anywhere_keeps_its_complete_frames():
     content = media.avi(pictures, 30_000, 1001)
     frame_bytes = len(content) - len(media.avi(pictures[1:]))
     for missing in range(len(content)):
-        fps, frames = Decoders().video(BytesIO(content[: len(content) - missing])) or (30_000 / 1001, [])
+        fps, frames = 30_000 / 1001, []
+        with suppress(UnreadableError):
+            fps, frames, _ = Decoders().video(BytesIO(content[: len(content) - missing]))
         complete = max(0, 4 + -missing // frame_bytes)
         assert fps == 30_000 / 1001 and np.array_equal(list(frames), pictures[:complete])
 
 
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.sampled_from([media.png(NOISE), media.bmp(NOISE), media.avi([NOISE] * 2)]), st.data())
-def test_damage_never_raises(content, data):
+def test_damage_raises_nothing_else(content, data):
     # The damage is made up for the test: a few bytes are overwritten at random.
     at, junk = data.draw(st.integers(0, len(content))), data.draw(st.binary(max_size=4))
     damaged = content[:at] + junk + content[at + len(junk) :]
-    Decoders().image(damaged)
-    list((Decoders().video(BytesIO(damaged)) or (0, []))[1])
+    with suppress(UnreadableError):
+        Decoders().image(damaged)
+    with suppress(UnreadableError):
+        list(Decoders().video(BytesIO(damaged)).pictures)
 
 
 def test_a_supplied_decoder_gets_the_rest_and_may_refuse_it():
@@ -71,7 +106,8 @@ def test_a_supplied_decoder_gets_the_rest_and_may_refuse_it():
 
     decoders = Decoders(lambda content: next(picky(content)), lambda file: (5, picky(file.read())))
     assert [len(decoders.image(content)) for content in (media.png(NOISE), b"2")] == [7, 2]
-    assert decoders.image(b"no number") is None
+    with pytest.raises(UnreadableError, match="no number"):
+        decoders.image(b"no number")
     assert len(list(decoders.video(BytesIO(b"2"))[1])) == 1
 
 
@@ -84,22 +120,3 @@ def test_a_storage_fault_is_not_taken_for_the_end_of_a_video():
 
     with pytest.raises(ConnectionResetError):
         list(Decoders().video(Unreliable(media.avi([NOISE] * 9)))[1])
-
-
-def test_opencv_decoders_with_a_stand_in_for_the_library(monkeypatch):
-    readings = iter([(True, NOISE), (False, None)])
-    capture = SimpleNamespace(
-        isOpened=lambda: True, get=lambda _: 12.5, read=readings.__next__, release=lambda: None
-    )
-    stand_in = SimpleNamespace(
-        IMREAD_COLOR=1,
-        CAP_FFMPEG=1900,
-        CAP_PROP_FPS=5,
-        imdecode=lambda *_: NOISE[:1],
-        VideoCapture=lambda *_: capture,
-    )
-    monkeypatch.setitem(sys.modules, "cv2", stand_in)
-    assert OPENCV_DECODERS.image(b"") is None
-    assert len(OPENCV_DECODERS.image(b"other")) == 1
-    fps, frames = OPENCV_DECODERS.video(BytesIO(b"other"))
-    assert (fps, len(list(frames))) == (12.5, 1)

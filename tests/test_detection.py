@@ -44,12 +44,25 @@ def test_folders_keep_their_file_names(spark, tmp_path):
     assert values(media_inventory(found), "source_type", "files") == [("image", 5), ("video", 0)]
 
 
-def test_files_that_are_not_listed_are_not_opened(spark, tmp_path, configured):
-    # Spark fails on opening a file longer than this.
-    configured({"spark.sql.sources.binaryFile.maxLength": "5000"})
-    others = dict.fromkeys(["images/archive.zip", "images/old/b.png", "videos/old/c.avi"], bytes(9000))
-    found = folders(spark, tmp_path, {"images/a.png": media.png(CARRIER), **others})
-    assert values(frames.decode_media(list_media(found)), "source_id") == ["a.png"]
+def test_no_name_hides_a_file_and_a_run_saves_what_it_skips(spark, tmp_path, settings, caplog):
+    readable = dict.fromkeys(["_DSC0001.png", "_DSC0002.JPG", ".h.png"], media.png(CARRIER))
+    others = {"empty.png": b"", "empty.jpg": b"", "junk.png": b"?", "archive.zip": b"?", "old/b.png": b"?"}
+    media.write_files(tmp_path / "images", readable | others)
+    found = folders(spark, tmp_path, {})
+    assert values(list_media(found), "source_id") == sorted([*readable, *list(others)[:3]])
+
+    run = classify_media(found, settings, str(tmp_path / "staging"))
+    assert values(run.summary.where("scope = 'source' AND detections = 2"), "source_id") == sorted(readable)
+    saved = spark.read.parquet(f"{tmp_path}/staging/_runs/*/skipped").collect()
+    assert {row.file_path.removeprefix(f"file:{tmp_path}/"): row.reason for row in saved} == {
+        "images/empty.png": "empty",
+        "images/empty.jpg": "empty",
+        "images/junk.png": "unreadable",
+        "images/archive.zip": "extension",
+        "images/old/b.png": "folder",
+        "videos/": "missing_folder",
+    }
+    assert "junk.png" in caplog.text and "videos/ is missing" in caplog.text
 
 
 def test_jpeg_in_a_folder_needs_no_decoder(spark, tmp_path):
@@ -69,7 +82,7 @@ def test_runs_replace_or_append_and_report_their_files(spark, tmp_path, settings
         "videos/walk.avi": media.avi(media.walking_person(7)),
     }
     found, staging = folders(spark, tmp_path, files), str(tmp_path / "staging")
-    summary = classify_media(found, replace(settings, min_confidence=1), staging, mode="images")
+    summary = classify_media(found, replace(settings, min_confidence=1), staging, mode="images").summary
     kinds = summary.where("scope = 'kind'")
     assert values(kinds, "source_type", "files", "detections") == [("image", 2, 1), ("video", 0, 0)]
 
@@ -90,15 +103,12 @@ def test_a_later_run_replaces_the_annotations_of_its_sources(spark, tmp_path, se
     ]
 
 
-def test_a_long_video_is_streamed_to_several_tasks(spark, tmp_path, settings, configured, monkeypatch):
+def test_a_long_video_is_streamed_to_several_tasks(spark, tmp_path, settings, configured):
     configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     files = {"videos/50%20 #é?.avi": media.avi(media.walking_person(1100)), "videos/junk.avi": b"no video"}
-    whole = detection.detect_media(folders(spark, tmp_path, files), settings.detector, draw=True)
-
-    monkeypatch.setattr("sightlake.sources.media.LONG_VIDEO_BYTES", 1)
-    unread = folders(spark, tmp_path, {})
-    assert unread.where("content IS NULL").count() == 2
-    spread = detection.detect_media(unread, settings.detector, draw=True, long_video_bytes=1)
+    found = folders(spark, tmp_path, files)
+    whole = detection.detect_media(found, settings.detector, draw=True)
+    spread = detection.detect_media(found, settings.detector, draw=True, long_video_bytes=1)
     assert sorted(dicts(spread), key=str) == sorted(dicts(whole), key=str)
     assert len(set(values(spread.selectExpr("spark_partition_id() AS task"), "task"))) > 2
 
@@ -114,6 +124,17 @@ def test_any_detector_can_be_supplied(spark):
     ]
 
 
+def test_a_detector_can_take_several_frames_per_call(spark):
+    def predict(pictures):
+        return [[(len(pictures), 1.0, 0, 0, picture.shape[1], 1)] for picture in pictures]
+
+    received = [media.camera_frame(n, n, media.scene(width=n)) for n in range(1, 6)]
+    detector = Detector(lambda: predict, {}, batch_size=3)
+    detected = detection.detect_frames(frame(spark, received, CAMERA_SCHEMA).coalesce(1), detector)
+    found = values(detection.explode_boxes(detected), "frame_id", "x2", "class_id")
+    assert found == [(1, 1, 3), (2, 2, 3), (3, 3, 3), (4, 4, 2), (5, 5, 2)]
+
+
 def test_decoders_can_be_supplied(spark, tmp_path):
     decoders = Decoders(
         other_images=lambda content: np.zeros((len(content), 2, 3), np.uint8),

@@ -1,92 +1,39 @@
-"""Annotated media as files that people can open."""
+"""Annotated media as files, written with codecs that the test supplies."""
 
 from pathlib import Path
 
 import numpy as np
-import pytest
 
 from sightlake.plans.classify import search_media
-from sightlake.plans.export import export_media
-from sightlake.queries import pictures
+from sightlake.plans.export import Encoders, export_media
 from sightlake.sources.annotations import as_output
 from sightlake.sources.media import media_from_folders
-from sightlake.vision.decoding import Decoders
-from sightlake.vision.encoding import encode_mp4, encode_png
-from sightlake.vision.lettering import text_mask, write_caption
 from tests.support import media
 from tests.support.compare import dicts
-from tests.support.mp4 import read_mp4
 
 
-def test_png_is_read_by_the_jvm(spark, tmp_path):
-    picture = np.random.default_rng(0).integers(0, 256, (5, 7, 3), np.uint8)
-    (tmp_path / "a.png").write_bytes(encode_png(picture))
-    assert spark.read.load(str(tmp_path), "image").first().image.data == picture.tobytes()
+def test_each_source_becomes_one_file_at_its_own_size(spark, tmp_path, settings):
+    def mark(picture, text, x, y):
+        picture[y, x] = len(text)
 
-
-@pytest.mark.parametrize(("width", "height"), [(32, 16), (21, 35)])
-def test_mp4_gives_its_pictures_back(width, height):
-    noise = np.random.default_rng(1).integers(0, 256, (18, 18, 16, 3), np.uint8)
-    noise[0], noise[1] = 0, 255
-    frames = noise.repeat(2, axis=1).repeat(2, axis=2)[:, :height, :width]
-    fps, decoded = read_mp4(b"".join(encode_mp4(iter(frames), 30_000 / 1001)))
-    assert fps == 30_000 / 1001
-    assert np.abs(np.array(decoded)[:, :height, :width] - frames).max() < 2
-
-
-def test_captions_are_legible_and_stay_in_view():
-    assert ["".join(" #"[dot] for dot in row).rstrip() for row in text_mask("ñ1")] == [
-        "",
-        " #   #   #",
-        " #   #  ##",
-        " ##  #   #",
-        " # # #   #",
-        " #  ##   #",
-        " #   #   #",
-        " #   #  ###",
-        "",
-    ]
-    picture = media.scene()
-    write_caption(picture, "ñ1", 900, 900)
-    assert (picture[-9:, -13:, 1] == 255 * text_mask("N1")).all()
-
-
-def test_export_keeps_equal_stems_apart_and_splits_long_videos(spark, tmp_path, settings):
-    wide = media.scene((media.PERSON, (10, 40, 30, 70)), width=200, height=80)
+    raw = Encoders(lambda picture, name: picture.tobytes(), lambda frames, fps: map(bytes, frames), mark)
     files = {
-        "images/gate.png": media.png(wide),
-        "images/gate.bmp": media.bmp(media.scene()),
+        "images/gate.png": media.png(media.walking_person(1)[0]),
         "videos/walk.avi": media.avi(media.walking_person(16), rate=12),
         "videos/walk.mov": media.avi([media.scene()]),
     }
     media.write_files(tmp_path, files)
     found = media_from_folders(spark, str(tmp_path / "images"), str(tmp_path / "videos"))
     out = tmp_path / "for people"
-    export_media(as_output(search_media(found, settings, draw=True), 5), str(out), frames_per_file=3)
+    manifest = dicts(export_media(as_output(search_media(found, settings, draw=True), 5), str(out), raw))
 
-    assert sorted(str(path.relative_to(out)) for path in out.glob("*s/**/*.*")) == [
-        "images/bmp/gate.png",
-        "images/png/gate.png",
-        "videos/avi/annotated_walk.mp4",
-        "videos/avi/part-0002/annotated_walk.mp4",
-        "videos/mov/annotated_walk.mp4",
-    ]
-    gate = Decoders().image((out / "images/png/gate.png").read_bytes())
-    assert gate[40, 10:30].tolist() == [[0, 255, 0]] * 20
-    assert (gate[23:32, 10:77, 1] == 255 * text_mask("person 1.00")).all()
-
-    fps, frames = read_mp4((out / "videos/avi/annotated_walk.mp4").read_bytes())
-    left_edges = [int(np.argmax(picture[50, :, 1] > 150)) // 5 for picture in frames]
-    assert fps == 12 and left_edges == pytest.approx([0, 5, 10], abs=1)
-
-
-def test_the_export_of_the_test_tables_holds_every_frame(spark, small_dir):
-    manifest = dicts(pictures.export_annotated_media(spark, small_dir))
-    for entry in manifest:
-        content = Path(entry["file_path"].removeprefix("file:")).read_bytes()
-        is_image = entry["source_type"] == "image"
-        frames = [Decoders().image(content)] if is_image else read_mp4(content)[1]
-        assert (len(content), len(frames)) == (entry["size_bytes"], entry["frames"])
-    stored = dicts(pictures.annotated_media_frames(spark, small_dir))
-    assert sum(entry["frames"] for entry in manifest) == len(stored)
-    assert sum(entry["boxes"] for entry in manifest) == sum(row["box_count"] for row in stored)
+    written = {
+        str(Path(entry["file_path"].removeprefix("file:")).relative_to(out)): entry for entry in manifest
+    }
+    assert {name: (entry["fps"], entry["frames"], entry["boxes"]) for name, entry in written.items()} == {
+        "images/png/gate.png": (0, 1, 1),
+        "videos/avi/annotated_walk.mp4": (12, 4, 4),
+        "videos/mov/annotated_walk.mp4": (25, 1, 0),
+    }
+    walk = np.fromfile(out / "videos/avi/annotated_walk.mp4", np.uint8).reshape(4, 22, 30, 3)
+    assert np.argwhere(walk[..., 0] == len("person 1.00")).tolist() == [[n, 20, 5 * n] for n in range(4)]

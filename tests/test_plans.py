@@ -6,7 +6,8 @@ from types import SimpleNamespace
 import pytest
 
 from sightlake import runtime
-from sightlake.queries import boxes, detections, pictures, sales, staging
+from sightlake.plans.classify import search_media
+from sightlake.queries import boxes, detections, pictures, sales, staging, workspace
 
 # The JVM does not compile methods with more bytecode than this.
 LONGEST_COMPILED_METHOD = 8000
@@ -60,7 +61,23 @@ def test_filters_and_columns_reach_the_scan(plan):
 
 
 def test_pixels_are_never_broadcast(plan):
-    assert "Broadcast" not in plan(pictures.box_mean_color)
+    joins = re.findall(r"\w+Join .*", plan(pictures.box_mean_color))
+    assert [join.split()[0] for join in joins if "Inner" in join] == ["SortMergeJoin"]
+    assert all("LeftOuter, BuildRight" in join for join in joins if "Broadcast" in join)
+
+
+def test_labels_stay_in_the_jvm(plan):
+    (python_step,) = re.findall(r"ArrowEvalPython .*", plan(pictures.annotate_frames))
+    assert "outlines" in python_step and "labels" not in python_step
+
+
+def test_media_is_read_once_and_only_of_the_kind_asked_for(plan, settings):
+    def searching(mode):
+        return plan(lambda spark, folder: search_media(workspace.media(spark, folder), settings, mode))
+
+    assert searching("all").count("FileScan") == 1
+    (pushed,) = re.findall(r"PushedFilters: \[(.*?)\]", searching("images"))
+    assert pushed == "IsNotNull(file_path), StringStartsWith(file_path,images/)"
 
 
 @pytest.mark.parametrize(
