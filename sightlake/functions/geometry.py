@@ -4,15 +4,14 @@ A ``box`` argument is a struct column or a table alias with the fields ``x_min``
 ``x_max`` and ``y_max``.
 """
 
-import math
-
 HAS_AREA = "(x_max > x_min AND y_max > y_min)"
 
 # The names of the three rows and the three columns of the position grid.
 GRID_ROWS = ("top", "middle", "bottom")
 GRID_COLUMNS = ("left", "center", "right")
 
-WHOLE_FRAME = "array(0L)"
+# Below this overlap a box would have to probe hundreds of cells, so all boxes share one key.
+_LEAST_GRID_OVERLAP = 0.1
 
 
 def grid_region(x_share: str, y_share: str) -> str:
@@ -40,35 +39,56 @@ def overlap(box: str, other: str) -> str:
     return f"try_divide({shared}, {areas} - {shared})"
 
 
-def home_cells(box: str, min_overlap: float) -> str:
-    """Join keys that file a box by size and place, to be found through ``probe_cells``.
+def home_cell(box: str, min_overlap: float) -> str:
+    """The join key that files a box by its size and its centre, to be found through ``probe_cells``.
 
-    Boxes that overlap by ``min_overlap`` differ in size by at most its inverse. Sizes are cut into
-    levels wider than that, each with its own grid, and a box lives in the cells of its level that
-    it covers. Keys are hashes; a collision only costs one comparison.
+    Sizes are cut into powers of two, each with a grid about as fine as the distance by which the
+    centres of two such boxes can differ if they overlap by ``min_overlap``. Keys are hashes; a
+    collision only costs one comparison.
     """
-    return _covered_cells(box, min_overlap, [0])
+    if min_overlap < _LEAST_GRID_OVERLAP:
+        return "0L"
+    level = f"floor(log2({_size(box)}))"
+    column, row = (f"floor({_center(box, axis)} / {_side(level, min_overlap)})" for axis in "xy")
+    return f"xxhash64({level}, {column}, {row})"
 
 
 def probe_cells(box: str, min_overlap: float) -> str:
-    """Join keys that include a home cell of every box overlapping this one by ``min_overlap``."""
-    return _covered_cells(box, min_overlap, [-1, 0, 1])
-
-
-def _covered_cells(box: str, min_overlap: float, level_offsets: list[int]) -> str:
-    # Below this the levels lie so far apart that a box would cover too many cells of the finer one.
-    if min_overlap < 0.05:
-        return WHOLE_FRAME
-    base = math.floor(1 / min_overlap + 1e-6) + 1
-    size = f"greatest({_length(box, 'x')}, {_length(box, 'y')})"
-    levels = ", ".join(f"floor(log({base}, {size})) + {offset}" for offset in level_offsets)
-    side = f"pow({base}, level + 1)"
-    columns, rows = (
-        f"sequence(floor({box}.{axis}_min / {side}), floor({box}.{axis}_max / {side}))"
-        for axis in "xy"
-    )
-    cells = f"transform({columns}, gx -> transform({rows}, gy -> xxhash64(level, gx, gy)))"
-    return f"flatten(transform(array({levels}), level -> flatten({cells})))"
+    """Join keys that include the home of every box overlapping this one by ``min_overlap``.
+
+    Such boxes differ in width by at most the inverse of the overlap, and their centres by at most
+    a share of their mean width that follows from it; and likewise in height.
+    """
+    if min_overlap < _LEAST_GRID_OVERLAP:
+        return "array(0L)"
+    # A little slack keeps rounding from hiding a pair that lies exactly at the limit.
+    least = min_overlap * (1 - 1e-6)
+    levels = ", ".join(f"floor(log2({_size(box)} * {factor!r}D))" for factor in (least, 1 / least))
+
+    def cells(axis: str) -> str:
+        length = _length(box, axis)
+        reach = f"({length} + least({length} / {least!r}D, pow(2, level + 1))) * {_shift(least) / 2!r}D"
+        center, side = _center(box, axis), _side("level", min_overlap)
+        return f"sequence(floor(({center} - {reach}) / {side}), floor(({center} + {reach}) / {side}))"
+
+    keys = f"transform({cells('x')}, gx -> transform({cells('y')}, gy -> xxhash64(level, gx, gy)))"
+    return f"flatten(transform(sequence({levels}), level -> flatten({keys})))"
+
+
+def _shift(min_overlap: float) -> float:
+    return (1 - min_overlap) / (1 + min_overlap)
+
+
+def _side(level: str, min_overlap: float) -> str:
+    return f"(pow(2, {level} + 1) * {max(_shift(min_overlap), 0.05)!r}D)"
+
+
+def _size(box: str) -> str:
+    return f"greatest({_length(box, 'x')}, {_length(box, 'y')})"
+
+
+def _center(box: str, axis: str) -> str:
+    return f"((double({box}.{axis}_min) + {box}.{axis}_max) / 2)"
 
 
 def _length(box: str, axis: str) -> str:

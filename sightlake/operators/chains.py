@@ -14,8 +14,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from sightlake.functions.expressions import derive
-from sightlake.operators.groups import broadcast_if_small, with_group_measures
-from sightlake.runtime import checkpointed
+from sightlake.operators.groups import with_group_measures
+from sightlake.runtime import Keep, broadcast_if_small, checkpointed, scratch_tables
 from sightlake.schema import ddl
 
 _PIECE_TYPES = {"piece": "string", "step": "bigint", "size": "bigint"}
@@ -41,8 +41,8 @@ def follow_chains(rows: DataFrame, key: str, previous: str) -> DataFrame:
     joints = starts.select("piece", "size", previous).join(
         ends.selectExpr(f"{key} AS {previous}", "piece AS origin", "size AS offset"), previous
     )
-    joints = checkpointed(joints.drop(previous))
-    placed = broadcast_if_small(_place_pieces(joints), 2 * joints.count())
+    with scratch_tables(rows.sparkSession, "chains") as keep:
+        placed = broadcast_if_small(checkpointed(_place_pieces(keep(joints.drop(previous)), keep)))
     return derive(
         pieces.join(placed, "piece", "left"),
         chain_id="coalesce(origin, piece)",
@@ -60,17 +60,19 @@ def _chain_starts(before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first, hops + 1
 
 
-def _place_pieces(joints: DataFrame) -> DataFrame:
+def _place_pieces(joints: DataFrame, keep: Keep) -> DataFrame:
     """The ``origin``, ``offset`` and ``total`` length of every piece in a chain of several.
 
     Each joint starts out pointing at the piece before it and doubles its reach with every jump.
     Joints that have arrived leave the join, so no two rows in it ask for the same key.
     """
+    if joints.isEmpty():
+        return joints.selectExpr("piece", "origin", "offset", "size AS total")
     arrived, moving = [], joints
-    while True:
+    while not arrived or not moving.isEmpty():
         known = reduce(DataFrame.unionByName, arrived, moving)
         further = known.selectExpr("piece AS origin", "origin AS beyond", "offset AS more")
-        jumped = checkpointed(
+        jumped = keep(
             moving.join(further, "origin", "left").selectExpr(
                 "piece",
                 "size",
@@ -81,8 +83,6 @@ def _place_pieces(joints: DataFrame) -> DataFrame:
         )
         arrived.append(jumped.where("NOT moved").drop("moved"))
         moving = jumped.where("moved").drop("moved")
-        if moving.isEmpty():
-            break
 
     followers = reduce(DataFrame.unionByName, arrived)
     leaders = followers.selectExpr("origin AS piece", "0L AS size", "origin", "0L AS offset")

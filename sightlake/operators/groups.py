@@ -11,16 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sightlake.functions.expressions import derive, summarize
-from sightlake.runtime import checkpointed
+from sightlake.runtime import broadcast_if_small, checkpointed
 
 ROWS_PER_GROUP = 100_000
 BROADCAST_KEYS = 10_000
-BROADCAST_ROWS = 500_000
-
-
-def broadcast_if_small(rows: DataFrame, count: int) -> DataFrame:
-    """Mark narrow rows for broadcast if their known count allows it; else the join shuffles."""
-    return F.broadcast(rows) if count <= BROADCAST_ROWS else rows
 
 
 def top_rows(
@@ -111,8 +105,7 @@ def with_group_measures(
     measured = derive(ordinary, **{name: f"{sql} {_over(keys)}" for name, sql in measures.items()})
     if crowded is None:
         return measured
-    results = checkpointed(summarize(crowded, keys, **measures))
-    results = broadcast_if_small(results, results.count())
+    results = broadcast_if_small(checkpointed(summarize(crowded, keys, **measures)))
     return measured.unionByName(crowded.join(results, list(keys)))
 
 

@@ -7,6 +7,7 @@ misspelt class with two rows would otherwise claim every box near them with cert
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -14,9 +15,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from sightlake.functions.colors import CHANNELS
-from sightlake.functions.expressions import summarize
+from sightlake.functions.expressions import derive, summarize
+from sightlake.runtime import checkpointed
 
-MAX_CLASSES = 100_000
+# So many classes are held in memory at a time; more are scored in several passes.
+CLASSES_PER_PASS = 100_000
 
 # Features come from the corners, which cleaning checks, and tolerate a frame size of 0.
 _WIDTH, _HEIGHT = (f"greatest(double({axis}_max) - {axis}_min, 1D)" for axis in "xy")
@@ -34,76 +37,87 @@ _PRIOR_ROWS = 5
 _LEAST_VARIANCE = 1e-6
 _SCORES_PER_STEP = 1_000_000
 
+# What is known of a row after some classes: the best of them, and as logarithms the odds of that
+# class, of the row's own class and of all together.
+_NO_ODDS = "double('-inf')"
+_NOTHING_SEEN = {"predicted_class": "string(NULL)", "best": _NO_ODDS, "own": _NO_ODDS, "total": _NO_ODDS}
+
+
+def fit_classes(detections: DataFrame) -> DataFrame:
+    """The model: per ``class_name`` its ``members``, and the features' ``means`` and ``variances``."""
+    moments = checkpointed(
+        summarize(
+            _features(detections),
+            ["class_name"],
+            members="count(*)",
+            means=f"array({', '.join(f'avg({name})' for name in FEATURES)})",
+            variances=f"array({', '.join(f'var_pop({name})' for name in FEATURES)})",
+        )
+    )
 
-@dataclass(frozen=True)
-class ClassModel:
-    """For each class, its row count and the mean and variance of every feature."""
+    def pooled(value: str) -> str:
+        return f"sum(members * {value}) / sum(members)"
 
-    names: list[str]
-    counts: np.ndarray
-    means: np.ndarray
-    variances: np.ndarray
-
-    def probabilities(self, features: np.ndarray) -> np.ndarray:
-        """The probability of each class for each row of features."""
-        spread = (np.log(self.variances) + self.means**2 / self.variances).sum(axis=1)
-        scores = np.einsum("rf,cf->rc", features, self.means / self.variances)
-        scores -= np.einsum("rf,cf->rc", features**2, 0.5 / self.variances)
-        scores += np.log(self.counts) - spread / 2
-        odds = np.exp(scores - scores.max(axis=1, keepdims=True))
-        return odds / odds.sum(axis=1, keepdims=True)
-
-
-def fit_classes(detections: DataFrame) -> ClassModel:
-    """Learn every ``class_name`` from all the rows given."""
-    moments = summarize(
-        _features(detections),
-        ["class_name"],
-        members="count(*)",
-        means=f"array({', '.join(f'avg({name})' for name in FEATURES)})",
-        variances=f"array({', '.join(f'var_pop({name})' for name in FEATURES)})",
+    spreads = (
+        f"{pooled(f'(variances[{at}] + pow(means[{at}], 2))')} - pow({pooled(f'means[{at}]')}, 2)"
+        for at in range(len(FEATURES))
     )
-    rows = sorted(moments.take(MAX_CLASSES + 1))
-    if len(rows) > MAX_CLASSES:
-        raise ValueError(f"More than {MAX_CLASSES} class names are no vocabulary to learn")
+    overall = [f"{(value or 0) + _LEAST_VARIANCE!r}D" for value in moments.selectExpr(*spreads).first()]
+    blend = f"(members * own + {_PRIOR_ROWS} * usual) / (members + {_PRIOR_ROWS})"
+    pulled = f"zip_with(variances, array({', '.join(overall)}), (own, usual) -> {blend})"
+    return derive(moments, variances=pulled)
 
-    counts = np.array([row.members for row in rows], float)
-    means = np.array([row.means for row in rows]).reshape(-1, len(FEATURES))
-    variances = np.array([row.variances for row in rows]).reshape(means.shape)
-    shares = counts / max(counts.sum(), 1)
-    overall = shares @ (variances + (means - shares @ means) ** 2) + _LEAST_VARIANCE
-    trust = (counts / (counts + _PRIOR_ROWS))[:, None]
-    names = [row.class_name for row in rows]
-    return ClassModel(names, counts, means, trust * variances + (1 - trust) * overall)
 
-
-def score_classes(detections: DataFrame, model: ClassModel) -> DataFrame:
+def score_classes(detections: DataFrame, model: DataFrame, limit: int = CLASSES_PER_PASS) -> DataFrame:
     """Each row's most probable class, and as ``plausibility`` the probability of its own class.
 
-    A class that was never learned has plausibility 0; a model without classes predicts null.
+    A class that was never learned has plausibility 0; a model without classes predicts null. Of
+    equally probable classes the first by name is predicted. ``limit`` does not change the result.
     """
-    blank = detections.selectExpr(
+    rows = derive(_features(detections), **_NOTHING_SEEN)
+    for number, classes in enumerate(batched(model.orderBy("class_name").toLocalIterator(), limit)):
+        names, *moments = zip(*classes)
+        part = _Classes(pa.array(names, pa.string()), *map(np.array, moments))
+        rows = (checkpointed(rows) if number else rows).mapInArrow(part.score, rows.schema.toNullable())
+    return rows.selectExpr(
         "detection_id",
         "class_name",
-        "string(NULL) AS predicted_class",
-        "0D AS predicted_probability",
-        "0D AS plausibility",
+        "predicted_class",
+        "nanvl(exp(best - total), 0D) AS predicted_probability",
+        "nanvl(exp(own - total), 0D) AS plausibility",
     )
-    if not model.names:
-        return blank
-    columns = blank.columns
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = pa.array(model.names)
-        step = _SCORES_PER_STEP // len(names)
-        for part in (b.slice(start, step) for b in batches for start in range(0, len(b), step)):
-            chances = model.probabilities(np.column_stack([part[name] for name in FEATURES]))
-            own = pc.index_in(part["class_name"], names).fill_null(-1).to_numpy()
-            plausibility = np.where(own < 0, 0.0, chances[np.arange(len(part)), own])
-            verdict = [names.take(chances.argmax(axis=1)), chances.max(axis=1), plausibility]
-            yield pa.record_batch([part["detection_id"], part["class_name"], *verdict], columns)
-
-    return _features(detections).mapInArrow(score, blank.schema.toNullable())
+
+
+@dataclass(frozen=True)
+class _Classes:
+    """A part of the model that fits in memory."""
+
+    names: pa.Array
+    counts: np.ndarray
+    means: np.ndarray
+    variances: np.ndarray
+
+    def score(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The rows, with these classes taken into account as well."""
+        step = max(1, _SCORES_PER_STEP // len(self.names))
+        for rows in (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step)):
+            odds = self._log_odds(np.column_stack([rows[name] for name in FEATURES]))
+            best = odds.max(axis=1)
+            own = pc.index_in(rows["class_name"], self.names).fill_null(-1).to_numpy()
+            is_better = best > rows["best"].to_numpy()
+            updated = [
+                pc.if_else(is_better, self.names.take(odds.argmax(axis=1)), rows["predicted_class"]),
+                np.maximum(best, rows["best"]),
+                np.where(own < 0, rows["own"], odds[np.arange(len(rows)), own]),
+                np.logaddexp(rows["total"], best + np.log(np.exp(odds - best[:, None]).sum(axis=1))),
+            ]
+            yield pa.record_batch([*rows.columns[: -len(updated)], *updated], rows.column_names)
+
+    def _log_odds(self, features: np.ndarray) -> np.ndarray:
+        spread = (np.log(self.variances) + self.means**2 / self.variances).sum(axis=1)
+        odds = np.einsum("rf,cf->rc", features, self.means / self.variances)
+        odds -= np.einsum("rf,cf->rc", features**2, 0.5 / self.variances)
+        return odds + np.log(self.counts) - spread / 2
 
 
 def _features(detections: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sightlake.functions.expressions import quote, quote_all, summarize
+from sightlake.operators.groups import number_rows
 from sightlake.runtime import checkpointed
 
 # How the report shows empty text, and how many source ids it lists.
@@ -15,13 +16,13 @@ LISTED_SOURCES = 30
 
 SUMMARY_LABELS = ("staging_rows", "sources", "stage_rows", "images", "videos")
 
-_COUNTED = ("source_type", "class_name", "source_id")
+COUNTED_COLUMNS = ("source_type", "class_name", "source_id")
 
 
 def value_counts(staging_rows: DataFrame) -> DataFrame:
     """Rows per source type, class and source, as ``section``, ``value`` and ``total``."""
-    cells = ", ".join(f"'{name}', coalesce({name}, '')" for name in _COUNTED)
-    values = staging_rows.selectExpr(f"stack({len(_COUNTED)}, {cells}) AS (section, value)")
+    cells = ", ".join(f"'{name}', coalesce({name}, '')" for name in COUNTED_COLUMNS)
+    values = staging_rows.selectExpr(f"stack({len(COUNTED_COLUMNS)}, {cells}) AS (section, value)")
     return summarize(values, ["section", "value"], total="count(*)")
 
 
@@ -48,12 +49,9 @@ def run_figures(staging_rows: DataFrame, stage_rows: DataFrame, inventory: DataF
             "col AS total",
         )
     )
-    rankings = counts.where("section <> 'source_id'").selectExpr(
-        "section",
-        "row_number() OVER (PARTITION BY section ORDER BY total DESC, value)",
-        f"IF(value = '', {quote(EMPTY_LABEL)}, value)",
-        "total",
-    )
+    ranked = number_rows(counts.where("section <> 'source_id'"), ["section"], ["-total", "value"], "place")
+    label = f"IF(value = '', {quote(EMPTY_LABEL)}, value)"
+    rankings = ranked.selectExpr("section", "int(place + 1)", label, "total")
     first_sources = sources.orderBy("value").limit(LISTED_SOURCES)
     listing = first_sources.selectExpr(
         "section", "row_number() OVER (PARTITION BY section ORDER BY value)", "value", "NULL"

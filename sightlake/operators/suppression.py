@@ -1,8 +1,9 @@
 """Marking second boxes on the same object: greedy non-maximum suppression across classes.
 
 Whether a box stays depends on all the more confident boxes of its pass, so a pass is settled in
-order. An ordinary pass is settled in one go. Of a crowded pass only the leading boxes are settled
-that way; those that stay strike out the rest through a spatial join, and what is left goes again.
+order. An ordinary pass is settled by one task. A crowded pass is settled in steps, all over the
+picture at once: a box that no undecided box before it overlaps is kept, as are those that survive
+among the pass's leading boxes, and the kept ones strike out the rest through a spatial join.
 """
 
 from collections.abc import Iterator
@@ -13,15 +14,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from sightlake.functions.expressions import derive, summarize
-from sightlake.functions.geometry import home_cells, overlap, probe_cells
+from sightlake.functions.geometry import HAS_AREA, home_cell, overlap, probe_cells
 from sightlake.operators.enrichment import DETECTOR_ORDER
-from sightlake.operators.groups import number_rows, split_crowded
-from sightlake.runtime import checkpointed
+from sightlake.operators.groups import number_rows, split_crowded, top_rows
+from sightlake.operators.pairing import salted
+from sightlake.runtime import Keep, broadcast_if_small, checkpointed, scratch_tables, spread
 from sightlake.schema import CORNER_COLUMNS
 from sightlake.vision.boxes import find_suppressors
 
 MAX_OVERLAP = 0.5
 BOXES_PER_STEP = 8_192
+# In one step so many boxes of a cell are checked against all others; the rest of a pile waits.
+_TRIED_PER_CELL = 64
 
 _INPUT = ("box_id", "pass_id", "confidence", *CORNER_COLUMNS)
 _VERDICT = ("box_id", "pass_id", "suppressed_by")
@@ -37,24 +41,31 @@ def suppress_overlaps(
     """
     if not 0 <= max_overlap <= 1:
         raise ValueError("The overlap must lie between 0 and 1")
-    verdicts = []
-    undecided = clipped.select(*_INPUT)
-    while True:
-        ordinary, crowded = split_crowded(undecided, ["pass_id"], limit)
-        verdicts.append(_settle(ordinary, max_overlap))
-        if crowded is None:
-            break
-        ranked = checkpointed(number_rows(crowded, ["pass_id"], DETECTOR_ORDER, "place"))
-        leading, trailing = ranked.where(f"place < {limit}"), ranked.where(f"place >= {limit}")
-        settled = checkpointed(_settle(leading, max_overlap))
-        kept = leading.join(settled.where("suppressed_by IS NULL"), "box_id", "semi")
-        struck = _struck(kept, trailing, max_overlap)
-        trailing = checkpointed(trailing.join(struck, "box_id", "left"))
-        verdicts += [settled, trailing.where("suppressed_by IS NOT NULL").select(*_VERDICT)]
-        undecided = trailing.where("suppressed_by IS NULL").select(*_INPUT)
-    return reduce(DataFrame.unionByName, verdicts).selectExpr(
-        "box_id", "pass_id", "suppressed_by IS NULL AS kept", "suppressed_by"
-    )
+    ordinary, crowded = split_crowded(clipped.select(*_INPUT), ["pass_id"], limit)
+    verdicts = _settle(ordinary, max_overlap)
+    if crowded is not None:
+        with scratch_tables(clipped.sparkSession, "suppression") as keep:
+            verdicts = verdicts.union(checkpointed(_settle_crowded(crowded, max_overlap, limit, keep)))
+    return verdicts.selectExpr("box_id", "pass_id", "suppressed_by IS NULL AS kept", "suppressed_by")
+
+
+def _settle_crowded(boxes: DataFrame, max_overlap: float, limit: int, keep: Keep) -> DataFrame:
+    ranked = keep(number_rows(boxes, ["pass_id"], DETECTOR_ORDER, "place"))
+    filed = derive(ranked.where(HAS_AREA).alias("box"), cell=home_cell("box", max_overlap))
+    undecided, kept = filed, [filed.limit(0)]
+    while not undecided.isEmpty():
+        tried = keep(top_rows(undecided, ["pass_id", "cell"], ["place"], _TRIED_PER_CELL, "in_cell"))
+        unopposed = tried.join(_struck(undecided, tried, max_overlap, keep), "box_id", "anti")
+        starts = broadcast_if_small(keep(summarize(undecided, ["pass_id"], start="min(place)")))
+        leading = _settle(undecided.join(starts, "pass_id").where(f"place < start + {limit}"), max_overlap)
+        winners = unopposed.select("box_id").union(leading.where("suppressed_by IS NULL").select("box_id"))
+        kept.append(keep(undecided.join(winners, "box_id", "semi")))
+
+        decided = _struck(kept[-1], undecided, max_overlap, keep).select("box_id")
+        undecided = keep(undecided.join(decided.union(kept[-1].select("box_id")), "box_id", "anti"))
+    # The box that struck first need not be the earliest to overlap, so blame is given at the end.
+    blamed = _struck(reduce(DataFrame.unionByName, kept), filed, max_overlap, keep)
+    return ranked.join(blamed, "box_id", "left").select(*_VERDICT)
 
 
 def _settle(boxes: DataFrame, max_overlap: float) -> DataFrame:
@@ -77,13 +88,14 @@ def _settle(boxes: DataFrame, max_overlap: float) -> DataFrame:
     return gathered.mapInArrow(settle, "box_id bigint, pass_id bigint, suppressed_by bigint")
 
 
-def _struck(kept: DataFrame, others: DataFrame, max_overlap: float) -> DataFrame:
-    """The earliest kept box that overlaps each of the other boxes too much, where there is one."""
-    strikers = derive(kept.alias("box"), cell=f"explode({probe_cells('box', max_overlap)})")
-    targets = derive(others.alias("box"), cell=f"explode({home_cells('box', max_overlap)})")
+def _struck(strikers: DataFrame, targets: DataFrame, max_overlap: float, keep: Keep) -> DataFrame:
+    """The earliest striker that precedes each target and overlaps it too much, where there is one."""
+    cells = f"explode({probe_cells('box', max_overlap)})"
+    probes = derive(spread(strikers).drop("cell").alias("box"), cell=cells)
+    probes, homes = salted(probes, targets, ["pass_id", "cell"], keep)
     hits = (
-        targets.alias("target")
-        .join(strikers.alias("striker").hint("merge"), ["pass_id", "cell"])
-        .where(f"{overlap('target', 'striker')} > {float(max_overlap)!r}D")
+        homes.alias("target")
+        .join(probes.alias("striker").hint("merge"), ["pass_id", "cell", "salt"])
+        .where(f"striker.place < target.place AND {overlap('target', 'striker')} > {float(max_overlap)!r}D")
     )
     return summarize(hits, ["target.box_id"], suppressed_by="min_by(striker.box_id, striker.place)")

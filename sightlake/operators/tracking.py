@@ -2,18 +2,20 @@
 
 Candidates meet in an equi-join on source, class and a mark in time, which spreads a long video over
 many tasks and never pairs two boxes of one frame. Where frames are crowded, a cell of the picture
-joins the key, so that only boxes of similar place and size are compared.
+joins the key, so that only boxes of similar place and size are compared, and crowded cells are salted.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sightlake.functions.expressions import derive, summarize
-from sightlake.functions.geometry import HAS_AREA, WHOLE_FRAME, home_cells, overlap, probe_cells
+from sightlake.functions.geometry import HAS_AREA, home_cell, overlap, probe_cells
 from sightlake.functions.ranges import marks_above, marks_up_to
 from sightlake.operators.analytics import IS_VIDEO, IS_VIDEO_PERSON
 from sightlake.operators.chains import follow_chains
 from sightlake.operators.groups import crowded_keys, split_by
+from sightlake.operators.pairing import salted
+from sightlake.runtime import Keep, scratch_tables, spread
 from sightlake.schema import CORNER_COLUMNS
 
 MAX_FRAME_GAP = 10
@@ -46,21 +48,22 @@ def track_objects(
     crowded_lines = crowded_keys(boxes, _FRAME, limit).select(*_LINE).distinct()
     ordinary, crowded = split_by(boxes, crowded_lines)
 
-    filed = derive(ordinary.where(HAS_AREA), home=WHOLE_FRAME, probe=WHOLE_FRAME)
-    if crowded is not None:
-        filed = filed.unionByName(_filed_by_cell(crowded.where(HAS_AREA), min_overlap))
-    links = _mutual_choices(_candidates(filed, max_gap, min_overlap))
-    linked = boxes.join(links, "detection_id", "left")
-
-    # Neighbouring frames go to one task. Ranges cost a sampling pass, but split crowded frames too.
-    if crowded is None:
-        grouped = linked.repartition(*_LINE, F.expr(f"frame_number div {_FRAMES_PER_TASK}"))
-    else:
-        grouped = linked.repartitionByRange(*_FRAME, "detection_id")
-    laid_out = grouped.sortWithinPartitions(*_FRAME).select(
-        "detection_id", "source_id", "frame_number", "previous_id"
-    )
-    tracks = follow_chains(laid_out, "detection_id", "previous_id")
+    with scratch_tables(detections.sparkSession, "tracking") as keep:
+        pairs = _pairs(*_marked(ordinary.where(HAS_AREA), max_gap), [*_LINE, "mark"])
+        if crowded is not None:
+            pairs = pairs.union(_pairs_by_cell(crowded.where(HAS_AREA), max_gap, min_overlap, keep, limit))
+        links = _mutual_choices(pairs.where(f"gap <= {max_gap} AND overlap >= {float(min_overlap)!r}D"))
+        linked = boxes.join(links, "detection_id", "left")
+
+        # Neighbouring frames go to one task. Ranges cost a sampling pass, but split crowded frames too.
+        if crowded is None:
+            grouped = linked.repartition(*_LINE, F.expr(f"frame_number div {_FRAMES_PER_TASK}"))
+        else:
+            grouped = linked.repartitionByRange(*_FRAME, "detection_id")
+        laid_out = grouped.sortWithinPartitions(*_FRAME).select(
+            "detection_id", "source_id", "frame_number", "previous_id"
+        )
+        tracks = follow_chains(laid_out, "detection_id", "previous_id")
     return tracks.withColumnsRenamed({"chain_id": "track_id", "chain_length": "track_length"})
 
 
@@ -85,31 +88,31 @@ def distinct_persons(
     )
 
 
-def _filed_by_cell(boxes: DataFrame, min_overlap: float) -> DataFrame:
-    # Of equal boxes in a frame only the lowest id is ever chosen, so the others cannot be linked.
-    distinct = summarize(boxes, [*_FRAME, *CORNER_COLUMNS], detection_id="min(detection_id)")
-    return derive(
-        distinct.alias("box"),
-        home=home_cells("box", min_overlap),
-        probe=probe_cells("box", min_overlap),
-    )
+def _marked(boxes: DataFrame, max_gap: int) -> list[DataFrame]:
+    """The boxes at the marks in time where they meet later ones, and where they meet earlier ones."""
+    marks = (side("frame_number", max_gap) for side in (marks_above, marks_up_to))
+    return [derive(boxes, mark=f"explode({own})") for own in marks]
 
 
-def _candidates(filed: DataFrame, max_gap: int, min_overlap: float) -> DataFrame:
-    def keyed(name: str, marks: str, cells: str) -> DataFrame:
-        marked = filed.withColumn("mark", F.explode(F.expr(marks)))
-        return marked.withColumn("cell", F.explode(cells)).alias(name)
+def _pairs_by_cell(boxes: DataFrame, max_gap: int, min_overlap: float, keep: Keep, limit: int) -> DataFrame:
+    # Of equal boxes in a frame only the lowest id is ever chosen, so the others cannot be linked.
+    distinct = keep(summarize(boxes, [*_FRAME, *CORNER_COLUMNS], detection_id="min(detection_id)"))
+    earlier, later = (side.alias("box") for side in _marked(spread(distinct), max_gap))
+    probes = derive(earlier, cell=f"explode({probe_cells('box', min_overlap)})")
+    keys = [*_LINE, "mark", "cell"]
+    sides = salted(probes, derive(later, cell=home_cell("box", min_overlap)), keys, keep, limit)
+    return _pairs(*sides, [*keys, "salt"])
+
 
-    earlier = keyed("earlier", marks_above("frame_number", max_gap), "probe")
-    later = keyed("later", marks_up_to("frame_number", max_gap), "home")
+def _pairs(earlier: DataFrame, later: DataFrame, keys: list[str]) -> DataFrame:
     # Spark's size estimate ignores the explosion, so it must not be left to choose a broadcast.
-    pairs = earlier.join(later.hint("merge"), [*_LINE, "mark", "cell"]).selectExpr(
+    joined = earlier.alias("earlier").join(later.alias("later").hint("merge"), keys)
+    return joined.selectExpr(
         "earlier.detection_id AS earlier_id",
         "later.detection_id AS later_id",
         "bigint(later.frame_number) - earlier.frame_number AS gap",
         f"{overlap('earlier', 'later')} AS overlap",
     )
-    return pairs.where(f"gap <= {max_gap} AND overlap >= {float(min_overlap)!r}D")
 
 
 def _mutual_choices(candidates: DataFrame) -> DataFrame:

@@ -6,11 +6,14 @@ The limits are set low here, so that small inputs are crowded.
 import random
 from itertools import groupby
 
+import numpy as np
 import pytest
 
-from sightlake.operators import chains, groups, neighbors, presence, suppression, tracking
+from sightlake.functions.expressions import derive
+from sightlake.operators import annotation, chains, groups, neighbors, presence, suppression, tracking
 from sightlake.queries import boxes, detections
-from sightlake.schema import CORNER_COLUMNS, STORED_SCHEMA
+from sightlake.schema import CAMERA_SCHEMA, CORNER_COLUMNS, STORED_SCHEMA
+from tests.support import brute_force, media
 from tests.support.compare import assert_matches_sql, assert_rows, run_sql
 from tests.support.rows import detection, frame, write_parquet
 
@@ -24,6 +27,15 @@ def random_box(chance):
     return x, y, x + chance.randint(1, 6) * unit, y + chance.randint(1, 6) * unit
 
 
+def overlap(one, other):
+    def area(left, top, right, bottom):
+        return max(right - left, 0) * max(bottom - top, 0)
+
+    a, b = ([row[corner] for corner in CORNER_COLUMNS] for row in (one, other))
+    shared = area(*map(max, a[:2], b[:2]), *map(min, a[2:], b[2:]))
+    return shared and shared / (area(*a) + area(*b) - shared)
+
+
 def stored(spark, folder, rows):
     return spark.read.parquet(write_parquet(folder / "final_objects.parquet", rows))
 
@@ -86,6 +98,44 @@ def test_tracks_in_crowded_frames(spark, tmp_path):
     assert_matches_sql(tracks.drop("source_id", "frame_number"), tmp_path, detections.TRACKS_SQL)
 
 
+def test_a_crowd_is_linked_as_by_brute_force_over_keys_that_grow_with_it(spark, monkeypatch):
+    def scattered(number):
+        x, y, width, height = (chance.randrange(*span) for span in ((200,), (200,), (40, 120), (40, 120)))
+        return detection(f"{number:04}", (x, y, x + width, y + height), frame_number=number % 2)
+
+    def choice(row, others):
+        best = min(others, key=lambda other: (-overlap(row, other), other["detection_id"]))
+        return best["detection_id"] if overlap(row, best) >= 0.3 else None
+
+    def counting(earlier, later, keys):
+        largest.append(later.groupBy(*keys).count().selectExpr("max(count)").first()[0] or 0)
+        return pairs(earlier, later, keys)
+
+    chance, largest, pairs = random.Random(5), [], tracking._pairs
+    monkeypatch.setattr(tracking, "_pairs", counting)
+    rows = list(map(scattered, range(700)))
+    chosen = {row["detection_id"]: choice(row, rows[1 - at % 2 :: 2]) for at, row in enumerate(rows)}
+    links = {(name, chosen[name]) for name in list(chosen)[1::2] if chosen.get(chosen[name]) == name}
+    tracks = tracking.track_objects(frame(spark, rows), limit=4)
+    assert set(tracks.where("step_no = 2").select("detection_id", "track_id").collect()) == links
+    assert max(largest) <= 12
+
+
+def test_a_crowded_frame_is_measured_by_several_tasks(spark):
+    chance, picture = random.Random(6), np.random.default_rng(6).integers(0, 256, (40, 50, 3), np.uint8)
+    corners = ("x1", "y1", "x2", "y2")
+    reported = [dict(zip(corners, random_box(chance)), box_id=n, frame_id=n % 3 * n % 7) for n in range(300)]
+    shots = [media.camera_frame(n, n, picture) for n in range(7)]
+    colors = annotation.box_colors(
+        frame(spark, reported, "box_id long, frame_id long, x1 double, y1 double, x2 double, y2 double"),
+        frame(spark, shots, CAMERA_SCHEMA),
+        limit=20,
+    )
+    assert_rows(colors, [box | brute_force.measure(picture.tolist(), box) for box in reported])
+    tasks = colors.selectExpr("frame_id", "spark_partition_id()").collect()
+    assert len({task for frame_id, task in tasks if frame_id == 0}) > 1
+
+
 def test_a_track_is_followed_through_many_stretches(spark):
     rows = [detection(f"{-n:x}", frame_number=10 * n) for n in range(3000)]
     tracks = tracking.track_objects(frame(spark, rows))
@@ -105,14 +155,6 @@ def test_chains_scattered_over_partitions(spark):
 
 
 def greedy_verdicts(rows, max_overlap=0.5):
-    def area(left, top, right, bottom):
-        return max(right - left, 0) * max(bottom - top, 0)
-
-    def overlap(one, other):
-        a, b = ([row[corner] for corner in CORNER_COLUMNS] for row in (one, other))
-        shared = area(*map(max, a[:2], b[:2]), *map(min, a[2:], b[2:]))
-        return shared and shared / (area(*a) + area(*b) - shared)
-
     kept = {}
     for row in sorted(rows, key=lambda row: (-row["confidence"], row["box_id"])):
         rivals = kept.setdefault(row["pass_id"], [])
@@ -143,6 +185,15 @@ def test_suppression_in_crowded_passes(spark, max_overlap):
     assert_rows(verdicts, greedy_verdicts(pile + chain, max_overlap))
 
 
+def test_boxes_that_do_not_touch_are_settled_in_one_step(spark, monkeypatch):
+    steps = []
+    monkeypatch.setattr(suppression, "top_rows", lambda *given: steps.append(1) or groups.top_rows(*given))
+    grid = spark.range(64_000).selectExpr("id AS box_id", "id % 250 * 7 AS x_min", "id div 250 * 7 AS y_min")
+    grid = derive(grid, pass_id="1L", confidence="0.5D", x_max="x_min + 5", y_max="y_min + 5")
+    verdicts = suppression.suppress_overlaps(grid)
+    assert verdicts.where("kept").count() == 64_000 and len(steps) == 1
+
+
 def test_presence_across_block_edges(spark, tmp_path):
     block = 2**presence.BLOCK_BITS
     steady = range(-block, 2 * block + 100, 30)

@@ -129,6 +129,8 @@ def test_a_rows_own_class_does_not_sway_its_prediction(spark):
     desk, person, unheard = sorted(plausibility.score_classes(frame(spark, asked), model).collect())
     assert desk[2:4] == person[2:4] == unheard[2:4] == ("desk", desk.plausibility)
     assert desk.plausibility > 0.5 > person.plausibility > unheard.plausibility == 0
+    class_by_class = sorted(plausibility.score_classes(frame(spark, asked), model, limit=1).collect())
+    assert list(map(tuple, class_by_class)) == [pytest.approx(tuple(row)) for row in (desk, person, unheard)]
 
 
 def test_nothing_learned_predicts_nothing(spark):
