@@ -5,29 +5,29 @@ import inspect
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sightlake.operators import analytics, neighbors, presence, quality, sketches, tracking
 from sightlake.operators.sales import SALES_TYPES
-from sightlake.plans import classify, export, flows, load, merge, report
+from sightlake.plans import classify, export, flows, load, merge, repair, report, sync
 from sightlake.plans.sales import write_sales_reports
 from sightlake.queries import boxes, detections, pictures, sales, staging, streams, warehouse
-from sightlake.schema import CAMERA_SCHEMA, FRAME_STEP, MIN_CONFIDENCE, RECORD_COLUMNS, ddl
+from sightlake.schema import CAMERA_SCHEMA, FRAME_STEP, MIN_CONFIDENCE, ddl
 from sightlake.sources import filesystem
 from sightlake.sources.annotations import AnnotationStore
 from sightlake.sources.batches import batch_inventory
-from sightlake.sources.ledger import Ledger
+from sightlake.sources.ledger import Ledger, read_checkpoint_files
 from sightlake.sources.media import media_from_folders, media_from_table
 from sightlake.sources.models import open_model
 from sightlake.sources.snapshots import Snapshots
-from sightlake.sources.staging import read_text_files, validate_staging, validate_station_files
+from sightlake.sources.staging import validate_staging
 from sightlake.sources.tables import stream_parquet
 from sightlake.sources.warehouse import TableNames, Warehouse
 from sightlake.streaming import aggregates, camera, loading
 from sightlake.streaming.control import Schedule
 from sightlake.vision.decoding import Decoders
-from sightlake.vision.opencv import OPENCV_DECODERS
 
 log = logging.getLogger("sightlake")
 
@@ -71,7 +71,8 @@ _OPTIONS = {
     "--images": {"help": "the image folder"},
     "--videos": {"help": "the video folder"},
     "--media-table": {"help": "a Parquet table of file_path and content that holds both folders"},
-    "--opencv": {**_FLAG, "help": "decode compressed formats with OpenCV"},
+    "--decoders": {"type": resolve_name, "help": "your Decoders for other formats, as module:name"},
+    "--encoders": {"type": resolve_name, "required": True, "help": "your Encoders, as module:name"},
     "--model": {"required": True, "help": "an .onnx network or a Parquet table of key colours"},
     "--min-confidence": {"type": float, "default": MIN_CONFIDENCE},
     "--frame-step": {"type": int, "default": FRAME_STEP, "help": "search every n-th video frame"},
@@ -81,7 +82,7 @@ _OPTIONS = {
     "--annotated": {"help": "the folder for annotated frames; none are kept without it"},
     "--append": {**_FLAG, "help": "keep what is already staged"},
     "--input": {"help": "the staging CSV; by default the warehouse's"},
-    "--mixed-headers": {**_FLAG, "help": "read each input file by its own header"},
+    "--skip-refused": {**_FLAG, "help": "leave out files that lack record columns instead of failing"},
     "--ledger": {"help": "the ledger's folder; by default the warehouse's"},
     "--batch-folder": {"help": "the folder of CSV batches; by default the warehouse's"},
     "--no-batches": {**_FLAG, "help": "skip the export of one CSV batch per source and window"},
@@ -93,13 +94,7 @@ _OPTIONS = {
     "--video-count": {"type": int, "default": 2},
     "--progress": {"required": True, "help": "the stream's checkpoint folder"},
     "--every": {"help": "keep running at an interval such as '10 seconds'; else catch up and end"},
-    "--header": {"nargs": "+", "default": RECORD_COLUMNS, "help": "the deliveries' column names"},
-    "--split-files": {**_FLAG, "help": "read large files in parallel; no field may span lines"},
-    "--fold-share": {
-        "type": float,
-        "default": loading.FOLD_SHARE,
-        "help": "rewrite the final table when pending rows reach this share of its size",
-    },
+    "--max-bytes": {"type": int, "help": "take in about so much input per micro-batch"},
     "--max-gap": {"type": int, "default": presence.MAX_GAP, "help": "in frames"},
     "--published": {**_FLAG, "help": "read the published view instead of the final table"},
     "--data": {"required": True, "help": "the folder of Parquet tables"},
@@ -108,10 +103,11 @@ _OPTIONS = {
     "query": {"choices": sorted(QUERIES)},
 }
 _WAREHOUSE = "--warehouse --database --stage-table --final-table --published-view"
-_MEDIA = "--images --videos --media-table --opencv"
+_MEDIA = "--images --videos --media-table --decoders"
 _MODEL = "--model --min-confidence --frame-step --clock"
 _BATCHES = "--batch-folder --no-batches"
 _STREAM = "--progress --every"
+_SESSION = {"spark.app.name": "sightlake", "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
 
 Command = Callable[[SparkSession, Namespace], None]
 _COMMANDS: dict[str, tuple[Command, list[str]]] = {}
@@ -131,7 +127,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
-        args.command(SparkSession.builder.appName("sightlake").getOrCreate(), args)
+        args.command(SparkSession.builder.config(map=_SESSION).getOrCreate(), args)
     except (FileNotFoundError, FileExistsError, ValueError) as error:
         log.error("%s", error)
         return 1
@@ -155,7 +151,7 @@ def _media(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.media_table:
         files = spark.read.parquet(args.media_table)
         return media_from_table(files, args.images or "images", args.videos or "videos")
-    return media_from_folders(spark, args.images, args.videos, decode_jpeg=not args.opencv)
+    return media_from_folders(spark, args.images, args.videos, decode_jpeg=args.decoders is None)
 
 
 def _settings(spark: SparkSession, args: Namespace) -> classify.DetectionSettings:
@@ -163,11 +159,15 @@ def _settings(spark: SparkSession, args: Namespace) -> classify.DetectionSetting
         open_model(spark, args.model, args.min_confidence),
         args.min_confidence,
         args.frame_step,
-        OPENCV_DECODERS if getattr(args, "opencv", False) else Decoders(),
+        getattr(args, "decoders", None) or Decoders(),
         args.clock,
     )
 
 
+def _feed(spark: SparkSession, args: Namespace, schema: str) -> DataFrame:
+    return stream_parquet(spark, args.source, schema, getattr(args, "max_bytes", None))
+
+
 def _schedule(args: Namespace) -> Schedule:
     return Schedule(args.progress, args.every)
 
@@ -192,33 +192,26 @@ def _classify(spark: SparkSession, args: Namespace) -> None:
     classify.classify_media(media, settings, args.staging, args.annotated, args.mode, args.append)
 
 
-@_command("export", "--source --output")
+@_command("export", "--source --output --encoders")
 def _export(spark: SparkSession, args: Namespace) -> None:
-    """Turn a folder of annotated frames into PNG and MP4 files."""
-    export.export_media(AnnotationStore(spark, args.source).read(), args.output)
+    """Turn a folder of annotated frames into image and video files, with your codecs."""
+    export.export_media(AnnotationStore(spark, args.source).read(), args.output, args.encoders)
 
 
-@_command("validate", "--staging --mixed-headers")
+@_command("validate", "--staging")
 def _validate(spark: SparkSession, args: Namespace) -> None:
-    """Fail unless the staging CSV exists and has a header, the key columns and data."""
-    if args.mixed_headers:
-        validate_station_files(read_text_files(spark, args.staging))
-    else:
-        validate_staging(spark, args.staging)
+    """Fail unless staging exists and each of its files has a header, the key columns and data."""
+    validate_staging(spark, args.staging)
 
 
-@_command("load", _WAREHOUSE, "--input --mixed-headers --ledger", _BATCHES, "--dry-run")
+@_command("load", _WAREHOUSE, "--input --skip-refused --ledger", _BATCHES, "--dry-run")
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Clean the staging CSV and add the detections never loaded before to the stage table."""
     target = _warehouse(spark, args)
     ledger = Ledger(spark, args.ledger) if args.ledger else target.ledger
     batch_folder = None if args.no_batches else args.batch_folder or target.batch_folder
     path = args.input or target.staging_folder
-    if args.mixed_headers:
-        files = read_text_files(spark, path)
-        load.load_station_files(files, target.stage, ledger, batch_folder, args.dry_run)
-    else:
-        load.load_staging(path, target.stage, ledger, batch_folder, args.dry_run)
+    load.load_staging(path, target.stage, ledger, batch_folder, args.dry_run, args.skip_refused)
 
 
 @_command("merge", _WAREHOUSE)
@@ -241,6 +234,13 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
     flows.media_to_warehouse(_warehouse(spark, args), media, settings, not args.no_batches)
 
 
+@_command("sync", _WAREHOUSE, _MEDIA, _MODEL, "--save")
+def _sync(spark: SparkSession, args: Namespace) -> None:
+    """Bring the final table up to date with added, replaced and removed media files."""
+    settings, media = _settings(spark, args), _media(spark, args)
+    _deliver(sync.sync_media(_warehouse(spark, args), media, settings), args)
+
+
 @_command("refresh", _WAREHOUSE, _MEDIA, _MODEL, "--mode --no-batches")
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Discard all load state, rebuild it from the media and publish it."""
@@ -265,11 +265,29 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 def _import_checkpoints(spark: SparkSession, args: Namespace) -> None:
     """Add the ids listed in JSON checkpoint files to the ledger."""
     if filesystem.exists(spark, args.source):
-        _warehouse(spark, args).ledger.import_checkpoints(read_text_files(spark, args.source))
+        _warehouse(spark, args).ledger.import_checkpoints(read_checkpoint_files(spark, args.source))
     else:
         log.warning("There are no checkpoint files at %s", args.source)
 
 
+@_command("compact-ledger", _WAREHOUSE)
+def _compact_ledger(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite the ledger as few sorted files, with each id once."""
+    _warehouse(spark, args).ledger.compact()
+
+
+@_command("repair-ledger", _WAREHOUSE, "--save")
+def _repair_ledger(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild the ledger from the stored detections, and list the ids that this adds or removes."""
+    _deliver(repair.repair_ledger(_warehouse(spark, args)).where("action <> 'kept'"), args)
+
+
+@_command("history", _WAREHOUSE, "--save")
+def _history(spark: SparkSession, args: Namespace) -> None:
+    """List the saved reports with their runs' models and settings."""
+    _deliver(report.run_history(spark, _warehouse(spark, args).report_folder), args)
+
+
 @_command("report", _WAREHOUSE, _MEDIA, "--input --save")
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Save and show the figures of the last run."""
@@ -293,7 +311,7 @@ def _list_stage(spark: SparkSession, args: Namespace) -> None:
 def _analyze(spark: SparkSession, args: Namespace) -> None:
     """Run a report over a warehouse's detections."""
     target = _warehouse(spark, args)
-    rows = target.publish() if args.published else merge.current_detections(target)
+    rows = target.publish() if args.published else spark.table(target.final_table)
     _deliver(ANALYSES[args.analysis](rows), args)
 
 
@@ -309,64 +327,62 @@ def _sales(spark: SparkSession, args: Namespace) -> None:
     write_sales_reports(spark, args.source, args.output, args.schema)
 
 
-@_command("camera-detect", "--source --staging", _MODEL, _STREAM)
+@_command("camera-detect", "--source --staging --annotated --max-bytes", _MODEL, _STREAM)
 def _camera_detect(spark: SparkSession, args: Namespace) -> None:
     """Detect in arriving Parquet files of camera frames and append the records to staging."""
-    settings, frames = _settings(spark, args), stream_parquet(spark, args.source, CAMERA_SCHEMA)
-    camera.start_staging(frames, settings, args.staging, _schedule(args)).awaitTermination()
+    settings, frames = _settings(spark, args), _feed(spark, args, CAMERA_SCHEMA)
+    camera.start_staging(frames, settings, args.staging, _schedule(args), args.annotated).awaitTermination()
 
 
 @_command("camera-load", "--source", _WAREHOUSE, _MODEL, _STREAM)
 def _camera_load(spark: SparkSession, args: Namespace) -> None:
     """Detect in arriving camera frames and load each detection once."""
-    settings, frames = _settings(spark, args), stream_parquet(spark, args.source, CAMERA_SCHEMA)
+    settings, frames = _settings(spark, args), _feed(spark, args, CAMERA_SCHEMA)
     target = _warehouse(spark, args)
     stream = camera.start_load(frames, settings, target.stage, target.ledger, _schedule(args))
     stream.awaitTermination()
 
 
-@_command("camera-summary", "--source --output", _MODEL, _STREAM)
+@_command("camera-summary", "--source --output --max-bytes", _MODEL, _STREAM)
 def _camera_summary(spark: SparkSession, args: Namespace) -> None:
     """Keep each camera's totals of frames, failed reads and detections."""
-    settings, frames = _settings(spark, args), stream_parquet(spark, args.source, CAMERA_SCHEMA)
+    settings, frames = _settings(spark, args), _feed(spark, args, CAMERA_SCHEMA)
     output = Snapshots(spark, args.output)
     camera.start_summary(frames, settings, output, _schedule(args)).awaitTermination()
 
 
-@_command("stream-load", "--source --header --split-files", _WAREHOUSE, _STREAM)
+@_command("stream-load", "--source --skip-refused", _WAREHOUSE, _STREAM)
 def _stream_load(spark: SparkSession, args: Namespace) -> None:
     """Clean and load staging CSV deliveries as they arrive."""
-    deliveries = loading.read_deliveries(spark, args.source, args.header, args.split_files)
-    target = _warehouse(spark, args)
-    loading.start_load(deliveries, target.stage, target.ledger, _schedule(args)).awaitTermination()
+    deliveries, target = loading.read_deliveries(spark, args.source), _warehouse(spark, args)
+    stream = loading.start_load(deliveries, target.stage, target.ledger, _schedule(args), args.skip_refused)
+    stream.awaitTermination()
 
 
-@_command("stream-merge", _WAREHOUSE, _STREAM, "--fold-share")
+@_command("stream-merge", _WAREHOUSE, _STREAM, "--max-bytes")
 def _stream_merge(spark: SparkSession, args: Namespace) -> None:
     """Upsert staged rows into the final table as they arrive."""
     target = _warehouse(spark, args)
-    stream = loading.start_merge(target.stage.stream(), target, _schedule(args), args.fold_share)
-    stream.awaitTermination()
-    merge.fold_updates(target)
+    loading.start_merge(target.stage.stream(args.max_bytes), target, _schedule(args)).awaitTermination()
 
 
-@_command("stream-windows", _WAREHOUSE, _STREAM, "--output")
+@_command("stream-windows", _WAREHOUSE, _STREAM, "--output --max-bytes")
 def _stream_windows(spark: SparkSession, args: Namespace) -> None:
     """Keep counts of the staged detections per video and window."""
-    staged = _warehouse(spark, args).stage.stream()
+    staged = _warehouse(spark, args).stage.stream(args.max_bytes)
     aggregates.start_window_counts(staged, args.output, _schedule(args)).awaitTermination()
 
 
-@_command("stream-presence", _WAREHOUSE, _STREAM, "--output --max-gap")
+@_command("stream-presence", _WAREHOUSE, _STREAM, "--output --max-gap --max-bytes")
 def _stream_presence(spark: SparkSession, args: Namespace) -> None:
     """Keep the stretches in which a person is in view of each source."""
-    staged = _warehouse(spark, args).stage.stream()
+    staged = _warehouse(spark, args).stage.stream(args.max_bytes)
     aggregates.start_presence(staged, args.output, _schedule(args), args.max_gap).awaitTermination()
 
 
-@_command("stream-sales", "--source --output", _STREAM)
+@_command("stream-sales", "--source --output --max-bytes", _STREAM)
 def _stream_sales(spark: SparkSession, args: Namespace) -> None:
     """Keep the sales report by country and year current as Parquet extracts arrive."""
-    lines = stream_parquet(spark, args.source, ddl(SALES_TYPES))
+    lines = _feed(spark, args, ddl(SALES_TYPES))
     output = Snapshots(spark, args.output)
     aggregates.start_sales_totals(lines, output, _schedule(args)).awaitTermination()

@@ -62,7 +62,7 @@ def refresh(
     fresh.activate()
     sample = "\n".join(map(str, preview(fresh.publish()).collect()))
     log.info("Published %d rows as %s:\n%s", loaded.rows_new, fresh.published_view, sample)
-    report_run(fresh, media)
+    report_run(fresh, media, settings=settings, batches=loaded.batches)
     return fresh
 
 

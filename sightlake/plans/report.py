@@ -1,30 +1,51 @@
-"""The run report, saved under the time of the run."""
+"""Run reports, each saved under the time of its run, and the history that they make up."""
 
 import logging
+import uuid
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sightlake.operators.analytics import preview
-from sightlake.operators.run_figures import run_figures
+from sightlake.operators.run_figures import COUNTED_COLUMNS, run_figures
+from sightlake.plans.classify import DetectionSettings
 from sightlake.runtime import written
-from sightlake.schema import RECORD_COLUMNS
+from sightlake.schema import ddl
 from sightlake.sources import filesystem
+from sightlake.sources.csv_files import CsvFiles
 from sightlake.sources.media import media_inventory
-from sightlake.sources.staging import read_staging, text_schema
+from sightlake.sources.staging import text_schema
 from sightlake.sources.tables import empty
 from sightlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+_COUNTS = ("images", "videos", "staging_rows", "stage_rows")
+_RUN_TYPES = {
+    "run_time": "string",
+    "model": "string",
+    "threshold": "double",
+    "frame_step": "int",
+    **dict.fromkeys(_COUNTS, "bigint"),
+    "staged_batches": "bigint",
+}
 
-def report_run(warehouse: Warehouse, media: DataFrame, staging: str | None = None) -> DataFrame:
+
+def report_run(
+    warehouse: Warehouse,
+    media: DataFrame,
+    staging: str | None = None,
+    settings: DetectionSettings | None = None,
+    batches: int | None = None,
+) -> DataFrame:
     """Save the report on a warehouse. Missing staging is reported with zeros."""
     spark, path = warehouse.spark, staging or warehouse.staging_folder
-    rows = empty(spark, text_schema(RECORD_COLUMNS))
     if filesystem.exists(spark, path):
-        rows = rows.unionByName(read_staging(spark, path), allowMissingColumns=True)
-    return save_report(rows, warehouse.stage.read(), media, warehouse.report_folder)
+        rows = CsvFiles.read(spark, path).columns(COUNTED_COLUMNS)
+    else:
+        rows = empty(spark, text_schema(COUNTED_COLUMNS))
+    return save_report(rows, warehouse.stage.read(), media, warehouse.report_folder, settings, batches)
 
 
 def save_report(
@@ -32,16 +53,33 @@ def save_report(
     stage_rows: DataFrame,
     media: DataFrame,
     folder: str,
-    moment: datetime | None = None,
+    settings: DetectionSettings | None = None,
+    batches: int | None = None,
 ) -> DataFrame:
-    """Save the run's figures and a preview of the loaded rows beside earlier reports.
+    """Save the run's figures, its settings and a preview of the loaded rows beside earlier reports.
 
-    Returns the figures as saved.
+    Returns the figures as saved. Settings and a count of batches that are not given are null.
     """
-    target = f"{folder}/run_{moment or datetime.now():%Y%m%d_%H%M%S_%f}"
+    moment = datetime.fromisoformat(settings.clock) if settings and settings.clock else datetime.now()
+    target = f"{folder}/run_{moment:%Y%m%d_%H%M%S}_{uuid.uuid4().hex[:8]}"
     figures = run_figures(staging_rows, stage_rows, media_inventory(media))
-    in_order = figures.repartition(1).sortWithinPartitions("section", "line_no")
-    saved = written(in_order, f"{target}/figures")
+    saved = written(figures.hint("rebalance").sortWithinPartitions("section", "line_no"), f"{target}/figures")
     preview(stage_rows).write.parquet(f"{target}/preview")
+
+    run = dict(saved.where("section = 'summary'").select("label", "total").collect())
+    run.update(run_time=f"{moment:%Y-%m-%d %H:%M:%S}", staged_batches=batches)
+    if settings:
+        run.update(model=settings.detector.name, threshold=settings.min_confidence)
+        run.update(frame_step=settings.frame_step)
+    columns = (F.lit(run.get(name)).cast(kind).alias(name) for name, kind in _RUN_TYPES.items())
+    saved.sparkSession.range(1, numPartitions=1).select(*columns).write.parquet(f"{target}/run")
     log.info("Saved the run report at %s", target)
     return saved
+
+
+def run_history(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per saved report, by time: the run's model, its settings and what it staged."""
+    runs = filesystem.glob(spark, folder, "run_*/run")
+    if not runs:
+        return empty(spark, ddl(_RUN_TYPES))
+    return spark.read.schema(ddl(_RUN_TYPES)).parquet(*runs).orderBy("run_time")

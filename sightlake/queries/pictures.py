@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sightlake.functions.expressions import derive
 from sightlake.operators import annotation, detection, frames
 from sightlake.operators.enrichment import RAW_CORNERS
-from sightlake.plans import classify, export
+from sightlake.plans import classify
 from sightlake.queries import workspace
 from sightlake.runtime import scratch_folder, spread
 from sightlake.schema import FRAME_STEP, SOURCE_COLUMNS
@@ -17,6 +17,11 @@ from sightlake.sources.annotations import AnnotationStore
 from sightlake.sources.tables import read_table
 
 _DIGEST = "sha2(pixels, 256)"
+ANNOTATION_DIGEST = (
+    "bigint(size(labels)) AS box_count",
+    "array_join(labels.text, '|') AS labels",
+    f"{_DIGEST} AS pixels_sha256",
+)
 
 
 def media_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,8 +45,8 @@ def video_frames(spark: SparkSession, data_dir: str, frame_step: int = FRAME_STE
 
 
 def _decoded(spark: SparkSession, data_dir: str, kind: str, frame_step: int) -> DataFrame:
-    listed = media.list_media(workspace.media(spark, data_dir))
-    decoded = frames.decode_media(spread(listed.where(f"source_type = '{kind}'")), frame_step)
+    listed = media.list_media(media.of_kind(workspace.media(spark, data_dir), kind))
+    decoded = frames.decode_media(spread(listed), frame_step)
     return derive(decoded, pixels_sha256=_DIGEST).drop("source_type", "pixels")
 
 
@@ -65,17 +70,16 @@ def annotate_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every readable camera frame with its reported boxes outlined, and their captions."""
     tables = ("camera_frames", "camera_boxes", "model_classes")
     annotated = annotation.annotate_frames(*(read_table(spark, data_dir, name) for name in tables))
-    return annotated.selectExpr(
-        "frame_id",
-        "bigint(size(labels)) AS box_count",
-        "array_join(labels.text, '|') AS labels",
-        f"{_DIGEST} AS pixels_sha256",
-    )
+    return annotated.selectExpr("frame_id", *ANNOTATION_DIGEST)
 
 
 def annotated_media_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store an annotated copy of every image and sampled video frame, and list what is stored."""
-    return _stored_annotations(spark, data_dir).selectExpr(
+    settings = workspace.detection_settings(spark, data_dir)
+    store = AnnotationStore(spark, scratch_folder(spark, "annotated"))
+    detected = classify.search_media(workspace.media(spark, data_dir), settings, draw=True)
+    store.write(detected, settings.frame_step)
+    return store.read().selectExpr(
         *SOURCE_COLUMNS,
         "frame_number",
         "output_name",
@@ -86,20 +90,6 @@ def annotated_media_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def export_annotated_media(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write every image and video with its outlines and labels drawn in, and list the files."""
-    annotated = _stored_annotations(spark, data_dir)
-    return export.export_media(annotated, scratch_folder(spark, "export"))
-
-
-def _stored_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
-    settings = workspace.detection_settings(spark, data_dir)
-    store = AnnotationStore(spark, scratch_folder(spark, "annotated"))
-    detected = classify.search_media(workspace.media(spark, data_dir), settings, draw=True)
-    store.write(detected, settings.frame_step)
-    return store.read()
-
-
 def detection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frames read and detections found, for each media file and each kind of media."""
     settings = workspace.detection_settings(spark, data_dir)
@@ -119,3 +109,9 @@ def classify_media(
         annotated_folder=f"{folder}/annotated",
     )
     return staging.read_written(spark, f"{folder}/staging")
+
+
+def skipped_media(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a detection run over all media saves as skipped, cut off or missing, with the reason."""
+    files, settings = workspace.media(spark, data_dir), workspace.detection_settings(spark, data_dir)
+    return classify.classify_media(files, settings, scratch_folder(spark, "staging")).skipped.drop("detail")

@@ -1,11 +1,15 @@
 """The streaming jobs, each run until it has consumed a table of the data folder."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sightlake.operators.sales import SALES_TYPES
-from sightlake.plans.merge import fold_updates
+from sightlake.plans.classify import classify_media
+from sightlake.plans.load import load_staging
 from sightlake.queries import workspace
 from sightlake.queries.detections import intervals_sql
+from sightlake.queries.pictures import ANNOTATION_DIGEST
 from sightlake.runtime import scratch_folder
 from sightlake.schema import CAMERA_SCHEMA, RECORD_COLUMNS, STORED_SCHEMA, ddl
 from sightlake.sources.snapshots import Snapshots
@@ -38,6 +42,26 @@ def stream_camera_detect(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.selectExpr("frame_id", *RECORD_COLUMNS)
 
 
+def stream_camera_annotate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cameras' sampled frames as they were stored on arrival, outlined and with their labels."""
+    folder = scratch_folder(spark, "camera")
+    frames, settings = _frames(spark, data_dir), workspace.detection_settings(spark, data_dir)
+    stream = camera.start_staging(frames, settings, f"{folder}/staging", _once(spark), f"{folder}/annotated")
+    stream.awaitTermination()
+    annotated = camera.read_annotated(spark, f"{folder}/annotated")
+    return annotated.selectExpr("* EXCEPT (labels, pixels)", *ANNOTATION_DIGEST)
+
+
+def media_and_camera_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stage table after one load of what a run over files and the camera stream both staged."""
+    warehouse = workspace.working_copy(spark, data_dir, ledger=True)
+    settings, folder = workspace.detection_settings(spark, data_dir), warehouse.staging_folder
+    classify_media(workspace.media(spark, data_dir), replace(settings, clock=workspace.RUN_CLOCK), folder)
+    camera.start_staging(_frames(spark, data_dir), settings, folder, _once(spark)).awaitTermination()
+    load_staging(folder, warehouse.stage, warehouse.ledger)
+    return warehouse.stage.read()
+
+
 def stream_camera_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table that the live camera feed fills, with each detection once."""
     warehouse = workspace.working_copy(spark, data_dir)
@@ -59,7 +83,6 @@ def stream_merge_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final table after the staged rows were upserted as they arrived."""
     warehouse = workspace.working_copy(spark, data_dir, final=True)
     loading.start_merge(_staged(spark, data_dir), warehouse, _once(spark)).awaitTermination()
-    fold_updates(warehouse)
     return spark.table(warehouse.final_table)
 
 

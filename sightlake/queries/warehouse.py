@@ -1,10 +1,12 @@
 """The warehouse jobs, each run on a working copy of the data folder's tables."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sightlake.functions.expressions import summarize
 from sightlake.operators import analytics, merging, quality
-from sightlake.plans import flows, load, merge, report
+from sightlake.plans import flows, load, merge, repair, report
 from sightlake.queries import workspace
 from sightlake.runtime import scratch_folder
 from sightlake.schema import SOURCE_COLUMNS, STORED_COLUMNS, STORED_TYPES, WINDOW_COLUMNS
@@ -20,8 +22,7 @@ BATCH_NAME_SQL = r"""
 
 def create_warehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declare and fill the stage and final tables, and describe their columns from the catalog."""
-    warehouse = workspace.working_copy(spark, data_dir, stage=True)
-    warehouse.replace_final(read_table(spark, data_dir, "final_objects"))
+    warehouse = workspace.working_copy(spark, data_dir, stage=True, final=True)
     warehouse.declare()
     stage, final = (
         quality.column_fill(spark.table(table)).selectExpr(
@@ -74,6 +75,21 @@ def checkpoint_import(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.import_checkpoints(read_table(spark, data_dir, "checkpoint_files"))
 
 
+def repair_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the ledger from the stage and final tables, and tell what became of each id."""
+    return repair.repair_ledger(workspace.working_copy(spark, data_dir, ledger=True, stage=True, final=True))
+
+
+LEDGER_REPAIRS_SQL = """
+SELECT detection_id, IF(noted IS NULL, 'added', IF(held IS NULL, 'removed', 'kept')) AS action,
+    coalesce(noted, 0) AS entries_before, coalesce(held, 0)::BIGINT AS entries_after
+FROM (SELECT detection_id, count(*) AS noted FROM loaded_ids GROUP BY ALL)
+FULL JOIN (
+    SELECT detection_id, 1 AS held FROM stage_objects UNION SELECT detection_id, 1 FROM final_objects
+) USING (detection_id)
+"""
+
+
 def load_station_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that a load of the handed-in CSV files, each with its own header, stages."""
     warehouse = workspace.working_copy(spark, data_dir, ledger=True)
@@ -169,6 +185,15 @@ def full_refresh(spark: SparkSession, data_dir: str, mode: str = "all") -> DataF
     return spark.table(refreshed.published_view)
 
 
+def run_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved reports of two refreshes: one with the defaults, and a stricter one a day later."""
+    warehouse, media = workspace.working_copy(spark, data_dir), workspace.media(spark, data_dir)
+    first = workspace.detection_settings(spark, data_dir, workspace.RUN_CLOCK)
+    for settings in (first, replace(first, min_confidence=0.5, frame_step=10, clock="2026-04-02 00:00:00")):
+        warehouse = flows.refresh(warehouse, media, settings)
+    return report.run_history(spark, warehouse.report_folder)
+
+
 def refresh_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh from the images alone, and count the published rows by image and class."""
     return summarize(

@@ -3,43 +3,93 @@
 Frames are searched where they are read, so one busy camera spreads over all tasks.
 """
 
-from pyspark.sql import DataFrame
+from hashlib import sha256
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from sightlake.functions.expressions import derive, summarize
 from sightlake.functions.timing import is_sampled
 from sightlake.operators.cleaning import clean_detections
-from sightlake.operators.detection import detect_frames, detection_records
+from sightlake.operators.detection import detect_frames, detection_records, with_labels
 from sightlake.operators.frames import IS_READABLE
 from sightlake.plans.classify import DetectionSettings
-from sightlake.schema import RECORD_TYPES
-from sightlake.sources.csv_format import WRITE_OPTIONS
+from sightlake.runtime import persisted
+from sightlake.schema import RECORD_TYPES, ddl
+from sightlake.sources import filesystem
+from sightlake.sources.annotations import LARGE_VALUES
 from sightlake.sources.ledger import Ledger
 from sightlake.sources.snapshots import Snapshots
 from sightlake.sources.stage import Stage
+from sightlake.sources.staging import write_micro_batch
 from sightlake.streaming.control import Schedule
 from sightlake.streaming.loading import load_once
 
 # Camera staging also says which received frame each record came from.
 CAMERA_RECORD_TYPES = {**RECORD_TYPES, "frame_id": "bigint"}
+ANNOTATED_TYPES = {
+    "frame_id": "bigint",
+    "source_id": "string",
+    "frame_number": "int",
+    "frame_width": "int",
+    "frame_height": "int",
+    "labels": "array<struct<text: string, x: int, y: int>>",
+    "pixels": "binary",
+}
 
 _SOURCE_ID = "concat('camera_', string(camera_index))"
 
 
 def camera_records(frames: DataFrame, settings: DetectionSettings) -> DataFrame:
     """The record of every box in the sampled frames. Frames that are sent again count again."""
-    sampled = frames.where(is_sampled(settings.frame_step))
-    detected = detect_frames(sampled, settings.detector, settings.min_confidence)
-    named = derive(detected, source_type="'video'", source_id=_SOURCE_ID)
-    return detection_records(named, settings.clock, ["frame_id"]).selectExpr(*CAMERA_RECORD_TYPES)
+    return _records(_searched(frames, settings, draw=False), settings)
 
 
 def start_staging(
-    frames: DataFrame, settings: DetectionSettings, folder: str, schedule: Schedule
+    frames: DataFrame,
+    settings: DetectionSettings,
+    folder: str,
+    schedule: Schedule,
+    annotated_folder: str | None = None,
 ) -> StreamingQuery:
-    """Append the cameras' records to a staging CSV folder of their own, each exactly once."""
-    writer = camera_records(frames, settings).writeStream.format("csv")
-    return schedule.start(writer.options(path=folder, header=True, **WRITE_OPTIONS))
+    """Add the cameras' records, in order of arrival, to a staging folder that other runs may share.
+
+    With ``annotated_folder``, the sampled frames are also stored there as Parquet, outlined and
+    with their labels. A micro-batch that is run again replaces its own output, so nothing doubles.
+    """
+    spark = frames.sparkSession
+
+    def store(detected: DataFrame, batch_id: int) -> None:
+        # The id in the checkpoint outlives restarts, and tells streams that share a folder apart.
+        stream = sha256(filesystem.read_bytes(spark, f"{schedule.checkpoint}/metadata")).hexdigest()[:16]
+        with persisted(detected):
+            if annotated_folder:
+                annotated = with_labels(detected.where("boxes IS NOT NULL")).select(*ANNOTATED_TYPES)
+                (
+                    derive(annotated, batch=f"'{stream}-{batch_id:012d}'")
+                    .write.partitionBy("batch")
+                    .options(partitionOverwriteMode="dynamic", **LARGE_VALUES)
+                    .parquet(annotated_folder, mode="overwrite")
+                )
+            in_order = detected.drop("pixels").where("size(boxes) > 0").orderBy("frame_id")
+            write_micro_batch(_records(in_order, settings), folder, stream, batch_id)
+
+    return schedule.start(_searched(frames, settings, bool(annotated_folder)).writeStream.foreachBatch(store))
+
+
+def read_annotated(spark: SparkSession, folder: str) -> DataFrame:
+    """The frames that ``start_staging`` has stored so far."""
+    return spark.read.schema(ddl(ANNOTATED_TYPES)).parquet(folder).drop("batch")
+
+
+def _searched(frames: DataFrame, settings: DetectionSettings, draw: bool) -> DataFrame:
+    sampled = frames.where(is_sampled(settings.frame_step))
+    detected = detect_frames(sampled, settings.detector, settings.min_confidence, draw)
+    return derive(detected, source_type="'video'", source_id=_SOURCE_ID)
+
+
+def _records(detected: DataFrame, settings: DetectionSettings) -> DataFrame:
+    return detection_records(detected, settings.clock, ["frame_id"]).selectExpr(*CAMERA_RECORD_TYPES)
 
 
 def start_load(

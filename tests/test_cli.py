@@ -36,14 +36,18 @@ def test_the_jobs_one_by_one(spark, run, tmp_path):
 
     assert run("classify --videos @videos --model @model.parquet --staging @staging") == 0
     assert run("validate --staging @staging") == 0
-    assert run("validate --staging @in --mixed-headers") == 0
-    assert run("validate --staging @old --mixed-headers") == 1
+    assert run("validate --staging @in") == 0
+    assert run("validate --staging @old") == 1
     assert run("import-checkpoints --warehouse @w --source @old") == 0
     assert run("import-checkpoints --warehouse @w --source @absent") == 0
-    assert run("load --warehouse @w --input @in --mixed-headers --batch-folder @batches") == 0
+    assert run("load --warehouse @w --input @in --skip-refused --batch-folder @batches") == 0
     assert run("list-batches --warehouse @w --batch-folder @batches --save @inventory") == 0
     assert run("list-stage --warehouse @w --save @staged") == 0
     assert run("update --warehouse @w --input @staging --no-batches") == 0
+    assert run("compact-ledger --warehouse @w") == 0
+    assert run("repair-ledger --warehouse @w --save @repairs") == 0
+    assert values(spark.read.parquet(f"{tmp_path}/repairs"), "detection_id") == ["known"]
+    assert run("history --warehouse @w") == 0
     assert run("analyze objects_by_class --warehouse @w --save @result") == 0
     assert sorted(spark.read.parquet(f"{tmp_path}/result").collect()) == [("mug", 1), ("person", 2)]
     for listing in ("inventory", "staged"):
@@ -58,8 +62,8 @@ def test_from_a_camera_to_the_final_table(spark, run, tmp_path, configured):
     write_csv(tmp_path / "in" / "a.csv", [detection("delivered")])
 
     assert run("camera-load --source @feed --model @model.parquet --warehouse @w --progress @p1") == 0
-    assert run("stream-load --source @in --split-files --warehouse @w --progress @p2") == 0
-    assert run("stream-merge --warehouse @w --progress @p3") == 0
+    assert run("stream-load --source @in --warehouse @w --progress @p2") == 0
+    assert run("stream-merge --max-bytes 1 --warehouse @w --progress @p3") == 0
     assert run("stream-windows --warehouse @w --progress @p4 --output @windows") == 0
     assert run("analyze objects_by_window --warehouse @w --save @result") == 0
     expected = [("camera_0", 0, 10, 2), ("yard.avi", 10, 20, 1)]

@@ -1,6 +1,7 @@
 """The queries over pixels, against brute force on the test tables."""
 
 import math
+import re
 from collections import Counter
 
 import pytest
@@ -134,6 +135,39 @@ def test_classify_media(spark, data_dir, records):
     assert_rows(pictures.classify_media(spark, data_dir), records)
 
 
+def test_skipped_media(spark, data_dir, files):
+    def reason(path, content):
+        if path.rpartition("/")[0] not in ("images", "videos"):
+            return "folder"
+        if path not in read or not content:
+            return "empty" if path in read else "extension"
+        if not read[path]:
+            return "unreadable"
+        announced = path.startswith("v") and int.from_bytes(content.partition(b"strh")[2][36:40], "little")
+        return "cut_off" if read[path] < announced else None
+
+    read = {file["file_path"]: file["frames_read"] for file in files}
+    expected = [
+        dict(file, reason=why, size_bytes=len(file["content"]), frames_read=read.get(file["file_path"], 0))
+        for file in table_rows(data_dir, "media_files")
+        if (why := reason(file["file_path"], file["content"]))
+    ]
+    assert len({row["reason"] for row in expected}) == 5
+    assert_rows(pictures.skipped_media(spark, data_dir), expected)
+
+
+def test_run_history(spark, data_dir, records):
+    def counts(rows):
+        batches = {(re.sub(r"[/\\ ]", "_", row["source_id"]), row["batch_window_start"]) for row in rows}
+        return len(rows), len(rows), len(batches)
+
+    stricter = [row for row in records if row["confidence"] >= 0.5 and row["frame_number"] % 10 == 0]
+    assert warehouse.run_history(spark, data_dir).drop("images", "videos").collect() == [
+        (RUN_CLOCK, "model_classes", 0.35, 5, *counts(records)),
+        ("2026-04-02 00:00:00", "model_classes", 0.5, 10, *counts(stricter)),
+    ]
+
+
 def test_full_refresh(spark, data_dir, records):
     assert_rows(warehouse.full_refresh(spark, data_dir), records)
 
@@ -219,6 +253,30 @@ def test_stream_camera_detect(spark, data_dir, camera_records):
     assert staged.where(r"NOT ingestion_date RLIKE r'^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d$'").isEmpty()
 
 
+def test_stream_camera_annotate(spark, data_dir, received):
+    def label(box):
+        return f"{box['class_name']} {round(box['confidence'], 6):.2f}"
+
+    expected = [
+        dict(
+            frame,
+            box_count=len(frame["boxes"]),
+            labels="|".join(map(label, frame["boxes"])),
+            pixels_sha256=brute_force.digest(brute_force.outline(frame["picture"], frame["boxes"])),
+        )
+        for frame in received.values()
+        if frame["picture"] and frame["frame_number"] % 5 == 0
+    ]
+    assert_rows(streams.stream_camera_annotate(spark, data_dir), expected)
+
+
+def test_media_and_camera_load(spark, data_dir, records, camera_records):
+    first = {row["detection_id"]: row for row in reversed(records + camera_records)}
+    noted = {row["detection_id"] for row in table_rows(data_dir, "loaded_ids")}
+    expected = [row for name, row in first.items() if name not in noted]
+    assert_rows(streams.media_and_camera_load(spark, data_dir), expected, ignore=["ingestion_date"])
+
+
 def test_stream_camera_to_warehouse(spark, data_dir, camera_records):
     first = {row["detection_id"]: row for row in reversed(camera_records)}
     assert len(first) < len(camera_records)

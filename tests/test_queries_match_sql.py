@@ -27,6 +27,7 @@ STATEMENTS = {
     staging.blocked_corrections: staging.BLOCKED_CORRECTIONS_SQL,
     warehouse.create_warehouse_tables: warehouse.TABLE_COLUMNS_SQL,
     warehouse.publish_stage_as_final: warehouse.PUBLISHED_TOTALS_SQL,
+    warehouse.repair_ledger: warehouse.LEDGER_REPAIRS_SQL,
     warehouse.merge_latest: warehouse.MERGED_SQL,
     warehouse.merge_change_summary: warehouse.MERGE_CHANGES_SQL,
     warehouse.run_report: warehouse.RUN_FIGURES_SQL,

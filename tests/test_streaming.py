@@ -5,12 +5,11 @@ from pyspark.errors import StreamingQueryException
 
 from sightlake.operators.presence import BLOCK_BITS
 from sightlake.operators.sales import SALES_TYPES
-from sightlake.plans import merge
 from sightlake.plans.load import load_staging
 from sightlake.schema import CAMERA_SCHEMA, RECORD_COLUMNS, STORED_SCHEMA, ddl
 from sightlake.sources.ledger import Ledger
 from sightlake.sources.snapshots import Snapshots
-from sightlake.sources.staging import read_written
+from sightlake.sources.staging import read_written, write_staging
 from sightlake.sources.tables import stream_parquet
 from sightlake.streaming import aggregates, camera, loading
 from sightlake.streaming.control import Schedule
@@ -56,11 +55,26 @@ CAMERA_PIECES = [
 ]
 
 
-def test_camera_staging_can_be_loaded(spark, warehouse, deliver, settings, output, schedule):
+def test_cameras_and_files_share_one_staging_folder(spark, warehouse, deliver, settings, output, schedule):
+    write_staging(frame(spark, [detection("from a file")]), output)
     deliver(CAMERA_PIECES, CAMERA_SCHEMA, lambda f: camera.start_staging(f, settings, output, schedule))
-    staged = read_written(spark, output, camera.CAMERA_RECORD_TYPES)
+    staged = read_written(spark, output, camera.CAMERA_RECORD_TYPES).where("frame_id IS NOT NULL")
     assert values(staged, "frame_id", "timestamp_sec") == [(1, 0), (2, 0), (5, 0), (6, 10)]
-    assert load_staging(output, warehouse.stage, warehouse.ledger).rows_new == 2
+    load_staging(output, warehouse.stage, warehouse.ledger)
+    assert values(warehouse.stage.read(), "frame_number", "x_min") == [(0, 0), (300, 3), (310, 20)]
+
+
+def test_annotated_frames_survive_a_stop(spark, deliver, settings, output, schedule, monkeypatch):
+    def start(frames):
+        return camera.start_staging(frames, settings, f"{output}/staging", schedule, f"{output}/frames")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(camera, "write_micro_batch", lambda *_: 1 / 0)
+        deliver(CAMERA_PIECES[:1], CAMERA_SCHEMA, start)
+    deliver(CAMERA_PIECES[1:], CAMERA_SCHEMA, start)
+    staged = read_written(spark, f"{output}/staging", camera.CAMERA_RECORD_TYPES)
+    assert values(camera.read_annotated(spark, f"{output}/frames"), "frame_id") == [1, 2, 5, 6]
+    assert values(staged, "frame_id") == [1, 2, 5, 6]
 
 
 def test_camera_load_keeps_the_first_arrival(warehouse, deliver, settings, schedule):
@@ -118,28 +132,35 @@ def test_deliveries_together_and_a_stop_before_the_ledger(warehouse, load_delive
     assert_rows(warehouse.ledger.read(), [*LOADED, detection("noted")])
 
 
-def test_a_delivery_with_another_header_stops_the_stream(warehouse, load_deliveries, tmp_path):
-    write_csv(tmp_path / "in" / "reversed.csv", [detection("a")], RECORD_COLUMNS[::-1])
+def test_a_batch_of_known_ids_commits_no_load(spark, warehouse):
+    for _ in range(2):
+        loading.load_once(frame(spark, [detection("a")]), warehouse.stage, warehouse.ledger)
+    assert warehouse.stage.last_load() == 1
+
+
+def test_a_delivery_that_lacks_columns_stops_the_stream(warehouse, load_deliveries, tmp_path):
+    write_csv(tmp_path / "in" / "narrow.csv", [detection("a")], RECORD_COLUMNS[:-1])
     with pytest.raises(StreamingQueryException):
         load_deliveries()
     assert warehouse.stage.read().isEmpty()
 
 
-@pytest.mark.parametrize("fold_share", [0, 1000], ids=["folded", "pending"])
-def test_merge_does_not_depend_on_batching(spark, warehouse, schedule, fold_share):
-    warehouse.replace_final(frame(spark, [detection("tied", dom_r=9), detection("newest")]))
+def test_the_final_table_shows_each_batch_while_the_stream_runs(spark, warehouse, schedule):
+    warehouse.final.append(frame(spark, [detection("tied", dom_r=9), detection("newest")]))
     pieces = [
         [detection("tied", dom_r=5)],
         [detection("tied", dom_r=1), detection("newest", ingestion_date="2020"), detection("late")],
     ]
-    for piece in pieces:
-        warehouse.stage.append(frame(spark, piece))
-        loading.start_merge(warehouse.stage.stream(), warehouse, schedule, fold_share).awaitTermination()
     expected = [detection("tied", dom_r=5), detection("newest"), detection("late")]
-    assert_rows(merge.current_detections(warehouse), expected)
-    assert spark.table(warehouse.final_table).count() == (2 if fold_share else 3)
-    merge.fold_updates(warehouse)
-    assert_rows(spark.table(warehouse.final_table), expected)
+    running = Schedule(schedule.checkpoint, "0 seconds")
+    stream = loading.start_merge(warehouse.stage.stream(), warehouse, running)
+    try:
+        for piece, stored in zip(pieces, (expected[:2], expected)):
+            warehouse.stage.append(frame(spark, piece))
+            stream.processAllAvailable()
+            assert_rows(spark.table(warehouse.final_table), stored)
+    finally:
+        stream.stop()
 
 
 def test_window_counts_ignore_repeats(spark, deliver, output, schedule):

@@ -1,19 +1,23 @@
 """The catalog tables, the merge, and the flows that chain the jobs."""
 
+import os
 from dataclasses import replace
 
 import pytest
 
+from sightlake.functions.expressions import derive
 from sightlake.plans import flows, merge, report
+from sightlake.plans.repair import repair_ledger
+from sightlake.plans.sync import sync_media
 from sightlake.schema import MissingColumnsError
 from sightlake.sources.annotations import AnnotationStore
 from sightlake.sources.batches import batch_contents
 from sightlake.sources.media import media_from_folders
-from sightlake.sources.staging import StagingError
+from sightlake.sources.staging import StagingError, read_written
 from sightlake.sources.warehouse import Warehouse
 from tests.support import media
 from tests.support.compare import assert_rows, values
-from tests.support.rows import detection, frame, write_csv, write_parquet
+from tests.support.rows import detection, frame, write_csv
 
 
 def ids(spark, table):
@@ -22,7 +26,7 @@ def ids(spark, table):
 
 def test_declaring_again_keeps_tables_and_rows(spark, warehouse):
     warehouse.stage.append(frame(spark, [detection("staged")]))
-    warehouse.replace_final(frame(spark, [detection("stored")]))
+    warehouse.final.append(frame(spark, [detection("stored")]))
     again = Warehouse.open(spark, warehouse.root, warehouse.names)
     renamed = replace(warehouse.names, database=f"{warehouse.names.database}_new_session")
     for opened in (again, Warehouse.open(spark, warehouse.root, renamed)):
@@ -42,23 +46,48 @@ def test_the_published_name_follows_the_stage(spark, warehouse):
     assert_rows(spark.table(warehouse.published_view), [detection("a")] * 2)
 
 
-def test_merging_leaves_its_inputs_and_can_be_repeated(spark, warehouse, tmp_path):
+def stored_files(warehouse):
+    return set(warehouse.final.read().inputFiles())
+
+
+def test_merging_leaves_the_stage_and_can_be_repeated(spark, warehouse):
     stored = [detection("kept"), detection("changed")]
     staged = [detection("changed", confidence=0.1), detection("added")]
-    warehouse.adopt_final(write_parquet(tmp_path / "legacy.parquet", stored))
+    warehouse.final.append(frame(spark, stored))
     warehouse.stage.append(frame(spark, staged))
-    for _ in range(2):
-        assert_rows(merge.merge_stage(warehouse), stored[:1] + staged)
+    assert_rows(merge.merge_stage(warehouse), stored[:1] + staged)
+    merged = stored_files(warehouse)
+    merge.merge_rows(warehouse, warehouse.stage.read())
+    assert stored_files(warehouse) == merged
     assert_rows(warehouse.stage.read(), staged)
-    assert_rows(spark.read.parquet(str(tmp_path / "legacy.parquet")), stored)
+
+
+def test_a_merge_rewrites_only_the_partitions_that_change(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("sightlake.sources.final.ROWS_PER_PART", 10)
+    stored = [detection(str(n), source_id=f"{n}.avi") for n in range(40)]
+    warehouse.final.append(frame(spark, stored))
+    before = stored_files(warehouse)
+    merge.merge_rows(warehouse, frame(spark, [detection("new"), detection("1", ingestion_date="2000")]))
+    assert len(before) == 4 and before < stored_files(warehouse)
+
+    moved = detection("0", source_id="elsewhere.avi")
+    merge.merge_rows(warehouse, frame(spark, [moved]))
+    assert len(before - stored_files(warehouse)) == 1
+    assert_rows(spark.table(warehouse.final_table), [moved, detection("new"), *stored[1:]])
+
+
+def test_the_files_of_many_small_merges_are_gathered(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("sightlake.sources.final._OPEN_FILES", 2)
+    for name in "abc":
+        warehouse.final.append(frame(spark, [detection(name)]))
+    assert len(stored_files(warehouse)) == 1 and ids(spark, warehouse.final_table) == list("abc")
 
 
 def test_merging_only_later_loads_equals_merging_everything(spark, warehouse):
     first = [detection("tied", dom_r=9), detection("outdone", dom_r=1)]
     warehouse.stage.append(frame(spark, first))
-    for _ in range(2):
-        merge.merge_stage(warehouse)
-    assert warehouse.final_snapshots.version() == 1
+    merge.merge_stage(warehouse)
+    assert warehouse.final.merged_loads(warehouse.generation).latest() == 1
 
     later = [detection("tied", dom_r=5), detection("outdone", dom_r=5), detection("by SQL")]
     warehouse.stage.append(frame(spark, later[:2]))
@@ -73,10 +102,17 @@ def test_merging_only_later_loads_equals_merging_everything(spark, warehouse):
     assert_rows(merge.merge_stage(fresh), later)
 
 
-def test_a_stopped_merge_leaves_the_final_table_readable(spark, warehouse):
-    warehouse.replace_final(frame(spark, [detection("stored")]))
+def test_a_stopped_merge_leaves_the_final_table_readable(spark, warehouse, tmp_path):
+    warehouse.final.append(frame(spark, [detection("stored")]))
     with pytest.raises(Exception, match="lost"):
-        warehouse.replace_final(spark.table(warehouse.final_table).where("raise_error('lost') IS NULL"))
+        warehouse.final.update(derive(warehouse.final.read(), dom_r="int(raise_error('lost'))"), [0])
+    warehouse.declare()
+    assert ids(spark, warehouse.final_table) == ["stored"]
+
+    # As Spark leaves things if it stops between removing a partition and moving the new one in.
+    (part,) = tmp_path.glob("*/final/part=0")
+    (part.parent / ".spark-staging-1").mkdir()
+    part.rename(part.parent / ".spark-staging-1" / part.name)
     warehouse.declare()
     assert ids(spark, warehouse.final_table) == ["stored"]
     warehouse.stage.append(frame(spark, [detection("added")]))
@@ -135,3 +171,43 @@ def test_reports_are_kept_and_missing_staging_gives_zeros(spark, warehouse, fold
         (5, "videos", 1),
     ]
     assert spark.read.parquet(f"{warehouse.report_folder}/*/figures").count() == 10
+    assert values(report.run_history(spark, warehouse.report_folder), "images", "model") == [(1, None)] * 2
+
+
+def test_a_repaired_ledger_holds_exactly_what_is_stored(spark, warehouse):
+    warehouse.stage.append(frame(spark, map(detection, ["staged", "both", "both"])))
+    warehouse.final.append(frame(spark, map(detection, ["both"])))
+    warehouse.ledger.note(frame(spark, map(detection, ["both", "both", "Staged"])))
+    assert sorted(repair_ledger(warehouse).collect()) == [
+        ("Staged", "removed", 1, 0),
+        ("both", "kept", 2, 1),
+        ("staged", "added", 0, 1),
+    ]
+    assert sorted(repair_ledger(warehouse).collect()) == [("both", "kept", 1, 1), ("staged", "kept", 1, 1)]
+
+
+def test_a_sync_follows_the_files_and_no_merge_restores_what_it_removed(spark, warehouse, tmp_path, settings):
+    def sync(name, sides):
+        for file, side in sides.items():
+            picture = media.scene((media.PERSON, (0, 0, side, side)), width=side + 9)
+            media.write_files(tmp_path / name, {file: media.bmp(picture)})
+            os.utime(tmp_path / name / file, (0, 0))
+        changes = sync_media(warehouse, media_from_folders(spark, str(tmp_path / name), None), settings)
+        return sorted(changes.drop("source_type").collect())
+
+    sync("before", {"gone.bmp": 2, "same.bmp": 3, "swapped.bmp": 4})
+    now = {"new.bmp": 5, "same.bmp": 3, "swapped.bmp": 8}
+    assert sync("after", now) == [
+        ("gone.bmp", "removed", 1, 0, 0),
+        ("new.bmp", "added", 0, 1, 25),
+        ("same.bmp", "unchanged", 1, 1, 9),
+        ("swapped.bmp", "replaced", 1, 1, 64),
+    ]
+    assert values(read_written(spark, warehouse.staging_folder), "source_id") == ["new.bmp", "swapped.bmp"]
+    assert values(warehouse.ledger.read(), "detection_id") == ids(spark, warehouse.final_table)
+
+    synced = stored_files(warehouse)
+    merge.merge_rows(warehouse, warehouse.stage.read())
+    assert {row.change for row in sync("after", now)} == {"unchanged"} and stored_files(warehouse) == synced
+    assert {row.change for row in sync("nothing", {})} == {"removed"}
+    assert not ids(spark, warehouse.final_table)
