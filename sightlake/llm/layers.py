@@ -68,7 +68,7 @@ def inner_layers(layer: Layer, room: int) -> Iterator[Layer]:
             yield from _unescaped(layer, line, "unicode", _UNICODE_ESCAPE, _unicode_character)
     wrapped_end = 0
     for run in _BASE64.finditer(layer.text):
-        yield _from_base64(layer, run)
+        yield from (_from_base64(layer, aligned) for aligned in _alignments(run))
         if run.start() >= wrapped_end and (lines := _WRAPPED_BASE64.match(layer.text, run.start())):
             wrapped_end = lines.end()
             yield _from_base64(layer, lines)
@@ -115,6 +115,14 @@ def _unicode_character(escape: str) -> str:
     return "\ufffd" if unicodedata.category(character) == "Cs" else character
 
 
+def _alignments(run: re.Match) -> Iterator[re.Match]:
+    """The run, and its rest after a slash or dash that would put it out of step, as in a URL."""
+    starts = {0: 0}
+    for separator in re.finditer("[/_-]", run[0]):
+        starts.setdefault(separator.end() % 4, separator.end())
+    return filter(None, (_BASE64.match(run.string, run.start() + start) for start in starts.values()))
+
+
 def _from_base64(layer: Layer, run: re.Match) -> Layer:
     digits = run[0].translate(_STANDARD_ALPHABET)
     text = _as_text(binascii.a2b_base64(digits[: len(digits) - (len(digits) % 4 == 1)] + "=="))

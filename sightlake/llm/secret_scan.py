@@ -81,9 +81,9 @@ def redact_secrets(docs: DataFrame, marker: str = "[REDACTED]") -> DataFrame:
 def find_secrets(text: str) -> list[Finding]:
     """The findings in one text, ordered by start and then by kind.
 
-    A secret that stands in the text itself has no encodings. One inside an encoding is placed at
-    the characters that encode it. Encoded data that unfolds without bound, as a decompression bomb
-    does, is reported as a finding of kind ``opaque`` rather than passed over.
+    Of an assignment the value is the secret. One that stands in the text itself has no encodings,
+    and one inside an encoding is placed at the characters that encode it. Encoded data that unfolds
+    without bound, as a decompression bomb does, is reported as ``opaque`` rather than passed over.
     """
     found: dict[tuple[str, int, int], Layer] = {}
     worklist, seen = deque([Layer(text)]), set()
@@ -111,7 +111,7 @@ def _plain_secrets(text: str) -> Iterator[tuple[str, int, int]]:
     for kind, (pattern, group, shortest) in _PATTERNS.items():
         for match in pattern.finditer(text):
             if len(match[group]) >= shortest:
-                yield kind, *match.span()
+                yield kind, *match.span(group)
 
 
 def _redacted(text: str, marker: str) -> str | None:

@@ -43,7 +43,7 @@ def test_odd_rows_pass_through_every_stage(spark, folder):
         assert docs.dtypes == columns
         counts.append(docs.count())
     assert counts == [13, 10, 9, 9]
-    assert docs.where("doc_id = 20").select("text", "n_chars").collect() == [("my [REDACTED]", 13)]
+    assert docs.where("doc_id = 20").select("text", "n_chars").collect() == [("my password: [REDACTED]", 23)]
     encoded = {row.doc_id: row for row in corpus_pipeline.encode_tokens(spark, docs, folder).collect()}
     assert len(encoded) == 9 and encoded[1] == (1, 0, [], "")
 

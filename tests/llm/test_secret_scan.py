@@ -20,18 +20,20 @@ from sightlake.llm.secret_scan import find_secrets, redact_secrets, scan_secrets
 from tests.llm.documents import ODD_ROWS, documents, same_rows
 
 SECRET = "password=hunter22"
+# Repeats before the secret, so that no compressor stores it as it is.
+PADDED = ("password hunter " * 9 + SECRET).encode()
 ACCESS_KEY = "AKIA" + "Q7" * 8
 ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 PLAIN_RULES = [("assign", ASSIGNMENT, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
 FRAGMENTS = [
     *("token", "API_KEY", "ſecret", "toKen", "=", ": ", '"', "abcde", "0123456789ab", "AKIA", "ABCDEFGH"),
-    *(" ", "\n", "🙂", "%25", "%3D", "%C3", "\\u0041", "\\ud800", "&#0;", "​", "H4sI", "eJw"),
+    *(" ", "\n", "🙂", "%25", "%3D", "%C3", "\\u0041", "\\ud800", "&#0;", "\u200b", "H4sI", "eJw"),
 ]
 
 
 def plain_spans(text):
     found = [
-        (match.start(), order, kind, match.end())
+        (match.start(group), order, kind, match.end(group))
         for order, (kind, pattern, group, shortest) in enumerate(PLAIN_RULES)
         for match in re.finditer(pattern, text)
         if len(match[group]) >= shortest
@@ -62,26 +64,27 @@ def test_decoding_adds_findings_and_changes_no_plain_one(text):
 
 
 @pytest.mark.parametrize(
-    "hidden, encodings",
+    "hidden, value_at, encodings",
     [
-        ("password%3Dhunter22", ["url"]),
-        ("password%25253Dhunter22", ["url", "url", "url"]),
-        ("\\u0070assword&#61;hunter2\\x32", ["unicode"]),
-        ("ｐass​word＝hunter22", ["unicode"]),
-        (encoded(SECRET.encode()), ["base64"]),
-        (encoded(encoded(quote(SECRET).encode()).encode()), ["base64", "base64", "url"]),
-        (base64.encodebytes(b"." * 50 + SECRET.encode()).decode().strip(), ["base64"]),
-        (encoded(gzip.compress(SECRET.encode() + b" " * 99)), ["base64", "gzip"]),
-        (encoded(bz2.compress(zlib.compress(SECRET.encode()))), ["base64", "bzip2", "zlib"]),
-        (encoded(lzma.compress(SECRET.encode() + b" " * 99)), ["base64", "xz"]),
-        (encoded(zstandard.compress(b"password=hunter! " * 9 + SECRET.encode())), None),
-        ("".join(f"%{byte:02X}" for byte in encoded(SECRET.encode()).encode()), ["url", "base64"]),
+        ("password%3Dhunter22", 11, ["url"]),
+        ("password%25253Dhunter22", 15, ["url", "url", "url"]),
+        ("\\u0070assword&#61;hunter2\\x32", 18, ["unicode"]),
+        ("ｐass\u200bword＝hunter22", 10, ["unicode"]),
+        (encoded(SECRET.encode()), 12, ["base64"]),
+        (f"example.org/v1/{encoded(SECRET.encode())}", 27, ["base64"]),
+        (encoded(encoded(quote(SECRET).encode()).encode()), 18, ["base64", "base64", "url"]),
+        ("".join(f"%{byte:02X}" for byte in encoded(SECRET.encode()).encode()), 36, ["url", "base64"]),
+        (base64.encodebytes(b"." * 50 + SECRET.encode()).decode().strip(), 0, ["base64"]),
+        (encoded(gzip.compress(PADDED)), 0, ["base64", "gzip"]),
+        (encoded(bz2.compress(zlib.compress(PADDED))), 0, ["base64", "bzip2", "zlib"]),
+        (encoded(lzma.compress(PADDED)), 0, ["base64", "xz"]),
+        (encoded(zstandard.compress(PADDED)), 0, ["base64", "zstd"]),
     ],
 )
-def test_a_hidden_secret_is_placed_at_its_encoding(hidden, encodings):
-    found = find_secrets(f"é🙂 first line\nsee: {hidden} end")
-    (finding,) = [each for each in found if each[:3] == ("assign", 19, 19 + len(hidden))]
-    assert encodings in (None, finding.encodings)
+def test_a_hidden_secret_is_placed_at_its_encoding(hidden, value_at, encodings):
+    before = "é🙂 first line\nsee: "
+    found = find_secrets(f"{before}{hidden} end")
+    assert found == [("assign", len(before) + value_at, len(before + hidden), encodings)]
 
 
 def test_a_secret_inside_long_base64_gets_its_own_characters():
@@ -109,7 +112,7 @@ def test_odd_rows_pass_and_secrets_go(spark, no_docs):
     docs = documents(spark, [*ODD_ROWS, *leaks])
     redacted = redact_secrets(docs, "#")
     assert redacted.columns == docs.columns
-    expected = [*ODD_ROWS, (20, 'a #" b #'), (21, long_text + "#")]
+    expected = [*ODD_ROWS, (20, f'a token = "#" b {encoded(b"password=")}#'), (21, long_text + "#")]
     assert same_rows(redacted.select("doc_id", "text").collect(), expected)
     assert scan_secrets(scan_secrets(redacted)).where("size(secrets) = 0").count() == len(expected)
     assert scan_secrets(no_docs).collect() == []
