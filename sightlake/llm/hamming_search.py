@@ -10,14 +10,14 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from sightlake.llm import ragged
 from sightlake.runtime import scratch_tables, stored
 
 _TILE = ["width", "shard", "block"]
-_NEIGHBORS = "query_id long, query_code binary, neighbor_id long, distance long"
+_FOUND = "query_id long, query_code binary, neighbor_id long, distance long"
 
 
 def sign_code(vector: Column) -> Column:
@@ -64,12 +64,9 @@ def nearest_codes(
         def search(block: pa.Table, shard: pa.Table) -> pa.Table:
             return _search_tile(block, shard, k)
 
-        found = (
-            _dealt(asked, "block", blocks, "shard", shards)
-            .groupBy(*_TILE)
-            .cogroup(_dealt(indexed, "shard", shards, "block", blocks).groupBy(*_TILE))
-            .applyInArrow(search, _NEIGHBORS)
-        )
+        query_tiles = _dealt(asked, "block", blocks, "shard", shards)
+        code_tiles = _dealt(indexed, "shard", shards, "block", blocks)
+        found = query_tiles.cogroup(code_tiles).applyInArrow(search, _FOUND)
         order = Window.partitionBy("query_id", "query_code").orderBy("distance", "neighbor_id")
         ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
         return stored(ranked.select("query_id", "rank", "neighbor_id", "distance"), "neighbors")
@@ -80,15 +77,17 @@ def _usable(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("id").isNotNull() & (F.octet_length("code") > 0)).distinct()
 
 
-def _dealt(rows: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
+def _dealt(rows: DataFrame, own: str, own_count: int, other: str, other_count: int) -> GroupedData:
     """Each row in one part of its own side, once for every part of the other side."""
-    return rows.select(
+    dealt = rows.select(
         "id",
         "code",
         F.octet_length("code").alias("width"),
         F.pmod(F.xxhash64("id", "code"), F.lit(own_count)).cast("int").alias(own),
         F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))).alias(other),
     )
+    # Tiles are few bytes but much work, so their tasks are counted instead of being merged by size.
+    return dealt.repartition(2 * own_count * other_count, *_TILE).groupBy(*_TILE)
 
 
 def _search_tile(block: pa.Table, shard: pa.Table, k: int) -> pa.Table:
