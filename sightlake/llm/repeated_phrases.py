@@ -34,6 +34,7 @@ _RESULT = (
     "removed array<struct<start: long, stop: long>>, text string"
 )
 _SLICE_BYTES = 2 * 1024**2
+_WINDOWS_AT_ONCE = 2**15
 # The words behind one automaton. An anchor whose distinct segments have more is crowded.
 _SHARD_WORDS = 2**15
 
@@ -183,7 +184,9 @@ def _segments_of(words: list[bytes], window: int, weights: np.ndarray) -> np.nda
         return np.empty((4, 0), dtype=np.int64)
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
     phrases = np.correlate(hashes, weights)
-    within = sliding_window_view(phrases, window - len(weights) + 1).argmin(axis=1)
+    windows = sliding_window_view(phrases, window - len(weights) + 1)
+    portions = np.split(windows, range(_WINDOWS_AT_ONCE, len(windows), _WINDOWS_AT_ONCE))
+    within = np.concatenate([portion.argmin(axis=1) for portion in portions])
     # A segment ends where its anchor moves. So even in periodic text no segment has two equal
     # windows, and an anchor that only one segment has rules out a repeat.
     anchor_at = within + np.arange(len(within))
