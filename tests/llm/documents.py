@@ -21,7 +21,7 @@ ODD_ROWS = [
     (2, ""),
     (3, " \t\r\n\x0b\x0c "),
     (4, "Word"),
-    (5, "Ünïcode spaces and 漢字, emoji 🙂, NUL \x00 and it's  two   spaces \n\n"),
+    (5, "Ünïcode\u00a0spaces\u2003and 漢字, emoji 🙂, NUL \x00 and it's  two   spaces \n\n"),
     (6, prose(6, 60)),
     (6, prose(6, 60)),
     (7, prose(7, 50)),

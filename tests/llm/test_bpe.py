@@ -50,7 +50,7 @@ def test_decoding_keeps_partial_characters_and_marks_unknown_ids(spark):
     small = bpe.Vocabulary({bytes([byte]): byte for byte in range(256)})
     ids = spark.createDataFrame([([0xC3],), ([65, 999, -1],), (None,)], "ids array<int>")
     decoded = [row[0] for row in ids.select(bpe.decode(F.col("ids"), small)).collect()]
-    assert decoded == [b"\xc3", "A��".encode(), None]
+    assert decoded == [b"\xc3", "A\ufffd\ufffd".encode(), None]
 
 
 def test_a_vocabulary_must_cover_every_byte():

@@ -26,7 +26,7 @@ def plain_ids(texts, path=TOKENIZER):
 
 
 @example([["  ", "9"], [""]])
-@given(st.lists(st.lists(st.text(" \n\t\x1c\x85\xa0 　'stlA9é漢.!"), min_size=1), min_size=1))
+@given(st.lists(st.lists(st.text(" \n\t\x1c\x85\xa0\u2003\u3000'stlA9é漢.!"), min_size=1), min_size=1))
 def test_pieces_split_as_their_texts_do(columns):
     pieces, coded = distinct_pieces(pa.array(["skipped", *texts])[1:] for texts in columns)
     assert len(set(pieces)) == len(pieces)
