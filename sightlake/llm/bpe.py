@@ -10,7 +10,7 @@ import base64
 import heapq
 import json
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -31,6 +31,7 @@ from sightlake.llm.texts import ids_and_texts, slices
 _OFFSET_BITS = 8
 _NO_RANK = 2 ** (31 - _OFFSET_BITS) - 1
 _LONGEST_FOLD = 2**_OFFSET_BITS - 1
+_WORD = regex.compile(SPLIT_PATTERN)
 _SLICE_BYTES = 1024**2
 _BLOCKS = """
     words array<struct<bytes: binary, ids: array<int>>>,
@@ -62,7 +63,7 @@ class Vocabulary:
 
 
 def encode(
-    docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = 16 * 1024**2, warm_up_docs: int = 40_000
+    docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = 16 * 1024**2, warm_up_docs: int = 80_000
 ) -> DataFrame:
     """``doc_id`` and the token ``ids`` of every row, each word of the split pattern on its own.
 
@@ -74,8 +75,9 @@ def encode(
     texts, fold = ids_and_texts(docs), _Fold.over(vocabulary)
     warm_up = texts.sample(min(1.0, warm_up_docs / max(texts.count(), 1)), seed=0)
     words = _blocks(warm_up, vocabulary, _FOLDED.empty_table(), block_bytes).select(F.inline("words"))
-    common = words.where(F.octet_length("bytes") <= _LONGEST_COMMON).select("bytes").distinct()
-    common = common.limit(_COMMON_WORDS).repartition(docs.sparkSession.sparkContext.defaultParallelism)
+    counts = words.where(F.octet_length("bytes") <= _LONGEST_COMMON).groupBy("bytes").count()
+    common = counts.where("count > 1").select("bytes").limit(_COMMON_WORDS)
+    common = common.repartition(docs.sparkSession.sparkContext.defaultParallelism)
     folded = common.withColumn("ids", fold(F.col("bytes"))).toArrow().cast(_FOLDED)
 
     def documents(word_ids: Column) -> Column:
@@ -91,11 +93,16 @@ def encode(
 
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:
     """The bytes that an array of ids stands for; null for null, and U+FFFD for an unknown id."""
-    tokens = [None] * (max(vocabulary.ranks.values()) + 1)
-    for token, rank in vocabulary.ranks.items():
-        tokens[rank] = base64.b64encode(token).decode()
+    return concatenated(ids, {rank: token for token, rank in vocabulary.ranks.items()})
+
+
+def concatenated(ids: Column, piece_of: Mapping[int, bytes]) -> Column:
+    """The binary pieces of an array of ids, one after the other."""
+    listed = [None] * (max(piece_of) + 1)
+    for token, piece in piece_of.items():
+        listed[token] = base64.b64encode(piece).decode()
     # Spark joins only arrays of strings in linear time. The casts leave the bytes as they are.
-    pieces = F.from_json(F.lit(json.dumps(tokens)), "array<binary>").cast("array<string>")
+    pieces = F.from_json(F.lit(json.dumps(listed)), "array<binary>").cast("array<string>")
     chosen = F.transform(ids, lambda token: F.get(pieces, token))
     return F.array_join(chosen, "", "\ufffd").cast("binary")
 
@@ -178,7 +185,7 @@ def _joined(*arrays: Column) -> Column:
 
 def _blocks(texts: DataFrame, vocabulary: Vocabulary, folded: pa.Table, block_bytes: int) -> DataFrame:
     """Per block its distinct words, with the ids of those already ``folded``, and its documents."""
-    shared = texts.sparkSession.sparkContext.broadcast((vocabulary.ranks, folded.combine_chunks()))
+    shared = texts.sparkSession.sparkContext.broadcast((vocabulary.ranks, folded))
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, size = [], 0
@@ -196,15 +203,17 @@ def _blocks(texts: DataFrame, vocabulary: Vocabulary, folded: pa.Table, block_by
 
 def _block(parts: list[pa.RecordBatch], ranks: dict[bytes, int], folded: pa.Table) -> pa.RecordBatch:
     pieces, texts = distinct_pieces(part["text"] for part in parts)
-    split = regex.compile(SPLIT_PATTERN).findall
-    words: dict[bytes, int] = {}
-    positions, ends = [], [0]
-    for piece in pieces:
-        for word in map(str.encode, split(piece)):
-            for short in (word,) if len(word) <= _LONGEST_FOLD else _cut_long_word(word, ranks):
-                positions.append(words.setdefault(short, len(words)))
-        ends.append(len(positions))
-    piece_words = ragged.lists(np.array(positions, np.int32), np.diff(ends))
+    # Most pieces are one word already, and only the others are split one by one.
+    is_word = pc.and_(
+        pc.match_substring_regex(pieces, r"^ ?\pL+$"), pc.less_equal(pc.binary_length(pieces), _LONGEST_FOLD)
+    )
+    whole = pieces.filter(is_word).cast(pa.binary())
+    split = [list(_words(piece, ranks)) for piece in pieces.filter(pc.invert(is_word)).to_pylist()]
+    singles = ragged.lists(whole, np.ones(len(whole)))
+    by_kind = pa.concat_arrays([pa.array(split, singles.type), singles])
+    by_piece = by_kind.take(pc.subtract(pc.rank(is_word), 1))
+    coded = by_piece.values.dictionary_encode()
+    spelled, piece_words = coded.dictionary, pa.ListArray.from_arrays(by_piece.offsets, coded.indices)
 
     docs = pa.concat_arrays(
         pa.StructArray.from_arrays(
@@ -212,7 +221,6 @@ def _block(parts: list[pa.RecordBatch], ranks: dict[bytes, int], folded: pa.Tabl
         )
         for part, text in zip(parts, texts)
     )
-    spelled = pa.array(list(words), pa.binary())
     known = folded["ids"].take(pc.index_in(spelled, folded["bytes"])).combine_chunks()
     listed = pa.StructArray.from_arrays([spelled, known], _FOLDED.names)
     return pa.record_batch(
@@ -220,6 +228,11 @@ def _block(parts: list[pa.RecordBatch], ranks: dict[bytes, int], folded: pa.Tabl
     )
 
 
+def _words(piece: str, ranks: dict[bytes, int]) -> Iterator[bytes]:
+    for word in map(str.encode, _WORD.findall(piece)):
+        yield from (word,) if len(word) <= _LONGEST_FOLD else _cut_long_word(word, ranks)
+
+
 def _cut_long_word(word: bytes, ranks: dict[bytes, int]) -> list[bytes]:
     """The tokens of a word that would keep the quadratic fold busy: the same merges, from a heap."""
     end_of = {start: start + 1 for start in range(len(word))}

@@ -21,8 +21,8 @@ def vocabulary_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def distinct_pieces(columns: Iterable[pa.Array]) -> tuple[list[str], list[pa.ListArray]]:
-    """The distinct pieces in some columns of texts, and each text as positions in that list."""
+def distinct_pieces(columns: Iterable[pa.Array]) -> tuple[pa.Array, list[pa.ListArray]]:
+    """The distinct pieces in some columns of texts, and each text as positions among them."""
     pieces, firsts = zip(*map(_cut, columns))
     coded = pa.chunked_array(pieces).dictionary_encode()
     filled = (chunk.indices for chunk in coded.chunks if len(chunk))
@@ -30,9 +30,7 @@ def distinct_pieces(columns: Iterable[pa.Array]) -> tuple[list[str], list[pa.Lis
         pa.ListArray.from_arrays(first, next(filled) if first[-1] else pa.array([], pa.int32()))
         for first in firsts
     ]
-    if not len(coded):
-        return [], texts
-    return coded.chunks[-1].dictionary.to_numpy(zero_copy_only=False).tolist(), texts
+    return coded.chunks[-1].dictionary if len(coded) else pa.array([], pa.string()), texts
 
 
 def _cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

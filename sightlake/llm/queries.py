@@ -1,8 +1,7 @@
 """Each operator applied to a whole table of a data folder, with its large outputs as digests."""
 
-import hashlib
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from itertools import pairwise
 
 import pyarrow as pa
@@ -36,7 +35,8 @@ def orc_token_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "token-shards")
     docs = read_table(spark, data_dir, "documents")
     token_shards.write_token_shards(docs, folder, vocabulary_path(TOKENIZER_FILE), END_ID)
-    return _digest_ids(token_shards.read_token_shards(spark, folder), "ids_crc32", "long", zlib.crc32)
+    schema = "doc_id long, start long, n_tokens long, ids_crc32 long"
+    return token_shards.read_token_shards(spark, folder).mapInArrow(_with_checksums, schema)
 
 
 def license_families(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,14 +114,13 @@ def hamming_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document; the decoded digest is that of the text."""
     vocabulary = bpe.Vocabulary.read(vocabulary_path(RANK_FILE))
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), vocabulary).withColumns(
-        {
-            "n_tokens": F.size("ids").cast("long"),
-            "decoded_sha256": F.sha2(bpe.decode(F.col("ids"), vocabulary), 256),
-        }
+    little_endian = {rank: rank.to_bytes(4, "little") for rank in vocabulary.ranks.values()}
+    return bpe.encode(read_table(spark, data_dir, "documents"), vocabulary).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(bpe.concatenated(F.col("ids"), little_endian), 256).alias("ids_sha256"),
+        F.sha2(bpe.decode(F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
     )
-    digested = _digest_ids(encoded, "ids_sha256", "string", lambda ids: hashlib.sha256(ids).hexdigest())
-    return digested.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,13 +143,9 @@ def _listed_spans(spans: Column, label: str) -> Column:
     return F.array_join(listed, ",")
 
 
-def _digest_ids(rows: DataFrame, name: str, kind: str, digest: Callable) -> DataFrame:
-    """Replace ``ids`` by a digest of them as little-endian unsigned 32-bit integers."""
-
-    def digest_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            ids = batch["ids"].values.to_numpy().astype("<i4", copy=False)
-            digests = [digest(ids[a:b]) for a, b in pairwise(batch["ids"].offsets.to_numpy())]
-            yield batch.drop_columns("ids").append_column(name, pa.array(digests))
-
-    return rows.mapInArrow(digest_batches, f"{rows.drop('ids').schema.toDDL()}, {name} {kind}")
+def _with_checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace ``ids`` by the CRC-32 of them as little-endian 32-bit integers."""
+    for batch in filter(len, batches):
+        ids = batch["ids"].values.to_numpy().astype("<i4", copy=False)
+        checksums = [zlib.crc32(ids[a:b]) for a, b in pairwise(batch["ids"].offsets.to_numpy())]
+        yield batch.drop_columns("ids").append_column("ids_crc32", pa.array(checksums))

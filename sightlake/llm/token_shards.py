@@ -148,6 +148,7 @@ class _Encoder:
 
     def _encode_by_piece(self, texts: pa.Array) -> pa.ListArray:
         pieces, (positions,) = distinct_pieces([texts])
+        pieces = pieces.to_pylist()
         if len(self._known) > _REMEMBERED_PIECES:
             self._known.clear()
         for new in batched([piece for piece in pieces if piece not in self._known], _PIECES_PER_CALL):
