@@ -63,7 +63,7 @@ class Vocabulary:
 
 
 def encode(
-    docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = 16 * 1024**2, warm_up_docs: int = 80_000
+    docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = 8 * 1024**2, warm_up_docs: int = 80_000
 ) -> DataFrame:
     """``doc_id`` and the token ``ids`` of every row, each word of the split pattern on its own.
 
@@ -197,6 +197,8 @@ def _blocks(texts: DataFrame, vocabulary: Vocabulary, folded: pa.Table, block_by
                 parts, size = [], 0
         if parts:
             yield _block(parts, *shared.value)
+        # The worker outlives its task, and would hold on to what its largest block needed.
+        pa.default_memory_pool().release_unused()
 
     return texts.mapInArrow(gather, _BLOCKS)
 

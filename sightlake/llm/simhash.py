@@ -117,8 +117,10 @@ def _tiles(fingerprints: DataFrame, layouts: list[tuple[int, ...]], keep: Keep)
     )
     placed = placed.where((blocks == 1) | (F.col("own") != F.col("other")))
     placed = placed.withColumn("tile", F.least("own", "other") * blocks + F.greatest("own", "other"))
-    # Without a new shuffle, all tiles of a cell would stay in the task where the join left them.
-    tiles = placed.repartition("layout", "cell", "tile").groupBy("layout", "cell", "tile")
+    # The join left all tiles of a cell in one task. Tiles are few bytes but much work, so their
+    # tasks are counted here instead of being merged by size.
+    tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tiles = placed.repartition(tasks, "layout", "cell", "tile").groupBy("layout", "cell", "tile")
     return tiles.agg(F.collect_list(value).alias("members")).select("layout", "members")
 
 

@@ -9,15 +9,18 @@ means that the folder is complete.
 import json
 import math
 from collections.abc import Iterator
-from itertools import batched, pairwise
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
 from sightlake.llm import ragged
 from sightlake.llm.pieces import distinct_pieces
@@ -26,9 +29,10 @@ from sightlake.runtime import broadcast_if_small
 
 _TOKENS = "doc_id long, shard int, offset long, n_tokens long, ids array<int>"
 _SHARDS = "shard int, first_doc_id long, last_doc_id long, n_docs long, n_tokens long, start long"
-_SLICE_BYTES = 4 * 1024**2
-_REMEMBERED_PIECES = 1_000_000
-_PIECES_PER_CALL = 256
+_KNOWN = pa.schema({"piece": pa.string(), "ids": pa.list_(pa.int32())})
+_SLICE_BYTES = 12 * 1024**2
+_REMEMBERED_PIECES = 2_000_000
+_PIECES_PER_CALL = 32
 
 
 def write_token_shards(
@@ -133,7 +137,10 @@ class _Encoder:
         self._tokenizer.no_padding()
         self._by_piece = _splits_like_pieces(self._tokenizer)
         self._end_id = end_id
-        self._known: dict[str, bytes] = {}
+        self._known = _KNOWN.empty_table()
+        # A byte-level vocabulary spells every byte of a token as one character.
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(int)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, followed by the end id."""
@@ -148,26 +155,36 @@ class _Encoder:
 
     def _encode_by_piece(self, texts: pa.Array) -> pa.ListArray:
         pieces, (positions,) = distinct_pieces([texts])
-        pieces = pieces.to_pylist()
         if len(self._known) > _REMEMBERED_PIECES:
-            self._known.clear()
-        for new in batched([piece for piece in pieces if piece not in self._known], _PIECES_PER_CALL):
-            self._learn(new)
-        packed = [self._known[piece] for piece in pieces]
-        lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
-        table = ragged.lists(np.frombuffer(b"".join(packed), np.int32), lengths)
-        return ragged.expanded(positions, table)
-
-    def _learn(self, pieces: tuple[str, ...]) -> None:
-        encoding = self._tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
-        packed = np.array(encoding.ids, np.int32).tobytes()
-        bounds = 4 * np.searchsorted(encoding.word_ids, np.arange(len(pieces) + 1))
-        self._known.update(zip(pieces, [packed[a:b] for a, b in pairwise(bounds.tolist())]))
+            self._known = _KNOWN.empty_table()
+        rows = pc.index_in(pieces, self._known["piece"])
+        is_new, first_new = rows.is_null(), len(self._known)
+        self._known = pa.concat_tables([self._known, self._encode_pieces(pieces.filter(is_new))])
+        rows = pc.replace_with_mask(rows, is_new, np.arange(first_new, len(self._known), dtype=np.int32))
+        return ragged.expanded(positions, self._known["ids"].take(rows).combine_chunks())
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Table:
+        """Encode many pieces per call, and tell their ids apart by the bytes that they cover."""
+        # A space before a letter always begins a word, so such a piece can join the one before it.
+        firsts = np.flatnonzero(pc.invert(pc.match_substring_regex(pieces, r"^ \pL")))
+        firsts = np.union1d(firsts, np.arange(0, len(pieces), _PIECES_PER_CALL))
+        runs = pc.binary_join(ragged.lists(pieces, np.diff(firsts, append=len(pieces))), "")
+        ids = []
+        for call in batched(runs.to_pylist(), _PIECES_PER_CALL):
+            ids += self._tokenizer.encode_batch_fast([call], True, add_special_tokens=False)[0].ids
+        ids = np.array(ids, np.int32)
+        ends = self._token_bytes[ids].cumsum().searchsorted(np.cumsum(pc.binary_length(pieces)), "right")
+        return pa.table([pieces, ragged.lists(ids, np.diff(ends, prepend=0))], schema=_KNOWN)
 
 
 def _splits_like_pieces(tokenizer: Tokenizer) -> bool:
-    """Whether the tokenizer's only step before its model is the byte-level split."""
-    if tokenizer.normalizer is not None or tokenizer.pre_tokenizer is None:
+    """Whether the tokenizer is plain byte-level BPE, whose tokens spell exactly the text's bytes."""
+    model = tokenizer.model
+    if tokenizer.normalizer is not None or tokenizer.pre_tokenizer is None or not isinstance(model, BPE):
+        return False
+    if model.continuing_subword_prefix or model.end_of_word_suffix:
+        return False
+    if None in map(model.token_to_id, ByteLevel.alphabet()):
         return False
     split = json.loads(tokenizer.pre_tokenizer.__getstate__())
     plain = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}

@@ -39,8 +39,9 @@ def merge_rows(warehouse: Warehouse, staged: DataFrame) -> None:
         arrivals = keep(merging.latest_versions(staged))
         if not (count := arrivals.count()):
             return
-        located = id_filter.narrowed(final.read().select("detection_id", "part"), arrivals, count)
-        holding = parts_of(located.join(arrivals, "detection_id", "semi"))
+        if len(holding := final.parts()) > 1:
+            located = id_filter.narrowed(final.read().select("detection_id", "part"), arrivals, count)
+            holding = parts_of(located.join(arrivals, "detection_id", "semi"))
         rivals = id_filter.narrowed(final.read(holding), arrivals, count)
         rivals = derive(rivals, from_stage=f"generation <=> {warehouse.generation}")
         winners = merging.winning_versions(arrivals, rivals, keep=["part"])

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from sightlake.operators import sales
-from sightlake.runtime import persisted
+from sightlake.runtime import scratch_tables
 from sightlake.sources import filesystem
 from sightlake.sources.sales import read_sales, report_columns
 
@@ -31,7 +31,8 @@ def write_sales_reports(
         filesystem.check_replaceable(spark, f"{output_folder}/{name}", "part-*.parquet")
 
     stored = {}
-    with persisted(sales.condense(sales.line_figures(report_columns(raw)))) as figures:
+    with scratch_tables(spark, "sales") as keep:
+        figures = keep(sales.condense(sales.line_figures(report_columns(raw))))
         log.info("Read %d sales rows: %d kept, %d removed", *sales.filter_counts(figures).first())
         for name, build in REPORTS.items():
             report, path = build(figures), f"{output_folder}/{name}"

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from sightlake.functions import csv_text
 from sightlake.functions.expressions import derive, quote_all, summarize
-from sightlake.runtime import broadcast_if_small, checkpointed
+from sightlake.runtime import BROADCAST_BYTES, checkpointed
 from sightlake.sources import filesystem
 from sightlake.sources.task_files import open_file
 
@@ -38,6 +38,7 @@ class CsvFiles:
 
     records: DataFrame
     headers: DataFrame
+    few_headers: bool
 
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> "CsvFiles":
@@ -54,7 +55,8 @@ class CsvFiles:
         if hidden:
             lines = lines.union(_lines_by_task(lines.sparkSession, hidden))
         splits = checkpointed(_survey(lines))
-        spans_lines, tall_header = splits.selectExpr("any(opens)", "any(first.opens)").first()
+        size = "coalesce(sum(octet_length(_file) + octet_length(first.line)), 0)"
+        spans_lines, tall_header, size = splits.selectExpr("any(opens)", "any(first.opens)", size).first()
         if spans_lines:
             lines = _joined_lines(lines, splits)
         records = lines.where(f"NOT {_IS_BLANK}")
@@ -62,7 +64,7 @@ class CsvFiles:
         headers = summarize(firsts, ["_file"], first="min(struct(_block, _row, line))").selectExpr(
             "_file", "first._row AS header_row", f"{csv_text.fields(_record('first.line'))} AS header"
         )
-        return cls(records, checkpointed(headers))
+        return cls(records, checkpointed(headers) if tall_header else headers, size <= BROADCAST_BYTES)
 
     def lacking(self, names: Sequence[str]) -> DataFrame:
         """Per ``_file`` with a header, the sorted names that are ``missing`` from it."""
@@ -77,7 +79,8 @@ class CsvFiles:
         """
         places = f"transform(array({quote_all(names)}), name -> int(array_position(header, name)) - 1)"
         layouts = derive(self.headers, places=places).where("array_min(places) >= 0").drop("header")
-        data = self.records.join(broadcast_if_small(layouts), "_file").where("_row <> header_row")
+        layouts = F.broadcast(layouts) if self.few_headers else layouts
+        data = self.records.join(layouts, "_file").where("_row <> header_row")
         split = derive(derive(data, record=_record("line")), fields=csv_text.fields("record"))
         values = (f"get(fields, places[{at}])" for at in range(len(names)))
         return split.selectExpr(*values, *FILE_ORDER).toDF(*names, *FILE_ORDER)

@@ -42,12 +42,16 @@ class FinalTable:
             return rows
         return rows.where(f"part IN ({', '.join(map(str, parts))})" if parts else "false")
 
+    def parts(self) -> set[int]:
+        """The numbers of the stored partitions."""
+        return {int(path.rpartition("=")[2]) for path in filesystem.glob(self.spark, self.folder, "part=*")}
+
     def append(self, detections: DataFrame) -> None:
         """Add rows whose ids are not stored yet. No stored row is rewritten but to gather files."""
         parts = math.ceil(detections.count() / ROWS_PER_PART)
         if not parts:
             return
-        newest = self._newest_part()
+        newest = max(self.parts(), default=0)
         has_room = parts == 1 and filesystem.size(self.spark, self._path(newest)) < _OPEN_BYTES
         if "generation" not in detections.columns:
             detections = derive(detections, generation="int(NULL)")
@@ -99,10 +103,6 @@ class FinalTable:
         )
         self.spark.catalog.refreshTable(self.table)
 
-    def _newest_part(self) -> int:
-        paths = filesystem.glob(self.spark, self.folder, "part=*")
-        return max((int(path.rpartition("=")[2]) for path in paths), default=0)
-
     def _path(self, part: int) -> str:
         return f"{self.folder}/part={part}"
 

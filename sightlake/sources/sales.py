@@ -19,10 +19,10 @@ def read_sales(spark: SparkSession, path: str, schema: str | None = None) -> Dat
     those include the report columns, in upper case.
     """
     files = CsvFiles.read(spark, path)
-    places = files.headers.selectExpr("posexplode(array_distinct(header)) AS (place, name)")
-    common = places.groupBy("name").agg(F.min("place").alias("place"), F.count("*").alias("files"))
-    common = common.where(F.col("files") == files.headers.count()).select("place", "name")
-    names = [name for _, name in sorted(common.collect())]
+    headers = (row.header for row in files.headers.select("header").distinct().toLocalIterator())
+    names = list(dict.fromkeys(next(headers, [])))
+    for header in headers:
+        names = [name for name in names if name in header]
     if missing := {name.upper() for name in SALES_TYPES}.difference(names):
         raise MissingColumnsError(missing)
     # Spark could not tell a report column from an extra one that differs only in case.
