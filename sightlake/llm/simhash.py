@@ -110,18 +110,18 @@ def _tiles(fingerprints: DataFrame, layouts: list[tuple[int, ...]], keep: Keep)
 
     size = F.col("count")
     blocks = F.when(size <= _TILE_SIZE, 1).otherwise(F.ceil(2 * size / _TILE_SIZE))
-    placed = entries.join(sizes, ["layout", "cell"]).select(
-        "*",
-        F.pmod(F.xxhash64(value), blocks).alias("own"),
-        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"),
-    )
-    placed = placed.where((blocks == 1) | (F.col("own") != F.col("other")))
-    placed = placed.withColumn("tile", F.least("own", "other") * blocks + F.greatest("own", "other"))
-    # The join left all tiles of a cell in one task. Tiles are few bytes but much work, so their
-    # tasks are counted here instead of being merged by size.
+    own = F.pmod(F.xxhash64(value), blocks)
+    # As one struct the key gets a shuffle of its own, which takes a crowded cell apart.
+    block = F.struct("layout", "cell", blocks.alias("blocks"), own.alias("own")).alias("block")
+    lists = entries.join(sizes, ["layout", "cell"]).groupBy(block).agg(F.collect_list(value).alias("members"))
+
+    others = F.explode(F.sequence(F.lit(0), F.col("block.blocks") - 1))
+    paired = lists.select("block.*", "members", others.alias("other")).where("blocks = 1 OR own != other")
+    paired = paired.withColumn("tile", F.expr("least(own, other) * blocks + greatest(own, other)"))
+    # Tiles are few bytes but much work, so their tasks are counted instead of being merged by size.
     tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tiles = placed.repartition(tasks, "layout", "cell", "tile").groupBy("layout", "cell", "tile")
-    return tiles.agg(F.collect_list(value).alias("members")).select("layout", "members")
+    tiles = paired.repartition(tasks, "layout", "cell", "tile").groupBy("layout", "cell", "tile")
+    return tiles.agg(F.flatten(F.collect_list("members")).alias("members")).select("layout", "members")
 
 
 def _spanning_links(members: np.ndarray, fixed: tuple[int, ...], max_distance: int) -> np.ndarray:
