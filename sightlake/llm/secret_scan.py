@@ -34,20 +34,30 @@ _PATTERNS = {
 SECRET_KINDS = tuple(_PATTERNS)
 OPAQUE = "opaque"
 
-_FINDINGS = "array<struct<kind: string, start: long, end: long, encodings: array<string>>>"
+_FINDINGS = "array<struct<kind: string, start: long, end: long, value_start: long, encodings: array<string>>>"
 _FINDING = pa.struct(
-    {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "encodings": pa.list_(pa.string())}
+    {
+        "kind": pa.string(),
+        "start": pa.int64(),
+        "end": pa.int64(),
+        "value_start": pa.int64(),
+        "encodings": pa.list_(pa.string()),
+    }
 )
 # A text may unfold to this many characters, and this many more for each of its own.
 _UNFOLD_BASE, _UNFOLD_FACTOR = 2**24, 16
 
 
 class Finding(NamedTuple):
-    """A secret at code points ``start`` to ``end`` of the text, under encodings from the outside in."""
+    """A match at code points ``start`` to ``end`` of the text, under encodings from the outside in.
+
+    The secret value runs from ``value_start`` to the end; before it stands the name of an assignment.
+    """
 
     kind: str
     start: int
     end: int
+    value_start: int
     encodings: list[str]
 
 
@@ -66,9 +76,9 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame, marker: str = "[REDACTED]") -> DataFrame:
-    """All rows and columns, with each finding in ``text`` replaced by ``marker``.
+    """All rows and columns, with the value of each finding in ``text`` replaced by ``marker``.
 
-    Findings that overlap become one marker. Other text is unchanged, and a null text stays null.
+    Values that overlap become one marker. Other text is unchanged, and a null text stays null.
     """
 
     @F.arrow_udf("string")
@@ -81,42 +91,42 @@ def redact_secrets(docs: DataFrame, marker: str = "[REDACTED]") -> DataFrame:
 def find_secrets(text: str) -> list[Finding]:
     """The findings in one text, ordered by start and then by kind.
 
-    Of an assignment the value is the secret. One that stands in the text itself has no encodings,
-    and one inside an encoding is placed at the characters that encode it. Encoded data that unfolds
-    without bound, as a decompression bomb does, is reported as ``opaque`` rather than passed over.
+    One that stands in the text itself has no encodings, and one inside an encoding is placed at the
+    characters that encode it. Encoded data that unfolds without bound, as a decompression bomb does,
+    is reported as ``opaque`` rather than passed over.
     """
-    found: dict[tuple[str, int, int], Layer] = {}
+    found: dict[tuple[str, int, int], tuple[int, Layer]] = {}
     worklist, seen = deque([Layer(text)]), set()
     room = _UNFOLD_BASE + _UNFOLD_FACTOR * len(text)
     while worklist:
         layer = worklist.popleft()
-        for kind, start, end in _plain_secrets(layer.text):
-            found.setdefault((kind, *layer.origin(start, end)), layer)
+        for kind, start, value_start, end in _plain_secrets(layer.text):
+            found.setdefault((kind, *layer.origin(start, end)), (layer.origin(value_start, end)[0], layer))
         for inner in inner_layers(layer, room):
             place = inner.origin(0, len(inner.text))
             if (place, inner.text) in seen:
                 continue
             if len(inner.text) > room:
-                found.setdefault((OPAQUE, *place), layer)
+                found.setdefault((OPAQUE, *place), (place[0], layer))
             else:
                 room -= len(inner.text)
                 seen.add((place, inner.text))
                 worklist.append(inner)
     order = (*SECRET_KINDS, OPAQUE)
-    findings = [Finding(*span, layer.encodings()) for span, layer in found.items()]
+    findings = [Finding(*span, value_at, layer.encodings()) for span, (value_at, layer) in found.items()]
     return sorted(findings, key=lambda finding: (finding.start, order.index(finding.kind), finding.end))
 
 
-def _plain_secrets(text: str) -> Iterator[tuple[str, int, int]]:
+def _plain_secrets(text: str) -> Iterator[tuple[str, int, int, int]]:
     for kind, (pattern, group, shortest) in _PATTERNS.items():
         for match in pattern.finditer(text):
             if len(match[group]) >= shortest:
-                yield kind, *match.span(group)
+                yield kind, match.start(), *match.span(group)
 
 
 def _redacted(text: str, marker: str) -> str | None:
     """The text without its findings, or None if it has none and need not travel back."""
-    spans = merged_spans((finding.start, finding.end) for finding in find_secrets(text))
+    spans = merged_spans((finding.value_start, finding.end) for finding in find_secrets(text))
     if not spans:
         return None
     edges = [0, *(edge for span in spans for edge in span), len(text)]

@@ -22,6 +22,7 @@ from tests.llm.documents import ODD_ROWS, documents, same_rows
 SECRET = "password=hunter22"
 # Repeats before the secret, so that no compressor stores it as it is.
 PADDED = ("password hunter " * 9 + SECRET).encode()
+URL = "example.org/v1/"
 ACCESS_KEY = "AKIA" + "Q7" * 8
 ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 PLAIN_RULES = [("assign", ASSIGNMENT, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
@@ -33,7 +34,7 @@ FRAGMENTS = [
 
 def plain_spans(text):
     found = [
-        (match.start(group), order, kind, match.end(group))
+        (match.start(), order, kind, match.end())
         for order, (kind, pattern, group, shortest) in enumerate(PLAIN_RULES)
         for match in re.finditer(pattern, text)
         if len(match[group]) >= shortest
@@ -71,7 +72,7 @@ def test_decoding_adds_findings_and_changes_no_plain_one(text):
         ("\\u0070assword&#61;hunter2\\x32", 18, ["unicode"]),
         ("ｐass\u200bword＝hunter22", 10, ["unicode"]),
         (encoded(SECRET.encode()), 12, ["base64"]),
-        (f"example.org/v1/{encoded(SECRET.encode())}", 27, ["base64"]),
+        (f"{URL}{encoded(SECRET.encode())}", 27, ["base64"]),
         (encoded(encoded(quote(SECRET).encode()).encode()), 18, ["base64", "base64", "url"]),
         ("".join(f"%{byte:02X}" for byte in encoded(SECRET.encode()).encode()), 36, ["url", "base64"]),
         (base64.encodebytes(b"." * 50 + SECRET.encode()).decode().strip(), 0, ["base64"]),
@@ -84,12 +85,13 @@ def test_decoding_adds_findings_and_changes_no_plain_one(text):
 def test_a_hidden_secret_is_placed_at_its_encoding(hidden, value_at, encodings):
     before = "é🙂 first line\nsee: "
     found = find_secrets(f"{before}{hidden} end")
-    assert found == [("assign", len(before) + value_at, len(before + hidden), encodings)]
+    start = len(before) + (len(URL) if hidden.startswith(URL) else 0)
+    assert found == [("assign", start, len(before + hidden), len(before) + value_at, encodings)]
 
 
 def test_a_secret_inside_long_base64_gets_its_own_characters():
     (finding,) = find_secrets(encoded(f"{'.' * 30}{ACCESS_KEY}{'.' * 31}".encode()))
-    assert finding == ("access", 40, 67, ["base64"])
+    assert finding == ("access", 40, 67, 40, ["base64"])
 
 
 def test_a_decoder_that_goes_in_circles_ends(monkeypatch):
@@ -97,13 +99,13 @@ def test_a_decoder_that_goes_in_circles_ends(monkeypatch):
         yield Layer(layer.text.swapcase(), "swap", layer, lambda start, end: (start, end))
 
     monkeypatch.setattr(secret_scan, "inner_layers", swap_case)
-    assert find_secrets(ACCESS_KEY.lower()) == [("access", 0, 20, ["swap"])]
+    assert find_secrets(ACCESS_KEY.lower()) == [("access", 0, 20, 0, ["swap"])]
 
 
 def test_a_decompression_bomb_is_reported(monkeypatch):
     monkeypatch.setattr(secret_scan, "_UNFOLD_BASE", 1_000)
     bomb = encoded(gzip.compress(b" " * 1_000_000))
-    assert find_secrets(f"a {bomb}") == [("opaque", 2, 2 + len(bomb), ["base64"])]
+    assert find_secrets(f"a {bomb}") == [("opaque", 2, 2 + len(bomb), 2, ["base64"])]
 
 
 def test_odd_rows_pass_and_secrets_go(spark, no_docs):
