@@ -3,7 +3,7 @@
 Each task gathers its documents into blocks and lists a block's distinct words. A higher-order fold
 merges the bytes of each listed word, and the documents pick up their words' ids by position. No text
 is shuffled, so a frequent word is no hot key. Since most blocks would fold the same common words, a
-bounded number of those is folded once beforehand and handed to every task.
+bounded number of those is folded once beforehand, into a table that every task reads.
 """
 
 import base64
@@ -12,11 +12,14 @@ import json
 import zlib
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
+from itertools import accumulate
 from pathlib import Path
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +28,8 @@ from sightlake.llm import ragged
 from sightlake.llm.expressions import let
 from sightlake.llm.pieces import SPLIT_PATTERN, distinct_pieces
 from sightlake.llm.texts import ids_and_texts, slices
+from sightlake.runtime import Keep, scratch_tables, stored
+from sightlake.sources.task_files import open_file
 
 # The fold holds each part of a word as one integer: the rank of its merge with the next part,
 # above the part's byte offset. The smallest is then the best merge, and the leftmost of equals.
@@ -38,9 +43,10 @@ _BLOCKS = """
     docs array<struct<doc_id: long, words: array<int>>>
 """
 _FOLDED = pa.schema({"bytes": pa.binary(), "ids": pa.list_(pa.int32())})
-# The words folded beforehand are at most this many and this long, which bounds their broadcast.
+# The words folded beforehand are at most this many and this long, which bounds a task's memory.
 _COMMON_WORDS = 2**20
 _LONGEST_COMMON = 24
+_FOLDED_FILES = 6
 
 
 @dataclass(frozen=True)
@@ -74,11 +80,9 @@ def encode(
     """
     texts, fold = ids_and_texts(docs), _Fold.over(vocabulary)
     warm_up = texts.sample(min(1.0, warm_up_docs / max(texts.count(), 1)), seed=0)
-    words = _blocks(warm_up, vocabulary, _FOLDED.empty_table(), block_bytes).select(F.inline("words"))
-    counts = words.where(F.octet_length("bytes") <= _LONGEST_COMMON).groupBy("bytes").count()
-    common = counts.where("count > 1").select("bytes").limit(_COMMON_WORDS)
-    common = common.repartition(docs.sparkSession.sparkContext.defaultParallelism)
-    folded = common.withColumn("ids", fold(F.col("bytes"))).toArrow().cast(_FOLDED)
+    with scratch_tables(docs.sparkSession, "bpe") as keep:
+        common = _common_words(_blocks(warm_up, vocabulary, [], block_bytes), keep)
+        folded = stored(common.withColumn("ids", fold(F.col("bytes"))), "common-words").inputFiles()
 
     def documents(word_ids: Column) -> Column:
         def document(doc: Column) -> Column:
@@ -183,20 +187,39 @@ def _joined(*arrays: Column) -> Column:
     return F.flatten(F.array(*arrays))
 
 
-def _blocks(texts: DataFrame, vocabulary: Vocabulary, folded: pa.Table, block_bytes: int) -> DataFrame:
-    """Per block its distinct words, with the ids of those already ``folded``, and its documents."""
-    shared = texts.sparkSession.sparkContext.broadcast((vocabulary.ranks, folded))
+def _common_words(blocks: DataFrame, keep: Keep) -> DataFrame:
+    """The ``bytes`` of the short words that the most blocks list."""
+    words = blocks.select(F.inline("words")).where(F.octet_length("bytes") <= _LONGEST_COMMON)
+    counts = keep(words.groupBy("bytes").agg(F.count("*").alias("blocks")).where("blocks > 1"))
+    histogram = sorted(counts.groupBy("blocks").count().collect(), reverse=True)
+    totals = accumulate(size for _, size in histogram)
+    too_rare = next((row.blocks for row, total in zip(histogram, totals) if total > _COMMON_WORDS), 0)
+    common = counts.where(F.col("blocks") > too_rare).select("bytes")
+    return common.repartition(_FOLDED_FILES)
+
+
+def _read_folded(uris: list[str]) -> pa.Table:
+    tables = [_FOLDED.empty_table()]
+    for uri in uris:
+        with open_file(unquote(uri)) as file:
+            tables.append(pq.ParquetFile(file).read(use_threads=False).cast(_FOLDED))
+    return pa.concat_tables(tables)
+
+
+def _blocks(texts: DataFrame, vocabulary: Vocabulary, folded_files: list[str], block_bytes: int) -> DataFrame:
+    """Per block its distinct words, with the ids of those already folded, and its documents."""
+    ranks = texts.sparkSession.sparkContext.broadcast(vocabulary.ranks)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, size = [], 0
+        folded, parts, size = _read_folded(folded_files), [], 0
         for part in slices(batches, min(block_bytes, _SLICE_BYTES)):
             parts.append(part)
             size += part.nbytes
             if size >= block_bytes:
-                yield _block(parts, *shared.value)
+                yield _block(parts, ranks.value, folded)
                 parts, size = [], 0
         if parts:
-            yield _block(parts, *shared.value)
+            yield _block(parts, ranks.value, folded)
         # The worker outlives its task, and would hold on to what its largest block needed.
         pa.default_memory_pool().release_unused()
 
@@ -223,7 +246,8 @@ def _block(parts: list[pa.RecordBatch], ranks: dict[bytes, int], folded: pa.Tabl
         )
         for part, text in zip(parts, texts)
     )
-    known = folded["ids"].take(pc.index_in(spelled, folded["bytes"])).combine_chunks()
+    present = folded.filter(pc.is_in(folded["bytes"], spelled))
+    known = present["ids"].take(pc.index_in(spelled, present["bytes"])).combine_chunks()
     listed = pa.StructArray.from_arrays([spelled, known], _FOLDED.names)
     return pa.record_batch(
         {"words": ragged.lists(listed, [len(listed)]), "docs": ragged.lists(docs, [len(docs)])}

@@ -40,6 +40,13 @@ def test_odd_rows_ties_and_long_words_across_blocks(spark):
     assert "partitioning(" not in found._jdf.queryExecution().executedPlan().toString()
 
 
+def test_words_beyond_the_common_ones_are_folded_in_their_block(spark, monkeypatch):
+    monkeypatch.setattr(bpe, "_COMMON_WORDS", 20)
+    rows = [(seed, prose(seed, 80, vocabulary=200)) for seed in range(12)]
+    found = bpe.encode(documents(spark, rows), VOCABULARY, block_bytes=300).collect()
+    assert same_rows(found, [(doc_id, PLAIN.encode_ordinary(text)) for doc_id, text in rows])
+
+
 def test_tables_without_rows_or_without_words(spark, no_docs):
     small = bpe.Vocabulary({bytes([byte]): byte for byte in range(256)})
     assert bpe.encode(no_docs, small).collect() == []
