@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from sightlake.llm import ragged
 from sightlake.llm.components import component_roots
 from sightlake.llm.texts import TEXT_KEY, keyed_rows, text_key, whole_text
-from sightlake.runtime import Keep, scratch_tables, stored
+from sightlake.runtime import Keep, broadcast_if_small, scratch_tables, stored
 
 _SEED = 42
 _HALVES = (range(0, 4), range(4, 8))
@@ -47,13 +47,16 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     The smallest id stays, and a null id only if the group has no other. Between rows with that id
     a hash of their content decides.
     """
-    firsts = _grouped(docs, shingle_words, max_distance).where(
-        (F.col("text_id") == F.col("first.text_id")) & (F.col("text_hash") == F.col("first.text_hash"))
-    )
-    rows = keyed_rows(docs).withColumn("content", F.xxhash64(F.col("row").cast("string")))
-    copy = F.row_number().over(Window.partitionBy(*TEXT_KEY).orderBy("content"))
-    unique = rows.withColumn("copy", copy).where("copy = 1")
-    return unique.join(firsts.select(*TEXT_KEY).distinct(), TEXT_KEY, "left_semi").select("row.*")
+    is_first = (F.col("text_id") == F.col("first.text_id")) & (F.col("text_hash") == F.col("first.text_hash"))
+    keys = _grouped(docs, shingle_words, max_distance).groupBy(*TEXT_KEY, is_first.alias("stays")).count()
+    # Only rows that go or are repeated are listed, so while those are few no text is shuffled.
+    listed = stored(keys.where("NOT stays OR count > 1"), "duplicates")
+    rows = keyed_rows(docs)
+    single = rows.join(broadcast_if_small(listed.select(*TEXT_KEY)), TEXT_KEY, "left_anti")
+    repeated = rows.join(broadcast_if_small(listed.where("stays").select(*TEXT_KEY)), TEXT_KEY, "left_semi")
+    content = F.xxhash64(F.col("row").cast("string"))
+    chosen = repeated.groupBy(*TEXT_KEY).agg(F.min_by("row", content).alias("row"))
+    return single.unionByName(chosen).select("row.*")
 
 
 def fingerprint(text: Column, shingle_words: int = 3) -> Column:

@@ -37,6 +37,7 @@ def test_one_whole_row_of_each_group_stays(spark):
 
 def test_an_empty_table_stays_empty(no_docs):
     assert simhash.near_duplicate_groups(no_docs).collect() == []
+    assert simhash.drop_near_duplicates(no_docs).collect() == []
 
 
 @pytest.mark.parametrize("max_distance, tile_size", [(3, 16), (6, 2048)])
