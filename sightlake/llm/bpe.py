@@ -10,7 +10,7 @@ import base64
 import heapq
 import json
 import zlib
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from itertools import accumulate
 from pathlib import Path
@@ -21,7 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightlake.llm import ragged
@@ -78,11 +78,12 @@ def encode(
     and words may have any length. The last two arguments change only the time taken: so many bytes
     of text share a list of distinct words, and about so many documents supply the common words.
     """
-    texts, fold = ids_and_texts(docs), _Fold.over(vocabulary)
+    texts, rank_map = ids_and_texts(docs), _rank_map(docs.sparkSession, vocabulary)
     warm_up = texts.sample(min(1.0, warm_up_docs / max(texts.count(), 1)), seed=0)
     with scratch_tables(docs.sparkSession, "bpe") as keep:
         common = _common_words(_blocks(warm_up, vocabulary, [], block_bytes), keep)
-        folded = stored(common.withColumn("ids", fold(F.col("bytes"))), "common-words").inputFiles()
+        common = common.withColumn("rank_map", rank_map).withColumn("ids", _fold(F.col("bytes"), vocabulary))
+        folded = stored(common.drop("rank_map"), "common-words").inputFiles()
 
     def documents(word_ids: Column) -> Column:
         def document(doc: Column) -> Column:
@@ -91,8 +92,9 @@ def encode(
 
         return F.transform("docs", document)
 
-    merged = F.transform("words", lambda word: F.coalesce(word["ids"], fold(word["bytes"])))
-    return _blocks(texts, vocabulary, folded, block_bytes).select(F.inline(let(merged, documents)))
+    merged = F.transform("words", lambda word: F.coalesce(word["ids"], _fold(word["bytes"], vocabulary)))
+    blocks = _blocks(texts, vocabulary, folded, block_bytes).withColumn("rank_map", rank_map)
+    return blocks.select(F.inline(let(merged, documents)))
 
 
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:
@@ -111,6 +113,28 @@ def concatenated(ids: Column, piece_of: Mapping[int, bytes]) -> Column:
     return F.array_join(chosen, "", "\ufffd").cast("binary")
 
 
+def _rank_map(spark: SparkSession, vocabulary: Vocabulary) -> Column:
+    """The literal map from token to rank. Spark scans a map, so it is cut into a bucket per token.
+
+    It is written as the value of a literal one-row table. Spark then hands it to tasks as one packed
+    constant, and does not spell out megabytes of it in every description of the plan.
+    """
+    buckets = [[] for _ in vocabulary.ranks]
+    for entry in vocabulary.ranks.items():
+        buckets[zlib.crc32(entry[0]) % len(buckets)].append(entry)
+    literal = pa.array([buckets], pa.list_(pa.map_(pa.binary(), pa.int32())))
+    return spark.createDataFrame(pa.table({"rank_map": literal})).scalar()
+
+
+def _fold(word: Column, vocabulary: Vocabulary) -> Column:
+    """The ids of a word's bytes, in a row that has the vocabulary's ``rank_map``."""
+
+    def ids(rank_map: Column) -> Column:
+        return let(word, lambda bound: _Fold(bound, rank_map, len(vocabulary.ranks)).ids())
+
+    return let(F.col("rank_map"), ids)
+
+
 @dataclass(frozen=True)
 class _Fold:
     """The expressions that merge the bytes of one word."""
@@ -119,20 +143,6 @@ class _Fold:
     rank_map: Column
     buckets: int
 
-    @classmethod
-    def over(cls, vocabulary: Vocabulary) -> Callable[[Column], Column]:
-        """The function from a word's bytes to its ids."""
-        # The literal maps a token in hex to its rank. Spark scans a map, so it is cut into buckets.
-        buckets = [{} for _ in vocabulary.ranks]
-        for token, rank in vocabulary.ranks.items():
-            buckets[zlib.crc32(token) % len(buckets)][token.hex().upper()] = rank
-        literal = F.from_json(F.lit(json.dumps(buckets, separators=",:")), "array<map<string, int>>")
-
-        def word_ids(word: Column) -> Column:
-            return let(literal, lambda rank_map: cls(word, rank_map, len(buckets)).ids())
-
-        return lambda word: let(word, word_ids)
-
     def ids(self) -> Column:
         """The word's own id if it is a token, or else the ids left when no merge applies."""
         length = F.octet_length(self.word)
@@ -176,7 +186,7 @@ class _Fold:
         return F.substring(self.word, start + 1, end - start)
 
     def _rank(self, token: Column) -> Column:
-        return let(token, lambda bound: self.rank_map[F.crc32(bound) % self.buckets][F.hex(bound)])
+        return let(token, lambda bound: self.rank_map[F.crc32(bound) % self.buckets][bound])
 
 
 def _offset(part: Column) -> Column:

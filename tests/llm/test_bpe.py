@@ -38,6 +38,7 @@ def test_odd_rows_ties_and_long_words_across_blocks(spark):
     expected = [(doc_id, PLAIN.encode_ordinary(text or ""), (text or "").encode()) for doc_id, text in rows]
     assert same_rows(found.collect(), expected)
     assert "partitioning(" not in found._jdf.queryExecution().executedPlan().toString()
+    assert len(encoded._jdf.queryExecution().executedPlan().toString()) < 100_000
 
 
 def test_words_beyond_the_common_ones_are_folded_in_their_block(spark, monkeypatch):
