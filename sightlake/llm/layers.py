@@ -12,15 +12,21 @@ import unicodedata
 import zlib
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 from dataclasses import dataclass
-from urllib.parse import unquote
+from functools import cached_property, partial
+from urllib.parse import unquote_plus
 
+import numpy as np
 import zstandard
 
 from sightlake.llm.ragged import Span
 
-# One percent-encoded UTF-8 character, or a single such byte.
-_URL_ESCAPE = re.compile(r"%(?:[C-Fc-f][0-9A-Fa-f](?:%[89ABab][0-9A-Fa-f]){1,3}|[0-9A-Fa-f]{2})")
+# One percent-encoded UTF-8 character or byte, or a form's space beside an encoded ":" or "=".
+_URL_ESCAPE = re.compile(
+    r"%(?:[C-Fc-f][0-9A-Fa-f](?:%[89ABab][0-9A-Fa-f]){1,3}|[0-9A-Fa-f]{2})"
+    r"|\+(?:(?=%3[ADad])|(?<=%3[ADad]\+))"
+)
 # Backslash escapes, HTML character references, full-width ASCII and zero-width characters.
 _UNICODE_ESCAPE = re.compile(
     r"""\\(?:u[0-9A-Fa-f]{4}|U000[0-9A-Fa-f]{5}|x[0-9A-Fa-f]{2}|u\{[0-9A-Fa-f]{1,5}\}|[\\/"'])"""
@@ -32,6 +38,16 @@ _ESCAPE_SIGN = re.compile(r"[%\\&\uff01-\uff5e\u200b-\u200d\u2060\ufeff]")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 _WRAPPED_BASE64 = re.compile(r"(?:[A-Za-z0-9+/_-]{60,76}\r?\n)+[A-Za-z0-9+/_-]+={0,2}")
 _STANDARD_ALPHABET = str.maketrans("-_", "+/", "=\r\n")
+# ASCII as UTF-16 of either byte order, long enough for the shortest secret.
+_UTF16 = re.compile(r"(?:[\t-~]\x00){11,}+[\t-~]?")
+# Per compression format the bytes with which its data begins, and a decompressor for one member.
+_COMPRESSIONS = {
+    "gzip": (b"\x1f\x8b", partial(zlib.decompressobj, 31)),
+    "zlib": ((b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda"), zlib.decompressobj),
+    "bzip2": (b"BZh", bz2.BZ2Decompressor),
+    "xz": (b"\xfd7zXZ\x00", partial(lzma.LZMADecompressor, memlimit=2**28)),
+}
+_ZSTD_MAGIC = b"\x28\xb5\x2f\xfd"
 
 
 @dataclass(frozen=True, eq=False)
@@ -72,6 +88,8 @@ def inner_layers(layer: Layer, room: int) -> Iterator[Layer]:
         if run.start() >= wrapped_end and (lines := _WRAPPED_BASE64.match(layer.text, run.start())):
             wrapped_end = lines.end()
             yield _from_base64(layer, lines)
+    if "\x00" in layer.text:
+        yield from (_from_utf16(layer, run) for run in _UTF16.finditer(layer.text))
     if layer.parent is not None:
         yield from _decompressed(layer, room)
 
@@ -101,7 +119,7 @@ def _unescaped(
 
 
 def _url_character(escape: str) -> str:
-    return unquote(escape, errors="surrogateescape")
+    return unquote_plus(escape, errors="surrogateescape")
 
 
 def _unicode_character(escape: str) -> str:
@@ -126,38 +144,69 @@ def _alignments(run: re.Match) -> Iterator[re.Match]:
 def _from_base64(layer: Layer, run: re.Match) -> Layer:
     digits = run[0].translate(_STANDARD_ALPHABET)
     text = _as_text(binascii.a2b_base64(digits[: len(digits) - (len(digits) % 4 == 1)] + "=="))
-    is_aligned = text.isascii() and "\n" not in run[0]
+    return Layer(text, "base64", layer, _Base64Spans(run, text))
+
+
+@dataclass(frozen=True)
+class _Base64Spans:
+    """Maps characters of a decoded text to their bytes, and those to the digits that hold them."""
+
+    run: re.Match
+    text: str
+
+    def __call__(self, start: int, end: int) -> Span:
+        first, stop = self.run.span()
+        if start > 0:
+            first = self._digit_places[4 * self._byte_ends[start - 1] // 3]
+        if end < len(self.text):
+            stop = self._digit_places[(4 * self._byte_ends[end - 1] - 1) // 3] + 1
+        return int(first), int(stop)
 
+    @cached_property
+    def _byte_ends(self) -> np.ndarray:
+        # An undecodable byte is replaced by one "?", so every character keeps its width.
+        data = np.frombuffer(self.text.encode(errors="replace"), np.uint8)
+        return np.flatnonzero(data & 0xC0 != 0x80)[1:]
+
+    @cached_property
+    def _digit_places(self) -> np.ndarray:
+        return self.run.start() + np.flatnonzero(np.frombuffer(self.run[0].encode(), np.uint8) > ord(" "))
+
+
+def _from_utf16(layer: Layer, run: re.Match) -> Layer:
     def to_parent(start: int, end: int) -> Span:
-        if not is_aligned:
-            return run.span()
-        stop = run.end() if end == len(text) else run.start() + (4 * end + 2) // 3
-        return run.start() + 4 * start // 3, stop
+        return run.start() + 2 * start, min(run.start() + 2 * end, run.end())
 
-    return Layer(text, "base64", layer, to_parent)
+    return Layer(run[0][::2], "utf-16", layer, to_parent)
 
 
 def _decompressed(layer: Layer, room: int) -> Iterator[Layer]:
     # No character takes more than four bytes.
-    data, limit = layer.text.encode(errors="surrogateescape"), 4 * (room + 1)
-    try:
-        if data.startswith(b"\x1f\x8b"):
-            encoding, content = "gzip", zlib.decompressobj(31).decompress(data, limit)
-        elif data.startswith((b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda")):
-            encoding, content = "zlib", zlib.decompressobj().decompress(data, limit)
-        elif data.startswith(b"BZh"):
-            encoding, content = "bzip2", bz2.BZ2Decompressor().decompress(data, limit)
-        elif data.startswith(b"\xfd7zXZ\x00"):
-            encoding, content = "xz", lzma.LZMADecompressor(memlimit=2**28).decompress(data, limit)
-        elif data.startswith(b"\x28\xb5\x2f\xfd"):
-            encoding, content = "zstd", zstandard.ZstdDecompressor().stream_reader(data).read(limit)
-        else:
-            return
-    except (zlib.error, OSError, lzma.LZMAError, zstandard.ZstdError):
-        return
+    encoding, content = _unpacked(layer.text.encode(errors="surrogateescape"), 4 * (room + 1))
     if content:
         yield Layer(_as_text(content), encoding, layer, lambda start, end: (0, len(layer.text)))
 
 
+def _unpacked(data: bytes, limit: int) -> tuple[str | None, bytes]:
+    """The compression of some data, if any, and up to ``limit`` bytes of its content."""
+    for encoding, (magic, decompressor) in _COMPRESSIONS.items():
+        if data.startswith(magic):
+            return encoding, b"".join(_members(data, decompressor, limit))
+    if data.startswith(_ZSTD_MAGIC):
+        frames = zstandard.ZstdDecompressor().stream_reader(data, read_across_frames=True)
+        with suppress(zstandard.ZstdError):
+            return "zstd", frames.read(limit)
+    return None, b""
+
+
+def _members(data: bytes, decompressor: Callable, limit: int) -> Iterator[bytes]:
+    """The contents of streams that follow one another, up to the first that is damaged."""
+    with suppress(zlib.error, OSError, lzma.LZMAError):
+        while data and limit > 0:
+            member = decompressor()
+            yield (content := member.decompress(data, limit))
+            data, limit = member.unused_data, limit - len(content)
+
+
 def _as_text(data: bytes) -> str:
     return data.decode(errors="surrogateescape")

@@ -7,7 +7,7 @@ import lzma
 import re
 import zlib
 from hashlib import sha256
-from urllib.parse import quote
+from urllib.parse import quote, quote_plus
 
 import pytest
 import zstandard
@@ -75,7 +75,11 @@ def test_decoding_adds_findings_and_changes_no_plain_one(text):
         (f"{URL}{encoded(SECRET.encode())}", 27, ["base64"]),
         (encoded(encoded(quote(SECRET).encode()).encode()), 18, ["base64", "base64", "url"]),
         ("".join(f"%{byte:02X}" for byte in encoded(SECRET.encode()).encode()), 36, ["url", "base64"]),
-        (base64.encodebytes(b"." * 50 + SECRET.encode()).decode().strip(), 0, ["base64"]),
+        (quote_plus("password = hunter22"), 13, ["url"]),
+        (encoded(SECRET.encode("utf-16-le")), 24, ["base64", "utf-16"]),
+        (encoded(gzip.compress(PADDED[:-9]) + gzip.compress(PADDED[-9:])), 0, ["base64", "gzip"]),
+        (encoded(zstandard.compress(PADDED[:-9]) + zstandard.compress(PADDED[-9:])), 0, ["base64", "zstd"]),
+        (encoded(bz2.compress(PADDED) + b"trailing junk"), 0, ["base64", "bzip2"]),
         (encoded(gzip.compress(PADDED)), 0, ["base64", "gzip"]),
         (encoded(bz2.compress(zlib.compress(PADDED))), 0, ["base64", "bzip2", "zlib"]),
         (encoded(lzma.compress(PADDED)), 0, ["base64", "xz"]),
@@ -94,6 +98,27 @@ def test_a_secret_inside_long_base64_gets_its_own_characters():
     assert finding == ("access", 40, 67, 40, ["base64"])
 
 
+@given(st.binary(max_size=150) | st.text(max_size=50).map(str.encode), st.booleans())
+def test_only_the_digits_of_a_secret_are_marked_in_binary_or_wrapped_base64(before, wrapped):
+    data = before + f" {ACCESS_KEY} é".encode() + b"\xff" * 60
+    text = base64.encodebytes(data).decode().replace("\n", "\r\n") if wrapped else encoded(data)
+    digits = [at for at, character in enumerate(text) if not character.isspace()]
+    first_bit = 8 * (len(before) + 1)
+    last_bit = first_bit + 8 * len(ACCESS_KEY) - 1
+    spans = [finding[:3] for finding in find_secrets(text)]
+    assert ("access", digits[first_bit // 6], digits[last_bit // 6] + 1) in spans
+
+
+def test_two_secrets_in_one_encoded_text_stay_two():
+    found = find_secrets(encoded(f"für {SECRET}, für {SECRET}!".encode()))
+    assert [finding[:3] for finding in found] == [("assign", 6, 30), ("assign", 38, 62)]
+
+
+def test_big_endian_utf16():
+    (finding,) = find_secrets("token=abcdef".encode("utf-16-be").decode())
+    assert finding == ("assign", 1, 24, 13, ["utf-16"])
+
+
 def test_a_decoder_that_goes_in_circles_ends(monkeypatch):
     def swap_case(layer, room):
         yield Layer(layer.text.swapcase(), "swap", layer, lambda start, end: (start, end))
