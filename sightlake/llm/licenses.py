@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightlake.llm import license_templates
+from sightlake.llm.ragged import Span
 from sightlake.llm.texts import whole_text
 
 UNKNOWN = "unknown"
@@ -30,7 +31,7 @@ Gram = str | tuple[str, str]
 Example = tuple[int, Words]
 
 _WORD = re.compile(r"\w+")
-_PARAGRAPH = re.compile(r"[^\r\n]+")
+_LINE = re.compile(r"[^\r\n]+")
 # Sampled paragraphs that speak of licensing are not trusted as examples of ordinary prose.
 _LICENSE_TALK = re.compile(r"licen[cs]|copyright|rights reserved|public domain|redistribut", re.IGNORECASE)
 _EXAMPLES_PER_CLASS = 400
@@ -82,6 +83,15 @@ class LicenseModel:
         templates = self.templates.get(family, ())
         return max((len(pairs & wanted) / min(len(wanted), excerpt) for wanted in templates), default=0.0)
 
+    def continues(self, line: Words, following: Words) -> bool:
+        """Whether known wording runs from a line into the next, and they are not two whole notices."""
+        if not line or not following or (line[-1], following[0]) not in self.vocabulary:
+            return False
+        return not (self._holds_template(line) and self._holds_template(following))
+
+    def _holds_template(self, words: Words) -> bool:
+        return any(map(set(pairwise(words)).issuperset, chain(*self.templates.values())))
+
 
 def train_license_model(
     docs: DataFrame,
@@ -115,11 +125,12 @@ def train_license_model(
 def scan_licenses(docs: DataFrame, model: LicenseModel, min_similarity: float = 0.75) -> DataFrame:
     """All rows and columns, with an array ``licenses`` that replaces any column of that name.
 
-    Every line of a text is a paragraph. Each that is not prose gives an element, in order: its
-    code points ``start`` and ``end``, the ``predicted`` class with its ``probability``, and its
-    ``similarity`` to that family's templates. ``family`` is the prediction if both are high
-    enough, and otherwise ``unknown``. A tie goes to prose, then to the earlier family. A null or
-    empty text has no elements, texts may have any length, and each row is scanned on its own.
+    A paragraph is a line, or several if they are wrapped in the middle of a licence's wording. Each
+    that is not prose gives an element, in order: its code points ``start`` and ``end``, the
+    ``predicted`` class with its ``probability``, and its ``similarity`` to that family's templates.
+    ``family`` is the prediction if both are high enough, and otherwise ``unknown``. A tie goes to
+    prose, then to the earlier family. A null or empty text has no elements, texts may have any
+    length, and each row is scanned on its own.
     """
 
     @F.arrow_udf(_NOTICES)
@@ -131,15 +142,29 @@ def scan_licenses(docs: DataFrame, model: LicenseModel, min_similarity: float =
 
 
 def _notices(text: str, model: LicenseModel, min_similarity: float) -> Iterator[tuple]:
-    paragraphs = list(_PARAGRAPH.finditer(text))
-    words = [_words(paragraph[0]) for paragraph in paragraphs]
+    spans, words = _paragraphs(text, model)
     probabilities = model.probabilities(words)
     for at in np.flatnonzero(probabilities.argmax(axis=1)):
         predicted, probability = model.classes[probabilities[at].argmax()], probabilities[at].max()
         similarity = model.similarity(words[at], predicted)
         confirmed = probability >= model.min_probability and similarity >= min_similarity
         family = predicted if confirmed else UNKNOWN
-        yield *paragraphs[at].span(), family, predicted, round(probability, 4), similarity
+        yield *spans[at], family, predicted, round(probability, 4), similarity
+
+
+def _paragraphs(text: str, model: LicenseModel) -> tuple[list[Span], list[Words]]:
+    """The place and the words of each paragraph. A blank line or a full stop at a line's end ends one."""
+    spans, paragraphs, unfinished = [], [], []
+    for line in _LINE.finditer(text):
+        words = _words(line[0])
+        if model.continues(unfinished, words) and text[spans[-1][1] : line.start()] in ("\n", "\r\n"):
+            spans[-1] = spans[-1][0], line.end()
+            paragraphs[-1] += words
+        else:
+            spans.append(line.span())
+            paragraphs.append(words)
+        unfinished = [] if line[0].rstrip().endswith(".") else words
+    return spans, paragraphs
 
 
 def _words(text: str) -> Words:

@@ -1,3 +1,5 @@
+import textwrap
+
 import pytest
 
 from sightlake.llm import queries
@@ -45,6 +47,20 @@ def test_unseen_wordings_unknown_licences_and_prose(spark, model):
     assert all(0 < notice.probability <= 1 and 0 <= notice.similarity <= 1 for notice in notices)
 
 
+def test_a_wrapped_notice_is_one_paragraph(spark, model):
+    notice = "This work is licensed under the GNU Lesser General Public License, version 3."
+    texts = [textwrap.indent(textwrap.fill(notice, width), " * ") for width in (20, 36, 45, 60)]
+    found = scan_licenses(documents(spark, list(enumerate(texts))), model).collect()
+    assert all([each[:3] for each in row.licenses] == [(0, len(row.text), "lgpl")] for row in found)
+
+
+def test_notices_on_adjacent_lines_stay_apart(spark, model):
+    text = "License: MIT\nLicense: GPL-3.0\nLicensed under the Apache License, Version 2.0.\nThe end"
+    notices = scan_licenses(documents(spark, [(1, text)]), model).first().licenses
+    assert [text[notice.start : notice.end] for notice in notices] == text.splitlines()[:3]
+    assert [notice.predicted for notice in notices] == ["mit", "gpl", "apache"]
+
+
 def test_odd_rows_and_a_notice_at_the_end_of_a_long_text(spark, model):
     docs = documents(spark, [*ODD_ROWS, (20, f"{prose(3, 12)}\n" * 20_000 + "All rights reserved.")])
     found = scan_licenses(docs.withColumnRenamed("row", "licenses"), model).collect()
