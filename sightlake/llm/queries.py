@@ -1,4 +1,7 @@
-"""Each operator applied to a whole table of a data folder, with its large outputs as digests."""
+"""Each operator applied to a whole table of a data folder, with its large outputs as digests.
+
+Where plain SQL can state a result by brute force, that statement for DuckDB stands beside the query.
+"""
 
 import zlib
 from collections.abc import Iterator
@@ -91,6 +94,29 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+REPEATED_PASSAGES_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words FROM documents
+), placed AS (
+    SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place
+    FROM texts
+), windows AS (
+    SELECT *, IF(place + 34 <= n_words, string_agg(word, ' ') OVER ahead, NULL) AS passage
+    FROM placed
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING)
+), counted AS (
+    SELECT doc_id, place, word, count(passage) OVER (PARTITION BY passage) AS copies FROM windows
+), judged AS (
+    SELECT *, max(copies) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) > 1 AS removed
+    FROM counted
+)
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
+    sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+FROM documents LEFT JOIN judged USING (doc_id)
+GROUP BY doc_id
+"""
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 35-word passages that occur more than once."""
     kept = repeated_phrases.remove_repeated_passages(read_table(spark, data_dir, "documents"), window=35)
@@ -103,6 +129,25 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+HAMMING_NEIGHBORS_SQL = """
+WITH codes AS (
+    SELECT vec_id, (len(embedding) + 7) // 8 AS width,
+        [i FOR i IN range(1, len(embedding) + 1) IF embedding[i] > 0 AND NOT isnan(embedding[i])] AS ones
+    FROM embeddings
+    WHERE len(embedding) > 0
+), compared AS (
+    SELECT asked.vec_id AS query_id, other.vec_id AS neighbor_id,
+        len(asked.ones) + len(other.ones) - 2 * len(list_intersect(asked.ones, other.ones)) AS distance
+    FROM codes AS asked JOIN codes AS other USING (width)
+    WHERE asked.vec_id % 100 = 0
+)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY distance, neighbor_id))::INT AS rank,
+    neighbor_id, distance
+FROM compared
+QUALIFY rank <= 10
+"""
+
+
 def hamming_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every hundredth embedding the ten nearest of all, by the signs of their components."""
     codes = read_table(spark, data_dir, "embeddings").select(
@@ -123,6 +168,30 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+BENCHMARK_CONTAMINATION_SQL = r"""
+WITH items AS (
+    SELECT DISTINCT item_id, regexp_extract_all(lower(text), '[\pL\pM\pN]+') AS words FROM benchmark
+), wanted AS (
+    SELECT item_id, hash(words) AS wording, least(len(words), 5) AS width,
+        list_distinct([words[i - width + 1:i] FOR i IN range(width, len(words) + 1)]) AS shingles
+    FROM items
+    WHERE len(words) > 0
+), placed AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place
+    FROM (SELECT doc_id, regexp_extract_all(lower(text), '[\pL\pM\pN]+') AS words FROM documents)
+), phrases AS (
+    SELECT doc_id, list(word) OVER ahead AS phrase, unnest((SELECT list(DISTINCT width) FROM wanted)) AS width
+    FROM placed
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+)
+SELECT doc_id, item_id, n_shingles, count(DISTINCT shingle) AS n_shared, n_shared / n_shingles AS containment
+FROM (SELECT item_id, wording, len(shingles)::INT AS n_shingles, unnest(shingles) AS shingle FROM wanted)
+JOIN (SELECT doc_id, phrase[:width] AS shingle FROM phrases) USING (shingle)
+GROUP BY doc_id, item_id, wording, n_shingles
+HAVING 5 * n_shared >= 4 * n_shingles
+"""
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that hold at least 80% of a benchmark item's 5-word shingles, with the item."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
