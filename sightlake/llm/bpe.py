@@ -9,6 +9,7 @@ bounded number of those is folded once beforehand, into a table that every task
 import base64
 import heapq
 import json
+import logging
 import zlib
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
@@ -31,6 +32,8 @@ from sightlake.llm.texts import ids_and_texts, slices
 from sightlake.runtime import Keep, scratch_tables, stored
 from sightlake.sources.task_files import open_file
 
+log = logging.getLogger(__name__)
+
 # The fold holds each part of a word as one integer: the rank of its merge with the next part,
 # above the part's byte offset. The smallest is then the best merge, and the leftmost of equals.
 _OFFSET_BITS = 8
@@ -209,10 +212,14 @@ def _common_words(blocks: DataFrame, keep: Keep) -> DataFrame:
 
 
 def _read_folded(uris: list[str]) -> pa.Table:
+    """The common words with their ids. A task that cannot read them folds them itself, to the same ids."""
     tables = [_FOLDED.empty_table()]
-    for uri in uris:
-        with open_file(unquote(uri)) as file:
-            tables.append(pq.ParquetFile(file).read(use_threads=False).cast(_FOLDED))
+    try:
+        for uri in uris:
+            with open_file(unquote(uri)) as file:
+                tables.append(pq.ParquetFile(file).read(use_threads=False).cast(_FOLDED))
+    except (OSError, pa.ArrowInvalid, pa.ArrowNotImplementedError) as error:
+        log.warning("Encoding more slowly, because Arrow cannot read the common words: %s", error)
     return pa.concat_tables(tables)
 
 

@@ -48,6 +48,11 @@ def test_words_beyond_the_common_ones_are_folded_in_their_block(spark, monkeypat
     assert same_rows(found, [(doc_id, PLAIN.encode_ordinary(text)) for doc_id, text in rows])
 
 
+def test_common_words_on_storage_that_arrow_cannot_read_are_left_to_the_blocks(caplog):
+    assert len(bpe._read_folded(["unheard-of://bucket/part-0.parquet"])) == 0
+    assert "cannot read the common words" in caplog.text
+
+
 def test_tables_without_rows_or_without_words(spark, no_docs):
     small = bpe.Vocabulary({bytes([byte]): byte for byte in range(256)})
     assert bpe.encode(no_docs, small).collect() == []
