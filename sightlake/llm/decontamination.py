@@ -139,8 +139,10 @@ def _verified(texts: DataFrame, items: DataFrame, candidates: DataFrame, widths:
         .join(broadcast_if_small(items.select("shingle")), "shingle", "left_semi")
         .distinct()
     )
+    # One item may be in very many texts. If the items are too large to broadcast, both sides are
+    # stored tables, so adaptive execution can split that item's partition.
     return (
-        candidates.join(items, "item")
+        candidates.join(broadcast_if_small(items), "item")
         .join(present, [*TEXT_KEY, "shingle"])
         .groupBy(*TEXT_KEY, "doc_id", "item_id", "item", "needed", "n_shingles")
         .agg(F.count("*").alias("n_shared"))
