@@ -13,13 +13,16 @@ from sightlake.runtime import persisted, scratch_tables
 from sightlake.schema import STORED_COLUMNS
 from sightlake.sources import filesystem
 from sightlake.sources.batches import write_batches
-from sightlake.sources.csv_files import FILE_ORDER
+from sightlake.sources.csv_files import FILE_ORDER, PLACE, rows_at
 from sightlake.sources.ledger import Ledger
 from sightlake.sources.stage import Stage
 from sightlake.sources.staging import read_staging, read_station_files
 
 log = logging.getLogger(__name__)
 
+# New rows that are less than this share of those read are gathered, or they would make tiny files.
+_SPARSE_SHARE = 0.1
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -80,12 +83,17 @@ def load_rows(
 ) -> LoadReport:
     """Clean staging rows, append those not in the ledger to the stage, and note their ids.
 
-    The rows are parsed and counted in one pass, and only the new ones are stored. They also replace
+    The rows are judged and counted in one pass, and only the new ones are stored. They also replace
     the batches in ``batch_folder``, which is all that a dry run writes. Nothing is written when no
     row is new. A load that stopped at any point is repaired by running it again. ``few_rows`` says
     that the ledger is by far the larger input; the rows' ids then keep most of it out of the shuffle.
+
+    Rows in ``FILE_ORDER`` can be found again by their place. So only their ids, places and batch keys
+    are shuffled, and a second pass fetches the new ones. In any other order the whole rows travel.
     """
-    firsts = cleaning.first_copies(rows, order, STORED_COLUMNS)
+    by_place = tuple(order) == FILE_ORDER
+    carried = (*cleaning.BATCH_KEY, *PLACE) if by_place else STORED_COLUMNS
+    firsts = cleaning.first_copies(rows, order, carried)
     if not dry_run:
         stage.recover(ledger)
     counts = Observation()
@@ -96,12 +104,21 @@ def load_rows(
             loaded_ids = id_filter.possible_matches(ledger.read(), firsts) if few_rows else ledger.read()
             judged = cleaning.mark_new(firsts, loaded_ids)
             judged = judged.observe(counts, *(F.expr(f"{sql} AS {name}") for name, sql in measures.items()))
-            new_rows = keep(judged.where("is_new").selectExpr(*STORED_COLUMNS))
+            new_rows = keep(judged.where("is_new").selectExpr(*carried))
         batches = new_rows.select(*cleaning.BATCH_KEY).distinct().count()
         report = LoadReport(**dict.fromkeys(measures, 0) | counts.get, batches=batches)
+        if report.rows_new and by_place:
+            new_rows = _typed(rows_at(rows, new_rows, keep), report)
+            if batch_folder and not dry_run:
+                new_rows = keep(new_rows)
         if report.rows_new and batch_folder:
             write_batches(new_rows, batch_folder)
         if report.rows_new and not dry_run:
             report = replace(report, load_no=stage.append(new_rows, ledger))
     log.info("%s: %s", "Dry run" if dry_run else "Load", report)
     return report
+
+
+def _typed(new_rows: DataFrame, report: LoadReport) -> DataFrame:
+    typed = cleaning.with_windows(cleaning.coerce_types(new_rows)).selectExpr(*STORED_COLUMNS)
+    return typed.hint("rebalance") if report.rows_new < _SPARSE_SHARE * report.rows_read else typed

@@ -18,18 +18,22 @@ from pyspark.sql import functions as F
 
 from sightlake.functions import csv_text
 from sightlake.functions.expressions import derive, quote_all, summarize
-from sightlake.runtime import BROADCAST_BYTES, checkpointed
+from sightlake.runtime import BROADCAST_BYTES, Keep, broadcast_if_small, checkpointed
 from sightlake.sources import filesystem
 from sightlake.sources.task_files import open_file
 
 # The order of lines: by file, by split, and as the split's task reads them.
 FILE_ORDER = ("_file", "_block", "_row")
+# The part of that order which no two records share.
+PLACE = ("_file", "_row")
 
 _SPLIT = ["_file", "_block"]
 _LINES = "_file string, _block bigint, _row bigint, line string"
 _OPENS, _STAYS = (csv_text.ends_inside_quotes("line", inside) for inside in (False, True))
 _IS_BLANK = r"line IN ('', '\r')"
 _MIN_SPLITS = "spark.sql.files.minPartitionNum"
+# The bits in one result of ``bitmap_construct_agg``.
+_STRETCH_ROWS = 32_768
 
 
 @dataclass(frozen=True)
@@ -93,6 +97,23 @@ def located_lines(scan: DataFrame) -> DataFrame:
     )
 
 
+def rows_at(rows: DataFrame, places: DataFrame, keep: Keep) -> DataFrame:
+    """Those rows of ``CsvFiles.columns`` whose ``PLACE`` is among ``places``.
+
+    The places become bitmaps with one bit per line. Those of some 250 million lines fit a broadcast,
+    so the rows stay in the tasks that read them. Beyond that they are joined stretch by stretch.
+    """
+    stretch, bit = f"_row div {_STRETCH_ROWS}", f"int(_row % {_STRETCH_ROWS})"
+    marks = summarize(
+        places.selectExpr("_file AS _marked_file", f"{stretch} AS _stretch", "_row"),
+        ["_marked_file", "_stretch"],
+        _bits=f"substring(bitmap_construct_agg({bit}), 1, int(max({bit}) div 8) + 1)",
+    )
+    byte = f"int(conv(hex(substring(_bits, int({bit} div 8) + 1, 1)), 16, 10))"
+    is_marked = f"_file = _marked_file AND {stretch} = _stretch AND getbit({byte}, {bit} % 8) = 1"
+    return rows.join(broadcast_if_small(keep(marks)), F.expr(is_marked), "semi")
+
+
 def file_paths(spark: SparkSession, path: str) -> list[str]:
     """The files that ``CsvFiles.read`` takes in, also the empty ones, spelled as in ``_file``."""
     visible = (name.replace(":///", ":/", 1) for name in _scan(spark, path).inputFiles())

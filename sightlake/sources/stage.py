@@ -12,6 +12,8 @@ from sightlake.sources.ledger import Ledger
 from sightlake.sources.tables import empty, file_stream
 
 TABLE_OPTIONS = {**READ_OPTIONS, "recursiveFileLookup": "true"}
+# Files with quoted line breaks are never split, so gzip costs no parallelism. Plain ones are read too.
+_COMPRESSED = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 # Empty files in a load's folder: its ids belong in the ledger, and they have arrived there.
 _TO_NOTE = "_TO_NOTE"
@@ -70,7 +72,7 @@ class Stage:
         (
             detections.selectExpr(*STORED_COLUMNS, *extra)
             .write.partitionBy(*extra)
-            .options(partitionOverwriteMode="static", **WRITE_OPTIONS)
+            .options(partitionOverwriteMode="static", **WRITE_OPTIONS, **_COMPRESSED)
             .csv(unfinished.folder(number), mode="overwrite")
         )
         if ledger:

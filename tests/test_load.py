@@ -1,6 +1,8 @@
 """The staging CSV, the batches and the incremental load."""
 
 import csv
+import gzip
+import re
 from urllib.parse import unquote
 
 import pytest
@@ -9,8 +11,9 @@ from sightlake import runtime
 from sightlake.plans.load import LoadReport, load_rows, load_staging
 from sightlake.queries import warehouse as warehouse_queries
 from sightlake.schema import RECORD_COLUMNS, MissingColumnsError
-from sightlake.sources import batches, staging
+from sightlake.sources import batches, csv_files, staging
 from sightlake.sources.ledger import Ledger
+from sightlake.sources.stage import Stage
 from tests.support.compare import assert_matches_sql, assert_rows, values
 from tests.support.rows import AWKWARD_NAMES, detection, frame, staging_frame, write_csv
 
@@ -110,6 +113,39 @@ def test_a_rerun_stores_no_row_even_in_scratch(spark, warehouse, tmp_path, monke
     assert stored == [0]
 
 
+def test_a_load_shuffles_no_whole_row(warehouse, tmp_path, monkeypatch, capsys):
+    write, append = runtime.written, Stage.append
+    monkeypatch.setattr(runtime, "written", lambda rows, folder: rows.explain() or write(rows, folder))
+    monkeypatch.setattr(Stage, "append", lambda *given: given[1].explain() or append(*given))
+    load(warehouse, write_csv(tmp_path / "in.csv", AWKWARD * 2))
+    plans = capsys.readouterr().out
+    gathered = re.findall(r"partial_min_by.*", plans)
+    assert gathered and not any("class_id" in columns for columns in gathered)
+    assert re.findall(r"(\w+Join) .*LeftSemi", plans) == ["BroadcastHashJoin"]
+    assert_rows(warehouse.stage.read(), AWKWARD)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [runtime.BROADCAST_BYTES, 0])
+def test_rows_are_found_again_by_their_place(spark, monkeypatch, configured, broadcast_bytes):
+    configured({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(runtime, "BROADCAST_BYTES", broadcast_bytes)
+    rows = spark.range(210_000).selectExpr(
+        "id", "IF(id % 3 = 0, 'a', 'b') AS _file", "id div 3 + shiftleft(id % 3 div 2, 33) AS _row"
+    )
+    wanted = rows.where("id < 600 OR id BETWEEN 98300 AND 98310 OR id < 200000 AND xxhash64(id) % 7 = 0")
+    with runtime.scratch_tables(spark, "places") as keep:
+        assert values(csv_files.rows_at(rows, wanted, keep), "id") == values(wanted, "id")
+
+
+def test_the_stage_is_compressed_csv_beside_plain_files(spark, warehouse, tmp_path):
+    frame(spark, [detection("plain")]).write.insertInto(warehouse.stage.table)
+    warehouse.stage.append(frame(spark, [detection("packed")]).coalesce(1))
+    (written,) = tmp_path.rglob("load-*/part-*")
+    with gzip.open(written, "rt", newline="") as file:
+        assert [(len(record), record[0]) for record in csv.reader(file)] == [(35, "packed")]
+    assert_rows(spark.table(warehouse.stage.table), [detection("plain"), detection("packed")])
+
+
 def test_the_ledger_is_compacted_and_survives_a_stopped_replacement(spark, warehouse):
     ledger = warehouse.ledger
     for names in ("cb", "ba", "d"):
