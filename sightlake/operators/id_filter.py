@@ -25,11 +25,20 @@ def is_useful(csv_bytes: int, table_bytes: int) -> bool:
 
 def possible_matches(table: DataFrame, ids: DataFrame) -> DataFrame:
     """All rows whose ``detection_id`` is in ``ids``, and a few others."""
-    bitmap = summarize(derive(ids, _word=_WORD), ["_word"], _bits=f"bit_or({_BIT})")
-    probed = derive(table, _word=_WORD).join(F.broadcast(bitmap), "_word")
+    probed = derive(table, _word=_WORD).join(_bitmap(ids), "_word")
     return probed.where(f"(_bits & {_BIT}) <> 0").drop("_word", "_bits")
 
 
+def certain_misses(table: DataFrame, ids: DataFrame) -> DataFrame:
+    """Exactly the rows that ``possible_matches`` leaves out."""
+    probed = derive(table, _word=_WORD).join(_bitmap(ids), "_word", "left")
+    return probed.where(f"(coalesce(_bits, 0) & {_BIT}) = 0").drop("_word", "_bits")
+
+
 def narrowed(table: DataFrame, ids: DataFrame, count: int) -> DataFrame:
     """``possible_matches`` if it pays for this ``count`` of ids, or else the whole table."""
     return possible_matches(table, ids) if count <= USEFUL_IDS else table
+
+
+def _bitmap(ids: DataFrame) -> DataFrame:
+    return F.broadcast(summarize(derive(ids, _word=_WORD), ["_word"], _bits=f"bit_or({_BIT})"))

@@ -17,6 +17,15 @@ _VALUES = [name for name in STORED_COLUMNS if name not in ("detection_id", "inge
 _VERSION = f"struct(ingestion_date, from_stage, {', '.join(_VALUES)})"
 
 
+def contested_ids(staged: DataFrame, stored: DataFrame) -> DataFrame:
+    """The staged ids that have a second row, staged or stored. The rows of all others win as they are."""
+    mentions = staged.selectExpr("detection_id", "true AS is_staged").union(
+        stored.selectExpr("detection_id", "false")
+    )
+    counted = summarize(mentions, ["detection_id"], is_contested="any(is_staged) AND count(*) > 1")
+    return counted.where("is_contested").select("detection_id")
+
+
 def latest_versions(staged: DataFrame) -> DataFrame:
     """Of each id's staged rows the one that beats the others."""
     winners = summarize(_ranked(staged, "true"), ["detection_id"], winner=f"max({_VERSION})")

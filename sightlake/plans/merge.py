@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 
 from sightlake.functions.expressions import derive
 from sightlake.operators import id_filter, merging
-from sightlake.runtime import scratch_tables
+from sightlake.runtime import COMPACT_PARQUET, scratch_tables, sortable_splits
+from sightlake.schema import STORED_COLUMNS
 from sightlake.sources.final import parts_of
 from sightlake.sources.warehouse import Warehouse
 
@@ -32,21 +33,34 @@ def merge_rows(warehouse: Warehouse, staged: DataFrame) -> None:
     """Upsert staged rows; readers see them when the call returns. It is safe to repeat.
 
     Of the whole final table only the ids are read, to find the partitions that hold an earlier
-    version. Those where a staged row wins are rewritten, and new ids are appended.
+    version. Those where a staged row wins are rewritten, and new ids are appended. Whole rows are
+    shuffled only if their id may have a second version.
     """
-    final = warehouse.final
-    with scratch_tables(warehouse.spark, "merge") as keep:
-        arrivals = keep(merging.latest_versions(staged))
+    final, generation = warehouse.final, f"{warehouse.generation}"
+    with scratch_tables(warehouse.spark, "merge", **COMPACT_PARQUET) as keep:
+        arrivals = keep(staged.selectExpr(*STORED_COLUMNS))
         if not (count := arrivals.count()):
             return
-        if len(holding := final.parts()) > 1:
-            located = id_filter.narrowed(final.read().select("detection_id", "part"), arrivals, count)
-            holding = parts_of(located.join(arrivals, "detection_id", "semi"))
-        rivals = id_filter.narrowed(final.read(holding), arrivals, count)
-        rivals = derive(rivals, from_stage=f"generation <=> {warehouse.generation}")
-        winners = merging.winning_versions(arrivals, rivals, keep=["part"])
-        winners = derive(keep(winners), generation=f"{warehouse.generation}")
-
-        updates = winners.where("part IS NOT NULL")
-        final.update(updates, parts_of(updates))
-        final.append(winners.where("part IS NULL"))
+        located = final.read().select("detection_id", "part")
+        contested = keep(merging.contested_ids(arrivals, id_filter.narrowed(located, arrivals, count)))
+        added = arrivals
+        with sortable_splits(warehouse.spark):
+            if not contested.isEmpty():
+                winners = keep(_contest(warehouse, arrivals, contested))
+                updates = derive(winners.where("part IS NOT NULL"), generation=generation)
+                final.update(updates, parts_of(updates))
+                added = id_filter.certain_misses(arrivals, contested)
+                added = added.unionByName(winners.where("part IS NULL").drop("part"))
+            final.append(derive(added, generation=generation))
+
+
+def _contest(warehouse: Warehouse, arrivals: DataFrame, contested: DataFrame) -> DataFrame:
+    """The winners among the arrivals that may be contested, with the ``part`` of the row they replace."""
+    final = warehouse.final
+    if len(holding := final.parts()) > 1:
+        located = id_filter.possible_matches(final.read().select("detection_id", "part"), contested)
+        holding = parts_of(located.join(contested, "detection_id", "semi"))
+    rivals = id_filter.possible_matches(final.read(holding), contested)
+    rivals = derive(rivals, from_stage=f"generation <=> {warehouse.generation}")
+    latest = merging.latest_versions(id_filter.possible_matches(arrivals, contested))
+    return merging.winning_versions(latest, rivals, keep=["part"])

@@ -16,6 +16,11 @@ Keep = Callable[[DataFrame], DataFrame]
 BROADCAST_BYTES = 32 * 1024**2
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Rows take some eight times their Parquet size while they are sorted. This much sorts without a spill.
+_SORTABLE_BYTES = 32 * 1024**2
+_SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
+COMPACT_PARQUET = {"compression": "zstd", "parquet.block.size": str(_SORTABLE_BYTES)}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named in ``spark.checkpoint.dir``.
@@ -76,23 +81,36 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
 
 
 @contextmanager
-def scratch_tables(spark: SparkSession, label: str) -> Iterator[Keep]:
+def scratch_tables(spark: SparkSession, label: str, **options: str) -> Iterator[Keep]:
     """A function that stores the steps of a job as tables, all removed when the block ends."""
     with temporary_folder(spark, label) as folder:
-        yield lambda rows: _settled(rows, f"{folder}/{uuid.uuid4().hex}")
+        yield lambda rows: _settled(rows, f"{folder}/{uuid.uuid4().hex}", **options)
 
 
-def _settled(rows: DataFrame, folder: str) -> DataFrame:
+def _settled(rows: DataFrame, folder: str, **options: str) -> DataFrame:
     """Write a table and free the shuffle files behind it, which nothing can need again."""
     settings = rows.sparkSession.conf
     earlier = settings.get(_FREE_SHUFFLE_FILES)
     settings.set(_FREE_SHUFFLE_FILES, "true")
     try:
-        return written(rows, folder)
+        return written(rows, folder, **options)
     finally:
         settings.set(_FREE_SHUFFLE_FILES, earlier)
 
 
+@contextmanager
+def sortable_splits(spark: SparkSession) -> Iterator[None]:
+    """During the block, scan files in splits that a task can sort in memory, unless a size is set."""
+    if spark.conf.get(_SPLIT_BYTES, None):
+        yield
+        return
+    spark.conf.set(_SPLIT_BYTES, _SORTABLE_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_SPLIT_BYTES)
+
+
 def is_small(table: DataFrame) -> bool:
     """Whether a stored table of numbers, their arrays and strings is measured to fit a broadcast."""
     sizes = {"string": F.octet_length, "binary": F.octet_length, "array": lambda name: 8 * F.array_size(name)}

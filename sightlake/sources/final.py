@@ -6,13 +6,16 @@ is still there once.
 """
 
 import math
+from collections import Counter
 from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sightlake.functions.expressions import derive
-from sightlake.runtime import broadcast_if_small
+from sightlake.operators import id_filter
+from sightlake.runtime import COMPACT_PARQUET, broadcast_if_small
 from sightlake.schema import STORED_COLUMNS, STORED_SCHEMA
 from sightlake.sources import filesystem
 from sightlake.sources.tables import empty
@@ -21,8 +24,8 @@ ROWS_PER_PART = 4_000_000
 
 # ``generation`` is that of the stage which a row came from, or null. SQL readers do not see it.
 _SCHEMA = f"{STORED_SCHEMA}, generation int, part int"
-# The newest partition takes more rows while it is smaller than this, and its files are gathered
-# into few when it has more than so many.
+# The newest partition takes more rows while it is smaller than this. A partition's files are
+# gathered into few when it has more than so many.
 _OPEN_BYTES = 128 * 1024**2
 _OPEN_FILES = 64
 
@@ -48,29 +51,39 @@ class FinalTable:
 
     def append(self, detections: DataFrame) -> None:
         """Add rows whose ids are not stored yet. No stored row is rewritten but to gather files."""
-        parts = math.ceil(detections.count() / ROWS_PER_PART)
+        task_rows = dict(detections.groupBy(F.spark_partition_id()).count().collect())
+        parts = math.ceil(sum(task_rows.values()) / ROWS_PER_PART)
         if not parts:
             return
         newest = max(self.parts(), default=0)
         has_room = parts == 1 and filesystem.size(self.spark, self._path(newest)) < _OPEN_BYTES
         if "generation" not in detections.columns:
             detections = derive(detections, generation="int(NULL)")
-        # A stretch of one source stays together, and a busy source is spread like any other.
-        slot = f"int(pmod(xxhash64(source_id, frame_number div 1024), {parts}))"
+        # If rows must move, a stretch of one source stays together and a busy source is spread.
+        in_place = _fill_evenly(task_rows, parts)
+        key = "spark_partition_id()" if in_place else "xxhash64(source_id, frame_number div 1024)"
+        slot = f"int(pmod({key}, {parts}))"
         placed = derive(detections, part=f"{newest if has_room else newest + 1} + {slot}")
-        self._write(placed, "append", gather=parts > 1)
-        if has_room and len(filesystem.glob(self.spark, self._path(newest), "part-*")) > _OPEN_FILES:
+        self._write(placed, "append", gather=not in_place)
+        if has_room and self._is_scattered(newest):
             self._write(self.read([newest]), "overwrite", gather=True)
 
     def update(self, versions: DataFrame, parts: Collection[int]) -> None:
-        """Put new versions in the place of stored rows; they name their ``part``, one of ``parts``."""
-        if parts:
-            self._write(self._others(versions, parts).unionByName(versions), "overwrite", gather=True)
+        """Put new versions in the place of stored rows; they name their ``part``, one of ``parts``.
+
+        Rows that stay as they are get written by the tasks that read them.
+        """
+        if not parts:
+            return
+        stored, gather = self.read(parts), any(map(self._is_scattered, parts))
+        moved = _others(id_filter.possible_matches(stored, versions), versions).unionByName(versions)
+        moved = moved if gather else moved.hint("rebalance", "part")
+        self._write(id_filter.certain_misses(stored, versions).unionByName(moved), "overwrite", gather)
 
     def remove(self, doomed: DataFrame) -> None:
         """Remove rows, given by ``detection_id`` and ``part`` in a table that is stored elsewhere."""
         if parts := parts_of(doomed):
-            survivors = self._others(doomed, parts)
+            survivors = _others(self.read(parts), doomed)
             emptied = parts - parts_of(survivors)
             self._write(survivors, "overwrite", gather=True)
             for part in emptied:
@@ -88,9 +101,8 @@ class FinalTable:
         """Empty marks for the loads of a generation's stage up to which the table is current."""
         return filesystem.FolderSeries(self.spark, f"{self.folder}/_merged/{generation}", "load-")
 
-    def _others(self, rows: DataFrame, parts: Collection[int]) -> DataFrame:
-        ids = broadcast_if_small(rows.select("detection_id"))
-        return self.read(parts).join(ids, "detection_id", "anti")
+    def _is_scattered(self, part: int) -> bool:
+        return len(filesystem.glob(self.spark, self._path(part), "part-*")) > _OPEN_FILES
 
     def _write(self, rows: DataFrame, mode: str, gather: bool) -> None:
         rows = rows.selectExpr(*STORED_COLUMNS, "generation", "part")
@@ -98,7 +110,7 @@ class FinalTable:
             (rows.hint("rebalance", "part") if gather else rows)
             .sortWithinPartitions("part", "source_id", "frame_number")
             .write.partitionBy("part")
-            .option("partitionOverwriteMode", "dynamic")
+            .options(partitionOverwriteMode="dynamic", **COMPACT_PARQUET)
             .parquet(self.folder, mode=mode)
         )
         self.spark.catalog.refreshTable(self.table)
@@ -110,3 +122,15 @@ class FinalTable:
 def parts_of(rows: DataFrame) -> set[int]:
     """The partitions that some rows of the final table lie in."""
     return {row.part for row in rows.select("part").distinct().collect()}
+
+
+def _others(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    return stored.join(broadcast_if_small(rows.select("detection_id")), "detection_id", "anti")
+
+
+def _fill_evenly(task_rows: dict[int, int], parts: int) -> bool:
+    """Whether partitions keep to about their size when whole tasks are dealt out to them in turn."""
+    sizes = Counter()
+    for task, rows in task_rows.items():
+        sizes[task % parts] += rows
+    return max(task_rows.values()) <= ROWS_PER_PART and max(sizes.values()) <= 1.5 * ROWS_PER_PART

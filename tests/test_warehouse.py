@@ -6,6 +6,7 @@ from dataclasses import replace
 import pytest
 
 from sightlake.functions.expressions import derive
+from sightlake.operators import merging
 from sightlake.plans import flows, merge, report
 from sightlake.plans.repair import repair_ledger
 from sightlake.plans.sync import sync_media
@@ -76,6 +77,39 @@ def test_a_merge_rewrites_only_the_partitions_that_change(spark, warehouse, monk
     assert_rows(spark.table(warehouse.final_table), [moved, detection("new"), *stored[1:]])
 
 
+def test_only_rows_with_a_second_version_are_compared(spark, warehouse, monkeypatch):
+    compared, latest_versions = [], merging.latest_versions
+
+    def noting(staged):
+        compared.extend(values(staged, "detection_id"))
+        return latest_versions(staged)
+
+    monkeypatch.setattr(merging, "latest_versions", noting)
+    warehouse.final.append(frame(spark, [detection("kept"), detection("changed")]))
+    winners = [detection(name, ingestion_date="2027") for name in ("changed", "twice", *"abcdef")]
+    merge.merge_rows(warehouse, frame(spark, [detection("twice"), *winners]))
+    assert compared == ["changed", "twice", "twice"]
+    assert_rows(spark.table(warehouse.final_table), [detection("kept"), *winners])
+
+
+def test_false_hits_of_the_id_filter_change_no_merge(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("sightlake.operators.id_filter._WORD", "bigint(isnull(detection_id))")
+    stored = [detection(str(n)) for n in range(100)]
+    staged = [detection(str(n), ingestion_date="2000" if n < 70 else "2027") for n in range(60, 160)]
+    warehouse.final.append(frame(spark, stored))
+    merge.merge_rows(warehouse, frame(spark, staged + staged[-5:]))
+    assert_rows(spark.table(warehouse.final_table), stored[:70] + staged[10:])
+
+
+def test_rows_are_written_by_the_tasks_that_hold_them(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("sightlake.sources.final.ROWS_PER_PART", 10)
+    shares = [[detection(f"{task}{n}", source_id=f"{n}.avi") for n in range(10)] for task in "ab"]
+    first, second = (frame(spark, share).coalesce(1) for share in shares)
+    warehouse.final.append(spark.createDataFrame(first.rdd.union(second.rdd), first.schema))
+    for part, share in zip(sorted(warehouse.final.parts()), shares, strict=True):
+        assert_rows(warehouse.final.read([part]).drop("generation", "part"), share)
+
+
 def test_the_files_of_many_small_merges_are_gathered(spark, warehouse, monkeypatch):
     monkeypatch.setattr("sightlake.sources.final._OPEN_FILES", 2)
     for name in "abc":
